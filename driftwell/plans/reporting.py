@@ -1,0 +1,27 @@
+"""Progress reports of the jobs, written to the ``driftwell`` logger."""
+
+import logging
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from driftwell.operators.profile import preview
+
+log = logging.getLogger(__name__)
+
+MAX_LOGGED_ROWS = 50
+
+
+def log_table(title: str, summary: DataFrame) -> None:
+    """Log a small summary table. Nothing is computed if the log would drop the message."""
+    if log.isEnabledFor(logging.INFO):
+        rows = summary.limit(MAX_LOGGED_ROWS + 1).toArrow().to_pandas()
+        more = "\n(and more)" if len(rows) > MAX_LOGGED_ROWS else ""
+        log.info("%s:\n%s%s", title, rows[:MAX_LOGGED_ROWS].to_string(index=False, max_colwidth=60), more)
+
+
+def log_input(df: DataFrame, order: Sequence[str]) -> None:
+    """Log an input's row count, its schema, and its first rows in the given order."""
+    if log.isEnabledFor(logging.INFO):
+        log.info("Read %d rows with the schema\n%s", df.count(), df.schema.treeString().rstrip())
+        log_table("First rows", preview(df, order))
