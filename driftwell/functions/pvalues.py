@@ -43,7 +43,8 @@ def exact_ks_tail(statistic: float, n: int, m: int) -> float:
             row *= 2.0**-64
             halvings += 64
     numerator, denominator = float(paths[m]).as_integer_ratio()
-    return max(0.0, 1.0 - (numerator << halvings) / (denominator * math.comb(n + m, n)))
+    orderings = denominator * math.comb(n + m, n)
+    return max(0, orderings - (numerator << halvings)) / orderings
 
 
 def asymptotic_ks_tail(statistic: float, n: int, m: int) -> float:

@@ -16,7 +16,7 @@ from driftwell.functions.cleaning import all_finite, holds
 from driftwell.operators.evaluation import confusion_counts, overall_scores
 from driftwell.operators.prepare import class_sizes, usable_rows
 from driftwell.schema import FEATURES, LABEL, SEED
-from driftwell.session import slice_count
+from driftwell.session import materialize, slice_count
 
 # A forest keeps a count for every class in every bin of every node, which rules out very many classes.
 MAX_CLASSES = 1_000
@@ -74,12 +74,12 @@ class Classifier:
         # Stating the number of classes saves MLlib a pass to find it, and lets it fit a single class.
         classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(sizes))}}
         spread = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_ROWS_PER_TASK))
-        # Bootstrap weights follow a row's place in its partition, so a recomputed partition must have its order.
-        ordered = rows.repartition(max(spread, slice_count(spark, n_rows))).sortWithinPartitions(*rows.columns)
-        assembler = VectorAssembler(inputCols=list(features), outputCol="_vector", handleInvalid="keep")
-        examples = assembler.transform(ordered).select(
-            "_vector", code.cast("double").alias("_code", metadata=classes), weights[code].alias("_weight")
+        coded = rows.repartition(max(spread, slice_count(spark, n_rows))).select(
+            *features, code.cast("double").alias("_code", metadata=classes), weights[code].alias("_weight")
         )
+        # MLlib reads its input several times, and ties bootstrap weights to a row's place in its partition.
+        assembler = VectorAssembler(inputCols=list(features), outputCol="_vector", handleInvalid="keep")
+        examples = assembler.transform(materialize(coded))
         trees = RandomForestClassifier(
             featuresCol="_vector",
             labelCol="_code",

@@ -23,10 +23,9 @@ def category_counts(samples: Samples, column: str = LABEL) -> DataFrame:
 
     Nulls give a row with counts of 0, so that a group without any category is still reported.
     """
-    counts = samples.pooled([column]).groupBy(*samples.by, column)
-    present = F.col(column).isNotNull()
-    sums = [F.when(present, F.sum(side)).otherwise(0).alias(side) for side in ("b", "c")]
-    return _with_totals(counts.agg(*sums), samples.by)
+    sums = [F.expr(f"IF(cell_0 IS NULL, 0, sum({side})) AS {side}") for side in ("b", "c")]
+    counts = samples.pooled([column]).groupBy(*samples.by, "cell_0").agg(*sums)
+    return _with_totals(counts.withColumnRenamed("cell_0", column), samples.by)
 
 
 def period_counts(baseline_sizes: DataFrame, period_sizes: DataFrame, period: str, column: str = LABEL) -> DataFrame:

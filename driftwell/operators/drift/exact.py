@@ -23,12 +23,10 @@ def measure(samples: Samples, features: Sequence[str] = FEATURES, categoricals:
     ``compared_rows``. A measure is null if a side is empty, and a numeric one is null for a categorical column.
     Measures that the caller does not select are pruned from the plan.
     """
-    columns = [*features, *categoricals]
     keys = [*samples.by, "column_no"]
-    pooled = samples.pooled(columns)
-    values = stack_values(pooled, [*samples.by, "b", "c"], features, categoricals)
-    n_rows = pooled.count()
-    cuts = find_cuts(values, "value", n_rows * len(columns), largest_group=n_rows)
+    values = samples.values(features, categoricals)
+    n_rows = samples.pooled().count()
+    cuts = find_cuts(values, "value", n_rows * (len(features) + len(categoricals)), largest_group=n_rows)
     counts = with_slices(count_values(values, samples.by), "value", cuts)
 
     extent = {"lo": ("min", "value"), "hi": ("max", "value"), "b_mass": ("sum", F.expr("b * value"))}
@@ -81,6 +79,7 @@ def as_measures(
         {
             "psi": divergence.stability_index("b_bins", "c_bins", "n_baseline", "n_compared"),
             "jensen_shannon": divergence.jensen_shannon_distance(F.col("js_divergence")),
+            "z": F.expr("IF(n_distinct <= 2, z, NULL)"),
         }
     )
     return finished.select(

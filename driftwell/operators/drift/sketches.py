@@ -9,7 +9,7 @@ from driftwell.functions.cleaning import holds
 from driftwell.functions.divergence import MIN_DEVIATION
 from driftwell.operators.drift.exact import gap_measures, with_gaps
 from driftwell.operators.drift.thresholds import DEFAULT_THRESHOLDS, Thresholds
-from driftwell.operators.drift.values import Samples, column_name, count_values, stack_values
+from driftwell.operators.drift.values import Samples, column_name, count_values
 from driftwell.operators.joins import join_lookup
 from driftwell.operators.prepare import union_named
 from driftwell.operators.profile import per_feature
@@ -86,7 +86,7 @@ def estimate_wasserstein(
     than the values have been moved on average.
     """
     keys = [*samples.by, "column_no"]
-    values = stack_values(samples.pooled(features), [*samples.by, "b", "c"], features)
+    values = samples.values(features)
     scales = (
         values.where("b = 1")
         .groupBy(keys)

@@ -10,7 +10,7 @@ from driftwell.functions.cleaning import holds
 from driftwell.functions.divergence import BINS
 from driftwell.functions.rounding import reported
 from driftwell.operators.drift.thresholds import DEFAULT_THRESHOLDS, Thresholds
-from driftwell.operators.drift.values import Samples, column_name, stack_values
+from driftwell.operators.drift.values import Samples, column_name
 from driftwell.operators.joins import join_lookup
 from driftwell.schema import FEATURES
 
@@ -18,7 +18,7 @@ from driftwell.schema import FEATURES
 def binned(samples: Samples, features: Sequence[str] = FEATURES, bins: int = BINS) -> DataFrame:
     """Per group and feature: the pooled range ``lo`` to ``hi``, and each side's counts in equal bins over it."""
     keys = [*samples.by, "column_no"]
-    values = stack_values(samples.pooled(features), [*samples.by, "b", "c"], features)
+    values = samples.values(features)
     ranges = values.groupBy(keys).agg(F.expr("min(value) AS lo"), F.expr("max(value) AS hi"))
     return (
         join_lookup(values, ranges, keys)

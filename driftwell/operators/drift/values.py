@@ -29,17 +29,28 @@ class Samples:
         expected = baseline.sparkSession.range(0, 1, 1, 1).select(names)
         return cls(baseline.select(names, "*"), union_named(tables, name), [name], expected)
 
-    def pooled(self, columns: Sequence[str]) -> DataFrame:
-        """Both sides in one table. The weights ``b`` and ``c`` are 1 on the row's own side and else 0."""
+    def pooled(self, columns: Sequence[str] = ()) -> DataFrame:
+        """Both sides in one table, with the columns renamed ``cell_0``, ``cell_1`` and so on.
+
+        The weights ``b`` and ``c`` are 1 on rows of the baseline and of the compared sample, and else 0.
+        """
+        keys = [quoted(name) for name in self.by]
+        cells = [f"{quoted(name)} AS cell_{i}" for i, name in enumerate(columns)]
         sides = [
-            df.selectExpr(*map(quoted, [*self.by, *columns]), f"{b} AS b", f"{1 - b} AS c")
-            for df, b in ((self.baseline, 1), (self.compared, 0))
+            self.baseline.selectExpr(*keys, *cells, "1 AS b", "0 AS c"),
+            self.compared.selectExpr(*keys, *cells, "0 AS b", "1 AS c"),
         ]
         expected = self.expected if self.by else self.baseline.sparkSession.range(0, 1, 1, 1)
         if expected is not None:
-            sides.append(expected.selectExpr(*map(quoted, self.by), "0 AS b", "0 AS c"))
+            sides.append(expected.selectExpr(*keys, "0 AS b", "0 AS c"))
         return without_null_keys(union_all(sides), self.by)
 
+    def values(self, features: Sequence[str], categoricals: Sequence[str] = ()) -> DataFrame:
+        """Both sides in the form of :func:`stack_values`, with the group columns and the weights."""
+        columns = [*features, *categoricals]
+        cells = [f"cell_{i}" for i in range(len(columns))]
+        return stack_values(self.pooled(columns), [*self.by, "b", "c"], cells[: len(features)], cells[len(features) :])
+
 
 def quoted(name: str) -> str:
     """A column name as a SQL identifier."""
