@@ -89,11 +89,11 @@ def feature_drift_history(runs: DataFrame, metrics: DataFrame, limits: Threshold
 
     keys, start = ["experiment", "feature"], F.unix_micros("started_at")
     sliced = with_slices(history, start, find_cuts(detections, start, detections.count()))
-    # Critical runs in a row have the same number of calm runs before them.
+    # A stretch is a calm run and the critical ones that follow it, so counting the calm runs numbers the stretches.
     counted = {"calm_before": ("sum", F.expr("int(NOT critical)")), "place": ("sum", F.lit(1))}
     stretches = (
         accumulate(sliced, keys, ["started_at", "run_id"], counted)
-        .groupBy(*keys, "calm_before")
+        .groupBy(*keys, F.expr("calm_before + int(NOT critical) AS stretch_no"))
         .agg(
             F.expr("count(*) AS n_runs"),
             F.expr("count_if(critical) AS streak"),
@@ -105,7 +105,7 @@ def feature_drift_history(runs: DataFrame, metrics: DataFrame, limits: Threshold
         F.expr("sum(n_runs) AS n_runs"),
         F.expr("sum(streak) AS n_critical"),
         F.expr("max(max_psi) AS max_psi"),
-        F.expr("max_by(latest_psi, calm_before) AS latest_psi"),
+        F.expr("max_by(latest_psi, stretch_no) AS latest_psi"),
         F.expr("max(streak) AS longest_streak"),
-        F.expr("max_by(streak, calm_before) AS current_streak"),
+        F.expr("max_by(streak, stretch_no) AS current_streak"),
     )
