@@ -25,7 +25,7 @@ def _test_name(limits: Thresholds, tests: Mapping[str, str]) -> Column:
     unknown = set(tests.values()) - set(REPORT_TESTS)
     if unknown:
         raise ValueError(f"Unknown tests {sorted(unknown)}; choose from {REPORT_TESTS}")
-    continuous = f"is_numeric AND n_distinct > {limits.few_values}"
+    continuous = f"is_numeric AND coalesce(n_categories > {limits.few_values}, true)"
     choice = F.when(F.expr("n_baseline = 0 OR n_compared = 0"), None)
     for column, test in tests.items():
         choice = choice.when(F.col("column_name") == column, test)
@@ -33,7 +33,7 @@ def _test_name(limits: Thresholds, tests: Mapping[str, str]) -> Column:
         F.expr(
             f"""CASE WHEN n_baseline > {limits.large_baseline} THEN IF({continuous}, 'wasserstein', 'jensen_shannon')
                      WHEN {continuous} THEN 'ks'
-                     WHEN n_distinct > 2 THEN 'chi_square'
+                     WHEN n_categories > 2 THEN 'chi_square'
                      ELSE 'z' END"""
         )
     )
@@ -61,7 +61,7 @@ def assess(
         .select(
             "*",
             ks_p_value("ks_statistic", "n_baseline", "n_compared").alias("ks_p_value"),
-            chi_square_p_value(chi_square, F.expr("IF(test_name = 'z', 1, n_distinct - 1)")).alias("_tail"),
+            chi_square_p_value(chi_square, F.expr("IF(test_name = 'z', 1, n_categories - 1)")).alias("_tail"),
         )
         .selectExpr("* EXCEPT (_tail)", f"{score} AS score")
         .selectExpr(

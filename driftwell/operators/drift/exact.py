@@ -1,54 +1,64 @@
 """Every two-sample measure, exactly, from one sorted pass over the distinct values of both sides."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftwell.functions import divergence
-from driftwell.operators.drift.values import Samples, column_name, count_values, stack_values
-from driftwell.operators.ordering import Aggregate, accumulate, find_cuts, with_slices
+from driftwell.operators.drift.counting import MAX_NUMERIC_CATEGORIES, prepare_counts
+from driftwell.operators.drift.values import Samples, column_name, quoted
+from driftwell.operators.ordering import Aggregate, accumulate
 from driftwell.schema import FEATURES
 
-COUNTS = ("baseline_rows", "compared_rows", "n_baseline", "n_compared", "n_distinct", "n_unseen")
+COUNTS = ("baseline_rows", "compared_rows", "n_baseline", "n_compared", "n_distinct", "n_categories")
 MOMENTS = ("baseline_mean", "compared_mean", "baseline_sd")
 NUMERIC_MEASURES = ("ks_statistic", "wasserstein", "psi")
-CATEGORICAL_MEASURES = ("jensen_shannon", "chi_square", "z")
 
+# For ``decide_at``, when the Wasserstein distance is of no interest.
+IGNORE_DISTANCE = math.inf
 
-def measure(samples: Samples, features: Sequence[str] = FEATURES, categoricals: Sequence[str] = ()) -> DataFrame:
+
+def measure(
+    samples: Samples,
+    features: Sequence[str] = FEATURES,
+    categoricals: Sequence[str] = (),
+    decide_at: float | None = None,
+) -> DataFrame:
     """The table of measures: one row per group and ``column_name``, with nothing rounded.
 
-    Null, NaN and infinite cells are ignored per column, and count only in ``baseline_rows`` and
-    ``compared_rows``. A measure is null if a side is empty, and a numeric one is null for a categorical column.
-    Measures that the caller does not select are pruned from the plan.
+    Null, NaN and infinite cells are ignored per column, and count only in ``baseline_rows`` and ``compared_rows``.
+    A measure is null if a side is empty. The numeric ones are null for a categorical column, and ``n_categories``
+    and the categorical ones for a feature with many values. What the caller does not select is not computed.
+
+    With ``decide_at``, the Wasserstein distance of a large table is worked out only until it is certain on which
+    side of that limit ``normalised_distance`` lies. That is all that a vote needs, and saves much of the sorting.
     """
     keys = [*samples.by, "column_no"]
-    values = samples.values(features, categoricals)
-    n_rows = samples.pooled().count()
-    cuts = find_cuts(values, "value", n_rows * (len(features) + len(categoricals)), largest_group=n_rows)
-    counts = with_slices(count_values(values, samples.by), "value", cuts)
+    groups = samples.pooled().select(*samples.by)
+    prepared = prepare_counts(samples.values(features, categoricals), groups, len([*features, *categoricals]), decide_at)
 
     extent = {"lo": ("min", "value"), "hi": ("max", "value"), "b_mass": ("sum", F.expr("b * value"))}
-    ordered = with_gaps(counts, keys, extent).withColumn("bin_no", divergence.bin_no())
+    ordered = with_gaps(prepared.counts, keys, extent).withColumn("bin_no", divergence.bin_no())
     totals = ordered.groupBy(keys).agg(
         *gap_measures(),
         F.expr("sum(b_rows) AS baseline_rows"),
         F.expr("sum(c_rows) AS compared_rows"),
         F.expr("sum(b) AS n_baseline"),
         F.expr("sum(c) AS n_compared"),
-        F.expr("count(value) AS n_distinct"),
+        F.expr("count(value) AS n_points"),
         F.expr("count_if(b = 0 AND c > 0) AS n_unseen"),
         F.expr("try_divide(sum(b * value), sum(b)) AS baseline_mean"),
         F.expr("try_divide(sum(c * value), sum(c)) AS compared_mean"),
-        F.expr("sqrt(try_divide(sum(b * pow(value - try_divide(b_mass, n), 2)), sum(b))) AS baseline_sd"),
+        F.expr("sqrt(try_divide(sum(b_spread + b * pow(value - try_divide(b_mass, n), 2)), sum(b))) AS baseline_sd"),
         divergence.bin_counts("b").alias("b_bins"),
         divergence.bin_counts("c").alias("c_bins"),
         F.sum(divergence.jensen_shannon_term()).alias("js_divergence"),
         F.sum(divergence.chi_square_term()).alias("chi_square"),
         F.max(F.abs(divergence.proportion_z())).alias("z"),
     )
-    return as_measures(totals, samples.by, features, categoricals)
+    return as_measures(totals, prepared.distinct, samples.by, features, categoricals)
 
 
 def with_gaps(counts: DataFrame, keys: Sequence[str], totals: Mapping[str, Aggregate] | None = None) -> DataFrame:
@@ -71,23 +81,35 @@ def gap_measures() -> list[Column]:
 
 
 def as_measures(
-    totals: DataFrame, by: Sequence[str], features: Sequence[str], categoricals: Sequence[str]
+    totals: DataFrame,
+    distinct: DataFrame | None,
+    by: Sequence[str],
+    features: Sequence[str],
+    categoricals: Sequence[str],
 ) -> DataFrame:
     """Finish per-column totals into the table of measures."""
     numeric, filled = f"column_no < {len(features)}", "n_baseline > 0 AND n_compared > 0"
+    categorical = f"(NOT {numeric} OR n_points <= {MAX_NUMERIC_CATEGORIES})"
+    if distinct is None:
+        totals = totals.withColumn("n_distinct", F.col("n_points"))
+    else:
+        totals = totals.join(distinct, [*by, "column_no"], "left")
     finished = totals.withColumns(
         {
+            "n_categories": F.expr(f"IF({categorical}, n_points, NULL)"),
             "psi": divergence.stability_index("b_bins", "c_bins", "n_baseline", "n_compared"),
             "jensen_shannon": divergence.jensen_shannon_distance(F.col("js_divergence")),
-            "z": F.expr("IF(n_distinct <= 2, z, NULL)"),
+            "column_name": column_name([*features, *categoricals]),
         }
     )
-    return finished.select(
-        *by,
-        column_name([*features, *categoricals]).alias("column_name"),
-        F.expr(f"{numeric} AS is_numeric"),
+    return finished.selectExpr(
+        *map(quoted, by),
+        "column_name",
+        f"{numeric} AS is_numeric",
         *COUNTS,
-        *(F.expr(f"IF({numeric}, {name}, NULL) AS {name}") for name in MOMENTS),
-        *(F.expr(f"IF({numeric} AND {filled}, {name}, NULL) AS {name}") for name in NUMERIC_MEASURES),
-        *(F.expr(f"IF({filled}, {name}, NULL) AS {name}") for name in CATEGORICAL_MEASURES),
+        f"IF({categorical}, n_unseen, NULL) AS n_unseen",
+        *(f"IF({numeric}, {name}, NULL) AS {name}" for name in MOMENTS),
+        *(f"IF({numeric} AND {filled}, {name}, NULL) AS {name}" for name in NUMERIC_MEASURES),
+        *(f"IF({categorical} AND {filled}, {name}, NULL) AS {name}" for name in ("jensen_shannon", "chi_square")),
+        f"IF(n_points <= 2 AND {filled}, z, NULL) AS z",
     ).withColumn("normalised_distance", divergence.in_deviations("wasserstein", "baseline_sd"))

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from driftwell.functions import divergence
 from driftwell.functions.divergence import BINS
+from driftwell.operators.drift.counting import prepare_counts
 from driftwell.operators.drift.exact import as_measures
-from driftwell.operators.drift.values import count_values, stack_values, without_null_keys
-from driftwell.operators.joins import pin
-from driftwell.operators.ordering import accumulate, find_cuts, slice_keys, with_slices
+from driftwell.operators.drift.values import stack_values, without_null_keys
+from driftwell.operators.ordering import accumulate, slice_keys, with_slices
 from driftwell.operators.prepare import union_all
 from driftwell.schema import FEATURES
 
@@ -27,42 +27,38 @@ def measure_groups(
     by: Sequence[str],
     features: Sequence[str] = FEATURES,
     categoricals: Sequence[str] = (),
+    decide_at: float | None = None,
 ) -> DataFrame:
     """The table of :func:`~driftwell.operators.drift.exact.measure`, where only ``compared`` has groups."""
-    baseline_values = stack_values(baseline, [], features, categoricals).selectExpr("*", "1 AS b", "0 AS c")
     grouped = without_null_keys(compared, by)
     group_values = stack_values(grouped, by, features, categoricals).selectExpr("*", "0 AS b", "1 AS c")
-    values = union_all([group_values, baseline_values])
-    n_rows = baseline.select().union(grouped.select()).count()
-    cuts = find_cuts(values, "value", n_rows * (len(features) + len(categoricals)), largest_group=n_rows)
-
-    # The profile has one row per column.
-    profile = F.broadcast(pin(_profile(baseline_values)))
-    edges = _bin_edges(group_values.where(F.col("column_no") < len(features)), profile, by)
-    rows = with_slices(union_all([count_values(values, by), edges]), "value", cuts)
-    placed = _with_quantile_integral(_place(rows, by), len(cuts) + 1)
-
-    totals = placed.where("b_rows = 0").groupBy(*by, "column_no").agg(*_aggregates())
-    described = totals.join(profile, "column_no", "left").fillna(0, "baseline_rows")
-    return as_measures(described, by, features, categoricals)
-
-
-def _profile(baseline_values: DataFrame) -> DataFrame:
-    return baseline_values.groupBy("column_no").agg(
-        F.expr("count(*) AS baseline_rows"),
-        F.expr("avg(value) AS baseline_mean"),
-        F.expr("stddev_pop(value) AS baseline_sd"),
-        F.expr("min(value) AS baseline_lo"),
-        F.expr("max(value) AS baseline_hi"),
-    )
+    baseline_values = stack_values(baseline, [], features, categoricals).selectExpr("*", "1 AS b", "0 AS c")
+    values, groups = union_all([group_values, baseline_values]), union_all([grouped.select(*by), baseline.select()])
+    prepared = prepare_counts(values, groups, len([*features, *categoricals]), decide_at, shared_baseline=True)
 
+    edges = _bin_edges(prepared.counts, by)
+    rows = union_all([prepared.counts, with_slices(edges, "value", prepared.cuts)])
+    placed = _with_quantile_integral(_place(rows, by), len(prepared.cuts) + 1)
 
-def _bin_edges(group_values: DataFrame, profile: DataFrame, by: Sequence[str]) -> DataFrame:
+    # The baseline is aggregated as one more group, with null keys, which then hands its figures to the others.
+    totals = placed.groupBy(*by, "column_no").agg(*_aggregates())
+    column = Window.partitionBy("column_no")
+    shared = totals.withColumns({name: F.max(name).over(column) for name in ("baseline_rows", "baseline_sd")})
+    return as_measures(shared.where("compared_rows > 0"), prepared.distinct, by, features, categoricals)
+
+
+def _bin_edges(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each group's inner bin edges, as rows without weight: sorted in, they learn the counts below them."""
-    ranges = group_values.groupBy(*by, "column_no").agg(F.expr("min(value) AS lo"), F.expr("max(value) AS hi"))
+    ranges = counts.groupBy(*by, "column_no").agg(
+        F.expr("min(value) AS lo"), F.expr("max(value) AS hi"), F.expr("sum(b) AS n"), F.expr("sum(c) AS m")
+    )
+    pooled = {
+        "lo": F.expr("least(lo, min(IF(n > 0, lo, NULL)) OVER (PARTITION BY column_no))"),
+        "hi": F.expr("greatest(hi, max(IF(n > 0, hi, NULL)) OVER (PARTITION BY column_no))"),
+    }
     return (
-        ranges.join(profile, "column_no", "left")
-        .withColumns({"lo": F.least("lo", "baseline_lo"), "hi": F.greatest("hi", "baseline_hi")})
+        ranges.withColumns(pooled)
+        .where("m > 0")
         .withColumn("edge_no", F.expr(f"explode(sequence(1, {BINS - 1}))"))
         .select(*by, "column_no", "edge_no", divergence.bin_edge("edge_no").alias("value"))
         .selectExpr("*", "0 AS b", "0 AS c", "0 AS b_rows", "0 AS c_rows")
@@ -100,13 +96,15 @@ def _with_quantile_integral(placed: DataFrame, slices: int) -> DataFrame:
     It is piecewise linear, with one piece per baseline value. The rows are sorted again, now by share, and each
     takes the last piece that starts at or before it. A piece is repeated in each slice of shares that it spans.
     """
-    start = "IF(b > 0, b_before / n, try_divide(c_before, m))"
-    first = f"coalesce(floor(start * {slices}), 0)" if slices > 1 else "0L"
-    last = f"IF(b > 0, least(floor((b_before + b) / n * {slices}), {slices - 1}), {first})"
-    rows = placed.selectExpr("*", f"{start} AS start")
-    if slices > 1:
-        rows = rows.selectExpr("*", f"explode(sequence({first}, {last})) AS share_slice")
-    parts = ["column_no", "share_slice"] if slices > 1 else ["column_no"]
+    rows = placed.selectExpr("*", "IF(b > 0, b_before / n, try_divide(c_before, m)) AS start")
+    parts = ["column_no"]
+    if slices == 1:
+        rows = rows.selectExpr("*", "0 AS copy_no")
+    else:
+        first = f"coalesce(floor(start * {slices}), 0)"
+        last = f"IF(b > 0, least(floor((b_before + b) / n * {slices}), {slices - 1}), {first})"
+        rows = rows.selectExpr("*", f"posexplode(sequence({first}, {last})) AS (copy_no, share_slice)")
+        parts.append("share_slice")
     so_far = Window.partitionBy(*parts).orderBy("start", "c").rowsBetween(Window.unboundedPreceding, 0)
     slope = F.last(F.expr("IF(b > 0, value, NULL)"), ignorenulls=True).over(so_far)
     intercept = F.last(F.expr("IF(b > 0, (mass_before - b_before * value) / n, NULL)"), True).over(so_far)
@@ -139,16 +137,20 @@ def _aggregates() -> list[Column]:
     """The totals of one group and column. Values that only the baseline has enter through their total share."""
     own_value = F.expr("c > 0 AND n > 0")
     baseline_only = F.expr("1 - try_divide(sum(IF(c > 0, b_tied, 0)), max(n))")
+    squares = "(b_spread + b * pow(value - mass / n, 2))"
     gap_at = divergence.share_gap("b_before", "c_before + c")
     gap_below = divergence.share_gap("b_before - b_tied", "c_before")
     js_own = F.sum(F.when(own_value, divergence.jensen_shannon_term("b_tied")))
     chi_own = F.coalesce(F.sum(F.when(own_value, divergence.chi_square_term("b_tied"))), F.lit(0.0))
     return [
+        F.expr("sum(IF(copy_no = 0, b_rows, 0)) AS baseline_rows"),
         F.expr("sum(c_rows) AS compared_rows"),
         F.expr("max(n) AS n_baseline"),
         F.expr("sum(c) AS n_compared"),
-        F.expr("max(b_distinct) + count_if(c > 0 AND b_tied = 0) AS n_distinct"),
+        F.expr("max(b_distinct) + count_if(c > 0 AND b_tied = 0) AS n_points"),
         F.expr("count_if(c > 0 AND b_tied = 0) AS n_unseen"),
+        F.expr("max(try_divide(mass, n)) AS baseline_mean"),
+        F.expr(f"sqrt(sum(IF(b > 0 AND copy_no = 0, {squares} / n, NULL))) AS baseline_sd"),
         F.expr("try_divide(sum(c * value), sum(c)) AS compared_mean"),
         F.max(F.when(own_value, F.greatest(gap_at, gap_below))).alias("ks_statistic"),
         F.expr(f"greatest(sum(IF(c > 0 AND n > 0, {_area_term()}, NULL)), 0D) AS wasserstein"),

@@ -73,10 +73,12 @@ def stack_values(
     numbers = [f"double({quoted(name)})" for name in features]
     texts = [f"string({quoted(name)})" for name in categoricals]
     # Adding 0 turns -0.0 into 0.0.
-    cells = [f"IF(abs({number}) < double('inf'), {number} + 0D, NULL), string(NULL)" for number in numbers]
-    cells += [f"IF({text} IS NULL, NULL, double(hash({text}))), {text}" for text in texts]
-    numbered = ", ".join(f"{column_no}, {cell}" for column_no, cell in enumerate(cells))
-    return df.selectExpr(*map(quoted, keep), f"stack({len(cells)}, {numbered}) AS (column_no, value, category)")
+    cells = [f"IF(abs({number}) < double('inf'), {number} + 0D, NULL)" for number in numbers]
+    cells += [f"IF({text} IS NULL, NULL, double(hash({text})))" for text in texts]
+    choices = " ".join(f"WHEN {column_no} THEN {text}" for column_no, text in enumerate(texts, start=len(numbers)))
+    category = f"CASE _column_no {choices} END" if texts else "string(NULL)"
+    stacked = df.selectExpr("*", f"posexplode(array({', '.join(cells)})) AS (_column_no, _value)")
+    return stacked.selectExpr(*map(quoted, keep), "_column_no AS column_no", "_value AS value", f"{category} AS category")
 
 
 def column_name(columns: Sequence[str]) -> Column:

@@ -111,14 +111,18 @@ def _search(points: DataFrame, search: _CellSearch, n_rows: int) -> DataFrame:
         return by_class.applyInPandas(lambda cell: search.hits_and_probes(cell, None), schema)
 
     points = materialize(points)
-    trees = spark.sparkContext.broadcast(_cut_into_cells(points, axes))
+    # Plain tuples, which an executor can unpickle without the package. Their size is bounded like the sample's.
+    trees = spark.sparkContext.broadcast({name: tuple(tree) for name, tree in _cut_into_cells(points, axes).items()})
+
+    def tree_of(name: str) -> SplitTree | None:
+        return SplitTree(*trees.value[name]) if name in trees.value else None
 
     @F.pandas_udf("long")
     def cell_of(batch: pd.DataFrame) -> pd.Series:
         cells, coordinates = np.zeros(len(batch), dtype=np.int64), batch[axes].to_numpy()
         for name, places in batch.groupby("_class").indices.items():
-            if name in trees.value:
-                cells[places] = trees.value[name].leaf_of(coordinates[places])
+            if tree := tree_of(name):
+                cells[places] = tree.leaf_of(coordinates[places])
         return pd.Series(cells)
 
     def by_cell(df: DataFrame):
@@ -127,7 +131,7 @@ def _search(points: DataFrame, search: _CellSearch, n_rows: int) -> DataFrame:
         return df.repartition(tasks, "_class", "_cell").groupBy("_class", "_cell")
 
     def search_home(cell: pd.DataFrame) -> pd.DataFrame:
-        return search.hits_and_probes(cell, trees.value.get(cell["_class"].iloc[0]))
+        return search.hits_and_probes(cell, tree_of(cell["_class"].iloc[0]))
 
     def answer_probes(probes: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
         return search.hits(probes, cell) if len(probes) and len(cell) else probes.iloc[:0]

@@ -6,6 +6,7 @@ the result from one slice to the next. Cut points affect the balance between tas
 """
 
 import math
+import sys
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -26,19 +27,27 @@ _FUNCTIONS = {"sum": F.sum, "min": F.min, "max": F.max}
 _MERGES = {"sum": lambda a, b: F.coalesce(a + b, a, b), "min": F.least, "max": F.greatest}
 
 
+def quantile_cuts(df: DataFrame, key: Column | str, n_rows: int, parts: int) -> list[float]:
+    """Values that divide a numeric key into about that many even parts, from a sample of a few rows per part.
+
+    A value that fills more than a part gets one to itself.
+    """
+    fraction = min(1.0, parts * SAMPLES_PER_SLICE / n_rows)
+    sample = df.select(key).sample(fraction, SEED).dropna().toArrow().column(0).to_numpy().astype(float)
+    step = max(1, len(sample) // parts)
+    cuts, repeats = np.unique(np.sort(sample)[step::step], return_counts=True)
+    return np.union1d(cuts, np.nextafter(cuts[repeats > 1], sys.float_info.max)).tolist()
+
+
 def find_cuts(df: DataFrame, key: Column | str, n_rows: int, largest_group: int | None = None) -> list[float]:
-    """Cut points for the numeric sort key of a table of ``n_rows`` rows, from a sample of bounded size.
+    """Where to slice the numeric sort key of a table of ``n_rows`` rows.
 
-    There are none if a group cannot outgrow a slice. Unless told otherwise, one group may hold every row.
+    Nowhere, if a group cannot outgrow a slice. Unless told otherwise, one group may hold every row.
     """
     spark = df.sparkSession
     if slice_count(spark, n_rows if largest_group is None else largest_group) == 1:
         return []
-    slices = slice_count(spark, n_rows)
-    wanted = slices * SAMPLES_PER_SLICE
-    sample = df.select(key).sample(min(1.0, wanted / n_rows), SEED).dropna().toArrow().column(0).to_numpy()
-    step = max(1, len(sample) // slices)
-    return np.unique(np.sort(sample.astype(float))[step::step]).tolist()
+    return quantile_cuts(df, key, n_rows, slice_count(spark, n_rows))
 
 
 def with_slices(df: DataFrame, key: Column | str, cuts: Sequence[float]) -> DataFrame:
@@ -47,7 +56,8 @@ def with_slices(df: DataFrame, key: Column | str, cuts: Sequence[float]) -> Data
         return df
     keyed = df.withColumn("_key", F.coalesce(key, F.lit(-math.inf)))
     bucketizer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_key", outputCol="_bucket")
-    return bucketizer.transform(keyed).select(*df.columns, F.col("_bucket").cast("int").alias(SLICE))
+    # A nullable slice would get a filter on one side of the join below, and the sides could not share a shuffle.
+    return bucketizer.transform(keyed).select(*df.columns, F.expr(f"coalesce(int(_bucket), 0) AS {SLICE}"))
 
 
 def slice_keys(df: DataFrame, keys: Sequence[str]) -> list[str]:

@@ -28,7 +28,7 @@ def backfill_votes(
 
     ``current`` must hold all the rows of any day that it has rows for.
     """
-    measures = measure_groups(baseline, with_capture_date(current), [CAPTURE_DATE], features, [label])
+    measures = measure_groups(baseline, with_capture_date(current), [CAPTURE_DATE], features, [label], limits.distance)
     verdicts = vote(assess(measures, limits), [CAPTURE_DATE], limits)
     stored = verdicts.selectExpr(CAPTURE_DATE, "compared_rows AS n_rows", *VOTE_COLUMNS, "reason")
     return replace_partitions(stored, table_path, CAPTURE_DATE)

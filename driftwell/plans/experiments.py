@@ -30,6 +30,12 @@ def _train(rows: DataFrame, settings: Settings) -> Classifier:
     return Classifier.train(rows, settings.forest, settings.features, settings.label)
 
 
+def _votes(baseline: DataFrame, grouped: DataFrame, by: Sequence[str], settings: Settings) -> DataFrame:
+    limits = settings.limits
+    measures = measure_groups(baseline, grouped, by, settings.features, [settings.label], limits.distance)
+    return vote(assess(measures, limits), by, limits)
+
+
 def _compare_training_sets(
     sets: Mapping[str, DataFrame], held_out: DataFrame, settings: Settings
 ) -> dict[str, tuple[int, Scores]]:
@@ -106,8 +112,7 @@ def sensitivity_sweep(
     padded = union_all([clean, clean.sparkSession.range(0, 1, 1, 1).select()])
     repeated = padded.withColumn("gain_percent", F.explode(F.lit(list(gain_percents))))
     scaled = repeated.withColumns({f: F.col(f) * (F.col("gain_percent") / 100) for f in settings.features})
-    measures = measure_groups(baseline, scaled, ["gain_percent"], settings.features, [settings.label])
-    return vote(assess(measures, settings.limits), ["gain_percent"], settings.limits).drop("compared_rows")
+    return _votes(baseline, scaled, ["gain_percent"], settings).drop("compared_rows")
 
 
 def classifier_drift_test(
@@ -147,8 +152,7 @@ def walk_forward(baseline: DataFrame, current: DataFrame, settings: Settings = D
     """
     features, label, by = settings.features, settings.label, ["week_start"]
     weekly = with_capture_week(current)
-    findings = assess(measure_groups(baseline, weekly, by, features, [label]), settings.limits)
-    verdicts = dict(sorted(vote(findings, by, settings.limits).select("week_start", "retrain").collect()))
+    verdicts = dict(sorted(_votes(baseline, weekly, by, settings).select("week_start", "retrain").collect()))
     usable = usable_rows(weekly, features, label).select("week_start", settings.key, *features, label)
     sampled = sample_exact(usable, [settings.key], settings.adaptation_fraction, by, settings.seed, "adapt")
 

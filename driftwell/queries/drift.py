@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from driftwell.operators.drift import categorical, detectors, sequential, sketches, stability, timeline
 from driftwell.operators.drift.detectors import VOTE_COLUMNS
-from driftwell.operators.drift.exact import measure
+from driftwell.operators.drift.exact import IGNORE_DISTANCE, measure
 from driftwell.operators.drift.peers import against_the_rest
 from driftwell.operators.drift.thresholds import DEFAULT_THRESHOLDS
 from driftwell.operators.drift.values import Samples
@@ -23,8 +23,8 @@ SHIPMENT_FEATURES = ("l_quantity", "l_extendedprice", "l_discount", "l_tax")
 SHIPMENT_FLAGS = ("l_returnflag", "l_linestatus")
 
 
-def _findings(samples: Samples) -> DataFrame:
-    return detectors.assess(measure(samples, FEATURES, [LABEL]))
+def _flags(samples: Samples) -> DataFrame:
+    return detectors.assess(measure(samples, FEATURES, [LABEL], decide_at=DEFAULT_THRESHOLDS.distance))
 
 
 def _label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,19 +35,21 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_capture_date(union_all(reading_sets(spark, data_dir, "baseline", "current").values()))
 
 
-def _rated_features(samples: Samples) -> DataFrame:
+def _rated(measures: DataFrame) -> DataFrame:
     names = {"column_name": "feature", "n_compared": "n_current", "compared_mean": "current_mean"}
-    return measure(samples).withColumnsRenamed(names).select("*", DEFAULT_THRESHOLDS.severity("psi"))
+    return measures.withColumnsRenamed(names).select("*", DEFAULT_THRESHOLDS.severity("psi"))
 
 
 def ks_statistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unrounded Kolmogorov-Smirnov distance of each feature, in healthy and in current production."""
-    return measure(production_samples(spark, data_dir)).selectExpr(*DATASET, "column_name AS feature", "ks_statistic")
+    measures = measure(production_samples(spark, data_dir), decide_at=IGNORE_DISTANCE)
+    return measures.selectExpr(*DATASET, "column_name AS feature", "ks_statistic")
 
 
 def ks_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Kolmogorov-Smirnov test of each feature, in healthy and in current production."""
-    return detectors.ks_test(detectors.assess(measure(production_samples(spark, data_dir))), DATASET)
+    measures = measure(production_samples(spark, data_dir), decide_at=IGNORE_DISTANCE)
+    return detectors.ks_test(detectors.assess(measures), DATASET)
 
 
 def stability_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,18 +85,18 @@ def proportion_z_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suitable test for each feature and for the label, stored as a table."""
-    report = detectors.column_report(_findings(production_samples(spark, data_dir)), DATASET)
-    return replace_table(report, scratch_folder(spark, "column-report"))
+    findings = detectors.assess(measure(production_samples(spark, data_dir), FEATURES, [LABEL]))
+    return replace_table(detectors.column_report(findings, DATASET), scratch_folder(spark, "column-report"))
 
 
 def dataset_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each production set has drifted as a whole, by the share of its drifted columns."""
-    return detectors.dataset_drift(_findings(production_samples(spark, data_dir)), DATASET)
+    return detectors.dataset_drift(_flags(production_samples(spark, data_dir)), DATASET)
 
 
 def drift_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether two of the three detectors call for retraining on each production set, and why."""
-    verdicts = detectors.vote(_findings(production_samples(spark, data_dir)), DATASET)
+    verdicts = detectors.vote(_flags(production_samples(spark, data_dir)), DATASET)
     return verdicts.select(*DATASET, *VOTE_COLUMNS, "reason")
 
 
@@ -117,21 +119,21 @@ def label_share_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drift within each class, which tells a change in the sensors from a change in the class mix."""
-    return _rated_features(current_samples(spark, data_dir, LABEL)).select(
+    return _rated(measure(current_samples(spark, data_dir, LABEL), decide_at=IGNORE_DISTANCE)).select(
         LABEL, "feature", "n_baseline", "n_current", "baseline_mean", "current_mean", "ks_statistic", "psi", "severity"
     )
 
 
 def device_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sensor against its own past, feature by feature."""
-    return _rated_features(current_samples(spark, data_dir, "device_id")).select(
+    return _rated(measure(current_samples(spark, data_dir, "device_id"))).select(
         "device_id", "feature", "n_baseline", "n_current", "ks_statistic", "psi", "severity", "normalised_distance"
     )
 
 
 def device_drift_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vote for every sensor in service, against its own baseline."""
-    verdicts = detectors.vote(_findings(current_samples(spark, data_dir, "device_id")), ["device_id"])
+    verdicts = detectors.vote(_flags(current_samples(spark, data_dir, "device_id")), ["device_id"])
     sizes = ("baseline_rows AS n_baseline", "compared_rows AS n_current")
     return verdicts.where("compared_rows > 0").selectExpr("device_id", *sizes, *VOTE_COLUMNS)
 

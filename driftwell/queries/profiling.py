@@ -7,14 +7,14 @@ from driftwell.operators.drift import stability
 from driftwell.operators.prepare import union_named
 from driftwell.queries.inputs import READING_SETS, current_samples, raw_balance_plan, raw_images, reading_sets, readings
 from driftwell.schema import LABEL, RAW_KEY
-from driftwell.sources.tables import load_table
+from driftwell.sources.tables import load_table, table_path
 
 BATCH_INPUTS = ("image_features", "baseline_readings", "clean_readings", "current_readings")
 
 
 def table_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schema, size and missing values of each batch input."""
-    described = {name: profile.describe_table(load_table(spark, data_dir, name)) for name in BATCH_INPUTS}
+    described = {name: profile.describe_table(spark.read.parquet(table_path(data_dir, name))) for name in BATCH_INPUTS}
     return union_named(described, "table_name")
 
 

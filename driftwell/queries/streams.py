@@ -5,20 +5,20 @@ from pyspark.sql import DataFrame, SparkSession
 from driftwell.operators.classifier import Classifier
 from driftwell.queries.inputs import readings
 from driftwell.session import scratch_folder
-from driftwell.sources.sensor_files import ARCHIVE_SCHEMA, archived_readings
-from driftwell.sources.tables import stream_parquet, table_path
+from driftwell.sources.sensor_files import archived_readings
+from driftwell.sources.tables import stream_table
 from driftwell.streaming import monitors
 from driftwell.streaming.drift import DailyLabelDrift, daily_stability
-from driftwell.streaming.feed import FEED_SCHEMA, Deduplication, scoring_job
+from driftwell.streaming.feed import Deduplication, scoring_job
 from driftwell.streaming.jobs import AppendJob
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_parquet(spark, table_path(data_dir, "stream_readings"), FEED_SCHEMA)
+    return stream_table(spark, data_dir, "stream_readings")
 
 
 def _file_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return archived_readings(stream_parquet(spark, table_path(data_dir, "stream_files"), ARCHIVE_SCHEMA))
+    return archived_readings(stream_table(spark, data_dir, "stream_files"))
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The default shape of a reading table. Operators accept other columns through their arguments."""
+"""The shape of the standard tables. Operators accept other columns through their arguments."""
 
 FEATURES = ("mean_intensity", "contrast", "sharpness", "noise_level")
 LABEL = "label"
@@ -14,3 +14,27 @@ READING_COLUMNS = (*FEATURES, LABEL)
 KNOWN_LABELS = ("clear", "blur", "dark", "noisy")
 
 SEED = 42
+
+_FEATURE_COLUMNS = ", ".join(f"{name} double" for name in FEATURES)
+_READING = f"device_id long, captured_at timestamp, {_FEATURE_COLUMNS}, label string"
+
+# The columns of the standard tables.
+TABLE_SCHEMAS = {
+    "image_features": f"image_id long, image_name string, label string, {_FEATURE_COLUMNS}",
+    "baseline_readings": f"reading_id long, {_READING}",
+    "clean_readings": f"reading_id long, {_READING}",
+    "current_readings": f"reading_id long, {_READING}",
+    "stream_readings": f"reading_id long, batch_id long, received_at timestamp, {_READING}",
+    "stream_files": "file_id long, arrived_at timestamp, csv_text string",
+    "tracking_runs": (
+        "run_id string, experiment string, run_name string, run_status string, "
+        "started_at timestamp, ended_at timestamp, artifact_path string"
+    ),
+    "run_params": "run_id string, param_name string, param_value string",
+    "run_metrics": "run_id string, metric_name string, feature string, metric_value double, logged_at timestamp",
+    "model_versions": "model_name string, model_version long, run_id string, created_at timestamp, model_path string",
+    "prediction_log": (
+        "prediction_id long, model_name string, model_version long, scored_at timestamp, "
+        "served_label string, label string"
+    ),
+}

@@ -9,8 +9,6 @@ from driftwell.functions.cleaning import holds, normalize_label
 from driftwell.functions.csv_text import decimal_number, fields_of, lines_of
 from driftwell.schema import FEATURES, KNOWN_LABELS, LABEL, READING_COLUMNS
 
-ARCHIVE_SCHEMA = "file_id long, csv_text string"
-
 # What can be wrong with a line, in the order in which it is checked.
 CAUSES = ("bad_header", "bad_width", "bad_value", "bad_label")
 

@@ -5,6 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from driftwell.schema import TABLE_SCHEMAS
 from driftwell.session import local_table
 
 
@@ -26,8 +27,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read a table of a data folder. Stating a standard table's schema saves the job that would look it up."""
+    reader = spark.read.schema(TABLE_SCHEMAS[name]) if name in TABLE_SCHEMAS else spark.read
+    return reader.parquet(table_path(data_dir, name))
 
 
 def stream_parquet(
@@ -41,6 +43,11 @@ def stream_parquet(
     return reader.parquet(re.sub(r"\.parquet$", ".{parquet}", path))
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a standard table of a data folder as a stream."""
+    return stream_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read a table that may not have been written yet."""
     if exists(spark, path):

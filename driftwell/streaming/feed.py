@@ -8,14 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftwell.operators.classifier import Classifier
-from driftwell.schema import CAPTURED_AT, FEATURES, LABEL, READING_KEY
+from driftwell.schema import CAPTURED_AT, FEATURES, LABEL, READING_KEY, TABLE_SCHEMAS
 from driftwell.streaming.jobs import EPOCH, AppendJob, PerBatchJob
 
-FEED_SCHEMA = (
-    f"{READING_KEY} long, batch_id long, received_at timestamp, device_id long, {CAPTURED_AT} timestamp, "
-    + "".join(f"{name} double, " for name in FEATURES)
-    + f"{LABEL} string"
-)
+FEED_SCHEMA = TABLE_SCHEMAS["stream_readings"]
 
 # Two deliveries that agree in these columns are the same reading.
 READING_IDENTITY = (READING_KEY, "device_id", CAPTURED_AT, *FEATURES, LABEL)

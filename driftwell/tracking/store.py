@@ -9,21 +9,15 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from driftwell.schema import TABLE_SCHEMAS
 from driftwell.session import local_table
 from driftwell.sources.tables import exists
 from driftwell.tracking.registry import MODEL_FOLDER, pending_versions
 
 DEFAULT_EXPERIMENT = "frame_quality"
 
-SCHEMAS = {
-    "run_events": (
-        "run_id string, experiment string, run_name string, run_status string, "
-        "started_at timestamp, ended_at timestamp, artifact_path string"
-    ),
-    "run_params": "run_id string, param_name string, param_value string",
-    "run_metrics": "run_id string, metric_name string, feature string, metric_value double, logged_at timestamp",
-    "model_versions": "model_name string, model_version long, run_id string, created_at timestamp, model_path string",
-}
+# A run has an event for its start and one for its end, each with the columns of a run.
+SCHEMAS = {**TABLE_SCHEMAS, "run_events": TABLE_SCHEMAS["tracking_runs"]}
 
 
 def _now() -> datetime:

@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from driftwell.operators.drift import detectors, sketches, stability
+from driftwell.operators.drift.counting import MAX_NUMERIC_CATEGORIES, prepare_counts
 from driftwell.operators.drift.exact import measure
 from driftwell.operators.drift.shared_baseline import measure_groups
 from driftwell.operators.drift.thresholds import DEFAULT_THRESHOLDS
 from driftwell.operators.drift.values import Samples
-from driftwell.session import local_table
+from driftwell.session import ROWS_PER_SLICE, local_table
 from tests import brute_force
-from tests.helpers import INF, NAN, assert_rows, records
+from tests.helpers import INF, NAN, assert_rows, plan_of, records, settings
 
 # The baseline, the compared sample, and their statistic, p-value, stability index and normalised distance.
 KNOWN = {
@@ -25,7 +26,7 @@ KNOWN = {
 }
 
 MEASURES = (
-    "compared_rows n_baseline n_compared n_distinct n_unseen baseline_mean compared_mean baseline_sd "
+    "baseline_rows compared_rows n_baseline n_compared n_distinct n_unseen baseline_mean compared_mean baseline_sd "
     "ks_statistic wasserstein psi jensen_shannon chi_square z"
 ).split()
 
@@ -36,12 +37,13 @@ def numbers(spark, values):
 
 def expected_measures(baseline, compared):
     a, b = ([value for value in side if brute_force.is_present(value)] for side in (baseline, compared))
-    counts = (len(compared), len(a), len(b), len({*a, *b}), len(set(b) - set(a)))
+    few = len({*a, *b}) <= MAX_NUMERIC_CATEGORIES
+    counts = (len(baseline), len(compared), len(a), len(b), len({*a, *b}), len(set(b) - set(a)) if few else None)
     numeric, categorical = (None,) * 6, (None,) * 3
     if not any(isinstance(value, str) for value in [*a, *b]):
         moments = [float(how(side)) if side else None for how, side in ((np.mean, a), (np.mean, b), (np.std, a))]
         numeric = (*moments, brute_force.ks(a, b), brute_force.wasserstein(a, b), brute_force.psi(a, b))
-    if a and b:
+    if a and b and few:
         z = abs(brute_force.z(a, b, a[0])) if len({*a, *b}) <= 2 else None
         categorical = (brute_force.jensen_shannon(a, b), brute_force.chi_square(a, b), z)
     return (*counts, *numeric, *categorical)
@@ -59,7 +61,15 @@ def test_known_cases(spark, any_scale):
         assert found == pytest.approx(KNOWN[row["name"]][2], abs=1e-6)
 
 
-def test_both_plans_give_every_measure_by_its_definition(spark, any_scale):
+@pytest.fixture(params=["whole", "condensed", "sliced"])
+def any_counting(request, monkeypatch):
+    if request.param != "whole":
+        request.getfixturevalue("scaled_out")
+    if request.param == "sliced":
+        monkeypatch.setattr("driftwell.operators.drift.counting.MAX_CONDENSED_GROUPS", 0)
+
+
+def test_both_plans_give_every_measure_by_its_definition(spark, any_counting):
     rng = random.Random(3)
 
     def draw(size, offset=0.0, tags="abc"):
@@ -87,6 +97,22 @@ def test_both_plans_give_every_measure_by_its_definition(spark, any_scale):
         assert_rows(measures.select("g", "column_name", *MEASURES), expected)
 
 
+@pytest.mark.parametrize("shift", [0.0, 0.1, 1.0])
+def test_condensing_drops_most_values_and_changes_no_measure(spark, shift):
+    rng = np.random.default_rng(6)
+    a, b = ([5.0] * 5_000 + rng.normal(mean, deviation, 20_000).tolist() for mean, deviation in ((5, 1), (5, 1 + shift)))
+    samples = Samples(numbers(spark, a), numbers(spark, b))
+    distance = brute_force.normalised_wasserstein(a, b)
+    with settings(spark, {ROWS_PER_SLICE: 10_000}):
+        assert_rows(measure(samples, ["x"]).select(MEASURES), [expected_measures(a, b)])
+        for limit in (distance * 0.999, distance * 1.001):
+            decided = measure(samples, ["x"], decide_at=limit).first()
+            assert (decided.normalised_distance >= limit) == (distance >= limit)
+        if shift == 1:
+            assert prepare_counts(samples.values(["x"]), samples.pooled().select(), 1).counts.count() < 10_000
+            assert "Join" not in plan_of(measure(samples, ["x"]).drop("n_distinct"))
+
+
 def test_columns_may_have_any_names_and_types(spark):
     schema = "`pixel count` int, b long, value decimal(4,1), c boolean"
     baseline = spark.sql("VALUES (1, 1L, 1.5, true), (2, 2L, 2.5, true)").toDF("pixel count", "b", "value", "c")
