@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from driftwell.functions.cleaning import as_column, finite
+from driftwell.functions.cleaning import as_column
 
 QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 DECIMAL_NUMBER = r"^[ \t]*[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?[ \t]*\z"
@@ -27,9 +27,9 @@ def _unquoted(field: Column) -> Column:
 
 
 def decimal_number(field: Column | str) -> Column:
-    """The field as a double if it is a finite decimal number, else null.
+    """The field as a double if it is a decimal number, else null. One too large for a double is infinite.
 
     A cast alone would also accept ``NaN``, ``inf``, ``1d`` and hexadecimal notation.
     """
     field = as_column(field)
-    return F.when(field.rlike(DECIMAL_NUMBER), finite(field.try_cast("double")))
+    return F.when(field.rlike(DECIMAL_NUMBER), field.try_cast("double"))

@@ -1,29 +1,42 @@
-"""The frame classifier: an MLlib random forest that keeps its feature names and label codes with it."""
+"""The frame classifier: an MLlib random forest that keeps its feature names and label codes with it.
+
+The trees of a forest are independent, so they are grown in *groves*, each an MLlib model, whose votes are added up.
+MLlib caches eight bytes per row and tree: growing one grove after another keeps that small for a large table, and
+growing them side by side keeps the executors busy on a small one.
+"""
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import IndexToString, VectorAssembler
+import numpy as np
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwell.functions.cleaning import all_finite, holds
 from driftwell.operators.evaluation import confusion_counts, overall_scores
 from driftwell.operators.prepare import class_sizes, usable_rows
 from driftwell.schema import FEATURES, LABEL, SEED
-from driftwell.session import materialize, slice_count
+from driftwell.session import local_table, materialize, run_concurrently, slice_count, use_all_cores
 
 # A forest keeps a count for every class in every bin of every node, which rules out very many classes.
 MAX_CLASSES = 1_000
 
+TREES_PER_GROVE = 50
+
+# MLlib adds the partition number to the seed, so the groves' seeds must lie farther apart than there are partitions.
+GROVE_SEED_STEP = 1_000_003
+
 # With fewer rows than this, a task spends more on sending its node statistics than on gathering them.
 MIN_ROWS_PER_TASK = 2_000
 
+DESCRIPTION_SCHEMA = "features array<string>, labels array<string>, training_samples long, groves int"
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -36,6 +49,24 @@ class Forest:
     bins: int = 64
     seed: int = SEED
 
+    def groves(self) -> list[RandomForestClassifier]:
+        """The estimators that together grow all the trees."""
+        return [
+            RandomForestClassifier(
+                featuresCol="_vector",
+                labelCol="_code",
+                weightCol="_weight",
+                numTrees=min(TREES_PER_GROVE, self.trees - first_tree),
+                maxDepth=self.max_depth,
+                featureSubsetStrategy=self.features_per_split,
+                maxBins=self.bins,
+                seed=self.seed + grove_no * GROVE_SEED_STEP,
+                cacheNodeIds=True,
+                checkpointInterval=2 * self.max_depth + 1,
+            )
+            for grove_no, first_tree in enumerate(range(0, self.trees, TREES_PER_GROVE))
+        ]
+
 
 DEFAULT_FOREST = Forest()
 
@@ -48,12 +79,18 @@ class Scores(NamedTuple):
     f1_weighted: float | None
 
 
+def _with_vector(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    return VectorAssembler(inputCols=list(features), outputCol="_vector", handleInvalid="keep").transform(df)
+
+
 @dataclass(frozen=True)
 class Classifier:
-    """A trained model. ``training_samples`` is known only to the job that trained it."""
+    """A trained model. ``labels`` are the answers that it can give, in the order of their codes."""
 
-    model: PipelineModel
-    training_samples: int | None = None
+    features: list[str]
+    labels: list[str]
+    training_samples: int
+    groves: list[RandomForestClassificationModel]
 
     @classmethod
     def train(
@@ -73,68 +110,62 @@ class Classifier:
         weights = F.lit([n_rows / (len(sizes) * size) for size in sizes.values()])
         # Stating the number of classes saves MLlib a pass to find it, and lets it fit a single class.
         classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(sizes))}}
-        spread = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_ROWS_PER_TASK))
-        coded = rows.repartition(max(spread, slice_count(spark, n_rows))).select(
+        slices, cores = slice_count(spark, n_rows), spark.sparkContext.defaultParallelism
+        tasks = max(slices, min(cores // 2, math.ceil(n_rows / MIN_ROWS_PER_TASK)))
+        coded = rows.repartition(tasks).select(
             *features, code.cast("double").alias("_code", metadata=classes), weights[code].alias("_weight")
         )
         # MLlib reads its input several times, and ties bootstrap weights to a row's place in its partition.
-        assembler = VectorAssembler(inputCols=list(features), outputCol="_vector", handleInvalid="keep")
-        examples = assembler.transform(materialize(coded))
-        trees = RandomForestClassifier(
-            featuresCol="_vector",
-            labelCol="_code",
-            weightCol="_weight",
-            rawPredictionCol="_votes",
-            probabilityCol="_probabilities",
-            predictionCol="_predicted_code",
-            numTrees=forest.trees,
-            maxDepth=forest.max_depth,
-            featureSubsetStrategy=forest.features_per_split,
-            maxBins=forest.bins,
-            seed=forest.seed,
-            cacheNodeIds=True,
-        ).fit(examples)
-        decoder = IndexToString(inputCol="_predicted_code", outputCol="_predicted", labels=list(sizes))
-        return cls(PipelineModel([assembler, trees, decoder]), n_rows)
+        examples = _with_vector(materialize(coded), features)
+        fits = [partial(grove.fit, examples) for grove in forest.groves()]
+        groves = run_concurrently(spark, fits) if slices < 2 * cores else [fit() for fit in fits]
+        return cls(list(features), list(sizes), n_rows, groves)
 
     @classmethod
-    def load(cls, path: str) -> "Classifier":
+    def load(cls, spark: SparkSession, path: str) -> "Classifier":
         """Read a saved model."""
-        return cls(PipelineModel.load(path))
+        *description, n_groves = spark.read.schema(DESCRIPTION_SCHEMA).parquet(f"{path}/description").first()
+        loads = [partial(RandomForestClassificationModel.load, f"{path}/grove-{no}") for no in range(n_groves)]
+        return cls(*description, run_concurrently(spark, loads))
 
-    def save(self, path: str) -> None:
-        """Write the model, with its label codes, to a path that does not exist yet."""
-        self.model.save(path)
-
-    @property
-    def features(self) -> list[str]:
-        """The columns that the model reads."""
-        return self.model.stages[0].getInputCols()
-
-    @property
-    def labels(self) -> list[str]:
-        """The labels that the model can give, in the order of their codes."""
-        return self.model.stages[2].getLabels()
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new path. Its description comes last, so a half-written model cannot be loaded."""
+        run_concurrently(spark, [partial(grove.save, f"{path}/grove-{no}") for no, grove in enumerate(self.groves)])
+        description = (self.features, self.labels, self.training_samples, len(self.groves))
+        local_table(spark, [description], DESCRIPTION_SCHEMA).write.parquet(f"{path}/description")
 
     @property
     def importances(self) -> dict[str, float]:
         """Each feature's share of the impurity that the trees remove."""
-        return dict(zip(self.features, self.model.stages[1].featureImportances.toArray().tolist()))
+        shares = [grove.featureImportances.toArray() for grove in self.groves]
+        mean = np.average(shares, axis=0, weights=[grove.getNumTrees for grove in self.groves])
+        return dict(zip(self.features, mean.tolist()))
 
     def score(self, df: DataFrame) -> DataFrame:
         """Add ``scored``, ``prediction``, ``confidence`` and ``probabilities`` to a table or a stream.
 
-        A row with a faulty feature is kept, with ``scored`` false and null answers.
+        Probabilities are averaged over the trees. A row with a faulty feature is kept, with ``scored`` false and
+        null answers.
         """
-        scored = holds(all_finite(self.features))
-        probabilities = F.when(scored, vector_to_array(F.col("_probabilities")))
-        return self.model.transform(df).select(
-            *df.columns,
-            scored.alias("scored"),
-            F.when(scored, F.col("_predicted")).alias("prediction"),
-            F.array_max(probabilities).alias("confidence"),
-            probabilities.alias("probabilities"),
+        voted = _with_vector(use_all_cores(df), self.features)
+        ballots = [f"_votes_{no}" for no in range(len(self.groves))]
+        for grove, ballot in zip(self.groves, ballots):
+            outputs = {grove.rawPredictionCol: ballot, grove.probabilityCol: "", grove.predictionCol: ""}
+            voted = grove.transform(voted, outputs)
+        votes = [" + ".join(f"{ballot}[{code}]" for ballot in ballots) for code in range(len(self.labels))]
+        tallied = (
+            voted.withColumns({ballot: vector_to_array(F.col(ballot)) for ballot in ballots})
+            .withColumn("_votes", F.expr(f"array({', '.join(votes)})"))
+            .withColumn("_total", F.expr("aggregate(_votes, 0D, (total, votes) -> total + votes)"))
         )
+        scored = holds(all_finite(self.features))
+        answers = {
+            "prediction": F.lit(self.labels)[F.expr("array_position(_votes, array_max(_votes)) - 1")],
+            "confidence": F.expr("array_max(_votes) / _total"),
+            "probabilities": F.expr("transform(_votes, votes -> votes / _total)"),
+        }
+        given = [F.when(scored, answer).alias(name) for name, answer in answers.items()]
+        return tallied.select(*df.columns, scored.alias("scored"), *given)
 
     def confusion(self, df: DataFrame, label: str = LABEL, by: Sequence[str] = ()) -> DataFrame:
         """Confusion counts of a table. Only usable rows are judged, and a label unseen in training is a miss."""

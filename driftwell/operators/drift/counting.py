@@ -14,14 +14,14 @@ Every other cell is replaced by one point per side, at that side's mean, and all
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from driftwell.functions import divergence
 from driftwell.operators.drift.values import count_values
-from driftwell.operators.joins import MAX_HOT_KEYS, hot_keys
-from driftwell.operators.ordering import SLICE, accumulate, find_cuts, quantile_cuts, with_slices
+from driftwell.operators.ordering import SLICE, accumulate, find_cuts, quantile_cuts, slice_large_groups, with_slices
 from driftwell.operators.prepare import union_all
 from driftwell.session import MAX_SLICES, materialize, rows_per_slice
 
@@ -29,6 +29,7 @@ from driftwell.session import MAX_SLICES, materialize, rows_per_slice
 MAX_NUMERIC_CATEGORIES = 20
 
 # Cells pay off for a few large groups. Many groups would have more cells than a task can combine.
+MIN_CONDENSED_SLICES = 8
 MAX_CONDENSED_GROUPS = 1_000
 MAX_CELLS = 500_000
 MIN_GROUP_SHARE_OF_SLICE = 0.1
@@ -38,10 +39,10 @@ _CELL = ["column_no", "cell"]
 
 @dataclass(frozen=True)
 class ValueCounts:
-    """The result of :func:`~driftwell.operators.drift.values.count_values`, sliced at ``cuts`` if it is large.
+    """The result of :func:`~driftwell.operators.drift.values.count_values`, in slices if it is large.
 
-    If cells were condensed, ``b_spread`` is the baseline's sum of squares around the point that stands for one,
-    and ``distinct`` has the true ``n_distinct`` of each group and column.
+    ``cuts`` are given if all groups are sliced alike. If cells were condensed, ``b_spread`` is the baseline's sum of
+    squares around the point that stands for one, and ``distinct`` has each column's true ``n_distinct``.
     """
 
     counts: DataFrame
@@ -67,10 +68,13 @@ def prepare_counts(
         return ValueCounts(plain)
 
     n_groups = groups.agg(F.approx_count_distinct(F.xxhash64(*by))).first()[0] if by else 1
-    if n_groups > min(MAX_CONDENSED_GROUPS, n_rows / (per_slice * MIN_GROUP_SHARE_OF_SLICE)):
-        cuts = find_cuts(values, "value", n_rows * n_columns)
-        sliced = with_slices(plain, "value", cuts)
-        return ValueCounts(sliced if shared_baseline else _whole_unless_hot(sliced, groups), cuts)
+    few_groups = n_groups <= min(MAX_CONDENSED_GROUPS, n_rows / (per_slice * MIN_GROUP_SHARE_OF_SLICE))
+    if n_rows < per_slice * MIN_CONDENSED_SLICES or not few_groups:
+        cutting = partial(find_cuts, values, "value", n_rows * n_columns)
+        if by and not shared_baseline:
+            return ValueCounts(slice_large_groups(plain, "value", groups, cutting))
+        cuts = cutting()
+        return ValueCounts(with_slices(plain, "value", cuts), cuts)
 
     n_cells = min(n_columns * math.isqrt(n_rows), MAX_CELLS // n_groups, MAX_SLICES)
     placed = with_slices(values, "value", quantile_cuts(values, "value", n_rows * n_columns, n_cells) or [0.0])
@@ -80,17 +84,6 @@ def prepare_counts(
     return ValueCounts(with_slices(counts, "value", cuts), cuts, _distinct(plain, by, shared_baseline))
 
 
-def _whole_unless_hot(sliced: DataFrame, groups: DataFrame) -> DataFrame:
-    """Put each small group into a single slice, so that there are far fewer slice totals than values."""
-    hot = hot_keys(groups, groups.columns)
-    if hot is None or SLICE not in sliced.columns:
-        return sliced.drop(SLICE)
-    if hot.count() == MAX_HOT_KEYS:
-        return sliced
-    marked = sliced.join(F.broadcast(hot), groups.columns, "left")
-    return marked.withColumn(SLICE, F.expr(f"IF(_salts IS NULL, 0, {SLICE})")).drop("_salts")
-
-
 def _condense(placed: DataFrame, by: Sequence[str], decide_at: float | None, shared_baseline: bool) -> DataFrame:
     is_number = F.expr("value IS NOT NULL AND category IS NULL")
     cells = materialize(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from driftwell.functions.divergence import share_gap
 from driftwell.operators.drift.values import column_name, stack_values, without_null_keys
 from driftwell.operators.joins import hot_keys, salted_join
-from driftwell.operators.ordering import SLICE, accumulate, find_cuts, with_slices
+from driftwell.operators.ordering import SLICE, accumulate, find_cuts, slice_large_groups, with_slices
 from driftwell.schema import FEATURES
 
 
@@ -26,18 +26,13 @@ def against_the_rest(df: DataFrame, group: str, features: Sequence[str] = FEATUR
     cuts = find_cuts(values, "value", n_rows * len(features), largest_group=n_rows)
     place = ["column_no", "value"]
 
-    own = with_slices(values.groupBy(group, *place).agg(F.count("*").alias("c")), "value", cuts)
+    whole = with_slices(values.groupBy(place).agg(F.count("*").alias("tied")), "value", cuts)
+    whole = accumulate(whole, ["column_no"], ["value"], {"below": ("sum", "tied")}, {"total": ("sum", "tied")})
+    own = values.groupBy(group, *place).agg(F.count("*").alias("c"))
+    own = salted_join(own, whole.drop(SLICE), place, hot_keys(values, place, n_rows))
     if cuts:
-        whole = with_slices(values.groupBy(place).agg(F.count("*").alias("tied")), "value", cuts)
-        whole = accumulate(whole, ["column_no"], ["value"], {"below": ("sum", "tied")}, {"total": ("sum", "tied")})
-        own = accumulate(own, ["column_no", group], ["value"], {"c_below": ("sum", "c")}, {"m": ("sum", "c")})
-        ranked = salted_join(own, whole.drop(SLICE), place, hot_keys(values, place))
-    else:
-        feature = Window.partitionBy("column_no")
-        tied = F.sum("c").over(Window.partitionBy(place))
-        through = F.sum("c").over(feature.orderBy("value"))
-        own = own.withColumns({"total": F.sum("c").over(feature)}).withColumns({"tied": tied, "below": through - tied})
-        ranked = accumulate(own, ["column_no", group], ["value"], {"c_below": ("sum", "c")}, {"m": ("sum", "c")})
+        own = slice_large_groups(own, "value", rows.select(group), lambda: cuts)
+    ranked = accumulate(own, ["column_no", group], ["value"], {"c_below": ("sum", "c")}, {"m": ("sum", "c")})
 
     others = ranked.selectExpr(
         "*", "total - m AS n", "below - c_below AS b_below", "below - c_below + tied - c AS b_through"

@@ -1,8 +1,8 @@
 """Drift within one history: each day against the days before it, and the day on which drift began.
 
 A value takes part in many of these comparisons but is shuffled only once. Each slice of a feature's sorted values
-reports, per comparison, its counts and the places where the gap between the two sides peaks in either direction.
-Adding the counts of the earlier slices to those peaks gives the exact Kolmogorov-Smirnov statistic.
+reports, per comparison, its counts per bin and the places where the gap between the two sides peaks in either
+direction. Adding the counts of the earlier slices to those peaks gives the exact Kolmogorov-Smirnov statistic.
 """
 
 import sys
@@ -14,10 +14,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftwell.functions.divergence import share_gap
-from driftwell.operators.drift.stability import stability_index
+from driftwell.functions.divergence import BINS, share_gap, stability_index
 from driftwell.operators.drift.thresholds import DEFAULT_THRESHOLDS, Thresholds
-from driftwell.operators.drift.values import Samples, column_name, stack_values, without_null_keys
+from driftwell.operators.drift.values import column_name, stack_values, without_null_keys
 from driftwell.operators.ordering import SLICE, accumulate, find_cuts, with_slices
 from driftwell.schema import FEATURES
 
@@ -27,32 +26,38 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # More days than lie between any two dates.
 ALL_DAYS = 4_000_000
 
-_PEAKS = ("b", "c", "b_high", "c_high", "b_low", "c_low")
+# What a slice reports of each side: its count, its running count at the two peaks, and its count in each bin.
+_FIGURES = [f"{side}_{figure}" for side in "bc" for figure in ("all", "high", "low", *range(BINS))]
 
 
-def _peaks_in_slice(counts: pd.DataFrame, splits: pd.DataFrame) -> pd.DataFrame:
-    """For each split: both sides' counts in this slice, and their running counts at the two extreme gaps."""
+def _scan_slice(counts: pd.DataFrame, splits: pd.DataFrame) -> pd.DataFrame:
     counts = counts.sort_values("value")
     days, values, weights = (counts[name].to_numpy() for name in ("day", "value", "count"))
-    peaks = np.zeros((len(splits), len(_PEAKS)), dtype=np.int64)
-    for row, split in zip(peaks, splits.itertuples()):
-        inside = np.flatnonzero((days >= split.first_day) & (days <= split.last_day))
-        if inside.size:
-            ends_tie = np.append(values[inside[1:]] != values[inside[:-1]], True)
-            b = np.cumsum(weights[inside] * (days[inside] < split.day))[ends_tie]
-            c = np.cumsum(weights[inside])[ends_tie] - b
-            gap = b / max(split.n, 1) - c / split.m
-            high, low = gap.argmax(), gap.argmin()
-            row[:] = b[-1], c[-1], b[high], c[high], b[low], c[low]
-    return splits[["column_no", SLICE, "day", "n", "m"]].assign(**dict(zip(_PEAKS, peaks.T)))
-
-
-def ks_around_days(
+    figures = np.zeros((len(splits), len(_FIGURES)), dtype=np.int64)
+    for row, split in zip(figures, splits.itertuples()):
+        inside = (days >= split.first_day) & (days <= split.last_day)
+        if not inside.any():
+            continue
+        chosen = slice(None) if inside.all() else np.flatnonzero(inside)
+        day, value, weight = days[chosen], values[chosen], weights[chosen]
+        b = np.cumsum(np.append(0, weight * (day < split.day)))
+        c = np.cumsum(np.append(0, weight)) - b
+        gap = b / max(split.n, 1) - c / split.m
+        gap[1:-1] *= value[1:] != value[:-1]
+        edges = np.arange(1, BINS) * ((split.hi - split.lo) / BINS) + split.lo
+        marks = [0, *np.searchsorted(value, edges), len(value)]
+        peaks = [-1, gap.argmax(), gap.argmin()]
+        row[:] = np.concatenate([b[peaks], np.diff(b[marks]), c[peaks], np.diff(c[marks])])
+    return pd.concat([splits[["column_no", SLICE, "day", "n", "m"]], pd.DataFrame(figures, columns=_FIGURES)], axis=1)
+
+
+def compare_around_days(
     df: DataFrame, date: str, days_before: int, days_from: int, features: Sequence[str] = FEATURES
 ) -> DataFrame:
     """For each feature and date with a value, compare so many calendar days before it with so many from it on.
 
-    Returns the date, ``feature``, ``n_before``, ``n_after`` and ``ks_statistic``, null if nothing came before.
+    Returns the date, ``feature``, ``n_before``, ``n_after``, ``ks_statistic`` and ``psi``. The last two are null if
+    nothing came before.
     """
     rows = without_null_keys(df, [date]).select(F.unix_date(date).alias("day"), *features)
     values = stack_values(rows, ["day"], features).where("value IS NOT NULL")
@@ -60,36 +65,52 @@ def ks_around_days(
     cuts = find_cuts(values, "value", n_rows * len(features), largest_group=n_rows)
     counts = values.groupBy("column_no", "day", "value").count()
     counts = with_slices(counts, "value", cuts) if cuts else counts.withColumn(SLICE, F.lit(0))
+    splits = _splits(rows, days_before, days_from, features)
+    splits = splits.withColumn(SLICE, F.expr(f"explode(sequence(0, {len(cuts)}))"))
 
-    calendar = Window.partitionBy("column_no").orderBy("day")
-    daily = stack_values(rows, ["day"], features).where("value IS NOT NULL").groupBy("column_no", "day").count()
-    splits = daily.select(
-        "column_no",
-        F.col("day").alias("day"),
-        (F.col("day") - days_before).alias("first_day"),
-        (F.col("day") + (days_from - 1)).alias("last_day"),
-        F.coalesce(F.sum("count").over(calendar.rangeBetween(-days_before, -1)), F.lit(0)).alias("n"),
-        F.sum("count").over(calendar.rangeBetween(0, days_from - 1)).alias("m"),
-    ).withColumn(SLICE, F.expr(f"explode(sequence(0, {len(cuts)}))"))
-
-    schema = ", ".join([f"column_no int, {SLICE} int, day int, n long, m long", *(f"{p} long" for p in _PEAKS)])
+    schema = ", ".join([f"column_no int, {SLICE} int, day int, n long, m long", *(f"{f} long" for f in _FIGURES)])
     by_slice = counts.groupBy("column_no", SLICE).cogroup(splits.groupBy("column_no", SLICE))
-    peaks = by_slice.applyInPandas(_peaks_in_slice, schema).withColumnRenamed(SLICE, "slice_no")
-    carried = accumulate(peaks, ["column_no", "day"], ["slice_no"], {"b0": ("sum", "b"), "c0": ("sum", "c")})
-    gap = F.greatest(share_gap("b0 + b_high", "c0 + c_high"), share_gap("b0 + b_low", "c0 + c_low"))
+    scanned = by_slice.applyInPandas(_scan_slice, schema).withColumnRenamed(SLICE, "slice_no")
+    earlier = {"b_below": ("sum", "b_all"), "c_below": ("sum", "c_all")}
+    gaps = [share_gap(f"b_below + b_{peak}", f"c_below + c_{peak}") for peak in ("high", "low")]
+    bins = [F.expr(f"array({', '.join(f'sum({side}_{i})' for i in range(BINS))}) AS {side}_bins") for side in "bc"]
     return (
-        carried.groupBy("column_no", "day", "n", "m")
-        .agg(F.max(gap).alias("ks_statistic"))
+        accumulate(scanned, ["column_no", "day"], ["slice_no"], earlier)
+        .groupBy("column_no", "day", "n", "m")
+        .agg(F.max(F.greatest(*gaps)).alias("ks_statistic"), *bins)
         .select(
             F.date_from_unix_date("day").alias(date),
             column_name(features).alias("feature"),
             F.col("n").alias("n_before"),
             F.col("m").alias("n_after"),
             "ks_statistic",
+            stability_index("b_bins", "c_bins", "n", "m").alias("psi"),
         )
     )
 
 
+def _splits(rows: DataFrame, days_before: int, days_from: int, features: Sequence[str]) -> DataFrame:
+    """One row per comparison: the days that it spans, the sizes of its sides, and their pooled range."""
+    daily = (
+        stack_values(rows.withColumn("day", F.col("day").alias("day")), ["day"], features)
+        .where("value IS NOT NULL")
+        .groupBy("column_no", "day")
+        .agg(F.expr("count(*) AS size"), F.expr("min(value) AS lo"), F.expr("max(value) AS hi"))
+    )
+    calendar = Window.partitionBy("column_no").orderBy("day")
+    span = calendar.rangeBetween(-days_before, days_from - 1)
+    return daily.select(
+        "column_no",
+        "day",
+        F.expr(f"day - {days_before} AS first_day"),
+        F.expr(f"day + {days_from - 1} AS last_day"),
+        F.coalesce(F.sum("size").over(calendar.rangeBetween(-days_before, -1)), F.lit(0)).alias("n"),
+        F.sum("size").over(calendar.rangeBetween(0, days_from - 1)).alias("m"),
+        F.min("lo").over(span).alias("lo"),
+        F.max("hi").over(span).alias("hi"),
+    )
+
+
 def trailing_drift(
     df: DataFrame,
     date: str,
@@ -98,16 +119,8 @@ def trailing_drift(
     limits: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """Each day against the calendar days before it, which shows sudden changes and hides slow wear."""
-    # The repeats are counted into bins as they are made, and are never shuffled.
-    later_days = df.withColumn("_ahead", F.expr(f"explode(sequence(1, {days}))"))
-    trailing = later_days.withColumn(date, F.date_add(date, "_ahead"))
-    psi = stability_index(Samples(trailing, df, [date]), features)
-    return (
-        ks_around_days(df, date, days, 1, features)
-        .withColumnsRenamed({"n_before": "n_trailing", "n_after": "n_day"})
-        .join(psi, [date, "feature"])
-        .select("*", limits.severity("psi"))
-    )
+    compared = compare_around_days(df, date, days, 1, features).select("*", limits.severity("psi"))
+    return compared.withColumnsRenamed({"n_before": "n_trailing", "n_after": "n_day"})
 
 
 def drift_onset(df: DataFrame, date: str, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -115,7 +128,7 @@ def drift_onset(df: DataFrame, date: str, features: Sequence[str] = FEATURES) ->
 
     ``strength`` scales the statistic by the sizes of the two parts, so that a short, noisy end does not win.
     """
-    splits = ks_around_days(df, date, ALL_DAYS, ALL_DAYS, features).where("n_before > 0")
+    splits = compare_around_days(df, date, ALL_DAYS, ALL_DAYS, features).where("n_before > 0")
     strength = F.expr("ks_statistic * sqrt(double(n_before) * n_after / (n_before + n_after))")
     place = F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("strength"), date))
     return (

@@ -13,6 +13,7 @@ MAX_BROADCAST_BYTES = 32 << 20
 # Any key outside the heaviest thousand has at most a thousandth of the rows, and is joined unsalted.
 MAX_HOT_KEYS = 1_000
 SAMPLES_PER_SALT = 100
+SALTS = "_salts"
 
 
 def _if_small(df: DataFrame) -> DataFrame | None:
@@ -55,9 +56,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], n_rows: int | None = None) ->
     if n_rows is not None and n_rows <= per_task:
         return None
     fraction = min(1.0, SAMPLES_PER_SALT / per_task)
-    salts = F.least(F.ceil(F.count("*") / (fraction * per_task)), F.lit(MAX_SLICES)).alias("_salts")
-    heavy = rows.select(*keys).sample(fraction, SEED).groupBy(*keys).agg(salts).where("_salts > 1")
-    heaviest = heavy.orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS).toArrow()
+    salts = F.least(F.ceil(F.count("*") / (fraction * per_task)), F.lit(MAX_SLICES)).alias(SALTS)
+    heavy = rows.select(*keys).sample(fraction, SEED).groupBy(*keys).agg(salts).where(F.col(SALTS) > 1)
+    heaviest = heavy.orderBy(F.desc(SALTS)).limit(MAX_HOT_KEYS).toArrow()
     return rows.sparkSession.createDataFrame(heaviest, heavy.schema) if heaviest.num_rows else None
 
 
@@ -71,11 +72,11 @@ def salted_join(
     if hot is None:
         return rows.join(lookup, list(keys), how)
     # Structs are equal even where they hold nulls, so a frequent null key is spread like any other.
-    salts = F.broadcast(hot.select(F.struct(*keys).alias("_hot"), "_salts"))
+    salts = F.broadcast(hot.select(F.struct(*keys).alias("_hot"), SALTS))
 
     def with_salts(df: DataFrame) -> DataFrame:
-        return df.join(salts, F.struct(*keys) == F.col("_hot"), "left").fillna(1, "_salts")
+        return df.join(salts, F.struct(*keys) == F.col("_hot"), "left").fillna(1, SALTS)
 
-    spread = with_salts(rows).select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), "_salts").alias("_salt"))
-    copies = with_salts(lookup).select(*lookup.columns, F.expr("explode(sequence(0L, _salts - 1)) AS _salt"))
+    spread = with_salts(rows).select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), SALTS).alias("_salt"))
+    copies = with_salts(lookup).select(*lookup.columns, F.expr(f"explode(sequence(0L, {SALTS} - 1)) AS _salt"))
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -7,13 +7,14 @@ the result from one slice to the next. Cut points affect the balance between tas
 
 import math
 import sys
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftwell.operators.joins import MAX_HOT_KEYS, SALTS, hot_keys
 from driftwell.schema import SEED
 from driftwell.session import slice_count
 
@@ -60,6 +61,23 @@ def with_slices(df: DataFrame, key: Column | str, cuts: Sequence[float]) -> Data
     return bucketizer.transform(keyed).select(*df.columns, F.expr(f"coalesce(int(_bucket), 0) AS {SLICE}"))
 
 
+def slice_large_groups(
+    df: DataFrame, key: Column | str, groups: DataFrame, cuts: Callable[[], Sequence[float]]
+) -> DataFrame:
+    """Slice only the groups that need it, so that a host of small ones does not make as many slice totals as rows.
+
+    ``groups`` has the group columns of every row. ``cuts`` is not called if no group is large.
+    """
+    large = hot_keys(groups, groups.columns)
+    if large is None:
+        return df
+    sliced = with_slices(df, key, cuts())
+    if SLICE not in sliced.columns or large.count() == MAX_HOT_KEYS:
+        return sliced
+    marked = sliced.join(F.broadcast(large), groups.columns, "left")
+    return marked.withColumn(SLICE, F.expr(f"IF({SALTS} IS NULL, 0, {SLICE})")).drop(SALTS)
+
+
 def slice_keys(df: DataFrame, keys: Sequence[str]) -> list[str]:
     """The columns that tell which task a row is sorted in: the keys and, if there is one, the slice."""
     return [*keys, SLICE] if SLICE in df.columns else list(keys)

@@ -105,10 +105,11 @@ class Outcome:
 
 def _fit(run: Run, training: DataFrame, evaluation: DataFrame, settings: Settings) -> tuple[int, Scores]:
     """Train a model, then save it with the run while it is being evaluated."""
+    spark = training.sparkSession
     model = Classifier.train(training, settings.forest, settings.features, settings.label)
     run.log_params(training_samples=model.training_samples)
-    steps = [lambda: model.evaluate(evaluation, settings.label), lambda: model.save(run.model_path)]
-    scores, _ = run_concurrently(training.sparkSession, steps)
+    steps = [lambda: model.evaluate(evaluation, settings.label), lambda: model.save(spark, run.model_path)]
+    scores, _ = run_concurrently(spark, steps)
     log.info("Trained on %d rows: %s", model.training_samples, scores)
     return model.training_samples, scores
 

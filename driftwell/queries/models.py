@@ -26,8 +26,8 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the classifier, save it, load it again, and label every current reading with it."""
     path = scratch_folder(spark, "model")
-    Classifier.train(readings(spark, data_dir, "baseline")).save(path)
-    scored = Classifier.load(path).score(readings(spark, data_dir, "current"))
+    Classifier.train(readings(spark, data_dir, "baseline")).save(spark, path)
+    scored = Classifier.load(spark, path).score(readings(spark, data_dir, "current"))
     return scored.select(READING_KEY, LABEL, "scored", "prediction", "confidence")
 
 

@@ -9,7 +9,7 @@ from driftwell.sources.sensor_files import archived_readings
 from driftwell.sources.tables import stream_table
 from driftwell.streaming import monitors
 from driftwell.streaming.drift import DailyLabelDrift, daily_stability
-from driftwell.streaming.feed import Deduplication, scoring_job
+from driftwell.streaming.feed import Deduplication, Scoring
 from driftwell.streaming.jobs import AppendJob
 
 
@@ -71,5 +71,5 @@ def stream_label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery of the live feed, labelled by the saved baseline model."""
     model_path = scratch_folder(spark, "model")
-    Classifier.train(readings(spark, data_dir, "baseline")).save(model_path)
-    return scoring_job(_feed(spark, data_dir), model_path, scratch_folder(spark, "predictions")).catch_up()
+    Classifier.train(readings(spark, data_dir, "baseline")).save(spark, model_path)
+    return Scoring(_feed(spark, data_dir), model_path, scratch_folder(spark, "predictions")).catch_up()

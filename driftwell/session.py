@@ -80,6 +80,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def use_all_cores(df: DataFrame) -> DataFrame:
+    """Before work that costs far more per row than a shuffle, spread a table that has fewer partitions than cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.isStreaming or df.rdd.getNumPartitions() >= cores else df.repartition(cores)
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few literal rows as a DataFrame. Going through Arrow lets Spark read them without a Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

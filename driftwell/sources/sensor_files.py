@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwell.functions.cleaning import holds, normalize_label
+from driftwell.functions.cleaning import finite, holds, normalize_label
 from driftwell.functions.csv_text import decimal_number, fields_of, lines_of
+from driftwell.operators.prepare import null_faults
 from driftwell.schema import FEATURES, KNOWN_LABELS, LABEL, READING_COLUMNS
+from driftwell.session import materialize, use_all_cores
 
 # What can be wrong with a line, in the order in which it is checked.
 CAUSES = ("bad_header", "bad_width", "bad_value", "bad_label")
@@ -24,52 +26,54 @@ def watch_folder(spark: SparkSession, path: str, files_per_batch: int | None = N
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     lines = reader.csv(path, header=True, escape='"')
-    return lines.select(F.col("_metadata.file_path").alias("file_id"), *_typed(READING_COLUMNS))
+    return _typed(lines.withColumn("file_id", F.col("_metadata.file_path")), READING_COLUMNS)
 
 
 def archived_readings(files: DataFrame) -> DataFrame:
     """The readings in a table or stream of archived files, by the same rules as :func:`watch_folder`."""
     lines = files.select("file_id", F.posexplode(lines_of("csv_text")).alias("line_no", "line"))
     split = lines.where("line_no > 0").select("file_id", fields_of("line").alias("fields"))
-    return split.select("file_id", *_typed([F.get("fields", i) for i in range(len(READING_COLUMNS))]))
+    return _typed(split, [F.get("fields", i) for i in range(len(READING_COLUMNS))])
 
 
-def _typed(fields: Sequence[Column | str]) -> list[Column]:
+def _typed(lines: DataFrame, fields: Sequence[Column | str]) -> DataFrame:
     numbers = [decimal_number(field).alias(name) for name, field in zip(FEATURES, fields)]
-    return [*numbers, normalize_label(fields[-1]).alias(LABEL)]
+    return null_faults(lines.select("file_id", *numbers, normalize_label(fields[-1]).alias(LABEL)))
 
 
 def check_lines(files: DataFrame, labels: Sequence[str] = KNOWN_LABELS) -> DataFrame:
-    """``file_id, header_ok, line, cause`` for every line after a header; ``cause`` is null on a valid one.
+    """Every line of archived files with the ``cause`` for rejecting it, which is null for a valid one.
 
-    A file without such lines gives one row with a null ``line``.
+    The header is line 0 and has no cause; an empty file has that row too. Each row also carries its file's
+    ``header_ok`` and ``n_rows``, the number of lines after the header.
     """
     header = fields_of(F.regexp_replace(F.get("lines", 0), f"^{BYTE_ORDER_MARK}", ""))
+    per_file = {"header_ok": holds(header == F.lit(list(READING_COLUMNS))), "n_rows": F.expr("greatest(size(lines) - 1, 0L)")}
     lines = (
         files.select("file_id", lines_of("csv_text").alias("lines"))
-        .withColumn("header_ok", holds(header == F.lit(list(READING_COLUMNS))))
-        .select("file_id", "header_ok", F.explode_outer(F.slice("lines", 2, F.size("lines"))).alias("line"))
-        .withColumn("fields", fields_of("line"))
+        .withColumns(per_file)
+        .select("file_id", *per_file, F.posexplode_outer("lines").alias("line_no", "line"))
+        .fillna(0, "line_no")
     )
-    numbers = F.slice("fields", 1, len(FEATURES))
+    numbers = F.transform(F.slice("fields", 1, len(FEATURES)), decimal_number)
     label = normalize_label(F.get("fields", len(FEATURES)))
     cause = (
-        F.when(F.col("line").isNull(), None)
+        F.when(F.col("line_no") == 0, None)
         .when(~F.col("header_ok"), "bad_header")
         .when(F.size("fields") != len(READING_COLUMNS), "bad_width")
-        .when(~F.forall(numbers, lambda field: holds(decimal_number(field) >= 0)), "bad_value")
+        .when(~F.forall(numbers, lambda number: holds(finite(number) >= 0)), "bad_value")
         .when(~holds(label.isin(*labels)), "bad_label")
     )
-    return lines.select("file_id", "header_ok", "line", cause.alias("cause"))
+    return lines.withColumn("fields", fields_of("line")).select(*lines.columns, cause.alias("cause"))
 
 
 def validate_files(files: DataFrame, quarantine_path: str, labels: Sequence[str] = KNOWN_LABELS) -> DataFrame:
     """Write the bad lines of archived files to a quarantine table, and count each file's lines by cause."""
-    lines = check_lines(files, labels)
-    bad = lines.where(F.col("cause").isNotNull()).select("file_id", "line", "cause")
-    bad.write.mode("overwrite").parquet(quarantine_path)
-    return lines.groupBy("file_id", "header_ok").agg(
-        F.count("line").alias("n_rows"),
+    # Only headers and bad lines are kept. A plain filter would be pushed down and parse every line again.
+    notable = F.expr("explode(array_repeat(0, int(line_no = 0 OR cause IS NOT NULL))) AS _kept")
+    lines = materialize(check_lines(use_all_cores(files), labels).select("*", notable).drop("_kept"))
+    lines.where("line_no > 0").select("file_id", "line", "cause").write.mode("overwrite").parquet(quarantine_path)
+    return lines.groupBy("file_id", "header_ok", "n_rows").agg(
         *(F.count_if(F.col("cause") == cause).alias(f"n_{cause}") for cause in CAUSES),
-        (F.count("line") - F.count("cause")).alias("n_valid"),
+        (F.col("n_rows") - F.count("cause")).alias("n_valid"),
     )

@@ -6,10 +6,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from driftwell.operators.classifier import Classifier
 from driftwell.schema import CAPTURED_AT, FEATURES, LABEL, READING_KEY, TABLE_SCHEMAS
-from driftwell.streaming.jobs import EPOCH, AppendJob, PerBatchJob
+from driftwell.streaming.jobs import EPOCH, PerBatchJob
 
 FEED_SCHEMA = TABLE_SCHEMAS["stream_readings"]
 
@@ -41,8 +42,14 @@ class Deduplication(PerBatchJob):
         self.table.write(new, epoch)
 
 
-def scoring_job(
-    feed: DataFrame, model_path: str, folder: str, keep: Sequence[str] = (READING_KEY, "batch_id")
-) -> AppendJob:
-    """Label every delivery with a saved model, which is loaded once, before the stream starts."""
-    return AppendJob(Classifier.load(model_path).score(feed).select(*keep, "scored", "prediction"), folder)
+class Scoring(PerBatchJob):
+    """Labels every delivery once with a saved model, which is loaded before the stream starts."""
+
+    def __init__(self, feed: DataFrame, model_path: str, folder: str, keep: Sequence[str] = (READING_KEY, "batch_id")):
+        self.model = Classifier.load(feed.sparkSession, model_path)
+        needed = feed.select(*dict.fromkeys([*keep, *self.model.features]))
+        answers = StructType.fromDDL("scored boolean, prediction string")
+        super().__init__(needed, folder, StructType([*feed.select(*keep).schema, *answers]))
+
+    def process(self, batch: DataFrame, epoch: int) -> None:
+        self.table.write(self.model.score(batch).select(self.table.schema.names), epoch)

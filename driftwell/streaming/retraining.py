@@ -112,5 +112,5 @@ class RetrainingLoop(PerBatchJob):
 
     def _model(self, path: str) -> Classifier:
         if path not in self._loaded:
-            self._loaded = {path: Classifier.load(path)}
+            self._loaded = {path: Classifier.load(self.spark, path)}
         return self._loaded[path]

@@ -5,8 +5,9 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 
-from driftwell.operators.classifier import Classifier
+from driftwell.operators.classifier import Classifier, Forest
 from driftwell.operators.evaluation import area_under_roc, classification_report, confusion_counts, overall_scores
 from driftwell.plans import experiments
 from driftwell.plans.detection import Settings
@@ -66,15 +67,25 @@ def test_auc_is_the_share_of_pairs_in_order(spark, any_scale):
     assert_rows(area_under_roc(df, "score", "positive"), [(200, float(np.mean(wins)))])
 
 
-def test_a_saved_model_predicts_as_the_trained_one(sets, model, tmp_path):
-    model.save(f"{tmp_path}/model")
-    loaded = Classifier.load(f"{tmp_path}/model")
+def test_a_saved_model_predicts_as_the_trained_one(spark, sets, model, tmp_path):
+    model.save(spark, f"{tmp_path}/model")
+    loaded = Classifier.load(spark, f"{tmp_path}/model")
     assert (loaded.features, loaded.labels) == (list(FEATURES), ["blur", "clear", "dark", "noisy"])
     answers = [m.score(sets["current"]).select("reading_id", "prediction", "confidence") for m in (model, loaded)]
     assert_rows(answers[1], answers[0].collect())
     assert sum(loaded.importances.values()) == pytest.approx(1)
 
 
+def test_groves_differ_and_every_tree_has_one_vote(sets):
+    forest = Classifier.train(sets["clean"], Forest(trees=53, max_depth=2))
+    assert [grove.getNumTrees for grove in forest.groves] == [50, 3]
+    assert len({grove.trees[0].toDebugString.split("\n", 1)[1] for grove in forest.groves}) == 2
+    row = forest.score(sets["clean"]).where("scored").first()
+    point = Vectors.dense([row[name] for name in FEATURES])
+    shares = [tree.predictProbability(point) for grove in forest.groves for tree in grove.trees]
+    assert row.probabilities == pytest.approx(np.mean(shares, axis=0))
+
+
 def test_the_full_forest_labels_every_current_reading(spark, sample_dir, rows):
     scored = {row.reading_id: row for row in models.train_and_score(spark, sample_dir).collect()}
     for row in rows["current"]:

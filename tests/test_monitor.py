@@ -78,7 +78,7 @@ def test_its_records_are_linked_and_its_models_load(spark, finished):
         (baseline_run.model_path, "clean", baseline_run.scores),
         (store.model_path(), "drifted", retrained.scores),
     ):
-        assert Classifier.load(path).evaluate(read_readings(spark, f"{folder}/{name}")) == scores
+        assert Classifier.load(spark, path).evaluate(read_readings(spark, f"{folder}/{name}")) == scores
 
 
 def test_the_stages_one_by_one_and_then_resumed(spark, raw_csv, finished, tmp_path, caplog):

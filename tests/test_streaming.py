@@ -14,7 +14,7 @@ from driftwell.sources.sensor_files import watch_folder
 from driftwell.sources.tables import load_table, stream_parquet
 from driftwell.streaming import monitors
 from driftwell.streaming.drift import DailyLabelDrift, daily_stability
-from driftwell.streaming.feed import FEED_SCHEMA, Deduplication, scoring_job
+from driftwell.streaming.feed import FEED_SCHEMA, Deduplication, Scoring
 from driftwell.streaming.jobs import AppendJob
 from driftwell.streaming.retraining import RetrainingLoop
 from driftwell.tracking.store import RunStore
@@ -65,7 +65,7 @@ def feed(spark, tmp_path):
 @pytest.fixture(scope="module")
 def model_path(spark, odd_dir, tmp_path_factory):
     path = f"{tmp_path_factory.mktemp('saved')}/model"
-    Classifier.train(readings(spark, odd_dir, "baseline"), SMALL_FOREST).save(path)
+    Classifier.train(readings(spark, odd_dir, "baseline"), SMALL_FOREST).save(spark, path)
     return path
 
 
@@ -102,8 +102,8 @@ def test_a_job_with_a_baseline_survives_a_crash(spark, feed, odd_dir, make_job,
 
 
 def test_every_delivery_is_scored_once_and_as_in_a_batch_job(spark, feed, odd_dir, model_path):
-    result = feed.run_with_a_crash(odd_dir, lambda stream, folder: scoring_job(stream, model_path, folder))
-    in_batch = Classifier.load(model_path).score(load_table(spark, odd_dir, "stream_readings"))
+    result = feed.run_with_a_crash(odd_dir, lambda stream, folder: Scoring(stream, model_path, folder))
+    in_batch = Classifier.load(spark, model_path).score(load_table(spark, odd_dir, "stream_readings"))
     assert_rows(result, in_batch.select(result.columns).collect())
 
 
