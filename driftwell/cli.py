@@ -10,6 +10,7 @@ from driftwell.operators.classifier import DEFAULT_FOREST, Forest
 from driftwell.plans.augmentation import augment_and_split
 from driftwell.plans.detection import Settings, detect_and_retrain
 from driftwell.plans.monitor import StageFailed, run_monitor
+from driftwell.plans.reporting import reports_on_console
 from driftwell.plans.stress import build_stress_set
 from driftwell.plans.workspace import Workspace
 from driftwell.schema import FEATURES, LABEL, SEED
@@ -20,7 +21,7 @@ from driftwell.streaming.monitors import HIGH_NOISE, Alarm, FileMonitor
 from driftwell.tracking.history import run_overview
 from driftwell.tracking.store import DEFAULT_EXPERIMENT, RunStore
 
-log = logging.getLogger("driftwell")
+log = logging.getLogger(__name__)
 
 
 def _forest(args: argparse.Namespace) -> Forest:
@@ -126,11 +127,10 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     args = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    log.setLevel(logging.INFO)
-    try:
-        args.action(SparkSession.getActiveSession() or build_session(), args)
-    except (FileNotFoundError, ValueError, StageFailed) as error:
-        log.error("%s", error)
-        return 1
+    with reports_on_console():
+        try:
+            args.action(SparkSession.getActiveSession() or build_session(), args)
+        except (FileNotFoundError, FileExistsError, ValueError, StageFailed) as error:
+            log.error("%s", error)
+            return 1
     return 0

@@ -62,17 +62,18 @@ def prepare_counts(
     ``groups`` has the group columns of every input row. With ``shared_baseline``, they are null on baseline rows.
     """
     by = groups.columns
-    n_rows, per_slice = groups.count(), rows_per_slice(values.sparkSession)
-    plain = count_values(values, by).withColumn("b_spread", F.lit(0.0))
+    per_slice = rows_per_slice(values.sparkSession)
+    group_count = F.approx_count_distinct(F.xxhash64(*by), rsd=0.15) if by else F.lit(1)
+    n_rows, n_groups = groups.agg(F.count("*"), group_count).first()
     if n_rows <= per_slice:
-        return ValueCounts(plain)
+        # A whole column fits into one task, so this one shuffle serves both the counting and the sorting.
+        return ValueCounts(_uncondensed(values.repartitionById(n_columns, "column_no"), by))
 
-    n_groups = groups.agg(F.approx_count_distinct(F.xxhash64(*by))).first()[0] if by else 1
+    plain, cutting = _uncondensed(values, by), partial(find_cuts, values, "value", n_rows * n_columns)
     few_groups = n_groups <= min(MAX_CONDENSED_GROUPS, n_rows / (per_slice * MIN_GROUP_SHARE_OF_SLICE))
-    if n_rows < per_slice * MIN_CONDENSED_SLICES or not few_groups:
-        cutting = partial(find_cuts, values, "value", n_rows * n_columns)
-        if by and not shared_baseline:
-            return ValueCounts(slice_large_groups(plain, "value", groups, cutting))
+    if by and not few_groups and not shared_baseline:
+        return ValueCounts(slice_large_groups(plain, "value", groups, cutting))
+    if not few_groups or n_rows < per_slice * MIN_CONDENSED_SLICES:
         cuts = cutting()
         return ValueCounts(with_slices(plain, "value", cuts), cuts)
 
@@ -84,6 +85,10 @@ def prepare_counts(
     return ValueCounts(with_slices(counts, "value", cuts), cuts, _distinct(plain, by, shared_baseline))
 
 
+def _uncondensed(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    return count_values(values, by).withColumn("b_spread", F.lit(0.0))
+
+
 def _condense(placed: DataFrame, by: Sequence[str], decide_at: float | None, shared_baseline: bool) -> DataFrame:
     is_number = F.expr("value IS NOT NULL AND category IS NULL")
     cells = materialize(
@@ -103,7 +108,7 @@ def _condense(placed: DataFrame, by: Sequence[str], decide_at: float | None, sha
     # At most one row per column and cut.
     opened = F.broadcast(materialize(_cells_to_open(compared, by, decide_at).withColumn("opened", F.lit(True))))
     wanted = placed.join(opened, _CELL, "left").where(F.col("opened") | ~is_number)
-    exact = count_values(wanted, by).withColumn("b_spread", F.lit(0.0))
+    exact = _uncondensed(wanted, by)
 
     means = "stack(2, b_mass, b, 0L, b_spread, c_mass, 0L, c, 0D) AS (mass, b_rows, c_rows, spread)"
     points = (

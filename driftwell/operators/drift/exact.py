@@ -35,7 +35,7 @@ def measure(
     With ``decide_at``, the Wasserstein distance of a large table is worked out only until it is certain on which
     side of that limit ``normalised_distance`` lies. That is all that a vote needs, and saves much of the sorting.
     """
-    keys = [*samples.by, "column_no"]
+    keys = ["column_no", *samples.by]
     groups = samples.pooled().select(*samples.by)
     prepared = prepare_counts(samples.values(features, categoricals), groups, len([*features, *categoricals]), decide_at)
 

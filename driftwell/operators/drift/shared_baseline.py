@@ -34,10 +34,13 @@ def measure_groups(
     group_values = stack_values(grouped, by, features, categoricals).selectExpr("*", "0 AS b", "1 AS c")
     baseline_values = stack_values(baseline, [], features, categoricals).selectExpr("*", "1 AS b", "0 AS c")
     values, groups = union_all([group_values, baseline_values]), union_all([grouped.select(*by), baseline.select()])
-    prepared = prepare_counts(values, groups, len([*features, *categoricals]), decide_at, shared_baseline=True)
+    n_columns = len(features) + len(categoricals)
+    prepared = prepare_counts(values, groups, n_columns, decide_at, shared_baseline=True)
 
     edges = _bin_edges(prepared.counts, by)
     rows = union_all([prepared.counts, with_slices(edges, "value", prepared.cuts)])
+    if not prepared.cuts:
+        rows = rows.repartitionById(n_columns, "column_no")
     placed = _with_quantile_integral(_place(rows, by), len(prepared.cuts) + 1)
 
     # The baseline is aggregated as one more group, with null keys, which then hands its figures to the others.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from driftwell.operators.joins import MAX_HOT_KEYS, SALTS, hot_keys
 from driftwell.schema import SEED
-from driftwell.session import slice_count
+from driftwell.session import slice_count, slices_for_all_cores
 
 SLICE = "_slice"
 SAMPLES_PER_SLICE = 20
@@ -48,7 +48,7 @@ def find_cuts(df: DataFrame, key: Column | str, n_rows: int, largest_group: int
     spark = df.sparkSession
     if slice_count(spark, n_rows if largest_group is None else largest_group) == 1:
         return []
-    return quantile_cuts(df, key, n_rows, slice_count(spark, n_rows))
+    return quantile_cuts(df, key, n_rows, slices_for_all_cores(spark, n_rows))
 
 
 def with_slices(df: DataFrame, key: Column | str, cuts: Sequence[float]) -> DataFrame:

@@ -71,8 +71,9 @@ def gaussian_jitter(
     cleaned = null_faults(df, features)
     deviations = cleaned.agg(*map(F.stddev_samp if sample_deviation else F.stddev_pop, features)).first()
     draws = Draws(keys, seed)
+    # The last digits of a sum depend on the order of the rows, and the result must not.
     noisy = {
-        name: F.col(name) + draws.normal(f"jitter:{name}", deviation=scale * deviation)
+        name: F.col(name) + draws.normal(f"jitter:{name}", deviation=float(f"{scale * deviation:.7g}"))
         for name, deviation in zip(features, deviations)
         if deviation
     }

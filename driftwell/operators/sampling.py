@@ -14,7 +14,7 @@ from driftwell.operators.joins import hot_keys, join_lookup, salted_join
 from driftwell.operators.ordering import SLICE, accumulate, number_rows
 from driftwell.operators.prepare import repeat_rows, union_named, usable_rows
 from driftwell.schema import FEATURES, LABEL, SEED
-from driftwell.session import local_table, slice_count
+from driftwell.session import local_table, slices_for_all_cores
 
 BASELINE_RATIO = 0.7
 ADAPTATION_FRACTION = 0.3
@@ -24,11 +24,9 @@ _DRAW = "_draw"
 
 def _in_random_order(df: DataFrame, draws: Draws, purpose: str, n_rows: int | None) -> DataFrame:
     """Add a random sort key. It is uniform, so its leading bits make even slices without any sampling."""
-    keyed = df.withColumn(_DRAW, draws.bits(purpose))
-    slices = slice_count(df.sparkSession, df.count() if n_rows is None else n_rows)
-    if slices == 1:
-        return keyed
-    return keyed.withColumn(SLICE, F.shiftright(_DRAW, 64 - (slices - 1).bit_length()))
+    slices = slices_for_all_cores(df.sparkSession, df.count() if n_rows is None else n_rows)
+    leading_bits = F.shiftright(_DRAW, 64 - (slices - 1).bit_length())
+    return df.withColumn(_DRAW, draws.bits(purpose)).withColumn(SLICE, leading_bits)
 
 
 def shuffle_positions(
@@ -53,20 +51,14 @@ def flag_sample(
 ) -> DataFrame:
     """Add ``group_rows``, ``sample_size`` and ``selected``, true on ``size_of(group_rows)`` rows per group.
 
-    The sample is the rows with the lowest draws. A large table is not sorted to find them: counting rows per
+    The sample is the rows with the lowest draws. The table is not sorted to find them: counting rows per
     slice tells which slice holds the last one, only that slice is ranked, and the flag is a comparison with
     the draw found there. The table itself is never shuffled.
     """
     keyed = _in_random_order(df, Draws(keys, seed), purpose, n_rows)
     size = size_of(F.col("group_rows")).cast("bigint")
-    if SLICE in keyed.columns:
-        flagged = join_lookup(keyed, _last_selected(keyed, by, size), by)
-        selected = (F.col("sample_size") > 0) & (F.col(_DRAW) <= F.col("_last_draw"))
-    else:
-        one = ("sum", F.lit(1))
-        ranked = accumulate(keyed, by, [_DRAW], before={"_earlier": one}, total={"group_rows": one})
-        flagged = ranked.withColumn("sample_size", size)
-        selected = F.col("_earlier") < F.col("sample_size")
+    flagged = join_lookup(keyed, _last_selected(keyed, by, size), by)
+    selected = (F.col("sample_size") > 0) & (F.col(_DRAW) <= F.col("_last_draw"))
     return flagged.select(*df.columns, "group_rows", "sample_size", selected.alias("selected"))
 
 

@@ -1,7 +1,8 @@
 """Progress reports of the jobs, written to the ``driftwell`` logger."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +13,21 @@ log = logging.getLogger(__name__)
 MAX_LOGGED_ROWS = 50
 
 
+@contextmanager
+def reports_on_console() -> Iterator[None]:
+    """Show the reports of the enclosed jobs on standard error."""
+    logger, handler = logging.getLogger("driftwell"), logging.StreamHandler()
+    handler.setFormatter(logging.Formatter("%(asctime)s %(levelname)s %(message)s"))
+    level = logger.level
+    logger.addHandler(handler)
+    logger.setLevel(logging.INFO)
+    try:
+        yield
+    finally:
+        logger.setLevel(level)
+        logger.removeHandler(handler)
+
+
 def log_table(title: str, summary: DataFrame) -> None:
     """Log a small summary table. Nothing is computed if the log would drop the message."""
     if log.isEnabledFor(logging.INFO):

@@ -12,6 +12,8 @@ from driftwell.streaming.drift import DailyLabelDrift, daily_stability
 from driftwell.streaming.feed import Deduplication, Scoring
 from driftwell.streaming.jobs import AppendJob
 
+SPOOFED_BRIGHTNESS = 200.0
+
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "stream_readings")
@@ -31,6 +33,13 @@ def stream_noise_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitors.FileMonitor(_file_readings(spark, data_dir), scratch_folder(spark, "files")).catch_up()
 
 
+def stream_threshold_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sensor files that are as bright on average as only spoofed or glared frames are."""
+    alarm = monitors.Alarm("mean_intensity", SPOOFED_BRIGHTNESS)
+    monitor = monitors.FileMonitor(_file_readings(spark, data_dir), scratch_folder(spark, "bright"), alarm=alarm)
+    return monitor.catch_up().where("alert").select("file_id", "n_rows", "avg_mean_intensity")
+
+
 def stream_deduplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live feed with each reading once, so that redeliveries do not distort drift statistics."""
     return Deduplication(_feed(spark, data_dir), scratch_folder(spark, "readings")).catch_up()

@@ -32,6 +32,10 @@ FROM {FILE_LINES} WHERE line_no > 1
 
 STREAM_NOISE_MONITOR = f"SELECT file_id, {PROFILE_COLUMNS} FROM ({STREAM_CSV_INGEST}) GROUP BY file_id"
 
+STREAM_THRESHOLD_ALERT = f"""
+SELECT file_id, n_rows, avg_mean_intensity FROM ({STREAM_NOISE_MONITOR}) WHERE avg_mean_intensity > 200
+"""
+
 STREAM_DEDUPLICATE_READINGS = f"""
 SELECT DISTINCT reading_id, device_id, {utc("captured_at")} AS captured_at, {FEATURE_LIST}, label FROM stream_readings
 """

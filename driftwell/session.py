@@ -17,8 +17,10 @@ T = TypeVar("T")
 
 ROWS_PER_SLICE = "spark.driftwell.rowsPerSlice"
 BROADCAST_ROWS = "spark.driftwell.broadcastRows"
+CSV_LINE_BREAKS = "spark.driftwell.csvLineBreaks"
 
 MAX_SLICES = 65_536
+SLICES_PER_CORE = 4
 MAX_CONCURRENT_JOBS = 4
 
 SESSION_DEFAULTS = {
@@ -51,10 +53,15 @@ def broadcast_rows(spark: SparkSession) -> int:
 
 
 def slice_count(spark: SparkSession, n_rows: int) -> int:
-    """Into how many slices a group of ``n_rows`` rows is split."""
+    """Into how many slices a group of ``n_rows`` rows has to be split."""
     return min(max(1, math.ceil(n_rows / rows_per_slice(spark))), MAX_SLICES)
 
 
+def slices_for_all_cores(spark: SparkSession, n_rows: int) -> int:
+    """As many slices as the rows need, and at least a few per core, since hashing deals them out unevenly."""
+    return max(slice_count(spark, n_rows), min(SLICES_PER_CORE * spark.sparkContext.defaultParallelism, MAX_SLICES))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 

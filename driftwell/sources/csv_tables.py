@@ -9,11 +9,11 @@ from pyspark.sql.types import DataType, DoubleType, LongType, StringType, Struct
 from driftwell.functions.cleaning import holds
 from driftwell.operators.prepare import is_usable, normalize_labels, null_faults
 from driftwell.schema import FEATURES, LABEL, RAW_KEY, READING_KEY
-from driftwell.sources.tables import require
+from driftwell.session import CSV_LINE_BREAKS
+from driftwell.sources.tables import replacing, require
 
-# Quotes are doubled as in RFC 4180, so a backslash is an ordinary character. A quoted field may hold line
-# breaks, which means that each file is read by one task: large exports should come as many files.
-READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "positiveInf": "inf", "negativeInf": "-inf"}
+# Quotes are doubled as in RFC 4180, so a backslash is an ordinary character.
+READ_OPTIONS = {"header": True, "escape": '"', "positiveInf": "inf", "negativeInf": "-inf"}
 WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -28,19 +28,23 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, DataType] | Non
 
     Inference costs a pass over the data and is skipped if no column needs it. A file whose header differs
     from the first one's is an error, not a source of swapped columns.
+
+    Since a quoted field may hold line breaks, each file is read by one task. If none does, setting
+    ``spark.driftwell.csvLineBreaks`` to false lets Spark split large files.
     """
     require(spark, path, "CSV input")
     types = types or {}
-    found = spark.read.csv(path, **READ_OPTIONS).schema
+    options = {**READ_OPTIONS, "multiLine": spark.conf.get(CSV_LINE_BREAKS, "true")}
+    found = spark.read.csv(path, **options).schema
     if not set(found.names) <= set(types):
-        found = spark.read.csv(path, inferSchema=True, **READ_OPTIONS).schema
+        found = spark.read.csv(path, inferSchema=True, **options).schema
     schema = StructType([StructField(field.name, types.get(field.name, field.dataType)) for field in found])
-    return spark.read.csv(path, schema=schema, enforceSchema=False, **READ_OPTIONS)
+    return spark.read.csv(path, schema=schema, enforceSchema=False, **options)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write headered CSV files in place of any earlier output, keeping every digit and all padding."""
-    df.write.csv(path, mode="overwrite", **WRITE_OPTIONS)
+    replacing(df, path).csv(path, **WRITE_OPTIONS)
 
 
 def write_readings(df: DataFrame, path: str, features: Sequence[str] = FEATURES, label: str = LABEL) -> None:

@@ -10,6 +10,7 @@ from driftwell.functions.csv_text import decimal_number, fields_of, lines_of
 from driftwell.operators.prepare import null_faults
 from driftwell.schema import FEATURES, KNOWN_LABELS, LABEL, READING_COLUMNS
 from driftwell.session import materialize, use_all_cores
+from driftwell.sources.tables import replace_table
 
 # What can be wrong with a line, in the order in which it is checked.
 CAUSES = ("bad_header", "bad_width", "bad_value", "bad_label")
@@ -72,7 +73,7 @@ def validate_files(files: DataFrame, quarantine_path: str, labels: Sequence[str]
     # Only headers and bad lines are kept. A plain filter would be pushed down and parse every line again.
     notable = F.expr("explode(array_repeat(0, int(line_no = 0 OR cause IS NOT NULL))) AS _kept")
     lines = materialize(check_lines(use_all_cores(files), labels).select("*", notable).drop("_kept"))
-    lines.where("line_no > 0").select("file_id", "line", "cause").write.mode("overwrite").parquet(quarantine_path)
+    replace_table(lines.where("line_no > 0").select("file_id", "line", "cause"), quarantine_path)
     return lines.groupBy("file_id", "header_ok", "n_rows").agg(
         *(F.count_if(F.col("cause") == cause).alias(f"n_{cause}") for cause in CAUSES),
         (F.col("n_rows") - F.count("cause")).alias("n_valid"),

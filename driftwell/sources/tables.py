@@ -1,18 +1,35 @@
 """Parquet tables on any file system that Spark can reach."""
 
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from driftwell.schema import TABLE_SCHEMAS
 from driftwell.session import local_table
 
 
+def _matches(spark: SparkSession, pattern: str) -> Sequence:
+    """The Hadoop statuses of the files and folders that match a path or glob pattern."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(location) or []
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether any file or folder matches the path, which may be a glob pattern."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return bool(location.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(location))
+    return len(_matches(spark, path)) > 0
+
+
+def replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces earlier output at the path. It refuses a path that holds anything else."""
+    spark = df.sparkSession
+    found = _matches(spark, path)
+    if len(found) > 0:
+        written = len(_matches(spark, path + "/{part-*,_*,.*.crc}"))
+        if not found[0].isDirectory() or len(_matches(spark, f"{path}/*")) > written:
+            raise FileExistsError(f"{path} holds something other than earlier output, and will not be replaced")
+    return df.write.mode("overwrite")
 
 
 def require(spark: SparkSession, path: str, description: str) -> None:
@@ -57,7 +74,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> D
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Write a table in place of the last one and return what is now stored."""
-    df.write.mode("overwrite").parquet(path)
+    replacing(df, path).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -44,7 +44,7 @@ SENSOR_FILES = [
     "",
     "\r\n\n",
     HEADER,
-    f"{HEADER}\n1,2,3,3000,clear\n1,2,3,5000,blur",
+    f"{HEADER}\n190,2,3,3000,clear\n240,2,3,5000,blur",
     f"\ufeff{HEADER}\r\n1,2,3,4000.01,\u3000DARK\r\n\r\n",
     f"\n{HEADER}\n1,2,3,NaN,clear\n  \n1,2,3,10,clear\xa0\n{HEADER}\n",
     f'{HEADER}\n"1","2e1",".5","6.","noisy"\n1,2,3,4,"blur, ""dark"""\n"1,5",2,3,4,clear\n1,2,3,4,""\n',

@@ -103,7 +103,7 @@ def test_condensing_drops_most_values_and_changes_no_measure(spark, shift):
     a, b = ([5.0] * 5_000 + rng.normal(mean, deviation, 20_000).tolist() for mean, deviation in ((5, 1), (5, 1 + shift)))
     samples = Samples(numbers(spark, a), numbers(spark, b))
     distance = brute_force.normalised_wasserstein(a, b)
-    with settings(spark, {ROWS_PER_SLICE: 10_000}):
+    with settings(spark, {ROWS_PER_SLICE: 6_000}):
         assert_rows(measure(samples, ["x"]).select(MEASURES), [expected_measures(a, b)])
         for limit in (distance * 0.999, distance * 1.001):
             decided = measure(samples, ["x"], decide_at=limit).first()

@@ -5,13 +5,13 @@ from pyspark.errors import PySparkException
 
 from driftwell.operators.prepare import encode_labels, label_codes
 from driftwell.schema import FEATURES
-from driftwell.session import local_table
+from driftwell.session import CSV_LINE_BREAKS, local_table
 from driftwell.sources.csv_tables import read_csv, read_raw_export, read_readings, write_csv, write_readings
 from driftwell.sources.sensor_files import archived_readings, validate_files, watch_folder
 from driftwell.sources.tables import load_table
 from driftwell.streaming.jobs import AppendJob
 from tests import brute_force
-from tests.helpers import INF, NAN, READINGS, assert_rows, table
+from tests.helpers import INF, NAN, READINGS, assert_rows, settings, table
 from tests.odd_tables import AWKWARD_NAMES, HEADER, SENSOR_FILES
 
 
@@ -53,6 +53,22 @@ def test_missing_input_is_named(spark, tmp_path):
         read_readings(spark, str(tmp_path))
 
 
+def test_only_earlier_output_is_ever_replaced(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError, match="other than earlier output"):
+            write_csv(spark.range(1), str(path))
+    assert notes.read_text() == "keep"
+
+
+def test_a_large_file_is_split_if_fields_hold_no_line_breaks(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("x\n" + "1\n" * 2_000)
+    with settings(spark, {CSV_LINE_BREAKS: False, "spark.sql.files.maxPartitionBytes": 1_000}):
+        df = read_csv(spark, str(tmp_path))
+        assert df.rdd.getNumPartitions() > 1 and df.count() == 2_000
+
+
 def test_files_with_different_headers_are_not_mixed(spark, tmp_path):
     (tmp_path / "a.csv").write_text("x,y\n1,2\n")
     (tmp_path / "b.csv").write_text("y,x\n2,1\n")
