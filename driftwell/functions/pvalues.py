@@ -1,16 +1,15 @@
 """Tail probabilities that Spark SQL lacks. They run once per test, on aggregated rows, never per reading."""
 
 import math
-import sys
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Send these functions along with the tasks, so that executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from driftwell.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # The largest sample for which the Kolmogorov-Smirnov p-value is exact.
 KS_EXACT_LIMIT = 10_000

@@ -37,7 +37,8 @@ def measure(
     """
     keys = ["column_no", *samples.by]
     groups = samples.pooled().select(*samples.by)
-    prepared = prepare_counts(samples.values(features, categoricals), groups, len([*features, *categoricals]), decide_at)
+    n_columns = len(features) + len(categoricals)
+    prepared = prepare_counts(samples.values(features, categoricals), groups, n_columns, decide_at)
 
     extent = {"lo": ("min", "value"), "hi": ("max", "value"), "b_mass": ("sum", F.expr("b * value"))}
     ordered = with_gaps(prepared.counts, keys, extent).withColumn("bin_no", divergence.bin_no())

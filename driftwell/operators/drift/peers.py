@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftwell.functions.divergence import share_gap
@@ -29,10 +29,10 @@ def against_the_rest(df: DataFrame, group: str, features: Sequence[str] = FEATUR
     whole = with_slices(values.groupBy(place).agg(F.count("*").alias("tied")), "value", cuts)
     whole = accumulate(whole, ["column_no"], ["value"], {"below": ("sum", "tied")}, {"total": ("sum", "tied")})
     own = values.groupBy(group, *place).agg(F.count("*").alias("c"))
-    own = salted_join(own, whole.drop(SLICE), place, hot_keys(values, place, n_rows))
     if cuts:
         own = slice_large_groups(own, "value", rows.select(group), lambda: cuts)
-    ranked = accumulate(own, ["column_no", group], ["value"], {"c_below": ("sum", "c")}, {"m": ("sum", "c")})
+    own = accumulate(own, [group, "column_no"], ["value"], {"c_below": ("sum", "c")}, {"m": ("sum", "c")})
+    ranked = salted_join(own.drop(SLICE), whole.drop(SLICE), place, hot_keys(values, place, n_rows))
 
     others = ranked.selectExpr(
         "*", "total - m AS n", "below - c_below AS b_below", "below - c_below + tied - c AS b_through"

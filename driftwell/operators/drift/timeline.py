@@ -5,12 +5,10 @@ reports, per comparison, its counts per bin and the places where the gap between
 direction. Adding the counts of the earlier slices to those peaks gives the exact Kolmogorov-Smirnov statistic.
 """
 
-import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,9 +17,9 @@ from driftwell.operators.drift.thresholds import DEFAULT_THRESHOLDS, Thresholds
 from driftwell.operators.drift.values import column_name, stack_values, without_null_keys
 from driftwell.operators.ordering import SLICE, accumulate, find_cuts, with_slices
 from driftwell.schema import FEATURES
+from driftwell.session import ship_with_tasks
 
-# Send the slice scan along with the tasks, so that executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 # More days than lie between any two dates.
 ALL_DAYS = 4_000_000

@@ -78,7 +78,8 @@ def stack_values(
     choices = " ".join(f"WHEN {column_no} THEN {text}" for column_no, text in enumerate(texts, start=len(numbers)))
     category = f"CASE _column_no {choices} END" if texts else "string(NULL)"
     stacked = df.selectExpr("*", f"posexplode(array({', '.join(cells)})) AS (_column_no, _value)")
-    return stacked.selectExpr(*map(quoted, keep), "_column_no AS column_no", "_value AS value", f"{category} AS category")
+    named = ("_column_no AS column_no", "_value AS value", f"{category} AS category")
+    return stacked.selectExpr(*map(quoted, keep), *named)
 
 
 def column_name(columns: Sequence[str]) -> Column:

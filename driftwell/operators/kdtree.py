@@ -1,13 +1,12 @@
 """Median splits of feature space (Bentley, 1975): they cut classes into cells and search inside a cell."""
 
-import sys
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import cloudpickle
 
-# Send this code along with the tasks, so that executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from driftwell.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 LEAF_POINTS = 32
 QUERIES_PER_STEP = 2_048

@@ -9,13 +9,11 @@
 """
 
 import math
-import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
@@ -23,10 +21,9 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from driftwell.operators.joins import hot_keys, salted_join
 from driftwell.operators.kdtree import SplitTree, nearest
 from driftwell.schema import FEATURES, LABEL, SEED
-from driftwell.session import materialize, slice_count
+from driftwell.session import materialize, ship_with_tasks, shuffle_tasks, slice_count
 
-# Send the cell search along with the tasks, so that executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 SAMPLES_PER_CELL = 32
 
@@ -127,8 +124,7 @@ def _search(points: DataFrame, search: _CellSearch, n_rows: int) -> DataFrame:
 
     def by_cell(df: DataFrame):
         # A fixed number of tasks, since the size of the rows says little about the time that they take.
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return df.repartition(tasks, "_class", "_cell").groupBy("_class", "_cell")
+        return df.repartition(shuffle_tasks(spark), "_class", "_cell").groupBy("_class", "_cell")
 
     def search_home(cell: pd.DataFrame) -> pd.DataFrame:
         return search.hits_and_probes(cell, tree_of(cell["_class"].iloc[0]))

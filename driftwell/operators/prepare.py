@@ -10,7 +10,7 @@ from driftwell.functions.cleaning import all_finite, finite, floor_at_zero, norm
 from driftwell.functions.utc import utc_date, utc_week
 from driftwell.operators.joins import join_lookup, pin
 from driftwell.schema import CAPTURE_DATE, CAPTURED_AT, FEATURES, LABEL
-from driftwell.session import rows_per_slice
+from driftwell.session import rows_per_slice, shuffle_tasks
 
 
 def project_readings(
@@ -82,10 +82,9 @@ def repeat_rows(df: DataFrame, times: str, counter: str) -> DataFrame:
     """
     spark = df.sparkSession
     block = rows_per_slice(spark)
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     blocks = df.where(F.col(times) > 0).withColumn("_first", F.expr(f"explode(sequence(1L, {times}, {block}))"))
     numbers = F.expr(f"explode(sequence(_first, least(_first + {block - 1}, {times})))")
-    return blocks.repartition(tasks, *blocks.columns).withColumn(counter, numbers).drop("_first")
+    return blocks.repartition(shuffle_tasks(spark), *blocks.columns).withColumn(counter, numbers).drop("_first")
 
 
 def ensure_key(df: DataFrame, name: str) -> DataFrame:

@@ -41,7 +41,8 @@ def _run_metric(name: str) -> str:
 
 
 def _flagged_features(name: str) -> str:
-    return f"(SELECT count(feature) FROM latest WHERE run_id = r.run_id AND metric_name = '{name}' AND metric_value = 1)"
+    flagged = f"metric_name = '{name}' AND metric_value = 1"
+    return f"(SELECT count(feature) FROM latest WHERE run_id = r.run_id AND {flagged})"
 
 
 EVALUATE_CLASSIFIER = f"""
@@ -116,7 +117,8 @@ WITH linked AS (
     FROM model_versions v
 ),
 finished AS (SELECT run_id FROM tracking_runs WHERE run_status = 'FINISHED')
-SELECT model_name, model_version, v.run_id, model_version = max(model_version) OVER (PARTITION BY model_name) AS is_latest,
+SELECT model_name, model_version, v.run_id,
+       model_version = max(model_version) OVER (PARTITION BY model_name) AS is_latest,
        baseline_run_id, drift_run_id, {_param("drift_run_id", "drift_reason")} AS drift_reason,
        (epoch_us(created_at) - epoch_us(d.started_at)) / 1e6 AS seconds_to_register,
        coalesce(v.run_id IN (FROM finished) AND baseline_run_id IN (FROM finished) AND drift_run_id IN (FROM finished),

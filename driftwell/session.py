@@ -1,6 +1,7 @@
 """Session settings and the shared folder that holds intermediate results."""
 
 import math
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -8,13 +9,14 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 ROWS_PER_SLICE = "spark.driftwell.rowsPerSlice"
 BROADCAST_ROWS = "spark.driftwell.broadcastRows"
 CSV_LINE_BREAKS = "spark.driftwell.csvLineBreaks"
@@ -39,7 +41,17 @@ SESSION_DEFAULTS = {
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the library's preferred settings. Master and sizing come from the deployment."""
     options = {**SESSION_DEFAULTS, **(settings or {})}
-    return SparkSession.builder.appName("driftwell").config(map=options).getOrCreate()
+    spark = SparkSession.builder.appName("driftwell").config(map=options).getOrCreate()
+    spark.conf.set(SHUFFLE_PARTITIONS, shuffle_tasks(spark))
+    return spark
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The configured width of a shuffle. On one machine, Spark's default gives way to the number of cores."""
+    context = spark.sparkContext
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and context.master.startswith("local"):
+        return context.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def rows_per_slice(spark: SparkSession) -> int:
@@ -100,6 +112,11 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def ship_with_tasks(module_name: str) -> None:
+    """Have a module's functions pickled along with their tasks, so that executors need not have the package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def run_concurrently(spark: SparkSession, jobs: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent jobs side by side, so that one uses the executors while another is planning."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

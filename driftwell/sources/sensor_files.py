@@ -49,7 +49,10 @@ def check_lines(files: DataFrame, labels: Sequence[str] = KNOWN_LABELS) -> DataF
     ``header_ok`` and ``n_rows``, the number of lines after the header.
     """
     header = fields_of(F.regexp_replace(F.get("lines", 0), f"^{BYTE_ORDER_MARK}", ""))
-    per_file = {"header_ok": holds(header == F.lit(list(READING_COLUMNS))), "n_rows": F.expr("greatest(size(lines) - 1, 0L)")}
+    per_file = {
+        "header_ok": holds(header == F.lit(list(READING_COLUMNS))),
+        "n_rows": F.expr("greatest(size(lines) - 1, 0L)"),
+    }
     lines = (
         files.select("file_id", lines_of("csv_text").alias("lines"))
         .withColumns(per_file)

@@ -21,6 +21,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return len(_matches(spark, path)) > 0
 
 
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders directly under the path whose write has completed."""
+    return [marker.getPath().getParent().getName() for marker in _matches(spark, f"{path}/*/_SUCCESS")]
+
+
 def replacing(df: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces earlier output at the path. It refuses a path that holds anything else."""
     spark = df.sparkSession

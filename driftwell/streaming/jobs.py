@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from driftwell.sources.tables import read_or_empty
+from driftwell.sources.tables import finished_folders, read_or_empty
 
 EPOCH = "epoch"
 
@@ -39,10 +39,9 @@ class EpochTable:
         paths = [f"{self.path}/{EPOCH}={epoch}" for epoch in range(first, last + 1)]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def latest(self, keys: Sequence[str]) -> DataFrame:
-        """The row that was written last for each key. A key has at most one row per micro-batch."""
-        place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(EPOCH)))
-        return self.read().withColumn("_place", place).where("_place = 1").drop("_place", EPOCH)
+    def epochs(self) -> list[int]:
+        """The micro-batches that have been written completely."""
+        return [int(name.removeprefix(f"{EPOCH}=")) for name in finished_folders(self.spark, self.path)]
 
 
 class StreamJob(ABC):
@@ -102,17 +101,35 @@ class PerBatchJob(StreamJob):
 
 
 class UpsertJob(PerBatchJob):
-    """Keeps a table of a streaming aggregation, by writing the keys that each micro-batch changes."""
+    """Keeps a table of a streaming aggregation, by writing only the keys that each micro-batch changes.
+
+    Every ``snapshot_every`` micro-batches the changes are merged into a snapshot, so that reading the table costs
+    no more as the job grows older.
+    """
+
+    snapshot_every = 50
 
     def __init__(self, aggregated: DataFrame, keys: Sequence[str], folder: str):
         super().__init__(aggregated, folder, aggregated.schema)
         self.keys = keys
+        self.snapshots = EpochTable(self.spark, f"{folder}/snapshots", aggregated.schema)
 
     def process(self, batch: DataFrame, epoch: int) -> None:
         self.table.write(batch, epoch)
+        if (epoch + 1) % self.snapshot_every == 0 and epoch not in self.snapshots.epochs():
+            self.snapshots.write(self.merged(), epoch)
+
+    def merged(self) -> DataFrame:
+        """The last row of each key, from the newest snapshot and the changes since."""
+        newest = max(self.snapshots.epochs(), default=-1)
+        rows = self.table.read().where(F.col(EPOCH) > newest)
+        if newest >= 0:
+            rows = rows.unionByName(self.snapshots.read_epochs(newest, newest).withColumn(EPOCH, F.lit(newest)))
+        place = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(EPOCH)))
+        return rows.withColumn("_place", place).where("_place = 1").drop("_place", EPOCH)
 
     def writer(self) -> DataStreamWriter:
         return super().writer().outputMode("update")
 
     def result(self) -> DataFrame:
-        return self.table.latest(self.keys)
+        return self.merged()

@@ -1,6 +1,7 @@
 """The statistics by their definitions, in plain Python and without regard for speed."""
 
 import math
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from fractions import Fraction
 from functools import cache
@@ -70,12 +71,11 @@ def psi(a, b):
 def exact_ks_p(statistic, n, m):
     """Counts the orderings in exact integers, from the full table of partial orderings."""
     limit = round(statistic * n * m)
-    ways = [1] + [0] * m
+    ways, steps = [1] + [0] * m, range(0, (m + 1) * n, n)
     for i in range(n + 1):
-        inside = np.flatnonzero(np.abs(i * m - np.arange(m + 1) * n) < limit)
-        if not inside.size:
+        first, end = bisect_right(steps, i * m - limit), bisect_left(steps, i * m + limit)
+        if first >= end:
             return 1.0
-        first, end = inside[0], inside[-1] + 1
         ways = [0] * first + list(accumulate(ways[first:end])) + [0] * (m + 1 - end)
     return float(1 - Fraction(ways[m], math.comb(n + m, n)))
 

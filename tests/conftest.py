@@ -3,23 +3,27 @@ from pathlib import Path
 
 import pytest
 
-from driftwell.session import BROADCAST_ROWS, ROWS_PER_SLICE, build_session
+from driftwell.session import build_session
 from tests import odd_tables
-from tests.helpers import settings
+from tests.helpers import SCALED_OUT, settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            # No result may depend on the session's time zone, so the tests run in an awkward one.
-            "spark.sql.session.timeZone": "Asia/Kathmandu",
-        }
-    )
+    conf = {
+        "spark.master": "local[*, 2]",
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.codegen.cache.maxEntries": "3000",
+        "spark.buffer.pageSize": "1m",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # No result may depend on the session's time zone, so the tests run in an awkward one.
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+    }
+    with pytest.MonkeyPatch.context() as patch:
+        # Started from elsewhere, Python workers do not find the package, just as on a cluster.
+        patch.chdir(tmp_path_factory.mktemp("elsewhere"))
+        session = build_session(conf)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -45,10 +49,15 @@ def no_baseline_dir(tmp_path_factory):
     return odd_tables.write(tmp_path_factory.mktemp("no-baseline"), emptied=["baseline_readings"])
 
 
+@pytest.fixture(scope="module", params=["sample", "odd", "no_baseline", "empty"])
+def every_folder(request):
+    """Each folder of tables, with the settings to query it under."""
+    return request.getfixturevalue(f"{request.param}_dir"), SCALED_OUT if request.param == "odd" else {}
+
+
 @pytest.fixture
 def scaled_out(spark):
-    """Shrinks the limits, so that a few hundred rows take the paths meant for billions."""
-    with settings(spark, {ROWS_PER_SLICE: 40, BROADCAST_ROWS: 2, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with settings(spark, SCALED_OUT):
         yield
 
 

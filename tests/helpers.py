@@ -3,6 +3,7 @@
 import datetime
 import math
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -11,22 +12,42 @@ import pyarrow.parquet as pq
 
 from driftwell.operators.classifier import Forest
 from driftwell.plans.detection import Settings
+from driftwell.session import BROADCAST_ROWS, ROWS_PER_SLICE
 
 NAN, INF = math.nan, math.inf
 READINGS = "reading_id long, mean_intensity double, contrast double, sharpness double, noise_level double, label string"
 SMALL_FOREST = Forest(trees=10, max_depth=6)
 QUICK = Settings(forest=SMALL_FOREST)
 
+# Limits so small that a few hundred rows take the paths meant for billions.
+SCALED_OUT = {ROWS_PER_SLICE: 40, BROADCAST_ROWS: 2, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 @contextmanager
 def settings(spark, values):
+    before = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, str(value))
     try:
         yield
     finally:
-        for key in values:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def run_all(spark, queries, data_dir, conf):
+    """Runs queries side by side, as they mostly wait on planning. Returns a function from a query to its result."""
+
+    def run(query):
+        df = query(spark, data_dir)
+        return spark.createDataFrame(df.toArrow(), df.schema)
+
+    with settings(spark, conf), ThreadPoolExecutor(6) as pool:
+        futures = {query: pool.submit(run, query) for query in queries}
+    return lambda query: futures[query].result()
 
 
 def table(data_dir, name):

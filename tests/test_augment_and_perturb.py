@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from driftwell.operators import perturb
 from driftwell.operators.augment import oversample, plan_balance
@@ -62,7 +63,8 @@ def test_the_smallest_class_sets_the_number_of_neighbours(spark):
 def test_augmentation_and_perturbation_ignore_order_and_partitioning(spark, odd_dir):
     def both(arrange):
         grown = oversample(plan_balance(arrange(raw_images(spark, odd_dir))), "image_id")
-        return grown, perturb.perturb_table(arrange(readings(spark, odd_dir, "clean").drop("captured_at")), "reading_id")
+        clean = arrange(readings(spark, odd_dir, "clean").drop("captured_at"))
+        return grown, perturb.perturb_table(clean, "reading_id")
 
     expected = [df.collect() for df in both(lambda df: df)]
     with settings(spark, {ROWS_PER_SLICE: 100}):
@@ -70,6 +72,18 @@ def test_augmentation_and_perturbation_ignore_order_and_partitioning(spark, odd_
             assert_rows(df, rows)
 
 
+def test_failed_tasks_change_no_draw(spark, odd_dir):
+    def fail_once(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("a made-up task failure")
+
+    clean = readings(spark, odd_dir, "clean").drop("captured_at")
+    flaky = clean.mapInArrow(fail_once, clean.schema)
+    assert_rows(perturb.perturb_table(flaky, "reading_id"), perturb.perturb_table(clean, "reading_id").collect())
+
+
 def test_fidelity_describes_the_written_table(spark, odd_dir, tmp_path):
     report = check_fidelity(raw_balance_plan(spark, odd_dir), "image_id", f"{tmp_path}/augmented.parquet")
     augmented = grouped(table(tmp_path, "augmented"), "label")
@@ -83,7 +97,8 @@ def test_fidelity_describes_the_written_table(spark, odd_dir, tmp_path):
 
 
 def test_jitter_is_in_proportion_to_the_spread(spark, data_dir):
-    before, after = before_and_after(data_dir, "baseline_readings", records(resampling.gaussian_jitter(spark, data_dir)))
+    jittered = records(resampling.gaussian_jitter(spark, data_dir))
+    before, after = before_and_after(data_dir, "baseline_readings", jittered)
     np.testing.assert_array_equal(np.isnan(after), np.isnan(before))
     assert np.nanmin(after) == 0
     for old, new in zip(before.T, after.T):

@@ -12,7 +12,7 @@ from driftwell.operators.evaluation import area_under_roc, classification_report
 from driftwell.plans import experiments
 from driftwell.plans.detection import Settings
 from driftwell.queries import models
-from driftwell.queries.inputs import raw_images, readings
+from driftwell.queries.inputs import raw_images, reading_sets, readings
 from driftwell.schema import FEATURES
 from driftwell.session import local_table
 from tests import brute_force
@@ -104,7 +104,8 @@ def test_weights_let_a_rare_class_win_where_it_is_concentrated(spark):
 
 
 def test_one_usable_row_is_enough_and_none_is_an_error(spark):
-    df = local_table(spark, [(1, 1.0, 1.0, 1.0, 1.0, "a"), (2, NAN, 1.0, 1.0, 1.0, "b"), (3, *[1.0] * 4, None)], READINGS)
+    frames = [(1, 1.0, 1.0, 1.0, 1.0, "a"), (2, NAN, 1.0, 1.0, 1.0, "b"), (3, 1.0, 1.0, 1.0, 1.0, None)]
+    df = local_table(spark, frames, READINGS)
     assert Classifier.train(df, SMALL_FOREST).evaluate(df) == (1, 1.0, 1.0)
     with pytest.raises(ValueError, match="No usable training rows"):
         Classifier.train(df.where("reading_id > 1"), SMALL_FOREST)
@@ -163,7 +164,7 @@ def test_walking_forward_grows_the_training_set_after_each_vote(spark, data_dir)
         retrain = brute_force.vote(baseline, members)[4]
         expected.append((week, model_no, size, len(usable(members)), retrain))
         model_no, size = model_no + retrain, size + retrain * round(0.3 * len(usable(members)))
-    result = experiments.walk_forward(readings(spark, data_dir, "baseline"), readings(spark, data_dir, "current"), QUICK)
+    result = experiments.walk_forward(*reading_sets(spark, data_dir, "baseline", "current").values(), QUICK)
     assert_rows(result.drop("accuracy"), expected)
     weeks = records(result)
     accuracy = np.average([row["accuracy"] for row in weeks], weights=[row["evaluation_samples"] for row in weeks])

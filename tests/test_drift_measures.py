@@ -50,10 +50,8 @@ def expected_measures(baseline, compared):
 
 
 def test_known_cases(spark, any_scale):
-    sides = [
-        local_table(spark, [(name, float(x)) for name, case in KNOWN.items() for x in case[side]], "name string, x double")
-        for side in (0, 1)
-    ]
+    rows = [[(name, float(x)) for name, case in KNOWN.items() for x in case[side]] for side in (0, 1)]
+    sides = [local_table(spark, side, "name string, x double") for side in rows]
     findings = records(detectors.assess(measure(Samples(*sides, ["name"]), ["x"])))
     assert len(findings) == len(KNOWN)
     for row in findings:
@@ -100,7 +98,7 @@ def test_both_plans_give_every_measure_by_its_definition(spark, any_counting):
 @pytest.mark.parametrize("shift", [0.0, 0.1, 1.0])
 def test_condensing_drops_most_values_and_changes_no_measure(spark, shift):
     rng = np.random.default_rng(6)
-    a, b = ([5.0] * 5_000 + rng.normal(mean, deviation, 20_000).tolist() for mean, deviation in ((5, 1), (5, 1 + shift)))
+    a, b = ([5.0] * 5_000 + rng.normal(5, deviation, 20_000).tolist() for deviation in (1, 1 + shift))
     samples = Samples(numbers(spark, a), numbers(spark, b))
     distance = brute_force.normalised_wasserstein(a, b)
     with settings(spark, {ROWS_PER_SLICE: 6_000}):

@@ -13,18 +13,36 @@ from driftwell.queries.inputs import readings
 from driftwell.schema import FEATURES
 from tests import brute_force
 from tests.brute_force import values
-from tests.helpers import assert_rows, grouped, records, table
-
-
-@pytest.fixture(params=["sample", "odd", "no_baseline", "empty"])
-def data_dir(request):
-    if request.param == "odd":
-        request.getfixturevalue("scaled_out")
-    return request.getfixturevalue(f"{request.param}_dir")
-
-
-@pytest.fixture
-def sets(data_dir):
+from tests.helpers import assert_rows, grouped, records, run_all, table
+
+QUERIES = (
+    drift.ks_test,
+    drift.chi_square_drift,
+    drift.proportion_z_drift,
+    drift.column_drift_report,
+    drift.dataset_drift,
+    drift.drift_vote,
+    drift.any_table_drift_report,
+    drift.device_drift_vote,
+    drift.daily_drift_vote,
+    drift.detector_sensitivity_sweep,
+    drift.psi_alarm_shift_search,
+    drift.rolling_rebaseline,
+    drift.ks_statistic_approx,
+    drift.wasserstein_approx,
+    drift.weekly_drift_from_summaries,
+    profiling.feature_quantiles_approx,
+)
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, every_folder):
+    return run_all(spark, QUERIES, *every_folder)
+
+
+@pytest.fixture(scope="module")
+def sets(every_folder):
+    data_dir, _ = every_folder
     return {name: table(data_dir, f"{name}_readings") for name in ("baseline", "clean", "current")}
 
 
@@ -42,48 +60,49 @@ def decided(p_value):
     return round(p_value, 4), p_value < 0.05
 
 
-def test_ks_test(spark, data_dir, sets):
+def test_ks_test(result_of, sets):
     def outcome(a, b):
         return (round(brute_force.ks(a, b), 4), *decided(brute_force.ks_p(a, b))) if a and b else (None, None, False)
 
     expected = [(dataset, name, len(a), len(b), *outcome(a, b)) for dataset, name, a, b in sides(sets)]
-    assert_rows(drift.ks_test(spark, data_dir), expected)
+    assert_rows(result_of(drift.ks_test), expected)
 
 
-def test_chi_square_drift(spark, data_dir, sets):
+def test_chi_square_drift(result_of, sets):
     expected = []
     for dataset, _, a, b in sides(sets, ["label"]):
         outcome = (brute_force.chi_square(a, b), *decided(brute_force.chi_square_p(a, b))) if a else (None, None, False)
         expected.append((dataset, len({*a, *b}), len(set(b) - set(a)), *outcome))
-    assert_rows(drift.chi_square_drift(spark, data_dir), expected)
+    assert_rows(result_of(drift.chi_square_drift), expected)
 
 
-def test_proportion_z_drift(spark, data_dir, sets):
+def test_proportion_z_drift(result_of, sets):
     expected = []
     for dataset, _, a, b in sides(sets, ["label"]):
         for label in {*a, *b}:
             outcome = (brute_force.z(a, b, label), *decided(brute_force.z_p(a, b, label))) if a else (None, None, False)
             expected.append((dataset, label, a.count(label) / len(a) if a else None, b.count(label) / len(b), *outcome))
-    assert_rows(drift.proportion_z_drift(spark, data_dir), expected)
+    assert_rows(result_of(drift.proportion_z_drift), expected)
 
 
-def test_column_report_and_dataset_drift(spark, data_dir, sets):
+def test_column_report_and_dataset_drift(result_of, sets):
     report = [(dataset, name, *brute_force.report(a, b)) for dataset, name, a, b in sides(sets, [*FEATURES, "label"])]
-    assert_rows(drift.column_drift_report(spark, data_dir), report)
+    assert_rows(result_of(drift.column_drift_report), report)
     drifted = {name: sum(row[-1] for row in report if row[0] == name) for name in ("clean", "current")}
-    assert_rows(drift.dataset_drift(spark, data_dir), [(name, 5, n, n / 5, n >= 3) for name, n in drifted.items()])
+    assert_rows(result_of(drift.dataset_drift), [(name, 5, n, n / 5, n >= 3) for name, n in drifted.items()])
 
 
-def test_drift_vote(spark, data_dir, sets):
+def test_drift_vote(result_of, sets):
     expected = [(name, *brute_force.vote(sets["baseline"], sets[name])) for name in ("clean", "current")]
-    assert_rows(drift.drift_vote(spark, data_dir), expected)
+    assert_rows(result_of(drift.drift_vote), expected)
 
 
 def test_only_drifting_production_calls_for_retraining(spark, sample_dir):
     assert_rows(drift.drift_vote(spark, sample_dir).select("dataset", "retrain"), [("clean", False), ("current", True)])
 
 
-def test_report_on_another_table(spark, data_dir):
+def test_report_on_another_table(result_of, every_folder):
+    data_dir, _ = every_folder
     years = grouped(table(data_dir, "lineitem"), lambda row: row["l_shipdate"] and row["l_shipdate"].year)
     expected = [
         (year, name, *brute_force.report(values(years[year - 1], name), values(rows, name)))
@@ -91,22 +110,22 @@ def test_report_on_another_table(spark, data_dir):
         if year - 1 in years
         for name in (*drift.SHIPMENT_FEATURES, *drift.SHIPMENT_FLAGS)
     ]
-    assert_rows(drift.any_table_drift_report(spark, data_dir), expected)
+    assert_rows(result_of(drift.any_table_drift_report), expected)
 
 
-def test_device_drift_vote(spark, data_dir, sets):
+def test_device_drift_vote(result_of, sets):
     past = grouped(sets["baseline"], "device_id")
     expected = [
         (device, len(past[device]), len(rows), *brute_force.vote(past[device], rows)[:-1])
         for device, rows in grouped(sets["current"], "device_id").items()
     ]
-    assert_rows(drift.device_drift_vote(spark, data_dir), expected)
+    assert_rows(result_of(drift.device_drift_vote), expected)
 
 
-def test_daily_drift_vote(spark, data_dir, sets):
+def test_daily_drift_vote(result_of, sets):
     days = by_day(sets["current"])
     expected = [(day, len(rows), *brute_force.vote(sets["baseline"], rows)) for day, rows in days.items()]
-    assert_rows(drift.daily_drift_vote(spark, data_dir), expected)
+    assert_rows(result_of(drift.daily_drift_vote), expected)
 
 
 def test_rerunning_a_day_replaces_only_its_verdict(spark, odd_dir, tmp_path):
@@ -119,16 +138,16 @@ def test_rerunning_a_day_replaces_only_its_verdict(spark, odd_dir, tmp_path):
     assert [(row.capture_date, row.n_rows) for row in after if row not in before.values()] == [(day, corrected.count())]
 
 
-def test_detector_sensitivity_sweep(spark, data_dir, sets):
+def test_detector_sensitivity_sweep(result_of, sets):
     def scaled(gain):
         return [{**row, **{f: row[f] and row[f] * (gain / 100) for f in FEATURES}} for row in sets["clean"]]
 
     gains = (50, 80, 95, 100, 105, 120, 160)
     expected = [(gain, *brute_force.vote(sets["baseline"], scaled(gain))[:-1]) for gain in gains]
-    assert_rows(drift.detector_sensitivity_sweep(spark, data_dir), expected)
+    assert_rows(result_of(drift.detector_sensitivity_sweep), expected)
 
 
-def test_psi_alarm_shift_search(spark, data_dir, sets):
+def test_psi_alarm_shift_search(result_of, sets):
     def search(a, b):
         def index(gain):
             return brute_force.psi(a, [value * gain for value in b])
@@ -141,7 +160,7 @@ def test_psi_alarm_shift_search(spark, data_dir, sets):
 
     nothing = (None, None, None, None, False)
     expected = [(f, *(search(a, b) if a else nothing)) for dataset, f, a, b in sides(sets) if dataset == "clean"]
-    assert_rows(drift.psi_alarm_shift_search(spark, data_dir), expected)
+    assert_rows(result_of(drift.psi_alarm_shift_search), expected)
 
 
 def replayed(in_force, current):
@@ -155,8 +174,8 @@ def replayed(in_force, current):
             in_force, since = rows, day
 
 
-def test_rolling_rebaseline(spark, data_dir, sets):
-    assert_rows(drift.rolling_rebaseline(spark, data_dir), replayed(sets["baseline"], sets["current"]))
+def test_rolling_rebaseline(result_of, sets):
+    assert_rows(result_of(drift.rolling_rebaseline), replayed(sets["baseline"], sets["current"]))
 
 
 def test_the_baseline_in_force_carries_over_between_scans(spark, odd_dir):
@@ -165,16 +184,16 @@ def test_the_baseline_in_force_carries_over_between_scans(spark, odd_dir):
     assert_rows(verdicts, replayed(table(odd_dir, "baseline_readings"), table(odd_dir, "current_readings")))
 
 
-def test_ks_estimates(spark, data_dir, sets):
-    found = {tuple(row[:2]): row[2:] for row in drift.ks_statistic_approx(spark, data_dir).collect()}
+def test_ks_estimates(result_of, sets):
+    found = {tuple(row[:2]): row[2:] for row in result_of(drift.ks_statistic_approx).collect()}
     assert found == {
         (dataset, name): (len(a), len(b), pytest.approx(brute_force.ks(a, b), abs=0.003))
         for dataset, name, a, b in sides(sets)
     }
 
 
-def test_wasserstein_estimates(spark, data_dir, sets):
-    rows = drift.wasserstein_approx(spark, data_dir).collect()
+def test_wasserstein_estimates(result_of, sets):
+    rows = result_of(drift.wasserstein_approx).collect()
     assert all(row.drift_detected == ((row.distance_estimate or 0) >= 0.1) for row in rows)
     assert {tuple(row[:2]): row[2:5] for row in rows} == {
         (dataset, name): (len(a), len(b), pytest.approx(brute_force.normalised_wasserstein(a, b), abs=0.003))
@@ -182,14 +201,14 @@ def test_wasserstein_estimates(spark, data_dir, sets):
     }
 
 
-def test_weekly_estimates_from_summaries(spark, data_dir, sets):
+def test_weekly_estimates_from_summaries(result_of, sets):
     days, expected = by_day(sets["current"]), {}
     for name in FEATURES:
         for end in (day for day, rows in days.items() if values(rows, name)):
             week = [x for back in range(7) for x in values(days.get(end - timedelta(back), []), name)]
             statistic = brute_force.ks(values(sets["baseline"], name), week)
             expected[name, end] = (len(week), pytest.approx(statistic, abs=0.003))
-    assert {row[:2]: row[2:] for row in drift.weekly_drift_from_summaries(spark, data_dir).collect()} == expected
+    assert {row[:2]: row[2:] for row in result_of(drift.weekly_drift_from_summaries).collect()} == expected
 
 
 def test_adding_a_day_leaves_the_other_summaries_alone(spark, odd_dir, tmp_path):
@@ -204,7 +223,7 @@ def test_adding_a_day_leaves_the_other_summaries_alone(spark, odd_dir, tmp_path)
     assert_rows(stepwise, drift.weekly_drift_from_summaries(spark, odd_dir).collect())
 
 
-def test_quantile_estimates(spark, data_dir, sets):
+def test_quantile_estimates(result_of, sets):
     groups = {
         (dataset, label, name): np.sort(values(rows, name))
         for dataset in ("baseline", "current")
@@ -212,7 +231,7 @@ def test_quantile_estimates(spark, data_dir, sets):
         for name in FEATURES
         if values(rows, name)
     }
-    found = records(profiling.feature_quantiles_approx(spark, data_dir))
+    found = records(result_of(profiling.feature_quantiles_approx))
     assert len(found) == len(groups)
     for row in found:
         group = groups[row["dataset"], row["label"], row["feature"]]

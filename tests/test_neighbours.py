@@ -48,7 +48,8 @@ def test_exact_neighbours_do_not_depend_on_the_cells(spark, awkward_points, rows
 
 def assert_within_tolerance(found, rows, key):
     exact, members = brute_force.neighbours(rows, key, 3), {row[key]: row for row in rows}
-    assert sorted((row[key], row["neighbour_rank"]) for row in found) == [(i, r) for i in sorted(exact) for r in (1, 2, 3)]
+    ranks = sorted((row[key], row["neighbour_rank"]) for row in found)
+    assert ranks == [(own, rank) for own in sorted(exact) for rank in (1, 2, 3)]
     assert len({(row[key], row["neighbour_id"]) for row in found if row[key] != row["neighbour_id"]}) == len(found)
     for label, pairs in grouped(found, "label").items():
         for row in pairs:

@@ -1,34 +1,46 @@
 """Every query that SQL can state gives the same rows as DuckDB."""
 
-import importlib
-
 import pytest
 
-from tests.helpers import assert_matches_sql
-
-
-def _pairs():
-    for topic in ("preparation", "profiling", "resampling", "drift", "records", "streams"):
-        queries = importlib.import_module(f"driftwell.queries.{topic}")
-        for name, sql in vars(importlib.import_module(f"driftwell.queries.{topic}_sql")).items():
-            query = getattr(queries, name.lower(), None)
-            if name.isupper() and getattr(query, "__module__", None) == queries.__name__ and name[0] != "_":
-                yield pytest.param(query, sql, id=query.__name__)
-
-
-PAIRS = list(_pairs())
-
-
-@pytest.mark.parametrize("query, sql", PAIRS)
-def test_query_matches_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
-
-
-@pytest.mark.parametrize("query, sql", PAIRS)
-def test_query_matches_sql_on_empty_tables(spark, empty_dir, query, sql):
-    assert_matches_sql(query(spark, empty_dir), sql, empty_dir)
-
-
-@pytest.mark.parametrize("query, sql", [pair for pair in PAIRS if "baseline_readings" in pair.values[1]])
-def test_query_matches_sql_without_a_baseline(spark, no_baseline_dir, query, sql):
-    assert_matches_sql(query(spark, no_baseline_dir), sql, no_baseline_dir)
+from driftwell.queries import (
+    drift,
+    drift_sql,
+    preparation,
+    preparation_sql,
+    profiling,
+    profiling_sql,
+    records,
+    records_sql,
+    resampling,
+    resampling_sql,
+    streams,
+    streams_sql,
+)
+from tests.helpers import assert_matches_sql, run_all
+
+TWINS = {
+    preparation: preparation_sql,
+    profiling: profiling_sql,
+    resampling: resampling_sql,
+    drift: drift_sql,
+    records: records_sql,
+    streams: streams_sql,
+}
+SQL = {
+    query: getattr(twin, name.upper())
+    for module, twin in TWINS.items()
+    for name, query in vars(module).items()
+    if callable(query) and not name.startswith("_") and hasattr(twin, name.upper())
+    if query.__module__ == module.__name__
+}
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, every_folder):
+    return run_all(spark, SQL, *every_folder)
+
+
+@pytest.mark.parametrize("query", SQL)
+def test_query_matches_sql(result_of, every_folder, query):
+    data_dir, _ = every_folder
+    assert_matches_sql(result_of(query), SQL[query], data_dir)

@@ -36,10 +36,8 @@ def test_sample_sizes_round_half_to_even(spark, any_scale):
 
 def test_split_sizes_are_truncated_double_products(spark, any_scale):
     split = sampling.stratified_split(classes(spark, [1, 10, 90]), ["id"])
-    assert_rows(
-        split.groupBy("class_rows", "baseline_quota", "split").count(),
-        [(1, 0, "clean", 1), (10, 7, "baseline", 7), (10, 7, "clean", 3), (90, 62, "baseline", 62), (90, 62, "clean", 28)],
-    )
+    sizes = split.groupBy("class_rows", "baseline_quota").pivot("split", ["baseline", "clean"]).count()
+    assert_rows(sizes, [(1, 0, None, 1), (10, 7, 7, 3), (90, 62, 62, 28)])
 
 
 @pytest.mark.parametrize("fraction", [0, 1])

@@ -38,7 +38,8 @@ def test_the_raw_export_is_cleaned_as_it_is_read(spark, odd_dir, tmp_path):
 def test_types_are_inferred_but_names_and_labels_stay_text(spark, tmp_path):
     path = tmp_path / "raw export.csv"
     path.write_bytes(f"image_name,{HEADER}\r\n007,1,2.5,1e-05,inf,01\r\n008,2,ERR,0,,02\r\n".encode())
-    assert [kind for _, kind in read_csv(spark, str(path)).dtypes] == ["int", "int", "string", "double", "double", "int"]
+    inferred = read_csv(spark, str(path))
+    assert [kind for _, kind in inferred.dtypes] == ["int", "int", "string", "double", "double", "int"]
     assert_rows(
         read_raw_export(spark, str(path)),
         [("007", 1.0, 2.5, 1e-5, None, "01", False), ("008", 2.0, None, 0.0, None, "02", False)],

@@ -10,15 +10,16 @@ from driftwell.cli import main
 from driftwell.operators.classifier import Classifier
 from driftwell.queries import streams_sql
 from driftwell.queries.inputs import readings
+from driftwell.session import SHUFFLE_PARTITIONS
 from driftwell.sources.sensor_files import watch_folder
 from driftwell.sources.tables import load_table, stream_parquet
 from driftwell.streaming import monitors
 from driftwell.streaming.drift import DailyLabelDrift, daily_stability
 from driftwell.streaming.feed import FEED_SCHEMA, Deduplication, Scoring
-from driftwell.streaming.jobs import AppendJob
+from driftwell.streaming.jobs import AppendJob, UpsertJob
 from driftwell.streaming.retraining import RetrainingLoop
 from driftwell.tracking.store import RunStore
-from tests.helpers import QUICK, SMALL_FOREST, assert_matches_sql, assert_rows
+from tests.helpers import QUICK, SMALL_FOREST, assert_matches_sql, assert_rows, settings
 from tests.odd_tables import HEADER, START, as_arrow
 
 UPLOAD_PROFILES = f"""
@@ -52,14 +53,17 @@ class Feed:
         self.deliver(rows[150:300])
         make_job(self.stream(), str(self.output)).catch_up()
         self.forget_last_commit()
-        self.deliver(rows[300:])
         self.deliver(rows[:0])
+        self.deliver(rows[300:400])
+        self.deliver(rows[400:])
         return make_job(self.stream(), str(self.output)).catch_up()
 
 
 @pytest.fixture
-def feed(spark, tmp_path):
-    return Feed(spark, tmp_path)
+def feed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(UpsertJob, "snapshot_every", 2)
+    with settings(spark, {SHUFFLE_PARTITIONS: 2}):
+        yield Feed(spark, tmp_path)
 
 
 @pytest.fixture(scope="module")
