@@ -4,19 +4,21 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from driftwell.operators.classifier import DEFAULT_FOREST, Forest
 from driftwell.plans.augmentation import augment_and_split
 from driftwell.plans.detection import Settings, detect_and_retrain
 from driftwell.plans.monitor import StageFailed, run_monitor
-from driftwell.plans.reporting import reports_on_console
 from driftwell.plans.stress import build_stress_set
 from driftwell.plans.workspace import Workspace
+from driftwell.queries.catalog import standard_queries
+from driftwell.reporting import reports_on_console
 from driftwell.schema import FEATURES, LABEL, SEED
 from driftwell.session import build_session
 from driftwell.sources.sensor_files import watch_folder
-from driftwell.sources.tables import require
+from driftwell.sources.tables import replace_table, require
+from driftwell.streaming.jobs import AppendJob, StreamJob
 from driftwell.streaming.monitors import HIGH_NOISE, Alarm, FileMonitor
 from driftwell.tracking.history import run_overview
 from driftwell.tracking.store import DEFAULT_EXPERIMENT, RunStore
@@ -28,6 +30,16 @@ def _forest(args: argparse.Namespace) -> Forest:
     return Forest(trees=args.trees, max_depth=args.max_depth, seed=args.seed)
 
 
+def _inbox(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    require(spark, args.inbox, "folder to watch")
+    return watch_folder(spark, args.inbox, args.files_per_batch)
+
+
+def _keep_running(job: StreamJob, args: argparse.Namespace) -> None:
+    trigger = {"availableNow": True} if args.once else {"processingTime": args.interval}
+    job.start(**trigger).awaitTermination()
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Augment, perturb, then detect drift and retrain."""
     settings = Settings(forest=_forest(args), seed=args.seed)
@@ -61,13 +73,22 @@ def _detect(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Profile the sensor files that arrive in a folder and alert on high noise, until stopped."""
-    require(spark, args.inbox, "folder to watch")
-    readings = watch_folder(spark, args.inbox, args.files_per_batch)
-    monitor = FileMonitor(readings, args.output, args.per == "file", alarm=Alarm(args.feature, args.level))
-    if args.once:
-        monitor.catch_up().where("alert").show(truncate=False)
+    monitor = FileMonitor(_inbox(spark, args), args.output, args.per == "file", alarm=Alarm(args.feature, args.level))
+    _keep_running(monitor, args)
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the readings of the sensor files that arrive in a folder to a table, until stopped."""
+    _keep_running(AppendJob(_inbox(spark, args), args.output), args)
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Answer one of the standard questions on a folder of tables."""
+    result = standard_queries()[args.name](spark, args.tables)
+    if args.output:
+        replace_table(result, args.output)
     else:
-        monitor.start(processingTime=args.interval).awaitTermination()
+        result.show(truncate=False)
 
 
 def _runs(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -90,12 +111,17 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    located, seeded, trained = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    located, seeded, trained, streamed = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     located.add_argument("--workspace", type=Workspace, required=True, help="folder for the sets and run records")
     seeded.add_argument("--seed", type=int, default=SEED)
     trained.add_argument("--experiment", default=DEFAULT_EXPERIMENT, help="name for the runs and registered models")
     trained.add_argument("--trees", type=int, default=DEFAULT_FOREST.trees)
     trained.add_argument("--max-depth", type=int, default=DEFAULT_FOREST.max_depth)
+    streamed.add_argument("--inbox", required=True, help="folder into which sensors drop CSV files")
+    streamed.add_argument("--output", required=True, help="folder for the result table and the stream's progress")
+    streamed.add_argument("--interval", default="1 second", help="how often to look for new files")
+    streamed.add_argument("--files-per-batch", type=int)
+    streamed.add_argument("--once", action="store_true", help="stop when the files that are there have been read")
 
     start = command(_run, located, seeded, trained).add_mutually_exclusive_group(required=True)
     start.add_argument("--raw", help="the raw export: a headered CSV file, or a folder of them")
@@ -110,15 +136,16 @@ def build_parser() -> argparse.ArgumentParser:
     detect.add_argument("--features", nargs="+", default=FEATURES)
     detect.add_argument("--label", default=LABEL)
 
-    watch = command(_watch)
-    watch.add_argument("--inbox", required=True, help="folder into which sensors drop CSV files")
-    watch.add_argument("--output", required=True, help="folder for the profiles and the stream's progress")
+    watch = command(_watch, streamed)
     watch.add_argument("--per", choices=("file", "batch"), default="file", help="what one profile covers")
     watch.add_argument("--feature", choices=FEATURES, default=HIGH_NOISE.feature)
     watch.add_argument("--level", type=float, default=HIGH_NOISE.level, help="alert on a mean above this")
-    watch.add_argument("--interval", default="1 second", help="how often to look for new files")
-    watch.add_argument("--files-per-batch", type=int)
-    watch.add_argument("--once", action="store_true", help="stop when the files that are there have been read")
+    command(_load, streamed)
+
+    query = command(_query)
+    query.add_argument("name", choices=sorted(standard_queries()), metavar="name", help="one of: %(choices)s")
+    query.add_argument("--tables", required=True, help="folder that holds the tables as NAME.parquet")
+    query.add_argument("--output", help="store the result here as Parquet, instead of showing its first rows")
 
     command(_runs, located).add_argument("--last", type=int, default=20, help="how many to show")
     return parser

@@ -1,9 +1,7 @@
 """Expressions that deal with faulty features and dirty labels."""
 
-import operator
 import sys
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,26 +18,33 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def is_finite(value: Column | str) -> Column:
+def quoted(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _in_finite_range(column: str) -> str:
+    return f"{quoted(column)} >= {-sys.float_info.max}D AND {quoted(column)} <= {sys.float_info.max}D"
+
+
+def is_finite(column: str) -> Column:
     """True for a finite number and null for null. As a range test, it is pushed down to the scan."""
-    return as_column(value).between(-sys.float_info.max, sys.float_info.max)
+    return F.expr(_in_finite_range(column))
 
 
 def all_finite(columns: Sequence[str]) -> Column:
     """True where every column is finite; otherwise false or null."""
-    return reduce(operator.and_, map(is_finite, columns))
+    return F.expr(" AND ".join(map(_in_finite_range, columns)))
 
 
-def finite(value: Column | str) -> Column:
+def finite(column: str) -> Column:
     """The value, with NaN and the infinities turned into null so that aggregates skip them."""
-    value = as_column(value)
-    return F.when(is_finite(value), value)
+    return F.expr(f"IF({_in_finite_range(column)}, {quoted(column)}, NULL)")
 
 
-def floor_at_zero(value: Column | str) -> Column:
+def floor_at_zero(column: str) -> Column:
     """Negative values become 0. Unlike with ``greatest``, null stays null."""
-    value = as_column(value)
-    return F.when(value < 0, 0.0).otherwise(value)
+    return F.expr(f"IF({quoted(column)} < 0, 0D, {quoted(column)})")
 
 
 def holds(condition: Column) -> Column:

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftwell.functions import divergence
+from driftwell.functions.cleaning import quoted
 from driftwell.operators.drift.counting import MAX_NUMERIC_CATEGORIES, prepare_counts
-from driftwell.operators.drift.values import Samples, column_name, quoted
+from driftwell.operators.drift.values import Samples, column_name
 from driftwell.operators.ordering import Aggregate, accumulate
 from driftwell.schema import FEATURES
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftwell.functions.cleaning import quoted
 from driftwell.operators.prepare import union_all, union_named
 
 
@@ -52,11 +53,6 @@ class Samples:
         return stack_values(self.pooled(columns), [*self.by, "b", "c"], cells[: len(features)], cells[len(features) :])
 
 
-def quoted(name: str) -> str:
-    """A column name as a SQL identifier."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def without_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that belong to a group. Unlike ``dropna``, this filter reaches the scan."""
     return df.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys)) if keys else df

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from driftwell.operators.joins import MAX_HOT_KEYS, SALTS, hot_keys
 from driftwell.schema import SEED
-from driftwell.session import slice_count, slices_for_all_cores
+from driftwell.session import materialize, slice_count, slices_for_all_cores
 
 SLICE = "_slice"
 SAMPLES_PER_SLICE = 20
@@ -78,6 +78,17 @@ def slice_large_groups(
     return marked.withColumn(SLICE, F.expr(f"IF({SALTS} IS NULL, 0, {SLICE})")).drop(SALTS)
 
 
+def with_range_slices(df: DataFrame, columns: Sequence[str], n_rows: int) -> DataFrame:
+    """Slice a table of about ``n_rows`` rows along several columns of any type: its keys, then its order.
+
+    Spark picks such ranges anew each time it runs the plan, so the result is stored to keep them fixed.
+    """
+    if slice_count(df.sparkSession, n_rows) == 1:
+        return df
+    ranges = df.repartitionByRange(slices_for_all_cores(df.sparkSession, n_rows), *columns)
+    return materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
+
+
 def slice_keys(df: DataFrame, keys: Sequence[str]) -> list[str]:
     """The columns that tell which task a row is sorted in: the keys and, if there is one, the slice."""
     return [*keys, SLICE] if SLICE in df.columns else list(keys)

@@ -26,7 +26,7 @@ def per_feature(
 
     The features are aggregated side by side and only the result is turned into rows.
     """
-    values = df.withColumns({name: finite(F.col(name).cast("double")) for name in features})
+    values = df.withColumns({name: finite(name).cast("double") for name in features})
     results = [
         F.struct(F.lit(name).alias("feature"), *(v.alias(k) for k, v in aggregates(F.col(name)).items()))
         for name in features

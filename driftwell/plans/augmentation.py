@@ -11,8 +11,8 @@ from driftwell.operators.drift.exact import measure
 from driftwell.operators.drift.values import Samples
 from driftwell.operators.prepare import ensure_key
 from driftwell.operators.sampling import BASELINE_RATIO, stratified_split
-from driftwell.plans.reporting import log_input, log_table
 from driftwell.plans.workspace import Workspace
+from driftwell.reporting import log_input, log_table
 from driftwell.schema import FEATURES, LABEL, RAW_KEY, SEED
 from driftwell.session import materialize
 from driftwell.sources.csv_tables import read_raw_export, write_readings

@@ -15,7 +15,7 @@ from driftwell.operators.drift.values import Samples
 from driftwell.operators.joins import pin
 from driftwell.operators.prepare import ensure_key
 from driftwell.operators.sampling import ADAPTATION_FRACTION, adaptation_set
-from driftwell.plans.reporting import log_table
+from driftwell.reporting import log_table
 from driftwell.schema import FEATURES, LABEL, READING_KEY, SEED
 from driftwell.session import local_table, materialize, run_concurrently
 from driftwell.sources.csv_tables import read_readings

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from driftwell.operators.perturb import perturb_table
 from driftwell.operators.prepare import ensure_key, project_readings
 from driftwell.operators.profile import mean_shift
-from driftwell.plans.reporting import log_table
+from driftwell.reporting import log_table
 from driftwell.schema import LABEL, READING_KEY, SEED
 from driftwell.session import materialize
 from driftwell.sources.csv_tables import read_readings, write_readings

@@ -24,12 +24,12 @@ def _file_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sensor files as a typed reading table, each file loaded exactly once."""
+    """The sensor files as a typed reading table, each loaded once. ``driftwell load`` does this for a folder."""
     return AppendJob(_file_readings(spark, data_dir), scratch_folder(spark, "ingest")).catch_up()
 
 
 def stream_noise_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profile of each sensor file, with an alert where its mean noise is too high."""
+    """Each sensor file's profile, with an alert on high noise. ``driftwell watch`` does this for a folder."""
     return monitors.FileMonitor(_file_readings(spark, data_dir), scratch_folder(spark, "files")).catch_up()
 
 

@@ -12,15 +12,10 @@ from driftwell.schema import FEATURES, LABEL, RAW_KEY, READING_KEY
 from driftwell.session import CSV_LINE_BREAKS
 from driftwell.sources.tables import replacing, require
 
-# Quotes are doubled as in RFC 4180, so a backslash is an ordinary character.
-READ_OPTIONS = {"header": True, "escape": '"', "positiveInf": "inf", "negativeInf": "-inf"}
-WRITE_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+# Quotes are doubled as in RFC 4180, so a backslash is an ordinary character. An empty field is null; naming a
+# noncharacter as the null marker keeps Spark from reading a quoted empty string as null too.
+READ_OPTIONS = {"header": True, "escape": '"', "nullValue": "\uffff", "positiveInf": "inf", "negativeInf": "-inf"}
+WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def read_csv(spark: SparkSession, path: str, types: Mapping[str, DataType] | None = None) -> DataFrame:
@@ -48,9 +43,9 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def write_readings(df: DataFrame, path: str, features: Sequence[str] = FEATURES, label: str = LABEL) -> None:
-    """Write the hand-off layout: the features, then the label, with null and NaN as empty fields."""
+    """Write the hand-off layout: the features, then the label, with null, NaN and empty text as empty fields."""
     numbers = [F.nanvl(name, F.lit(None)).alias(name) for name in features]
-    write_csv(df.select(*numbers, label), path)
+    write_csv(df.select(*numbers, F.nullif(F.col(label).cast("string"), F.lit("")).alias(label)), path)
 
 
 def read_readings(
@@ -64,14 +59,14 @@ def read_readings(
 def read_raw_export(
     spark: SparkSession, path: str, features: Sequence[str] = FEATURES, label: str = LABEL
 ) -> DataFrame:
-    """Read the raw export: labels normalised, faulty features null, and ``usable`` set on complete rows.
+    """Read the raw export: labels normalised, faults and empty text null, and ``usable`` set on complete rows.
 
     Types are inferred, except that names and labels stay text even where they look like numbers.
     """
     types = {RAW_KEY: LongType(), "image_name": StringType(), label: StringType()}
     raw = _checked(read_csv(spark, path, types), [*features, label], path)
     numeric = raw.withColumns({name: F.col(name).try_cast("double") for name in features})
-    cleaned = normalize_labels(null_faults(numeric, features), label)
+    cleaned = normalize_labels(null_faults(numeric, features), label).replace("", None)
     return cleaned.withColumn("usable", holds(is_usable(features, label)))
 
 

@@ -1,20 +1,22 @@
 """The CSV files that sensors drop: in a watched folder, or archived as rows of ``file_id, csv_text``."""
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwell.functions.cleaning import finite, holds, normalize_label
+from driftwell.functions.cleaning import holds, normalize_label
 from driftwell.functions.csv_text import decimal_number, fields_of, lines_of
 from driftwell.operators.prepare import null_faults
 from driftwell.schema import FEATURES, KNOWN_LABELS, LABEL, READING_COLUMNS
-from driftwell.session import materialize, use_all_cores
-from driftwell.sources.tables import replace_table
+from driftwell.session import materialize, shuffle_tasks
+from driftwell.sources.tables import replace_table, stream_reader
 
 # What can be wrong with a line, in the order in which it is checked.
 CAUSES = ("bad_header", "bad_width", "bad_value", "bad_label")
 
+LINES_PER_BLOCK = 1_000
 BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -23,9 +25,7 @@ def watch_folder(spark: SparkSession, path: str, files_per_batch: int | None = N
 
     Fields are taken by position and read as text, so that a bad one does not spoil the rest of its line.
     """
-    reader = spark.readStream.schema(", ".join(f"{name} string" for name in READING_COLUMNS))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = stream_reader(spark, ", ".join(f"{name} string" for name in READING_COLUMNS), files_per_batch)
     lines = reader.csv(path, header=True, escape='"')
     return _typed(lines.withColumn("file_id", F.col("_metadata.file_path")), READING_COLUMNS)
 
@@ -33,10 +33,15 @@ def watch_folder(spark: SparkSession, path: str, files_per_batch: int | None = N
 def archived_readings(files: DataFrame) -> DataFrame:
     """The readings in a table or stream of archived files, by the same rules as :func:`watch_folder`."""
     lines = files.select("file_id", F.posexplode(lines_of("csv_text")).alias("line_no", "line"))
-    split = lines.where("line_no > 0").select("file_id", fields_of("line").alias("fields"))
+    split = _dealt_out(lines.where("line_no > 0")).select("file_id", fields_of("line").alias("fields"))
     return _typed(split, [F.get("fields", i) for i in range(len(READING_COLUMNS))])
 
 
+def _dealt_out(lines: DataFrame) -> DataFrame:
+    """Spread lines over all tasks in blocks. One file may hold most, and parsing costs far more than a shuffle."""
+    return lines.repartition(shuffle_tasks(lines.sparkSession), "file_id", F.expr(f"line_no div {LINES_PER_BLOCK}"))
+
+
 def _typed(lines: DataFrame, fields: Sequence[Column | str]) -> DataFrame:
     numbers = [decimal_number(field).alias(name) for name, field in zip(FEATURES, fields)]
     return null_faults(lines.select("file_id", *numbers, normalize_label(fields[-1]).alias(LABEL)))
@@ -65,17 +70,17 @@ def check_lines(files: DataFrame, labels: Sequence[str] = KNOWN_LABELS) -> DataF
         F.when(F.col("line_no") == 0, None)
         .when(~F.col("header_ok"), "bad_header")
         .when(F.size("fields") != len(READING_COLUMNS), "bad_width")
-        .when(~F.forall(numbers, lambda number: holds(finite(number) >= 0)), "bad_value")
+        .when(~F.forall(numbers, lambda number: holds(number.between(0, sys.float_info.max))), "bad_value")
         .when(~holds(label.isin(*labels)), "bad_label")
     )
-    return lines.withColumn("fields", fields_of("line")).select(*lines.columns, cause.alias("cause"))
+    return _dealt_out(lines).withColumn("fields", fields_of("line")).select(*lines.columns, cause.alias("cause"))
 
 
 def validate_files(files: DataFrame, quarantine_path: str, labels: Sequence[str] = KNOWN_LABELS) -> DataFrame:
     """Write the bad lines of archived files to a quarantine table, and count each file's lines by cause."""
     # Only headers and bad lines are kept. A plain filter would be pushed down and parse every line again.
     notable = F.expr("explode(array_repeat(0, int(line_no = 0 OR cause IS NOT NULL))) AS _kept")
-    lines = materialize(check_lines(use_all_cores(files), labels).select("*", notable).drop("_kept"))
+    lines = materialize(check_lines(files, labels).select("*", notable).drop("_kept"))
     replace_table(lines.where("line_no > 0").select("file_id", "line", "cause"), quarantine_path)
     return lines.groupBy("file_id", "header_ok", "n_rows").agg(
         *(F.count_if(F.col("cause") == cause).alias(f"n_{cause}") for cause in CAUSES),

@@ -4,10 +4,13 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from driftwell.schema import TABLE_SCHEMAS
-from driftwell.session import local_table
+from driftwell.session import local_table, shuffle_tasks
+
+BATCH_BYTES_PER_TASK = 128 << 20
 
 
 def _matches(spark: SparkSession, pattern: str) -> Sequence:
@@ -54,15 +57,22 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def stream_reader(
+    spark: SparkSession, schema: str | StructType, files_per_batch: int | None = None
+) -> DataStreamReader:
+    """A reader of arriving files that works off a backlog in bounded micro-batches, so that a failure loses little."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", shuffle_tasks(spark) * BATCH_BYTES_PER_TASK)
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: str | StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a growing Parquet folder, or a single file, as a stream with a fixed schema."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a plain path for a folder; a one-choice glob matches a file as well.
-    return reader.parquet(re.sub(r"\.parquet$", ".{parquet}", path))
+    return stream_reader(spark, schema, files_per_batch).parquet(re.sub(r"\.parquet$", ".{parquet}", path))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from driftwell.functions.cleaning import finite, holds, is_finite
 from driftwell.functions.utc import MICROS_PER_SECOND, micros_between
 from driftwell.operators.profile import moments
+from driftwell.reporting import log_table
 from driftwell.schema import CAPTURED_AT, FEATURES
 from driftwell.session import local_table
 from driftwell.streaming.jobs import PerBatchJob, UpsertJob
@@ -74,7 +75,9 @@ class FileMonitor(PerBatchJob):
 
     def process(self, batch: DataFrame, epoch: int) -> None:
         self.table.write(self._profiles(batch, epoch), epoch)
-        if alerts := self.table.read_epochs(epoch, epoch).where("alert").count():
+        profiles = self.table.read_epochs(epoch, epoch)
+        log_table(f"Batch {epoch}", profiles.orderBy(F.desc("alert")))
+        if alerts := profiles.where("alert").count():
             log.warning("Batch %d raised %d alert(s)", epoch, alerts)
 
 

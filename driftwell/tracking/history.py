@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from driftwell.functions.utc import seconds_between
 from driftwell.operators.drift.thresholds import DEFAULT_THRESHOLDS, Thresholds
-from driftwell.operators.ordering import accumulate, find_cuts, with_slices
+from driftwell.operators.ordering import accumulate, with_range_slices
 from driftwell.schema import FEATURES
 from driftwell.tracking.runs import DETECTION_RUN, RETRAINING_RUN, finished, latest_metrics, parameter
 
@@ -87,12 +87,12 @@ def feature_drift_history(runs: DataFrame, metrics: DataFrame, limits: Threshold
     history = detections.join(indexes.where("value IS NOT NULL"), "run_id")
     history = history.withColumn("critical", F.col("value") > limits.psi_critical)
 
-    keys, start = ["experiment", "feature"], F.unix_micros("started_at")
-    sliced = with_slices(history, start, find_cuts(detections, start, detections.count()))
+    keys, order = ["experiment", "feature"], ["started_at", "run_id"]
+    sliced = with_range_slices(history, [*keys, *order], detections.count() * len(FEATURES))
     # A stretch is a calm run and the critical ones that follow it, so counting the calm runs numbers the stretches.
     counted = {"calm_before": ("sum", F.expr("int(NOT critical)")), "place": ("sum", F.lit(1))}
     stretches = (
-        accumulate(sliced, keys, ["started_at", "run_id"], counted)
+        accumulate(sliced, keys, order, counted)
         .groupBy(*keys, F.expr("calm_before + int(NOT critical) AS stretch_no"))
         .agg(
             F.expr("count(*) AS n_runs"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from driftwell.functions.cleaning import holds
 from driftwell.functions.utc import seconds_between
 from driftwell.operators.joins import join_lookup, pin
-from driftwell.operators.ordering import find_cuts, number_rows, with_slices
+from driftwell.operators.ordering import number_rows, with_range_slices
 from driftwell.operators.prepare import union_all
 from driftwell.tracking.runs import RETRAINING_RUN, finished
 
@@ -25,8 +25,7 @@ def pending_versions(runs: DataFrame, versions: DataFrame) -> DataFrame:
     candidates = finished(runs, RETRAINING_RUN).where("artifact_path IS NOT NULL")
     registered = versions.select("run_id").distinct()
     pending = candidates.join(registered, "run_id", "anti").withColumnRenamed("experiment", "model_name")
-    start = F.unix_micros("started_at")
-    sliced = with_slices(pending, start, find_cuts(candidates, start, candidates.count()))
+    sliced = with_range_slices(pending, ["model_name", "started_at", "run_id"], candidates.count())
     numbered = number_rows(sliced, ["model_name"], ["started_at", "run_id"], "place")
     return join_lookup(numbered, _highest_versions(versions), ["model_name"], "left").select(
         "model_name",

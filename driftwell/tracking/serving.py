@@ -7,7 +7,7 @@ from driftwell.functions.rounding import reported
 from driftwell.functions.utc import DAY_SECONDS, MICROS_PER_SECOND, micros_between
 from driftwell.operators.evaluation import confusion_counts, overall_scores
 from driftwell.operators.joins import join_lookup
-from driftwell.operators.ordering import accumulate, find_cuts, with_slices
+from driftwell.operators.ordering import accumulate, with_range_slices
 from driftwell.session import materialize
 
 VERSION = ("model_name", "model_version")
@@ -34,7 +34,7 @@ def accuracy_deltas(log: DataFrame) -> DataFrame:
     """Each judged version's accuracy beside that of the last judged version before it, each on its own traffic."""
     scores = overall_scores(version_confusion(judged(log)), VERSION)
     scores = materialize(scores.select(*VERSION, "accuracy"))
-    sliced = with_slices(scores, "model_version", find_cuts(scores, "model_version", scores.count()))
+    sliced = with_range_slices(scores, VERSION, scores.count())
     previous = {"previous": ("max", F.struct("model_version", "accuracy"))}
     return accumulate(sliced, ["model_name"], ["model_version"], previous).select(
         *VERSION,

@@ -159,7 +159,7 @@ def test_psi_alarm_shift_search(result_of, sets):
         return low, high, index(low), index(high), index(low) <= 0.2 < index(high)
 
     nothing = (None, None, None, None, False)
-    expected = [(f, *(search(a, b) if a else nothing)) for dataset, f, a, b in sides(sets) if dataset == "clean"]
+    expected = [(f, *(search(a, b) if a and b else nothing)) for dataset, f, a, b in sides(sets) if dataset == "clean"]
     assert_rows(result_of(drift.psi_alarm_shift_search), expected)
 
 

@@ -127,6 +127,11 @@ def test_missing_input_fails_before_any_work(spark, tmp_path, caplog, arguments,
     assert not list(tmp_path.iterdir())
 
 
+def test_a_standard_query_can_be_stored_from_the_command_line(spark, odd_dir, tmp_path):
+    assert main(["query", "class_quota", "--tables", odd_dir, "--output", str(tmp_path)]) == 0
+    assert_rows(spark.read.parquet(str(tmp_path)).select("quota").distinct(), [(225,)])
+
+
 def test_a_failed_stage_stops_the_monitor_and_is_recorded(spark, tmp_path):
     for name in ("baseline", "clean"):
         (tmp_path / name).mkdir()

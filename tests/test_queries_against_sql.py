@@ -2,36 +2,15 @@
 
 import pytest
 
-from driftwell.queries import (
-    drift,
-    drift_sql,
-    preparation,
-    preparation_sql,
-    profiling,
-    profiling_sql,
-    records,
-    records_sql,
-    resampling,
-    resampling_sql,
-    streams,
-    streams_sql,
-)
+from driftwell.queries import drift_sql, preparation_sql, profiling_sql, records_sql, resampling_sql, streams_sql
+from driftwell.queries.catalog import standard_queries
 from tests.helpers import assert_matches_sql, run_all
 
-TWINS = {
-    preparation: preparation_sql,
-    profiling: profiling_sql,
-    resampling: resampling_sql,
-    drift: drift_sql,
-    records: records_sql,
-    streams: streams_sql,
-}
 SQL = {
-    query: getattr(twin, name.upper())
-    for module, twin in TWINS.items()
-    for name, query in vars(module).items()
-    if callable(query) and not name.startswith("_") and hasattr(twin, name.upper())
-    if query.__module__ == module.__name__
+    query: getattr(module, name.upper())
+    for name, query in standard_queries().items()
+    for module in (preparation_sql, profiling_sql, resampling_sql, drift_sql, records_sql, streams_sql)
+    if hasattr(module, name.upper())
 }
 
 

@@ -25,6 +25,12 @@ def test_the_hand_off_keeps_every_digit_and_character(spark, tmp_path):
     assert {path.read_text().splitlines()[0] for path in tmp_path.glob("*.csv")} == {HEADER}
 
 
+def test_plain_csv_keeps_empty_text_apart_from_null(spark, tmp_path):
+    rows = list(enumerate(AWKWARD_NAMES))
+    write_csv(local_table(spark, rows, "id int, name string"), str(tmp_path))
+    assert_rows(read_csv(spark, str(tmp_path)), rows)
+
+
 def test_the_raw_export_is_cleaned_as_it_is_read(spark, odd_dir, tmp_path):
     write_csv(load_table(spark, odd_dir, "image_features").repartition(3), str(tmp_path))
     expected = []

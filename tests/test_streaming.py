@@ -16,7 +16,7 @@ from driftwell.sources.tables import load_table, stream_parquet
 from driftwell.streaming import monitors
 from driftwell.streaming.drift import DailyLabelDrift, daily_stability
 from driftwell.streaming.feed import FEED_SCHEMA, Deduplication, Scoring
-from driftwell.streaming.jobs import AppendJob, UpsertJob
+from driftwell.streaming.jobs import UpsertJob
 from driftwell.streaming.retraining import RetrainingLoop
 from driftwell.tracking.store import RunStore
 from tests.helpers import QUICK, SMALL_FOREST, assert_matches_sql, assert_rows, settings
@@ -145,12 +145,12 @@ def test_each_micro_batch_of_sensor_files_gets_a_profile(spark, feed):
 def test_a_restart_loads_only_new_files(spark, feed):
     for number in (1, 2):
         (feed.inbox / f"{number}.csv").write_text(f"{HEADER}\n{number},2,3,4,clear\n")
-        result = AppendJob(watch_folder(spark, str(feed.inbox)), str(feed.output)).catch_up()
+        assert main(["load", "--inbox", str(feed.inbox), "--output", str(feed.output), "--once"]) == 0
         feed.forget_last_commit()
-    assert_rows(result.select("mean_intensity"), [(1.0,), (2.0,)])
+    assert_rows(spark.read.parquet(f"{feed.output}/result").select("mean_intensity"), [(1.0,), (2.0,)])
 
 
-def test_the_monitor_runs_until_stopped_and_the_command_resumes_it(spark, feed, tmp_path, capsys, caplog):
+def test_the_monitor_runs_until_stopped_and_the_command_resumes_it(spark, feed, tmp_path, caplog):
     job = monitors.FileMonitor(watch_folder(spark, str(feed.inbox)), str(feed.output))
     query = job.start(processingTime="100 milliseconds")
     try:
@@ -164,7 +164,7 @@ def test_the_monitor_runs_until_stopped_and_the_command_resumes_it(spark, feed,
     (feed.inbox / "second.csv").write_text(f"{HEADER}\n1,2,3,9000,noisy\n")
     with caplog.at_level("INFO", "driftwell"):
         assert main(["watch", "--inbox", str(feed.inbox), "--output", str(feed.output), "--once"]) == 0
-    assert "second.csv" in capsys.readouterr().out and "Batch 1 raised 1 alert" in caplog.text
+    assert "second.csv" in caplog.text and "Batch 1 raised 1 alert" in caplog.text
     assert job.result().count() == 2
 
 
