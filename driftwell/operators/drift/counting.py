@@ -13,36 +13,44 @@ Every other cell is replaced by one point per side, at that side's mean, and all
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from driftwell.functions import divergence
-from driftwell.operators.drift.values import count_values
-from driftwell.operators.ordering import SLICE, accumulate, find_cuts, quantile_cuts, slice_large_groups, with_slices
+from driftwell.operators.drift.values import Pool, count_values
+from driftwell.operators.ordering import (
+    SLICE,
+    accumulate,
+    find_cuts,
+    quantile_cuts,
+    split_off_large_groups,
+    with_slices,
+)
 from driftwell.operators.prepare import union_all
-from driftwell.session import MAX_SLICES, materialize, rows_per_slice
+from driftwell.session import MAX_SLICES, materialize, rows_per_slice, slice_count
 
 # A numeric column with no more distinct values than this keeps them all, and can be tested as categorical.
 MAX_NUMERIC_CATEGORIES = 20
 
-# Cells pay off for a few large groups. Many groups would have more cells than a task can combine.
+# Condensing takes two more scans, so a table must fill this many slices for it to pay off.
 MIN_CONDENSED_SLICES = 8
+
+# It also needs groups that are few and large: many would have more cells than a task can combine.
 MAX_CONDENSED_GROUPS = 1_000
-MAX_CELLS = 500_000
 MIN_GROUP_SHARE_OF_SLICE = 0.1
+MAX_CELLS = 500_000
 
 _CELL = ["column_no", "cell"]
 
 
 @dataclass(frozen=True)
 class ValueCounts:
-    """The result of :func:`~driftwell.operators.drift.values.count_values`, in slices if it is large.
+    """The result of :func:`~driftwell.operators.drift.values.count_values`, sliced at ``cuts`` if it is large.
 
-    ``cuts`` are given if all groups are sliced alike. If cells were condensed, ``b_spread`` is the baseline's sum of
-    squares around the point that stands for one, and ``distinct`` has each column's true ``n_distinct``.
+    If cells were condensed, ``b_spread`` is the baseline's sum of squares around the point that stands for one, and
+    ``distinct`` has the true ``n_distinct`` of each group and column.
     """
 
     counts: DataFrame
@@ -50,46 +58,56 @@ class ValueCounts:
     distinct: DataFrame | None = None
 
 
-def prepare_counts(
-    values: DataFrame,
-    groups: DataFrame,
-    n_columns: int,
-    decide_at: float | None = None,
-    shared_baseline: bool = False,
-) -> ValueCounts:
-    """Count stacked values in the cheapest way that suits their number.
+def count_in_parts(pool: Pool, decide_at: float | None = None) -> list[ValueCounts]:
+    """Count groups that are independent of each other, taking small ones apart from large ones.
 
-    ``groups`` has the group columns of every input row. With ``shared_baseline``, they are null on baseline rows.
+    Small groups are shuffled just once, as whole rows.
     """
-    by = groups.columns
-    per_slice = rows_per_slice(values.sparkSession)
-    group_count = F.approx_count_distinct(F.xxhash64(*by), rsd=0.15) if by else F.lit(1)
-    n_rows, n_groups = groups.agg(F.count("*"), group_count).first()
-    if n_rows <= per_slice:
+    if not pool.by or _fits_a_slice(pool) or _has_few_large_groups(pool):
+        return [count_together(pool, decide_at)]
+    small, large = split_off_large_groups(pool.rows, pool.by)
+    parts = [ValueCounts(_uncondensed(replace(pool, rows=small).values, pool.by))]
+    return parts if large is None else [*parts, count_together(replace(pool, rows=large), decide_at)]
+
+
+def count_together(pool: Pool, decide_at: float | None = None, shared_baseline: bool = False) -> ValueCounts:
+    """Count the values in the cheapest way that suits their number, with all groups sliced alike.
+
+    With ``shared_baseline``, the baseline's rows have null group columns and belong to every group.
+    """
+    by, values, n_columns, (n_rows, n_groups) = pool.by, pool.values, len(pool.columns), pool.size
+    if _fits_a_slice(pool):
         # A whole column fits into one task, so this one shuffle serves both the counting and the sorting.
         return ValueCounts(_uncondensed(values.repartitionById(n_columns, "column_no"), by))
 
-    plain, cutting = _uncondensed(values, by), partial(find_cuts, values, "value", n_rows * n_columns)
-    few_groups = n_groups <= min(MAX_CONDENSED_GROUPS, n_rows / (per_slice * MIN_GROUP_SHARE_OF_SLICE))
-    if by and not few_groups and not shared_baseline:
-        return ValueCounts(slice_large_groups(plain, "value", groups, cutting))
-    if not few_groups or n_rows < per_slice * MIN_CONDENSED_SLICES:
-        cuts = cutting()
+    plain = _uncondensed(values, by)
+    if slice_count(values.sparkSession, n_rows) < MIN_CONDENSED_SLICES or not _has_few_large_groups(pool):
+        cuts = find_cuts(values, "value", n_rows * n_columns)
         return ValueCounts(with_slices(plain, "value", cuts), cuts)
 
     n_cells = min(n_columns * math.isqrt(n_rows), MAX_CELLS // n_groups, MAX_SLICES)
     placed = with_slices(values, "value", quantile_cuts(values, "value", n_rows * n_columns, n_cells) or [0.0])
     counts = materialize(_condense(placed.withColumnRenamed(SLICE, "cell"), by, decide_at, shared_baseline))
-    left = [row[1] for row in counts.groupBy("column_no").count().collect()]
-    cuts = find_cuts(counts, "value", sum(left), largest_group=max(left))
+    remaining = [size for _, size in counts.groupBy("column_no").count().collect()]
+    cuts = find_cuts(counts, "value", sum(remaining), largest_group=max(remaining))
     return ValueCounts(with_slices(counts, "value", cuts), cuts, _distinct(plain, by, shared_baseline))
 
 
+def _fits_a_slice(pool: Pool) -> bool:
+    return pool.size.n_rows <= rows_per_slice(pool.rows.sparkSession)
+
+
+def _has_few_large_groups(pool: Pool) -> bool:
+    large_group = rows_per_slice(pool.rows.sparkSession) * MIN_GROUP_SHARE_OF_SLICE
+    return pool.size.n_groups <= min(MAX_CONDENSED_GROUPS, pool.size.n_rows / large_group)
+
+
 def _uncondensed(values: DataFrame, by: Sequence[str]) -> DataFrame:
     return count_values(values, by).withColumn("b_spread", F.lit(0.0))
 
 
 def _condense(placed: DataFrame, by: Sequence[str], decide_at: float | None, shared_baseline: bool) -> DataFrame:
+    """The counts of the values in open cells and of all categories, and two points for every other cell."""
     is_number = F.expr("value IS NOT NULL AND category IS NULL")
     cells = materialize(
         placed.where(is_number)
@@ -131,6 +149,7 @@ def _with_baseline(cells: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _cells_to_open(cells: DataFrame, by: Sequence[str], decide_at: float | None) -> DataFrame:
+    """The cells that matter to any group. A window here has at most one row per cut."""
     keys = [*by, "column_no"]
     before = {"b_below": ("sum", "b"), "c_below": ("sum", "c"), "previous": ("max", "highest")}
     totals = {"n": ("sum", "b"), "m": ("sum", "c"), "mass": ("sum", "b_mass"), "n_cells": ("sum", F.lit(1))}

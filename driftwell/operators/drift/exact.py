@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from driftwell.functions import divergence
 from driftwell.functions.cleaning import quoted
-from driftwell.operators.drift.counting import MAX_NUMERIC_CATEGORIES, prepare_counts
-from driftwell.operators.drift.values import Samples, column_name
+from driftwell.operators.drift.counting import MAX_NUMERIC_CATEGORIES, ValueCounts, count_in_parts
+from driftwell.operators.drift.values import Pool, Samples, column_name
 from driftwell.operators.ordering import Aggregate, accumulate
+from driftwell.operators.prepare import union_all
 from driftwell.schema import FEATURES
 
 COUNTS = ("baseline_rows", "compared_rows", "n_baseline", "n_compared", "n_distinct", "n_categories")
@@ -36,13 +37,14 @@ def measure(
     With ``decide_at``, the Wasserstein distance of a large table is worked out only until it is certain on which
     side of that limit ``normalised_distance`` lies. That is all that a vote needs, and saves much of the sorting.
     """
-    keys = ["column_no", *samples.by]
-    groups = samples.pooled().select(*samples.by)
-    n_columns = len(features) + len(categoricals)
-    prepared = prepare_counts(samples.values(features, categoricals), groups, n_columns, decide_at)
+    pool = samples.pool(features, categoricals)
+    return union_all(_measure_counts(part, pool) for part in count_in_parts(pool, decide_at))
 
+
+def _measure_counts(counted: ValueCounts, pool: Pool) -> DataFrame:
+    keys = [*pool.by, "column_no"]
     extent = {"lo": ("min", "value"), "hi": ("max", "value"), "b_mass": ("sum", F.expr("b * value"))}
-    ordered = with_gaps(prepared.counts, keys, extent).withColumn("bin_no", divergence.bin_no())
+    ordered = with_gaps(counted.counts, keys, extent).withColumn("bin_no", divergence.bin_no())
     totals = ordered.groupBy(keys).agg(
         *gap_measures(),
         F.expr("sum(b_rows) AS baseline_rows"),
@@ -60,7 +62,7 @@ def measure(
         F.sum(divergence.chi_square_term()).alias("chi_square"),
         F.max(F.abs(divergence.proportion_z())).alias("z"),
     )
-    return as_measures(totals, prepared.distinct, samples.by, features, categoricals)
+    return as_measures(totals, counted.distinct, pool)
 
 
 def with_gaps(counts: DataFrame, keys: Sequence[str], totals: Mapping[str, Aggregate] | None = None) -> DataFrame:
@@ -82,30 +84,24 @@ def gap_measures() -> list[Column]:
     ]
 
 
-def as_measures(
-    totals: DataFrame,
-    distinct: DataFrame | None,
-    by: Sequence[str],
-    features: Sequence[str],
-    categoricals: Sequence[str],
-) -> DataFrame:
+def as_measures(totals: DataFrame, distinct: DataFrame | None, pool: Pool) -> DataFrame:
     """Finish per-column totals into the table of measures."""
-    numeric, filled = f"column_no < {len(features)}", "n_baseline > 0 AND n_compared > 0"
+    numeric, filled = f"column_no < {len(pool.features)}", "n_baseline > 0 AND n_compared > 0"
     categorical = f"(NOT {numeric} OR n_points <= {MAX_NUMERIC_CATEGORIES})"
     if distinct is None:
         totals = totals.withColumn("n_distinct", F.col("n_points"))
     else:
-        totals = totals.join(distinct, [*by, "column_no"], "left")
+        totals = totals.join(distinct, [*pool.by, "column_no"], "left")
     finished = totals.withColumns(
         {
             "n_categories": F.expr(f"IF({categorical}, n_points, NULL)"),
             "psi": divergence.stability_index("b_bins", "c_bins", "n_baseline", "n_compared"),
             "jensen_shannon": divergence.jensen_shannon_distance(F.col("js_divergence")),
-            "column_name": column_name([*features, *categoricals]),
+            "column_name": column_name(pool.columns),
         }
     )
     return finished.selectExpr(
-        *map(quoted, by),
+        *map(quoted, pool.by),
         "column_name",
         f"{numeric} AS is_numeric",
         *COUNTS,

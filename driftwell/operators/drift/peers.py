@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftwell.functions.divergence import share_gap
 from driftwell.operators.drift.values import column_name, stack_values, without_null_keys
-from driftwell.operators.joins import hot_keys, salted_join
-from driftwell.operators.ordering import SLICE, accumulate, find_cuts, slice_large_groups, with_slices
+from driftwell.operators.ordering import SLICE, accumulate, find_cuts, split_off_large_groups, with_slices
 from driftwell.schema import FEATURES
 
 
@@ -20,19 +19,16 @@ def against_the_rest(df: DataFrame, group: str, features: Sequence[str] = FEATUR
     The others' distribution is that of the whole table less the group's own, and the largest gap lies at or just
     below one of the group's values. So the table is ranked once, and no group is paired with the others' rows.
     """
-    rows = without_null_keys(df, [group])
-    values = stack_values(rows, [group], features).where("value IS NOT NULL")
+    rows = without_null_keys(df, [group]).select(group, *features)
+    values = _values(rows, group, features)
     n_rows = rows.count()
     cuts = find_cuts(values, "value", n_rows * len(features), largest_group=n_rows)
-    place = ["column_no", "value"]
 
-    whole = with_slices(values.groupBy(place).agg(F.count("*").alias("tied")), "value", cuts)
-    whole = accumulate(whole, ["column_no"], ["value"], {"below": ("sum", "tied")}, {"total": ("sum", "tied")})
-    own = values.groupBy(group, *place).agg(F.count("*").alias("c"))
-    if cuts:
-        own = slice_large_groups(own, "value", rows.select(group), lambda: cuts)
-    own = accumulate(own, [group, "column_no"], ["value"], {"c_below": ("sum", "c")}, {"m": ("sum", "c")})
-    ranked = salted_join(own.drop(SLICE), whole.drop(SLICE), place, hot_keys(values, place, n_rows))
+    small, large = split_off_large_groups(rows, [group]) if cuts else (rows.repartition(group), None)
+    own = _rank_in_group(_values(small, group, features), group, [])
+    if large is not None:
+        own = own.unionByName(_rank_in_group(_values(large, group, features), group, cuts))
+    ranked = _rank_in_table(own, values, group, cuts)
 
     others = ranked.selectExpr(
         "*", "total - m AS n", "below - c_below AS b_below", "below - c_below + tied - c AS b_through"
@@ -48,3 +44,35 @@ def against_the_rest(df: DataFrame, group: str, features: Sequence[str] = FEATUR
         )
         .select(group, column_name(features).alias("feature"), "n_group", "n_others", "ks_statistic", "n_beyond")
     )
+
+
+def _values(rows: DataFrame, group: str, features: Sequence[str]) -> DataFrame:
+    return stack_values(rows, [group], features).where("value IS NOT NULL")
+
+
+def _rank_in_group(values: DataFrame, group: str, cuts: Sequence[float]) -> DataFrame:
+    """Each group's distinct values, with their count ``c``, the count ``c_below`` them, and the total ``m``."""
+    counts = with_slices(values.groupBy(group, "column_no", "value").agg(F.count("*").alias("c")), "value", cuts)
+    ranked = accumulate(counts, [group, "column_no"], ["value"], {"c_below": ("sum", "c")}, {"m": ("sum", "c")})
+    return ranked.drop(SLICE)
+
+
+def _rank_in_table(own: DataFrame, values: DataFrame, group: str, cuts: Sequence[float]) -> DataFrame:
+    """Add how many values of the whole table are ``below`` each one and ``tied`` with it, and their ``total``.
+
+    A value that very many groups share has a slice to itself. Its rows need no sorting, only the slice's size, and so
+    they stay apart by group.
+    """
+    own, values = (with_slices(df, "value", cuts or [0.0]) for df in (own, values))
+    slices = values.groupBy("column_no", F.col(SLICE).alias("slice_no")).agg(
+        F.expr("count(*) AS size"), F.expr("min(value) = max(value) AS one_value")
+    )
+    slices = accumulate(slices, ["column_no"], ["slice_no"], {"earlier": ("sum", "size")}, {"total": ("sum", "size")})
+    # At most one row per feature and cut.
+    placed = own.join(F.broadcast(slices.withColumnRenamed("slice_no", SLICE)), ["column_no", SLICE])
+    in_slice = Window.partitionBy("column_no", SLICE, "apart").orderBy("value")
+    return (
+        placed.withColumn("apart", F.when(F.col("one_value"), F.col(group)))
+        .withColumns({"through": F.sum("c").over(in_slice), "equal": F.sum("c").over(in_slice.rangeBetween(0, 0))})
+        .selectExpr("*", "earlier + through - equal AS below", "IF(one_value, size, equal) AS tied")
+    )

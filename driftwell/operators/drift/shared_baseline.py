@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from driftwell.functions import divergence
 from driftwell.functions.divergence import BINS
-from driftwell.operators.drift.counting import prepare_counts
+from driftwell.operators.drift.counting import count_together
 from driftwell.operators.drift.exact import as_measures
-from driftwell.operators.drift.values import stack_values, without_null_keys
+from driftwell.operators.drift.values import Pool, without_null_keys
 from driftwell.operators.ordering import accumulate, slice_keys, with_slices
 from driftwell.operators.prepare import union_all
 from driftwell.schema import FEATURES
@@ -30,24 +30,21 @@ def measure_groups(
     decide_at: float | None = None,
 ) -> DataFrame:
     """The table of :func:`~driftwell.operators.drift.exact.measure`, where only ``compared`` has groups."""
-    grouped = without_null_keys(compared, by)
-    group_values = stack_values(grouped, by, features, categoricals).selectExpr("*", "0 AS b", "1 AS c")
-    baseline_values = stack_values(baseline, [], features, categoricals).selectExpr("*", "1 AS b", "0 AS c")
-    values, groups = union_all([group_values, baseline_values]), union_all([grouped.select(*by), baseline.select()])
-    n_columns = len(features) + len(categoricals)
-    prepared = prepare_counts(values, groups, n_columns, decide_at, shared_baseline=True)
-
-    edges = _bin_edges(prepared.counts, by)
-    rows = union_all([prepared.counts, with_slices(edges, "value", prepared.cuts)])
-    if not prepared.cuts:
-        rows = rows.repartitionById(n_columns, "column_no")
-    placed = _with_quantile_integral(_place(rows, by), len(prepared.cuts) + 1)
+    ungrouped = baseline.withColumns({name: F.lit(None).cast(compared.schema[name].dataType) for name in by})
+    pool = Pool.of(ungrouped, without_null_keys(compared, by), by, features, categoricals)
+    counted = count_together(pool, decide_at, shared_baseline=True)
+
+    edges = _bin_edges(counted.counts, by)
+    rows = union_all([counted.counts, with_slices(edges, "value", counted.cuts)])
+    if not counted.cuts:
+        rows = rows.repartitionById(len(pool.columns), "column_no")
+    placed = _with_quantile_integral(_place(rows, by), len(counted.cuts) + 1)
 
     # The baseline is aggregated as one more group, with null keys, which then hands its figures to the others.
     totals = placed.groupBy(*by, "column_no").agg(*_aggregates())
     column = Window.partitionBy("column_no")
     shared = totals.withColumns({name: F.max(name).over(column) for name in ("baseline_rows", "baseline_sd")})
-    return as_measures(shared.where("compared_rows > 0"), prepared.distinct, by, features, categoricals)
+    return as_measures(shared.where("compared_rows > 0"), counted.distinct, pool)
 
 
 def _bin_edges(counts: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -86,7 +86,7 @@ def estimate_wasserstein(
     than the values have been moved on average.
     """
     keys = [*samples.by, "column_no"]
-    values = samples.values(features)
+    values = samples.pool(features).values
     scales = (
         values.where("b = 1")
         .groupBy(keys)

@@ -18,7 +18,7 @@ from driftwell.schema import FEATURES
 def binned(samples: Samples, features: Sequence[str] = FEATURES, bins: int = BINS) -> DataFrame:
     """Per group and feature: the pooled range ``lo`` to ``hi``, and each side's counts in equal bins over it."""
     keys = [*samples.by, "column_no"]
-    values = samples.values(features)
+    values = samples.pool(features).values
     ranges = values.groupBy(keys).agg(F.expr("min(value) AS lo"), F.expr("max(value) AS hi"))
     return (
         join_lookup(values, ranges, keys)

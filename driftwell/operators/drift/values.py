@@ -2,14 +2,67 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from driftwell.functions.cleaning import quoted
 from driftwell.operators.prepare import union_all, union_named
 
 
+@dataclass(frozen=True)
+class Pool:
+    """Both sides of a comparison in one table.
+
+    ``rows`` has the ``by`` columns, the tested columns renamed ``cell_0``, ``cell_1`` and so on, and the weights
+    ``b`` and ``c``, which are 1 on rows of the baseline and of the compared sample respectively, and else 0.
+    """
+
+    rows: DataFrame
+    by: Sequence[str]
+    features: Sequence[str]
+    categoricals: Sequence[str]
+
+    @classmethod
+    def of(
+        cls,
+        baseline: DataFrame,
+        compared: DataFrame,
+        by: Sequence[str],
+        features: Sequence[str],
+        categoricals: Sequence[str],
+        expected: DataFrame | None = None,
+    ) -> "Pool":
+        """Pool two tables. Each of the ``expected`` groups adds a row without values or weight."""
+        keys = [quoted(name) for name in by]
+        cells = [f"{quoted(name)} AS cell_{i}" for i, name in enumerate([*features, *categoricals])]
+        sides = [
+            baseline.selectExpr(*keys, *cells, "1 AS b", "0 AS c"),
+            compared.selectExpr(*keys, *cells, "0 AS b", "1 AS c"),
+        ]
+        if expected is not None:
+            sides.append(expected.selectExpr(*keys, "0 AS b", "0 AS c"))
+        return cls(union_all(sides), by, features, categoricals)
+
+    @property
+    def columns(self) -> list[str]:
+        """The original names of the tested columns, in the order of ``column_no``."""
+        return [*self.features, *self.categoricals]
+
+    @cached_property
+    def values(self) -> DataFrame:
+        """The rows in the form of :func:`stack_values`, with the group columns and the weights."""
+        cells, n_features = [f"cell_{i}" for i in range(len(self.columns))], len(self.features)
+        return stack_values(self.rows, [*self.by, "b", "c"], cells[:n_features], cells[n_features:])
+
+    @cached_property
+    def size(self) -> Row:
+        """``n_rows``, and an estimate of ``n_groups``."""
+        n_groups = F.approx_count_distinct(F.xxhash64(*self.by), rsd=0.15) if self.by else F.lit(1)
+        return self.rows.agg(F.count("*").alias("n_rows"), n_groups.alias("n_groups")).first()
+
+
 @dataclass(frozen=True)
 class Samples:
     """A baseline and a sample to compare with it, separately for each group of the ``by`` columns.
@@ -30,27 +83,11 @@ class Samples:
         expected = baseline.sparkSession.range(0, 1, 1, 1).select(names)
         return cls(baseline.select(names, "*"), union_named(tables, name), [name], expected)
 
-    def pooled(self, columns: Sequence[str] = ()) -> DataFrame:
-        """Both sides in one table, with the columns renamed ``cell_0``, ``cell_1`` and so on.
-
-        The weights ``b`` and ``c`` are 1 on rows of the baseline and of the compared sample, and else 0.
-        """
-        keys = [quoted(name) for name in self.by]
-        cells = [f"{quoted(name)} AS cell_{i}" for i, name in enumerate(columns)]
-        sides = [
-            self.baseline.selectExpr(*keys, *cells, "1 AS b", "0 AS c"),
-            self.compared.selectExpr(*keys, *cells, "0 AS b", "1 AS c"),
-        ]
+    def pool(self, features: Sequence[str], categoricals: Sequence[str] = ()) -> Pool:
+        """The given columns of both sides in one table."""
         expected = self.expected if self.by else self.baseline.sparkSession.range(0, 1, 1, 1)
-        if expected is not None:
-            sides.append(expected.selectExpr(*keys, "0 AS b", "0 AS c"))
-        return without_null_keys(union_all(sides), self.by)
-
-    def values(self, features: Sequence[str], categoricals: Sequence[str] = ()) -> DataFrame:
-        """Both sides in the form of :func:`stack_values`, with the group columns and the weights."""
-        columns = [*features, *categoricals]
-        cells = [f"cell_{i}" for i in range(len(columns))]
-        return stack_values(self.pooled(columns), [*self.by, "b", "c"], cells[: len(features)], cells[len(features) :])
+        sides = [without_null_keys(side, self.by) for side in (self.baseline, self.compared)]
+        return Pool.of(*sides, self.by, features, categoricals, expected)
 
 
 def without_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:

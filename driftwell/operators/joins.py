@@ -13,7 +13,9 @@ MAX_BROADCAST_BYTES = 32 << 20
 # Any key outside the heaviest thousand has at most a thousandth of the rows, and is joined unsalted.
 MAX_HOT_KEYS = 1_000
 SAMPLES_PER_SALT = 100
-SALTS = "_salts"
+
+SALT = "_salt"
+_SALTS = "_salts"
 
 
 def _if_small(df: DataFrame) -> DataFrame | None:
@@ -56,27 +58,36 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], n_rows: int | None = None) ->
     if n_rows is not None and n_rows <= per_task:
         return None
     fraction = min(1.0, SAMPLES_PER_SALT / per_task)
-    salts = F.least(F.ceil(F.count("*") / (fraction * per_task)), F.lit(MAX_SLICES)).alias(SALTS)
-    heavy = rows.select(*keys).sample(fraction, SEED).groupBy(*keys).agg(salts).where(F.col(SALTS) > 1)
-    heaviest = heavy.orderBy(F.desc(SALTS)).limit(MAX_HOT_KEYS).toArrow()
+    salts = F.least(F.ceil(F.count("*") / (fraction * per_task)), F.lit(MAX_SLICES)).alias(_SALTS)
+    heavy = rows.select(*keys).sample(fraction, SEED).groupBy(*keys).agg(salts).where(F.col(_SALTS) > 1)
+    heaviest = heavy.orderBy(F.desc(_SALTS)).limit(MAX_HOT_KEYS).toArrow()
     return rows.sparkSession.createDataFrame(heaviest, heavy.schema) if heaviest.num_rows else None
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: DataFrame | None, how: str = "inner"
-) -> DataFrame:
-    """Shuffle join that spreads the rows of each hot key over many tasks and copies its lookup row to each.
+def add_salt(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: DataFrame | None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Spread the rows of each hot key over many salts, and copy that key's lookup rows to all of them.
 
-    The salt is a hash of the whole row, so that a retried task sends every row where it went before.
+    Returns both tables and the keys to bring them together on. The salt is a hash of the whole row, so that a retried
+    task sends every row where it went before.
     """
     if hot is None:
-        return rows.join(lookup, list(keys), how)
+        return rows, lookup, list(keys)
     # Structs are equal even where they hold nulls, so a frequent null key is spread like any other.
-    salts = F.broadcast(hot.select(F.struct(*keys).alias("_hot"), SALTS))
+    salts = F.broadcast(hot.select(F.struct(*keys).alias("_hot"), _SALTS))
 
     def with_salts(df: DataFrame) -> DataFrame:
-        return df.join(salts, F.struct(*keys) == F.col("_hot"), "left").fillna(1, SALTS)
+        return df.join(salts, F.struct(*keys) == F.col("_hot"), "left").fillna(1, _SALTS)
+
+    spread = with_salts(rows).select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), _SALTS).alias(SALT))
+    copies = with_salts(lookup).select(*lookup.columns, F.expr(f"explode(sequence(0L, {_SALTS} - 1)) AS {SALT}"))
+    return spread, copies, [*keys, SALT]
 
-    spread = with_salts(rows).select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), SALTS).alias("_salt"))
-    copies = with_salts(lookup).select(*lookup.columns, F.expr(f"explode(sequence(0L, {SALTS} - 1)) AS _salt"))
-    return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: DataFrame | None, how: str = "inner"
+) -> DataFrame:
+    """An inner or left shuffle join in which each of the :func:`hot_keys` is handled by many tasks."""
+    spread, copies, salted_keys = add_salt(rows, lookup, keys, hot)
+    return spread.join(copies, salted_keys, how).drop(SALT)

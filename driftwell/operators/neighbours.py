@@ -14,11 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from driftwell.operators.joins import hot_keys, salted_join
+from driftwell.operators.joins import add_salt, hot_keys, salted_join
 from driftwell.operators.kdtree import SplitTree, nearest
 from driftwell.schema import FEATURES, LABEL, SEED
 from driftwell.session import materialize, ship_with_tasks, shuffle_tasks, slice_count
@@ -30,6 +31,11 @@ SAMPLES_PER_CELL = 32
 # Searching a point costs several times as much as sorting a row, so a cell is that much smaller than a slice.
 CELLS_PER_SLICE = 8
 
+_CELL = ["_class", "_cell"]
+
+# In ``_cell``, a probe names the cell that it goes to, and a hit has this value.
+_ANSWERED = -1
+
 
 @dataclass(frozen=True)
 class Tolerance:
@@ -66,7 +72,7 @@ class _CellSearch:
         )
         found = {f"{axis}_hit": points[axis].to_numpy()[point_no] for axis in self.axes}
         return queries.iloc[query_no].assign(
-            _id=points["_id"].to_numpy()[point_no], _cell=-1, _squared=squared, **found
+            _id=points["_id"].to_numpy()[point_no], _cell=_ANSWERED, _squared=squared, **found
         )
 
     def hits_and_probes(self, points: pd.DataFrame, cells: SplitTree | None) -> pd.DataFrame:
@@ -97,47 +103,53 @@ def _cut_into_cells(points: DataFrame, axes: Sequence[str]) -> dict[str, SplitTr
     return {name: SplitTree.grow(rows[axes].to_numpy(), per_cell) for name, rows in large.groupby("_class")}
 
 
+def _place_in_cells(points: DataFrame, axes: list[str], trees: Broadcast) -> DataFrame:
+    """Add ``_cell``. A class without a tree is one cell."""
+
+    @F.pandas_udf("long")
+    def cell_of(batch: pd.DataFrame) -> pd.Series:
+        cells, coordinates = np.zeros(len(batch), dtype=np.int64), batch[axes].to_numpy()
+        for name, places in batch.groupby("_class").indices.items():
+            if name in trees.value:
+                cells[places] = SplitTree(*trees.value[name]).leaf_of(coordinates[places])
+        return pd.Series(cells)
+
+    return points.withColumn("_cell", cell_of(F.struct("_class", *axes)))
+
+
+def _grouped(df: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Group into a fixed number of tasks, since the size of the rows says little about the time that they take."""
+    return df.repartition(shuffle_tasks(df.sparkSession), *keys).groupBy(*keys)
+
+
 def _search(points: DataFrame, search: _CellSearch, n_rows: int) -> DataFrame:
     """Hits for every point, among which are its ``keep`` nearest."""
     spark, axes = points.sparkSession, search.axes
     numbers = [StructField(name, DoubleType()) for name in ("_squared", *(f"{axis}_hit" for axis in axes))]
     schema = StructType([*points.schema, StructField("_cell", LongType()), *numbers])
-
     if slice_count(spark, n_rows * CELLS_PER_SLICE) == 1:
-        by_class = points.groupBy("_class")
-        return by_class.applyInPandas(lambda cell: search.hits_and_probes(cell, None), schema)
+        return points.groupBy("_class").applyInPandas(lambda cell: search.hits_and_probes(cell, None), schema)
 
     points = materialize(points)
     # Plain tuples, which an executor can unpickle without the package. Their size is bounded like the sample's.
     trees = spark.sparkContext.broadcast({name: tuple(tree) for name, tree in _cut_into_cells(points, axes).items()})
-
-    def tree_of(name: str) -> SplitTree | None:
-        return SplitTree(*trees.value[name]) if name in trees.value else None
-
-    @F.pandas_udf("long")
-    def cell_of(batch: pd.DataFrame) -> pd.Series:
-        cells, coordinates = np.zeros(len(batch), dtype=np.int64), batch[axes].to_numpy()
-        for name, places in batch.groupby("_class").indices.items():
-            if tree := tree_of(name):
-                cells[places] = tree.leaf_of(coordinates[places])
-        return pd.Series(cells)
-
-    def by_cell(df: DataFrame):
-        # A fixed number of tasks, since the size of the rows says little about the time that they take.
-        return df.repartition(shuffle_tasks(spark), "_class", "_cell").groupBy("_class", "_cell")
+    placed = _place_in_cells(points, axes, trees)
 
     def search_home(cell: pd.DataFrame) -> pd.DataFrame:
-        return search.hits_and_probes(cell, tree_of(cell["_class"].iloc[0]))
+        tree = trees.value.get(cell["_class"].iloc[0])
+        return search.hits_and_probes(cell, tree and SplitTree(*tree))
 
     def answer_probes(probes: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
-        return search.hits(probes, cell) if len(probes) and len(cell) else probes.iloc[:0]
+        return (search.hits(probes, cell) if len(probes) and len(cell) else probes.iloc[:0])[schema.names]
 
-    placed = points.withColumn("_cell", cell_of(F.struct("_class", *axes)))
-    found = materialize(by_cell(placed).applyInPandas(search_home, schema))
-    home_hits, probes = found.where("_cell < 0"), found.where("_cell >= 0")
-    if probes.isEmpty():
+    found = materialize(_grouped(placed, _CELL).applyInPandas(search_home, schema))
+    home_hits, probes = found.where(F.col("_cell") == _ANSWERED), found.where(F.col("_cell") != _ANSWERED)
+    n_probes = probes.count()
+    if not n_probes:
         return home_hits
-    return home_hits.unionByName(by_cell(probes).cogroup(by_cell(placed)).applyInPandas(answer_probes, schema))
+    probes, placed, keys = add_salt(probes, placed, _CELL, hot_keys(probes, _CELL, n_probes))
+    answers = _grouped(probes, keys).cogroup(_grouped(placed, keys)).applyInPandas(answer_probes, schema)
+    return home_hits.unionByName(answers)
 
 
 def with_neighbours(

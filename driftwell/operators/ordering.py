@@ -7,14 +7,14 @@ the result from one slice to the next. Cut points affect the balance between tas
 
 import math
 import sys
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftwell.operators.joins import MAX_HOT_KEYS, SALTS, hot_keys
+from driftwell.operators.joins import MAX_HOT_KEYS, hot_keys
 from driftwell.schema import SEED
 from driftwell.session import materialize, slice_count, slices_for_all_cores
 
@@ -57,25 +57,22 @@ def with_slices(df: DataFrame, key: Column | str, cuts: Sequence[float]) -> Data
         return df
     keyed = df.withColumn("_key", F.coalesce(key, F.lit(-math.inf)))
     bucketizer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_key", outputCol="_bucket")
-    # A nullable slice would get a filter on one side of the join below, and the sides could not share a shuffle.
+    # A nullable slice would get a filter on one side of the join in accumulate, which would then shuffle twice.
     return bucketizer.transform(keyed).select(*df.columns, F.expr(f"coalesce(int(_bucket), 0) AS {SLICE}"))
 
 
-def slice_large_groups(
-    df: DataFrame, key: Column | str, groups: DataFrame, cuts: Callable[[], Sequence[float]]
-) -> DataFrame:
-    """Slice only the groups that need it, so that a host of small ones does not make as many slice totals as rows.
+def split_off_large_groups(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that fit into a task, and those of the groups that need slices, if there are any.
 
-    ``groups`` has the group columns of every row. ``cuts`` is not called if no group is large.
+    The first table is partitioned by the keys, so that no later step within its groups has to shuffle.
     """
-    large = hot_keys(groups, groups.columns)
+    large = hot_keys(df, keys)
     if large is None:
-        return df
-    sliced = with_slices(df, key, cuts())
-    if SLICE not in sliced.columns or large.count() == MAX_HOT_KEYS:
-        return sliced
-    marked = sliced.join(F.broadcast(large), groups.columns, "left")
-    return marked.withColumn(SLICE, F.expr(f"IF({SALTS} IS NULL, 0, {SLICE})")).drop(SALTS)
+        return df.repartition(*keys), None
+    if large.count() == MAX_HOT_KEYS:
+        return df.limit(0), df
+    large = F.broadcast(large)
+    return df.join(large, list(keys), "anti").repartition(*keys), df.join(large, list(keys), "semi")
 
 
 def with_range_slices(df: DataFrame, columns: Sequence[str], n_rows: int) -> DataFrame:

@@ -12,6 +12,9 @@ log = logging.getLogger(__name__)
 
 MAX_LOGGED_ROWS = 50
 
+# Wide enough for the path of a sensor file.
+MAX_LOGGED_WIDTH = 300
+
 
 @contextmanager
 def reports_on_console() -> Iterator[None]:
@@ -33,7 +36,7 @@ def log_table(title: str, summary: DataFrame) -> None:
     if log.isEnabledFor(logging.INFO):
         rows = summary.limit(MAX_LOGGED_ROWS + 1).toArrow().to_pandas()
         more = "\n(and more)" if len(rows) > MAX_LOGGED_ROWS else ""
-        log.info("%s:\n%s%s", title, rows[:MAX_LOGGED_ROWS].to_string(index=False, max_colwidth=60), more)
+        log.info("%s:\n%s%s", title, rows[:MAX_LOGGED_ROWS].to_string(index=False, max_colwidth=MAX_LOGGED_WIDTH), more)
 
 
 def log_input(df: DataFrame, order: Sequence[str]) -> None:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from driftwell.sources.tables import finished_folders, read_or_empty
+from driftwell.sources.tables import finished_folders, read_or_empty, replacing
 
 EPOCH = "epoch"
 
@@ -28,7 +28,8 @@ class EpochTable:
 
     def write(self, rows: DataFrame, epoch: int) -> None:
         """Store a micro-batch's rows in place of any that an earlier attempt at it left."""
-        rows.write.mode("overwrite").parquet(f"{self.path}/{EPOCH}={epoch}")
+        partition = f"{self.path}/{EPOCH}={epoch}"
+        replacing(rows, partition).parquet(partition)
 
     def read(self) -> DataFrame:
         """All rows, with the ``epoch`` that wrote them."""

@@ -52,6 +52,17 @@ def test_synthetic_rows_lie_between_neighbours(spark, data_dir):
     assert all(count / len(synthetic) == pytest.approx(1 / 3, abs=0.08) for count in ranks.values())
 
 
+def test_balanced_rows_are_jittered_by_the_spread_of_the_grown_table(spark, sample_dir):
+    grown = records(resampling.smote_oversample(spark, sample_dir))
+    jittered = records(resampling.augment_balanced(spark, sample_dir))
+    assert Counter(row["label"] for row in jittered) == Counter(row["label"] for row in grown)
+    before, after = (
+        matrix([rows[0] for _, rows in sorted(grouped(result, "image_id").items())]) for result in (grown, jittered)
+    )
+    sigma = 0.03 * matrix(grown).std(axis=0)
+    assert_normal(((after - before) / sigma)[before > 6 * sigma], 0, 1)
+
+
 def test_the_smallest_class_sets_the_number_of_neighbours(spark):
     rows = [(i, float(i * i), 0.0, 0.0, 0.0, label) for i, label in enumerate("aabbbbbc")]
     plan = plan_balance(local_table(spark, rows, READINGS), target_total=41)

@@ -103,6 +103,11 @@ def test_weights_let_a_rare_class_win_where_it_is_concentrated(spark):
     assert_rows(answers, [(0.0, "common"), (1.0, "rare")])
 
 
+def test_a_feature_unrelated_to_the_label_has_little_importance(spark):
+    df = spark.range(1_000).selectExpr("double(hash(id)) AS unrelated", "double(id) AS telling", "id < 300 AS kind")
+    assert Classifier.train(df, SMALL_FOREST, ["unrelated", "telling"], "kind").importances["unrelated"] < 0.05
+
+
 def test_one_usable_row_is_enough_and_none_is_an_error(spark):
     frames = [(1, 1.0, 1.0, 1.0, 1.0, "a"), (2, NAN, 1.0, 1.0, 1.0, "b"), (3, 1.0, 1.0, 1.0, 1.0, None)]
     df = local_table(spark, frames, READINGS)

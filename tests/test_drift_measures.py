@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from driftwell.operators.drift import detectors, sketches, stability
-from driftwell.operators.drift.counting import MAX_NUMERIC_CATEGORIES, prepare_counts
+from driftwell.operators.drift.counting import MAX_NUMERIC_CATEGORIES, count_together
 from driftwell.operators.drift.exact import measure
 from driftwell.operators.drift.shared_baseline import measure_groups
 from driftwell.operators.drift.thresholds import DEFAULT_THRESHOLDS
@@ -95,6 +95,17 @@ def test_both_plans_give_every_measure_by_its_definition(spark, any_counting):
         assert_rows(measures.select("g", "column_name", *MEASURES), expected)
 
 
+def test_a_host_of_small_groups_is_shuffled_once_beside_a_large_one(spark):
+    rng = random.Random(8)
+    sides = [[(g, rng.choice([0.0, rng.random()])) for g in [0] * 900 + [*range(1, 300)] * 3] for _ in range(2)]
+    baseline, compared = (local_table(spark, side, "g int, x double") for side in sides)
+    expected = [(g, *expected_measures(*([x for key, x in side if key == g] for side in sides))) for g in range(300)]
+    with settings(spark, {ROWS_PER_SLICE: 200}):
+        assert_rows(measure(Samples(baseline, compared, ["g"]), ["x"]).select("g", *MEASURES), expected)
+        only_small = Samples(baseline.where("g > 0"), compared.where("g > 0"), ["g"])
+        assert plan_of(measure(only_small, ["x"])).count("Exchange") == 1
+
+
 @pytest.mark.parametrize("shift", [0.0, 0.1, 1.0])
 def test_condensing_drops_most_values_and_changes_no_measure(spark, shift):
     rng = np.random.default_rng(6)
@@ -107,7 +118,7 @@ def test_condensing_drops_most_values_and_changes_no_measure(spark, shift):
             decided = measure(samples, ["x"], decide_at=limit).first()
             assert (decided.normalised_distance >= limit) == (distance >= limit)
         if shift == 1:
-            assert prepare_counts(samples.values(["x"]), samples.pooled().select(), 1).counts.count() < 10_000
+            assert count_together(samples.pool(["x"])).counts.count() < 10_000
             assert "Join" not in plan_of(measure(samples, ["x"]).drop("n_distinct"))
 
 
