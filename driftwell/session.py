@@ -4,8 +4,9 @@ import math
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -54,6 +55,19 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+@contextmanager
+def fitting_shuffle_width(spark: SparkSession) -> Iterator[None]:
+    """Put :func:`shuffle_tasks` in force for a stream that starts here, whose state Spark cannot coalesce later."""
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is not None:
+        yield
+        return
+    spark.conf.set(SHUFFLE_PARTITIONS, shuffle_tasks(spark))
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_PARTITIONS)
+
+
 def rows_per_slice(spark: SparkSession) -> int:
     """How many rows of one group a single task is given before the group is split."""
     return int(spark.conf.get(ROWS_PER_SLICE, "250000"))

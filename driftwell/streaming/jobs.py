@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
+from driftwell.session import fitting_shuffle_width
 from driftwell.sources.tables import finished_folders, read_or_empty, replacing
 
 EPOCH = "epoch"
@@ -65,7 +66,8 @@ class StreamJob(ABC):
     def start(self, **trigger) -> StreamingQuery:
         """Run until stopped. The arguments, if any, are those of ``DataStreamWriter.trigger``."""
         writer = self.writer().option("checkpointLocation", f"{self.folder}/progress")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with fitting_shuffle_width(self.spark):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the result table."""
