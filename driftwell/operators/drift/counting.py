@@ -65,7 +65,7 @@ def count_in_parts(pool: Pool, decide_at: float | None = None) -> list[ValueCoun
     """
     if not pool.by or _fits_a_slice(pool) or _has_few_large_groups(pool):
         return [count_together(pool, decide_at)]
-    small, large = split_off_large_groups(pool.rows, pool.by)
+    small, large = split_off_large_groups(pool.rows, pool.by, len(pool.columns))
     parts = [ValueCounts(_uncondensed(replace(pool, rows=small).values, pool.by))]
     return parts if large is None else [*parts, count_together(replace(pool, rows=large), decide_at)]
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from driftwell.functions.cleaning import holds
 from driftwell.functions.pvalues import chi_square_p_value, ks_p_value
 from driftwell.functions.rounding import reported
+from driftwell.operators.drift.counting import MAX_NUMERIC_CATEGORIES
 from driftwell.operators.drift.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
 REPORT_TESTS = ("wasserstein", "jensen_shannon", "ks", "chi_square", "z")
@@ -25,6 +26,8 @@ def _test_name(limits: Thresholds, tests: Mapping[str, str]) -> Column:
     unknown = set(tests.values()) - set(REPORT_TESTS)
     if unknown:
         raise ValueError(f"Unknown tests {sorted(unknown)}; choose from {REPORT_TESTS}")
+    if limits.few_values > MAX_NUMERIC_CATEGORIES:
+        raise ValueError(f"few_values can be at most {MAX_NUMERIC_CATEGORIES}; name the column as categorical instead")
     continuous = f"is_numeric AND coalesce(n_categories > {limits.few_values}, true)"
     choice = F.when(F.expr("n_baseline = 0 OR n_compared = 0"), None)
     for column, test in tests.items():
@@ -44,8 +47,8 @@ def assess(
 ) -> DataFrame:
     """Add each detector's finding: ``ks_drift``, ``psi_drift`` and ``report_drift``, with what they rest on.
 
-    ``tests`` overrides the report's choice of test for the columns that it names. A column with an empty side
-    has no test and is never flagged.
+    ``tests`` overrides the report's choice of test for the columns that it names; one that does not apply to its
+    column gives a null score. A column with an empty side has no test. Neither is ever flagged.
     """
     chi_square = F.expr("CASE test_name WHEN 'chi_square' THEN chi_square WHEN 'z' THEN z * z END")
     score = """CASE test_name WHEN 'wasserstein' THEN normalised_distance

@@ -49,12 +49,13 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(F.broadcast(small), list(keys), how)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], n_rows: int | None = None) -> DataFrame | None:
+def hot_keys(rows: DataFrame, keys: Sequence[str], n_rows: int | None = None, weight: int = 1) -> DataFrame | None:
     """The keys that have more rows than a task should get, each with the number of tasks that it needs.
 
     None if there are no such keys. They are estimated from a sample, which a small ``n_rows`` makes needless.
+    ``weight`` is the number of rows that each one will turn into.
     """
-    per_task = rows_per_slice(rows.sparkSession)
+    per_task = rows_per_slice(rows.sparkSession) / weight
     if n_rows is not None and n_rows <= per_task:
         return None
     fraction = min(1.0, SAMPLES_PER_SALT / per_task)

@@ -61,12 +61,13 @@ def with_slices(df: DataFrame, key: Column | str, cuts: Sequence[float]) -> Data
     return bucketizer.transform(keyed).select(*df.columns, F.expr(f"coalesce(int(_bucket), 0) AS {SLICE}"))
 
 
-def split_off_large_groups(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+def split_off_large_groups(df: DataFrame, keys: Sequence[str], weight: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the groups that fit into a task, and those of the groups that need slices, if there are any.
 
-    The first table is partitioned by the keys, so that no later step within its groups has to shuffle.
+    Each row counts as ``weight`` rows. The first table is partitioned by the keys, so that no later step within its
+    groups has to shuffle.
     """
-    large = hot_keys(df, keys)
+    large = hot_keys(df, keys, weight=weight)
     if large is None:
         return df.repartition(*keys), None
     if large.count() == MAX_HOT_KEYS:

@@ -99,6 +99,7 @@ def run_monitor(
     """Run the three stages in order, after checking that their input is there.
 
     With ``skip_augmentation``, the splits that an earlier run left in the workspace are used as they are.
+    The first two stages work on the standard reading columns and take only the seed from ``settings``.
     """
     splits = None
     if skip_augmentation:

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from driftwell.functions.cleaning import holds
 from driftwell.functions.utc import seconds_between
-from driftwell.operators.joins import join_lookup, pin
+from driftwell.operators.joins import hot_keys, join_lookup, salted_join
 from driftwell.operators.ordering import number_rows, with_range_slices
 from driftwell.operators.prepare import union_all
+from driftwell.session import materialize
 from driftwell.tracking.runs import RETRAINING_RUN, finished
 
 # Where a run keeps its model, below its artifact path.
@@ -52,21 +53,19 @@ def model_lineage(versions: DataFrame, runs: DataFrame, params: DataFrame) -> Da
     )
     states = runs.selectExpr("run_id", "started_at", "run_status = 'FINISHED' AS finished")
     known = [F.max(name).alias(name) for name in ("started_at", "finished", *LINEAGE_PARAMS)]
-    facts = pin(union_all([states, links]).groupBy("run_id").agg(*known))
+    facts = materialize(union_all([states, links]).groupBy("run_id").agg(*known))
 
-    lookups = {
-        "model_name": _highest_versions(versions),
-        "run_id": facts.selectExpr(
-            "run_id", "finished", "parent_baseline_run_id AS baseline_run_id", "parent_drift_run_id AS drift_run_id"
-        ),
-        "baseline_run_id": facts.selectExpr("run_id AS baseline_run_id", "finished AS baseline_finished"),
-        "drift_run_id": facts.selectExpr(
-            "run_id AS drift_run_id", "finished AS drift_finished", "started_at AS detected_at", "drift_reason"
-        ),
+    linked_runs = {
+        "run_id": ("finished", "parent_baseline_run_id AS baseline_run_id", "parent_drift_run_id AS drift_run_id"),
+        "baseline_run_id": ("finished AS baseline_finished",),
+        "drift_run_id": ("finished AS drift_finished", "started_at AS detected_at", "drift_reason"),
     }
-    traced = versions
-    for key, lookup in lookups.items():
-        traced = join_lookup(traced, lookup, [key], "left")
+    n_versions = versions.count()
+    traced = join_lookup(versions, _highest_versions(versions), ["model_name"])
+    # Many versions may share a parent, or have no run at all.
+    for key, columns in linked_runs.items():
+        lookup = facts.selectExpr(f"run_id AS {key}", *columns)
+        traced = salted_join(traced, lookup, [key], hot_keys(traced, [key], n_versions), "left")
     return traced.select(
         "model_name",
         "model_version",
