@@ -60,7 +60,7 @@ class BackoffAutomaton:
         # Each n-gram is an arc, and also, numbered one higher, the state that this arc leads to.
         words = np.arange(self.n_words)
         keys, weights, seen = words, self.unigram_weights, self.word_counts
-        targets, failures = np.where(seen > 0, words + 1, ROOT), np.full(self.n_words, ROOT)
+        targets, failures = np.where((seen > 0) & (self.order > 1), words + 1, ROOT), np.full(self.n_words, ROOT)
         self.start = targets[END]
         arc_at = stream.tokens.astype(np.int64)
         for length, (ends, hashes) in enumerate(stream.ngrams(self.order), start=1):

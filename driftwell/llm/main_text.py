@@ -80,6 +80,10 @@ def composite_density(node: Node, body: Node) -> float:
     return node.chars / tags * math.log(purity, math.log(linked + expected + math.e))
 
 
+def _is_link_list(node: Node) -> bool:
+    return node.link_tags >= 3 and node.link_chars >= 0.8 * node.chars
+
+
 def _densities(nodes: list[Node]) -> tuple[dict[Node, float], set[Node]]:
     """Every node's density, with the text of furniture counted as links, and that furniture."""
     _add_up(nodes, "chars")
@@ -116,7 +120,7 @@ def extract(page: str) -> str:
         if (node is frame or node.parent in dense) and density[node] >= threshold:
             dense.add(node)
             content.add(densest[node])
-        if node.parent in content:
+        if node.parent in content and (density[node] >= threshold or not _is_link_list(node)):
             content.add(node)
     return "\n".join(node.text for node in nodes if node.text and node in content and node not in furniture)
 
@@ -126,8 +130,8 @@ def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined by line
     feeds in page order. Where the densest subtree lies in an ``article`` or ``main`` element, nothing outside that is
-    kept, and an article is kept whole. Of equally dense subtrees the outer, then the earlier, is the core. A null or
-    empty page, or one with nothing but furniture, gives the empty text. Repeated rows are answered alike, and an
-    existing ``text`` column is replaced.
+    kept, and an article loses only its furniture and lists of links. Of equally dense subtrees the outer, then the
+    earlier, is the core. A null or empty page, or one with nothing but furniture, gives the empty text. Repeated rows
+    are answered alike, and an existing ``text`` column is replaced.
     """
     return annotate(pages, plain_text(html_col), "text string", lambda: lambda htmls: [map(extract, htmls.to_pylist())])
