@@ -86,11 +86,16 @@ def _margins(texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return sums / (lengths[:, None] + PRIOR_CHARACTERS), lengths > 0
 
 
-def decode(margins: np.ndarray, code: np.ndarray, loss_weights: np.ndarray) -> np.ndarray:
-    """Each language's share of belief per row of margins: the smaller its codeword's weighted loss, the larger."""
+def decode(margins: np.ndarray, code: np.ndarray, loss_weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per row of margins: each language's share of belief, and how far away even the nearest codeword is.
+
+    Belief falls with a codeword's weighted logistic loss. The distance is that loss as a share of what margins of 0
+    would give.
+    """
     losses = sum(np.logaddexp(0, -bit * margins) @ (loss_weights * (code == bit)).T for bit in (1, -1))
-    belief = np.exp(losses.min(axis=1, keepdims=True) - losses)
-    return belief / belief.sum(axis=1, keepdims=True)
+    nearest = losses.min(axis=1)
+    belief = np.exp(nearest[:, None] - losses)
+    return belief / belief.sum(axis=1, keepdims=True), nearest / (max(code.shape[1], 1) * math.log(2))
 
 
 def _training_sample(labelled: DataFrame, rows_per_language: int) -> tuple[list[str], DataFrame]:
@@ -174,12 +179,13 @@ def train_language_model(
 
 
 def identify_language(
-    docs: DataFrame, model: OutputCodeModel, min_lead: float = 0.1, text_col: str = "text"
+    docs: DataFrame, model: OutputCodeModel, min_lead: float = 0.1, max_distance: float = 0.7, text_col: str = "text"
 ) -> DataFrame:
     """Add ``lang_pred``, ``score`` (0 to 1) and ``ambiguous`` to every row, from its whole text alone.
 
-    A text is ambiguous if its score leads the runner-up's by less than ``min_lead``; a tie goes to the first language
-    in alphabetical order. A null text, a text without letters, and any text under a model that saw no language get
+    A text is ambiguous if its score leads the runner-up's by less than ``min_lead``, as in a mixture, or if it is
+    farther than ``max_distance`` from every codeword, as in an unknown language. A tie goes to the first language in
+    alphabetical order. A null text, a text without letters, and any text under a model that saw no language get
     ``und``, score 0 and the flag. Repeated rows are answered alike, and the new columns replace any of their names.
     """
     names, code, loss_weights = np.array(model.languages, object), model.codewords, model.loss_weights
@@ -189,9 +195,10 @@ def identify_language(
         if not len(names):
             return [[value] * len(texts) for value in (UNDETERMINED, 0.0, True)]
         margins, has_letter = _margins(texts, weights.value)
-        belief = decode(margins, code, loss_weights) * has_letter[:, None]
+        belief, distance = decode(margins, code, loss_weights)
+        belief *= has_letter[:, None]
         runner_up, best = np.sort(np.pad(belief, ((0, 0), (1, 0))), axis=1)[:, -2:].T
-        ambiguous = ~has_letter | (best - runner_up < min_lead)
+        ambiguous = ~has_letter | (best - runner_up < min_lead) | (distance > max_distance)
         return [np.where(has_letter, names[belief.argmax(axis=1)], UNDETERMINED), best, ambiguous]
 
     return annotate(docs, plain_text(text_col), "lang_pred string, score double, ambiguous boolean", lambda: kernel)

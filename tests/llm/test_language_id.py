@@ -41,13 +41,13 @@ def test_decoding_corrects_wrong_bits(n_languages):
     assert distance >= 4
     margins = 4.0 * code
     margins[:, : (distance - 1) // 2] *= -1
-    assert decode(margins, code, np.ones(code.shape)).argmax(axis=1).tolist() == list(range(n_languages))
+    assert decode(margins, code, np.ones(code.shape))[0].argmax(axis=1).tolist() == list(range(n_languages))
 
 
 def test_a_bit_that_is_unreliable_for_a_language_counts_less_against_it():
     code, torn = np.array([[1, 1], [-1, -1]]), np.array([[3.0, -3.0]])
-    assert decode(torn, code, np.ones((2, 2)))[0] == pytest.approx([0.5, 0.5])
-    assert decode(torn, code, np.array([[1.5, 0.5], [1.0, 1.0]]))[0, 0] > 0.8
+    assert decode(torn, code, np.ones((2, 2)))[0][0] == pytest.approx([0.5, 0.5])
+    assert decode(torn, code, np.array([[1.5, 0.5], [1.0, 1.0]]))[0][0, 0] > 0.8
 
 
 def test_nine_languages_are_told_apart_by_their_whole_text(spark, model):
