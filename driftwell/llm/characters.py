@@ -1,14 +1,16 @@
 """Vectorised views of a chunk of texts: folded characters, hashed words and space-led segments."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from driftwell.llm.batches import binary_runs, offsets_of, raw_bytes
 
 # The odd 64-bit constants of the SplitMix64 generator.
 GOLDEN, MIX_1, MIX_2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+MEMO_BYTES = 32 << 20
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -60,3 +62,26 @@ def segments(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     encoded = binary_runs(data, cuts).dictionary_encode()
     distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
     return distinct, encoded.indices.to_numpy(), np.searchsorted(cuts, offsets)
+
+
+class SegmentMemo:
+    """Computes a value once per distinct segment, and remembers up to ``MEMO_BYTES`` of them in Arrow arrays."""
+
+    def __init__(self, compute: Callable[[list[str]], Iterable], value_type: pa.DataType):
+        self._compute = compute
+        self._segments, self._values = pa.array([], pa.binary()), pa.array([], value_type)
+
+    def values(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The value of every segment of the texts, in order, and each text's offset among them."""
+        distinct, indices, starts = segments(texts)
+        distinct = pa.array(distinct, pa.binary())
+        if self._segments.nbytes + self._values.nbytes > MEMO_BYTES:
+            # The frequent segments were met first.
+            self._segments, self._values = (kept[: len(kept) // 2] for kept in (self._segments, self._values))
+        places = pc.index_in(distinct, self._segments).fill_null(-1).to_numpy().copy()
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._segments) + np.arange(len(new))
+        computed = self._compute(new.cast(pa.string()).to_numpy(zero_copy_only=False).tolist())
+        self._segments = pa.concat_arrays([self._segments, new])
+        self._values = pa.concat_arrays([self._values, pa.array(computed, self._values.type)])
+        return self._values.take(places[indices]), starts

@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import os
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftwell.llm.batches import Kernel, annotate, offsets_of, plain_text
-from driftwell.llm.byte_bpe import REMEMBERED_SEGMENTS, SEGMENT_CHUNK_BYTES, read_vocabulary
-from driftwell.llm.characters import segments
+from driftwell.llm.byte_bpe import SEGMENT_CHUNK_BYTES, read_vocabulary
+from driftwell.llm.characters import SegmentMemo
 from driftwell.llm.frames import salted_lookup, settle
 from driftwell.session import broadcast_rows
 from driftwell.sources.tables import read_or_empty
@@ -35,26 +36,21 @@ def _counts_add_up(definition: dict) -> bool:
 
 
 def _counter(definition: str) -> Kernel:
+    # A task has one core, and every further thread would keep a heap of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = tokenizers.Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    known: dict[bytes, int] = {}
 
     def lengths(texts: list[str]) -> list[int]:
         calls = (texts[start : start + TEXTS_PER_CALL] for start in range(0, len(texts), TEXTS_PER_CALL))
         return [len(ids) for call in calls for ids in tokenizer.encode_batch_fast(call, add_special_tokens=False)]
 
+    memo = SegmentMemo(lengths, pa.int32())
+
     def by_segments(texts: pa.Array) -> list:
-        distinct, indices, starts = segments(texts)
-        if len(known) > 2 * REMEMBERED_SEGMENTS:
-            known.clear()
-        new = [segment for segment in distinct if segment not in known]
-        known.update(zip(new, lengths([segment.decode() for segment in new])))
-        counts = np.fromiter(map(known.get, distinct), np.int64, len(distinct))
-        for segment in new:
-            if len(segment) >= 64:
-                del known[segment]
-        return [np.diff(offsets_of(counts[indices])[starts])]
+        counts, starts = memo.values(texts)
+        return [np.diff(offsets_of(counts.to_numpy())[starts])]
 
     return by_segments if _counts_add_up(json.loads(definition)) else lambda texts: [lengths(texts.to_pylist())]
 
