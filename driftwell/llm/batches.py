@@ -1,6 +1,7 @@
 """Running NumPy and Arrow kernels over a column, in chunks of bounded size."""
 
 from collections.abc import Callable, Iterator, Sequence
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from driftwell.llm.frames import unused_name
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 CHUNK_LENGTH = 1 << 19
 
+T = TypeVar("T")
 Kernel = Callable[[pa.Array], Sequence]
 
 
@@ -72,6 +74,21 @@ def record_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+def once_per_worker(spark: SparkSession, data: T, build: Callable[[T], Kernel]) -> Callable[[], Kernel]:
+    """Broadcast some data, and have each Python worker keep the kernel that it builds from it, caches and all.
+
+    The kernel lives in the worker's copy of the broadcast, which Spark drops when the worker turns to other work.
+    """
+    shared = spark.sparkContext.broadcast({"data": data})
+
+    def make_kernel() -> Kernel:
+        if "kernel" not in shared.value:
+            shared.value["kernel"] = build(shared.value["data"])
+        return shared.value["kernel"]
+
+    return make_kernel
+
+
 def annotate(
     df: DataFrame, source: Column, fields: str, make_kernel: Callable[[], Kernel], chunk_length: int = CHUNK_LENGTH
 ) -> DataFrame:

@@ -2,8 +2,7 @@
 
 import base64
 import hashlib
-from array import array
-from functools import lru_cache
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -12,14 +11,14 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftwell.llm.batches import Kernel, annotate, plain_text, raw_bytes
-from driftwell.llm.characters import segments
+from driftwell.llm.batches import Kernel, annotate, once_per_worker, plain_text
+from driftwell.llm.characters import SegmentMemo
 from driftwell.llm.transducers import MergeTransducer, StreamDecoder
 
 # Contractions, words, numbers, punctuation and white space: the pieces that are encoded one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+IDS_FIELD = "token_ids array<int>"
 MAX_VOCABULARY_BYTES = 64 << 20
-REMEMBERED_SEGMENTS = 1 << 18
 SEGMENT_CHUNK_BYTES = 4 << 20
 
 
@@ -39,33 +38,23 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return ranks
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text") -> DataFrame:
-    """Add ``token_ids`` to every row: the encoding of its whole text, without special tokens.
-
-    Null and empty texts have no ids. Repeated rows are answered alike. An existing ``token_ids`` column is replaced.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
-
-    def make_kernel() -> Kernel:
-        transducer, pieces = MergeTransducer(shared.value), regex.compile(SPLIT_PATTERN).findall
+def _encoder(ranks: dict[bytes, int]) -> Kernel:
+    transducer, pieces = MergeTransducer(ranks), regex.compile(SPLIT_PATTERN).findall
 
-        def packed_ids(segment: bytes) -> bytes:
-            ids = array("i")
-            for piece in pieces(segment.decode()):
-                ids.fromlist(transducer.encode(piece.encode()))
-            return ids.tobytes()
+    def ids_of(segments: list[str]) -> Iterator[list[int]]:
+        for segment in segments:
+            ids = []
+            for piece in pieces(segment):
+                ids += transducer.encode(piece.encode())
+            yield ids
 
-        remembered = lru_cache(REMEMBERED_SEGMENTS)(packed_ids)
+    memo = SegmentMemo(ids_of, pa.list_(pa.int32()))
 
-        def kernel(texts: pa.Array) -> list:
-            distinct, indices, starts = segments(texts)
-            packed = [remembered(segment) if len(segment) < 64 else packed_ids(segment) for segment in distinct]
-            data, offsets = raw_bytes(pa.array(packed, pa.large_binary()).take(indices))
-            return [pa.ListArray.from_arrays(pa.array(offsets[starts] // 4, pa.int32()), data.view(np.int32))]
+    def kernel(texts: pa.Array) -> list:
+        ids, starts = memo.values(texts)
+        return [pa.ListArray.from_arrays(ids.offsets.take(starts), ids.values)]
 
-        return kernel
-
-    return annotate(docs, plain_text(text_col), "token_ids array<int>", make_kernel, SEGMENT_CHUNK_BYTES)
+    return kernel
 
 
 def _id_lists(lists: pa.ListArray) -> list[np.ndarray]:
@@ -74,25 +63,44 @@ def _id_lists(lists: pa.ListArray) -> list[np.ndarray]:
     return np.split(lists.flatten().fill_null(-1).to_numpy(), ends)[:-1]
 
 
+def _decoder(ranks: dict[bytes, int]) -> Kernel:
+    decoder = StreamDecoder(ranks)
+    return lambda lists: [[decoder.feed(ids) + decoder.finish() for ids in _id_lists(lists)]]
+
+
+def _round_tripper(ranks: dict[bytes, int]) -> Kernel:
+    encoder, decoder = _encoder(ranks), _decoder(ranks)
+
+    def kernel(texts: pa.Array) -> list:
+        (lists,) = encoder(texts)
+        return [lists, *decoder(lists), [hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in _id_lists(lists)]]
+
+    return kernel
+
+
+def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text") -> DataFrame:
+    """Add ``token_ids`` to every row: the encoding of its whole text, without special tokens.
+
+    Null and empty texts have no ids. Repeated rows are answered alike. An existing ``token_ids`` column is replaced.
+    """
+    encoder = once_per_worker(docs.sparkSession, ranks, _encoder)
+    return annotate(docs, plain_text(text_col), IDS_FIELD, encoder, SEGMENT_CHUNK_BYTES)
+
+
 def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "token_ids") -> DataFrame:
     """Add ``decoded`` to every row: the text that its ids spell.
 
     A null or empty list gives the empty text. Null or unknown ids and ill-formed bytes give U+FFFD. An existing
     ``decoded`` column is replaced.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(ranks)
-
-    def make_kernel() -> Kernel:
-        decoder = StreamDecoder(shared.value)
-        return lambda lists: [[decoder.feed(ids.tolist()) + decoder.finish() for ids in _id_lists(lists)]]
+    return annotate(encoded, F.col(ids_col), "decoded string", once_per_worker(encoded.sparkSession, ranks, _decoder))
 
-    return annotate(encoded, F.col(ids_col), "decoded string", make_kernel)
 
+def round_trip(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text") -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one Python worker per task and with the same rules for odd rows.
 
-def with_ids_digest(encoded: DataFrame, ids_col: str = "token_ids") -> DataFrame:
-    """Add ``ids_sha256``: the hex digest of the ids as little-endian 32-bit words, as a training shard holds them."""
-
-    def kernel(lists: pa.Array) -> list:
-        return [[hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in _id_lists(lists)]]
-
-    return annotate(encoded, F.col(ids_col), "ids_sha256 string", lambda: kernel)
+    Also adds ``ids_sha256``, the hex digest of the ids as the little-endian 32-bit words that a training shard holds.
+    """
+    make_kernel = once_per_worker(docs.sparkSession, ranks, _round_tripper)
+    fields = f"{IDS_FIELD}, decoded string, ids_sha256 string"
+    return annotate(docs, plain_text(text_col), fields, make_kernel, SEGMENT_CHUNK_BYTES)

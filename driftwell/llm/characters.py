@@ -10,7 +10,7 @@ from driftwell.llm.batches import binary_runs, offsets_of, raw_bytes
 
 # The odd 64-bit constants of the SplitMix64 generator.
 GOLDEN, MIX_1, MIX_2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
-MEMO_BYTES = 32 << 20
+MEMO_BYTES = 24 << 20
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -46,7 +46,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return scramble(sums), np.searchsorted(starts, offsets)
 
 
-def segments(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+def segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Cut texts before spaces that follow a visible character, a border no byte-level BPE token ever crosses.
 
     Returns the distinct segments, every segment's index among them, and each text's offset in those indices.
@@ -60,8 +60,7 @@ def segments(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     encoded = binary_runs(data, cuts).dictionary_encode()
-    distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    return distinct, encoded.indices.to_numpy(), np.searchsorted(cuts, offsets)
+    return encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(cuts, offsets)
 
 
 class SegmentMemo:
@@ -74,11 +73,12 @@ class SegmentMemo:
     def values(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The value of every segment of the texts, in order, and each text's offset among them."""
         distinct, indices, starts = segments(texts)
-        distinct = pa.array(distinct, pa.binary())
         if self._segments.nbytes + self._values.nbytes > MEMO_BYTES:
             # The frequent segments were met first.
             self._segments, self._values = (kept[: len(kept) // 2] for kept in (self._segments, self._values))
-        places = pc.index_in(distinct, self._segments).fill_null(-1).to_numpy().copy()
+        asked = pc.index_in(self._segments, distinct)
+        places = np.full(len(distinct), -1)
+        places[asked.drop_null()] = pc.indices_nonzero(asked.is_valid())
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._segments) + np.arange(len(new))
         computed = self._compute(new.cast(pa.string()).to_numpy(zero_copy_only=False).tolist())

@@ -63,8 +63,7 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
     ranks = byte_bpe.read_ranks(tokenizer_file(RANKS_FILE))
-    decoded = byte_bpe.decode(byte_bpe.encode(_texts(spark, data_dir), ranks), ranks)
-    return byte_bpe.with_ids_digest(decoded).select(
+    return byte_bpe.round_trip(_texts(spark, data_dir), ranks).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         "ids_sha256",

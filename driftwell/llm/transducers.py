@@ -1,10 +1,12 @@
 """The two state machines of byte-level BPE: bytes to token ids, and token ids to text."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 
-MAX_TRANSITIONS = 300_000
-REPLACEMENT = "�"
+import numpy as np
+
+MAX_TRANSITIONS = 400_000
+REPLACEMENT = "\ufffd"
 
 # Well-formed UTF-8 (RFC 3629): the length that each lead byte announces, and the leads that narrow the second byte.
 SEQUENCE_LENGTH = {
@@ -21,6 +23,7 @@ SECOND_BYTE = {
 }
 
 Tokens = tuple[int, ...]
+START = 0
 
 
 class MergeTransducer:
@@ -29,76 +32,105 @@ class MergeTransducer:
     Tokens are the BPE encoding of their bytes exactly if the merges leave each two neighbours as they are (Berglund,
     Martens and van der Merwe, 2024). So the merges define a nondeterministic transducer that spells a token, guesses
     where it ends, and goes on to any token that may follow. It is determinised here as input demands. A state is the
-    bytes read and not yet emitted, which stand for all guesses still alive; a transition emits the tokens that those
-    guesses share. The lookahead depends on the vocabulary and not on the text, so time is linear in a piece's length.
-    Past ``max_transitions`` the table is forgotten and rebuilt, which bounds memory and changes no result.
+    set of guesses still alive, each with the tokens it has not yet emitted and the start of the token it is spelling; a
+    transition emits the tokens that all guesses share. The lookahead depends on the vocabulary and not on the text, so
+    time is linear in a piece's length. Past ``max_transitions`` the table is forgotten and rebuilt, which bounds memory
+    and changes no result.
     """
 
     def __init__(self, ranks: Mapping[bytes, int], max_transitions: int = MAX_TRANSITIONS):
-        self._ranks = ranks
+        self._ranks, self._max_transitions = ranks, max_transitions
         self._spelling = {rank: token for token, rank in ranks.items()}
-        self._prefixes = {token[:end] for token in ranks for end in range(1, len(token) + 1)}
-        self._max_transitions = max_transitions
-        self._transitions: dict[bytes, tuple[Tokens, bytes]] = {}
-        self._paths: dict[bytes, Tokens] = {b"": ()}
-        self._may_follow: dict[Tokens, bool] = {}
+        self._prefixes = {token[:end] for token in ranks for end in range(1, len(token))}
+        self._histories: dict[int, list[tuple[bytes, bytes, float]]] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        # States are numbered in steps of 256, so that a state plus a byte is the key of a transition.
+        self._transitions: dict[int, tuple[Tokens, int]] = {}
+        self._numbers: dict[tuple, int] = {}
+        self._guesses: list[tuple[tuple[Tokens, ...], tuple[bytes, ...]]] = []
+        self._spelling_steps: dict[tuple, tuple] = {}
+        self._number(((),), (b"",))
+
+    def _number(self, pending: tuple[Tokens, ...], spelt: tuple[bytes, ...]) -> int:
+        guesses, next_number = (pending, spelt), len(self._guesses) << 8
+        number = self._numbers.setdefault(guesses, next_number)
+        if number == next_number:
+            self._guesses.append(guesses)
+        return number
 
     def encode(self, piece: bytes) -> list[int]:
         """The ids of one match of the split pattern. A piece that is in the vocabulary is always that one token."""
         if piece in self._ranks:
             return [self._ranks[piece]]
-        ids, state, known = [], b"", self._transitions
-        for position in range(len(piece)):
-            pending = state + piece[position : position + 1]
-            emitted, state = known.get(pending) or self.transition(pending)
+        ids, state = [], START
+        for byte in piece:
+            emitted, state = self._transitions.get(state + byte) or self.transition(state, byte)
             ids += emitted
-        ids += self._paths.get(state) or self._path(state)
+        ids += self.flush(state)
         return ids
 
-    def transition(self, pending: bytes) -> tuple[Tokens, bytes]:
-        """Determinise one step: from a state followed by one byte, the tokens emitted and the next state."""
+    def flush(self, state: int) -> Tokens:
+        """What is left to emit if the input ends here: the tokens of the one guess that has just ended a token."""
+        return self._guesses[state >> 8][0][-1]
+
+    def transition(self, state: int, byte: int) -> tuple[Tokens, int]:
+        """Determinise one step: the tokens that it emits, and the next state. Earlier states may become invalid."""
+        pending, spelt = self._guesses[state >> 8]
         if len(self._transitions) >= self._max_transitions:
-            self._transitions.clear()
-            self._paths, self._may_follow = {b"": ()}, {}
-        shared = None
-        for start in range(len(pending)):
-            if pending[start:] in self._prefixes:
-                guess = self._path(pending[:start])
-                shared = guess if shared is None else shared
-                while guess[: len(shared)] != shared:
-                    shared = shared[:-1]
-                if not shared:
-                    break
-        step = self._transitions[pending] = shared, pending[sum(len(self._spelling[token]) for token in shared) :]
+            self._forget()
+            state = self._number(pending, spelt)
+        going_on, ending, spelt = self._spelling_steps.get((spelt, byte)) or self._spell(spelt, byte)
+        alive = [pending[guess] for guess in going_on]
+        # Exactly one guess ends a token here, so the last candidate needs no test.
+        for guess, token in ending:
+            if token == ending[-1][1] or self._may_follow(pending[guess], token):
+                alive.append((*pending[guess], token))
+                break
+        shared, last = min(alive), max(alive)
+        while last[: len(shared)] != shared:
+            shared = shared[:-1]
+        target = self._number(tuple([tokens[len(shared) :] for tokens in alive]), spelt)
+        step = self._transitions[state + byte] = shared, target
+        return step
+
+    def _spell(self, spelt: tuple[bytes, ...], byte: int) -> tuple:
+        """After one more byte: the guesses that can spell on, those that can end a token, and what all have spelt."""
+        longer = [prefix + bytes((byte,)) for prefix in spelt]
+        going_on = tuple(guess for guess, prefix in enumerate(longer) if prefix in self._prefixes)
+        ending = tuple((guess, self._ranks[prefix]) for guess, prefix in enumerate(longer) if prefix in self._ranks)
+        step = self._spelling_steps[spelt, byte] = going_on, ending, (*(longer[guess] for guess in going_on), b"")
         return step
 
-    def _path(self, data: bytes) -> Tokens:
-        """The output of the only path that reads ``data`` and stops at the end of a token."""
-        paths, known = self._paths, len(data)
-        while data[:known] not in paths:
-            known -= 1
-        for end in range(known + 1, len(data) + 1):
-            for start in range(end):
-                token = self._ranks.get(data[start:end])
-                if token is not None:
-                    before = paths[data[:start]]
-                    if self._survives(before[-1:] + (token,)):
-                        paths[data[:end]] = (*before, token)
-                        break
-        return paths[data]
-
-    def _survives(self, tokens: Tokens) -> bool:
-        """Whether merging the bytes of one token or two neighbours, lowest rank first, gives the same tokens back."""
-        if tokens not in self._may_follow:
-            spelt = [self._spelling[token] for token in tokens]
-            parts = [bytes([byte]) for byte in b"".join(spelt)]
-            while ranks := [self._ranks.get(left + right, math.inf) for left, right in zip(parts, parts[1:])]:
+    def _history(self, token: int) -> list[tuple[bytes, bytes, float]]:
+        """How a token's own bytes merge: at each step its first part, its last part, and the rank that merges next."""
+        if token not in self._histories:
+            parts, steps = [bytes((byte,)) for byte in self._spelling[token]], []
+            while not steps or steps[-1][2] < math.inf:
+                ranks = [*(self._ranks.get(left + right, math.inf) for left, right in zip(parts, parts[1:])), math.inf]
                 first = ranks.index(min(ranks))
-                if ranks[first] == math.inf:
-                    break
-                parts[first : first + 2] = [parts[first] + parts[first + 1]]
-            self._may_follow[tokens] = parts == spelt
-        return self._may_follow[tokens]
+                steps.append((parts[0], parts[-1], ranks[first]))
+                parts[first : first + 2] = [b"".join(parts[first : first + 2])]
+            self._histories[token] = steps
+        return self._histories[token]
+
+    def _may_follow(self, tokens: Tokens, token: int) -> bool:
+        """Whether the merges build ``token``, and none across its border with the last of ``tokens`` comes first."""
+        right = self._history(token)
+        if right[-1][0] != self._spelling[token]:
+            return False
+        if not tokens:
+            return True
+        left, i, j = self._history(tokens[-1]), 0, 0
+        while True:
+            (_, before, left_rank), (after, _, right_rank) = left[i], right[j]
+            across = self._ranks.get(before + after, math.inf)
+            if across < left_rank and across <= right_rank:
+                return False
+            if left_rank == right_rank == math.inf:
+                return True
+            i, j = (i + 1, j) if left_rank <= right_rank else (i, j + 1)
 
 
 def utf8_step(held: bytes, byte: int) -> tuple[str, bytes]:
@@ -115,20 +147,31 @@ def utf8_step(held: bytes, byte: int) -> tuple[str, bytes]:
 class StreamDecoder:
     """Turns ids into text as they arrive, holding back a character until the token that completes it.
 
-    Ill-formed bytes and unknown ids become U+FFFD. Moves from the state between characters are kept per token.
+    Ill-formed bytes and unknown ids become U+FFFD. Most tokens lead from between two characters to between two others;
+    their moves are tabulated, and the machine goes byte by byte only around the remaining ones.
     """
 
     def __init__(self, ranks: Mapping[bytes, int]):
-        self._spelling = {rank: token for token, rank in ranks.items()}
-        self._moves: dict[int | None, tuple[str, bytes]] = {}
+        # One more entry stands for every id outside the vocabulary.
+        self._spelling = [REPLACEMENT.encode()] * (max(ranks.values()) + 2)
+        for token, rank in ranks.items():
+            self._spelling[rank] = token
+        self._texts = np.array([token.decode(errors="ignore") for token in self._spelling], object)
+        self._partial = np.array([text.encode() != token for text, token in zip(self._texts, self._spelling)])
         self._held = b""
 
-    def feed(self, ids: Iterable[int | None]) -> str:
+    def feed(self, ids: Sequence[int] | np.ndarray) -> str:
         """The characters that these ids complete."""
-        parts, held, moves = [], self._held, self._moves
-        for token in ids:
-            text, held = self._move(held, token) if held or token not in moves else moves[token]
-            parts.append(text)
+        ids = np.minimum(np.asarray(ids, np.int64).view(np.uint64), len(self._spelling) - 1)
+        parts, held, position = self._texts.take(ids).tolist(), self._held, 0
+        for start in [0, *np.flatnonzero(self._partial.take(ids)).tolist()]:
+            position = max(position, start)
+            while position < len(ids) and (held or position == start):
+                parts[position] = ""
+                for byte in self._spelling[ids[position]]:
+                    characters, held = utf8_step(held, byte)
+                    parts[position] += characters
+                position += 1
         self._held = held
         return "".join(parts)
 
@@ -136,12 +179,3 @@ class StreamDecoder:
         """End the stream, and be ready for the next one."""
         held, self._held = self._held, b""
         return REPLACEMENT if held else ""
-
-    def _move(self, start: bytes, token: int | None) -> tuple[str, bytes]:
-        text, held = "", start
-        for byte in self._spelling.get(token, REPLACEMENT.encode()):
-            characters, held = utf8_step(held, byte)
-            text += characters
-        if not start and token in self._spelling:
-            self._moves[token] = text, held
-        return text, held

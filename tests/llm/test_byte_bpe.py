@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from driftwell.llm import byte_bpe, queries
-from driftwell.llm.transducers import MergeTransducer, StreamDecoder
+from driftwell.llm.transducers import START, MergeTransducer, StreamDecoder
 from tests.helpers import assert_rows, table
 from tests.llm.corpus import ODD_TEXTS, frame, rows_of
 
@@ -28,7 +28,8 @@ def test_documents_get_the_ids_of_the_library_and_decode_to_their_text(spark, sa
     encode, expected = library(ranks), []
     for row in table(sample_dir, "documents"):
         ids = encode(row["text"])
-        digests = [hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), row["text"].encode())]
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        digests = [hashlib.sha256(data).hexdigest() for data in (packed, row["text"].encode())]
         expected.append((row["doc_id"], len(ids), *digests))
     assert_rows(queries.bpe_round_trips(spark, sample_dir), expected)
 
@@ -36,7 +37,7 @@ def test_documents_get_the_ids_of_the_library_and_decode_to_their_text(spark, sa
 @pytest.mark.parametrize("vocabulary", [queries.RANKS_FILE, "byte_bpe_multi_50k.tiktoken"])
 def test_odd_and_random_texts_round_trip(spark, vocabulary):
     ranks, draw = byte_bpe.read_ranks(queries.tokenizer_file(vocabulary)), random.Random(1)
-    noise = ["".join(draw.choices("  \n\t'stlre1²éЖ語🙂. \u0085　\x1f́", k=40)) for _ in range(500)]
+    noise = ["".join(draw.choices("  \n\t'stlre1²éЖ語🙂.\u00a0\u0085\u3000\x1f\u0301", k=40)) for _ in range(500)]
     texts, encode = ODD_TEXTS + noise, library(ranks)
     docs = frame(spark, list(enumerate(texts)), clashing=["token_ids", "decoded", "result"])
     found = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
@@ -52,7 +53,7 @@ def test_an_empty_table_stays_empty(spark, ranks):
 def test_null_and_unknown_ids_decode_to_the_replacement_character(spark, ranks):
     lists = [(0, None), (1, []), (2, [ranks[b"a"], None, 10**6]), (3, [ranks[b"\xe2"]]), (4, [ranks[b"b"]])]
     decoded = byte_bpe.decode(frame(spark, lists, "id int, token_ids array<int>").coalesce(1), ranks)
-    assert_rows(decoded.select("id", "decoded"), [(0, ""), (1, ""), (2, "a��"), (3, "�"), (4, "b")])
+    assert_rows(decoded.select("id", "decoded"), [(0, ""), (1, ""), (2, "a\ufffd\ufffd"), (3, "\ufffd"), (4, "b")])
 
 
 @pytest.mark.parametrize("seed", range(40))
@@ -68,11 +69,12 @@ def test_the_transducer_follows_any_merge_order_even_when_it_forgets_its_table(s
 
 @pytest.mark.parametrize("unit", [b"a", b"-", b"the", b"internationalization"])
 def test_lookahead_does_not_grow_with_the_piece(ranks, unit):
-    transducer, state, longest = MergeTransducer(ranks), b"", 0
+    transducer, lengths = MergeTransducer(ranks), {rank: len(token) for token, rank in ranks.items()}
+    state, held, longest_token = START, 0, max(lengths.values())
     for byte in (unit * 2_000)[:2_000]:
-        _, state = transducer.transition(state + bytes([byte]))
-        longest = max(longest, len(state))
-    assert longest <= 2 * max(map(len, ranks))
+        emitted, state = transducer.transition(state, byte)
+        held += 1 - sum(lengths[token] for token in emitted)
+        assert held <= 2 * longest_token
 
 
 @settings(max_examples=500, deadline=None, database=None)
@@ -80,6 +82,7 @@ def test_lookahead_does_not_grow_with_the_piece(ranks, unit):
 def test_decoding_byte_by_byte_equals_decoding_at_once(data):
     decoder = StreamDecoder(SINGLE_BYTES)
     assert "".join(decoder.feed([byte]) for byte in data) + decoder.finish() == data.decode(errors="replace")
+    assert decoder.feed(list(data)) + decoder.finish() == data.decode(errors="replace")
 
 
 def test_a_character_is_held_back_until_its_last_byte():
