@@ -118,7 +118,12 @@ class ColumnBlocks:
 
 
 def adaptive_scan(
-    queries: ColumnBlocks, asking: np.ndarray, bounds: np.ndarray, stored: ColumnBlocks, rows: slice, significance: float
+    queries: ColumnBlocks,
+    asking: np.ndarray,
+    bounds: np.ndarray,
+    stored: ColumnBlocks,
+    rows: slice,
+    significance: float,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of an asking query and a stored row that no test on their partial distance rules out."""
     seen = np.cumsum([block.shape[1] for block in stored.blocks])
@@ -158,7 +163,8 @@ def _search_segment(segment: pa.Table, probes: pa.Table, index: ListIndex, searc
     def admit(query: np.ndarray, row: np.ndarray) -> None:
         scores = np.sqrt(((queries.original[query] - stored.original[row]) ** 2).sum(axis=1))
         worst = best_scores[query, -1]
-        better = (ids[row] != query_ids[query]) & ((scores < worst) | (scores == worst) & (ids[row] < best_ids[query, -1]))
+        better = (scores < worst) | (scores == worst) & (ids[row] < best_ids[query, -1])
+        better &= ids[row] != query_ids[query]
         changed = np.unique(query[better])
         owners = np.append(np.repeat(changed, k), query[better])
         scores, found = np.append(best_scores[changed], scores[better]), np.append(best_ids[changed], ids[row[better]])
@@ -283,7 +289,8 @@ def nearest_neighbours(
     def hits(bounded: DataFrame, first_pass: bool) -> DataFrame:
         probes = _probes(bounded, shared, layout, search.k, first_pass)
         probes = probes.withColumn("block", F.pmod(F.hash("id"), F.lit(n_blocks)))
-        left, right = (df.repartition(n_tasks, "segment", "block").groupBy("segment", "block") for df in (segments, probes))
+        group = ["segment", "block"]
+        left, right = (df.repartition(n_tasks, *group).groupBy(group) for df in (segments, probes))
         return left.cogroup(right).applyInArrow(scan, HIT_FIELDS)
 
     def ranked(found: DataFrame) -> DataFrame:
@@ -291,7 +298,7 @@ def nearest_neighbours(
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= search.k)
 
     at_home = settle(ranked(hits(asked.withColumn("bound", F.lit(math.inf)), first_pass=True)))
-    bounds = at_home.where(F.col("rank") == search.k).select(F.col("query_id").alias("id"), F.col("score").alias("bound"))
+    bounds = at_home.where(F.col("rank") == search.k).selectExpr("query_id AS id", "score AS bound")
     elsewhere = hits(asked.join(bounds, "id", "left").fillna(math.inf, "bound"), first_pass=False)
     return ranked(at_home.drop("rank").unionByName(elsewhere))
 

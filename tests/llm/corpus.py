@@ -17,8 +17,8 @@ ODD_TEXTS = [
     "Two WORDS",
     "12345 !!! ...",
     "ÉCOLE école Straße İstanbul ǅ",
-    "non breaking spaces \u0085 and\x1c controls\x00   here",
-    "﻿it's we'll they'RE  'd   \n\n  x \n y \n",
+    "non\u00a0breaking\u2003spaces \u0085 and\x1c controls\x00 \u00a0 here",
+    "\ufeffit's we'll they'RE  'd   \n\n  x \n y \n",
     "日本語のテキスト 🙂👍🏽 привет мир é",
     "before <|endoftext|> and\n\n <|endoftext|><|endoftext|>after",
     "a" * 3_000 + " " * 700 + "=" * 1_001,

@@ -44,9 +44,10 @@ def test_adjacent_turns_of_a_role_merge_into_one_message(spark, turns_per_part):
 
 def test_control_strings_in_texts_and_roles_are_escaped_reversibly(spark):
     draw = random.Random(9)
-    parts = [*"<[\\|>\n$", "s>", "</s>", "<s>", "[INST]", "[/INST]", "<|end|>", "<|start|>", "<|turn|>", "<|text|>", "﻿"]
+    parts = [*"<[\\|>\n$\ufeff", *"s> </s> <s> [INST] [/INST] <|end|> <|start|> <|turn|> <|text|>".split()]
     roles = ["user", "assistant", "assistant", "<|text|>", "assistant<", None]
-    rows = [(i % 60, i // 60, draw.choice(roles), "".join(draw.choices(parts, k=draw.randrange(6)))) for i in range(600)]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(6))) for _ in range(600)]
+    rows = [(i % 60, i // 60, draw.choice(roles), text) for i, text in enumerate(texts)]
     transcripts = format_conversations(frame(spark, rows, TURNS), turns_per_part=4)
     assert_rows(audit_transcripts(transcripts).drop("formatted_chars"), digests(rows))
     for row in records(transcripts):

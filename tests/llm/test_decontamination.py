@@ -58,7 +58,8 @@ def test_an_overlap_is_located_whatever_its_case_and_punctuation(spark):
 def test_odd_rows_on_both_sides(spark, scaled_out):
     item, short = prose(20, 1), prose(8, 2)
     items = frame(spark, [(1, item), (1, item), (None, short), (3, None), (4, ""), (5, "two words")], ITEMS, ["key"])
-    leaks, clean = [(3, item), (3, item), (None, f"x {short} y")], [*enumerate(ODD_TEXTS), (3, "one"), (None, short[4:])]
+    leaks = [(3, item), (3, item), (None, f"x {short} y")]
+    clean = [*enumerate(ODD_TEXTS), (3, "one"), (None, short[4:])]
     docs = frame(spark, leaks + clean, clashing=["key", "contaminated"])
     flagged = [(3, True, 1, 1, 20), (3, True, 1, 1, 20), (None, True, 1, None, 8)]
     assert_rows(contamination_report(docs, items), flagged + [(i, False, 0, None, 0) for i, _ in clean])

@@ -16,6 +16,7 @@ from tests.helpers import assert_rows, table
 from tests.llm.corpus import frame, prose
 
 FIRST, SECOND, THIRD = (prose(60, seed) for seed in range(3))
+SOUP = ["<p>", "</p>", "<a href>", "</a>", "<nav>", "<li>", "<article>", "</div>", "<", "x", " ", '"']
 LINKS = "".join(f'<li><a href="/{i}">section {i}</a></li>' for i in range(12))
 
 
@@ -48,8 +49,9 @@ def test_a_second_region_that_reaches_the_threshold_is_kept():
 
 def test_declared_furniture_goes_even_where_it_outweighs_the_article():
     page = f"""<header><h1>Site</h1></header><div id="cookieNotice">{FIRST}</div><aside><p>{SECOND}</aside>
-               <article class="post tag-social"><header><h1>News</h1></header><p>Short.</p><div class="ad-slot">Buy</div>
-               <p hidden>unseen</p><form>Sign up</form><p>End.<button>Like</button></p></article>
+               <article class="post tag-social"><header><h1>News</h1></header><p>Short.</p>
+               <div class="ad-slot">Buy</div><p hidden>unseen</p><form>Sign up</form>
+               <p>End.<button>Like</button></p></article>
                <section class="comments"><article><p>{THIRD}</p></article></section><footer>{FIRST}</footer>"""
     assert extract(page) == "News\nShort.\nEnd."
 
@@ -59,7 +61,8 @@ def test_a_wrapper_around_the_whole_page_is_not_furniture():
 
 
 def test_markup_and_references_are_read_as_browsers_do():
-    page = """<title>no</title><script>x="</p><p>no"</script><!-- <p>no --><article><P title="a>b">1 &lt; 2 < 3&nbsp;&amp;amp;
+    page = """<title>no</title><script>x="</p><p>no"</script><!-- <p>no -->
+              <article><P title="a>b">1 &lt; 2 < 3&nbsp;&amp;amp;
               un<b>bro</b>ken<br>line &#x1F642;<ul><li>a<li>b</ul>tail</span><style>p{}</style></article>"""
     assert extract(page) == "1 < 2 < 3 &amp; unbroken line 🙂\na\nb\ntail"
 
@@ -72,7 +75,7 @@ def test_hostile_pages_take_linear_time(unit):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from(["<p>", "</p>", "<a href>", "</a>", "<nav>", "<li>", "<article>", "</div>", "<", "x", " ", '"'])))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_trimmed_blocks(parts):
     text = extract("".join(parts))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))

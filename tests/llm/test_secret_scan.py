@@ -15,6 +15,7 @@ from driftwell.llm.secret_scan import Scanner, find_secrets, redact_secrets, win
 from tests.helpers import assert_rows, records, table
 from tests.llm.corpus import ODD_TEXTS, frame
 
+KEY_ALPHABETS = [string.ascii_letters + string.digits + "+/", "0123456789ABCDEF", string.ascii_uppercase + "234567"]
 RANDOM_LOOKING = "q7Zp2LxV9mKd4RtY8wNc3HbF6sJg"
 
 
@@ -51,11 +52,12 @@ def test_known_shapes_are_found_in_random_mixtures():
 
 def test_incremental_entropy_equals_that_of_each_window():
     run = "".join(random.Random(4).choices("aaabbcdefg", k=2_000))
-    expected = [-sum(n / 20 * math.log2(n / 20) for n in Counter(run[i : i + 20]).values()) for i in range(1_981)]
+    windows = [Counter(run[i : i + 20]) for i in range(1_981)]
+    expected = [-sum(n / 20 * math.log2(n / 20) for n in counts.values()) for counts in windows]
     assert list(window_entropies(run, 20)) == pytest.approx(expected)
 
 
-@pytest.mark.parametrize("alphabet", [string.ascii_letters + string.digits + "+/", "0123456789ABCDEF", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"])
+@pytest.mark.parametrize("alphabet", KEY_ALPHABETS)
 def test_nearly_all_random_keys_of_no_known_shape_are_found(alphabet):
     draw = random.Random(5)
     keys = ["".join(draw.choices(alphabet, k=40)) for _ in range(300)]
@@ -89,7 +91,8 @@ def test_odd_rows_and_a_secret_after_a_long_text(spark):
     long = "🙂 " * 400_000
     rows = [*enumerate(ODD_TEXTS), (None, long + RANDOM_LOOKING)]
     found = find_secrets(frame(spark, rows, clashing=["secrets", "result"])).selectExpr("doc_id", "secrets.start")
-    assert_rows(found, [*((i, [span[1] for span in known_shapes(text or "")]) for i, text in rows[:-1]), (None, [len(long)])])
+    starts = [(i, [span[1] for span in known_shapes(text or "")]) for i, text in rows[:-1]]
+    assert_rows(found, [*starts, (None, [len(long)])])
     assert find_secrets(frame(spark, [])).count() == 0
 
 

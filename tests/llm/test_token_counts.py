@@ -28,7 +28,7 @@ def test_documents_get_the_counts_of_the_library(spark, sample_dir, byte_level):
 
 
 def test_odd_rows_are_counted_under_each_tokenizer_of_one_cache(spark, tmp_path, byte_level):
-    draw, parts = random.Random(2), [*"   \n\t'sl1é語. \u0085　\x1f", "<|endoftext|>"]
+    draw, parts = random.Random(2), [*"   \n\t'sl1é語.\u00a0\u0085\u3000\x1f", "<|endoftext|>"]
     noise = ["".join(draw.choices(parts, k=30)) for _ in range(500)]
     rows = [*enumerate(ODD_TEXTS + noise), (None, "no id"), (3, "one"), (3, "another text under that id")]
     docs = frame(spark, rows, clashing=["n_tokens", "content_digest", "salt", "id"])

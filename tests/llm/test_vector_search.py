@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from driftwell.llm import queries, vector_search
-from driftwell.llm.vector_search import ColumnBlocks, Search, adaptive_scan, fit_index, measure_recall, nearest_neighbours
+from driftwell.llm.vector_search import ColumnBlocks, Search, adaptive_scan, measure_recall, nearest_neighbours
 from tests.helpers import INF, NAN, assert_rows, table
 from tests.llm.corpus import frame, rows_of
 
@@ -20,8 +20,8 @@ def brute_force(rows, asked, k=10):
 
 def clustered(n, dimensions, seed=0):
     random = np.random.default_rng(seed)
-    points = random.normal(size=(20, dimensions))[random.integers(20, size=n)] + 0.5 * random.normal(size=(n, dimensions))
-    return points.astype(np.float32)
+    centres = random.normal(size=(20, dimensions))[random.integers(20, size=n)]
+    return (centres + 0.5 * random.normal(size=(n, dimensions))).astype(np.float32)
 
 
 def test_sample_queries_find_nine_in_ten_true_neighbours_with_exact_scores(spark, sample_dir):
@@ -50,20 +50,22 @@ def test_recall_holds_when_the_index_is_fitted_on_a_small_sample(spark):
 
 def test_the_hypothesis_test_abandons_on_the_first_block_alone():
     points = clustered(500, 64).astype(float)
-    index = fit_index(points, len(points), Search())
+    index = vector_search.fit_index(points, len(points), Search())
     stored, query = ColumnBlocks(points, index, 16), ColumnBlocks(points[:1], index, 16)
     distances = np.linalg.norm(points - points[0], axis=1)
-    bound = np.sort(distances)[10:11]
-    assert set(adaptive_scan(query, np.array([0]), bound, stored, slice(0, 500), 2.1)[1]) == set(distances.argsort()[:11])
+
+    def survivors(significance):
+        return adaptive_scan(query, np.array([0]), np.sort(distances)[10:11], stored, slice(0, 500), significance)[1]
+
+    assert set(survivors(2.1)) == set(distances.argsort()[:11])
     # With the later blocks made equal to the query's, only the first can rule a row out.
     for block in range(1, 4):
         stored.blocks[block][:], stored.norms[block][:] = query.blocks[block], query.norms[block]
-    tested, untested = (len(adaptive_scan(query, np.array([0]), bound, stored, slice(0, 500), s)[1]) for s in (2.1, INF))
-    assert tested < untested / 2
+    assert len(survivors(2.1)) < len(survivors(INF)) / 2
 
 
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
-    usable = [(0, [1.0, 0.0]), (5, [0.0, 1.0]), (3, [0.0, -1.0]), (3, [0.0, -1.0]), (4, [1.0, 0.0]), (6, [2.0**100, 1.0])]
+    usable = [(0, [1.0, 0.0]), (5, [0.0, 1.0]), *[(3, [0.0, -1.0])] * 2, (4, [1.0, 0.0]), (6, [2.0**100, 1.0])]
     odd = [None, [], [0.0, -0.0], [NAN, 1.0], [-INF, 1.0], [None, 1.0], [1.0, 2.0, 3.0]]
     vectors = frame(spark, [*usable, *enumerate(odd, start=10), (None, [1.0, 1.0])], VECTORS, ["id", "list", "score"])
     assert_rows(nearest_neighbours(vectors, vectors), brute_force(usable, dict(usable).items()))
