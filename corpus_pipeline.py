@@ -64,8 +64,7 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         .withField("n_tokens", F.size("token_ids").cast("long"))
         .withField("decodes_back", F.col("decoded") == F.coalesce("text", F.lit("")))
     )
-    decoded = byte_bpe.decode(byte_bpe.encode(_enclosed(docs), ranks), ranks)
-    return decoded.select(encoded.alias("document")).select("document.*")
+    return byte_bpe.round_trip(_enclosed(docs), ranks).select(encoded.alias("document")).select("document.*")
 
 
 STAGES = [
