@@ -1,6 +1,8 @@
-"""Tail probabilities that Spark SQL lacks. They run once per test, on aggregated rows, never per reading."""
+"""Tail probabilities that Spark SQL lacks. They take aggregated rows, and work on a whole batch of tests at once."""
 
 import math
+from collections.abc import Callable
+from functools import wraps
 
 import numpy as np
 import pandas as pd
@@ -17,69 +19,107 @@ KS_EXACT_LIMIT = 10_000
 # From this scaled statistic on, the exact p-value is below 1e-12, the precision of counting paths in doubles.
 KS_NEGLIGIBLE_FROM = 3.8
 
+# Tests advance together in groups whose lattice rows fit into the CPU's cache.
+POINTS_PER_STEP = 1 << 16
 
-def exact_ks_tail(statistic: float, n: int, m: int) -> float:
+
+def _elementwise(tail: Callable[..., np.ndarray]) -> Callable:
+    """Let a function of equally long arrays take numbers as well, and give NaN wherever an argument is missing."""
+
+    @wraps(tail)
+    def broadcast(*arguments):
+        columns = np.array(np.broadcast_arrays(*arguments), dtype=float)
+        flat = columns.reshape(len(arguments), -1)
+        present = ~np.isnan(flat).any(axis=0)
+        result = np.full(len(present), np.nan)
+        result[present] = tail(*flat[:, present])
+        return result.reshape(columns.shape[1:])[()]
+
+    return broadcast
+
+
+def _share_outside_band(band: np.ndarray, n: np.ndarray, m: np.ndarray, width: int) -> np.ndarray:
+    """For tests in descending order of ``n``, the share of lattice paths that leave ``|i*m - j*n| < band``.
+
+    A row of ``paths`` counts those that reach each point of the band's current row. Doubles would overflow, so powers
+    of two are kept apart in ``exponent``.
+    """
+    places = np.arange(width)
+    paths = np.zeros((len(n), 2 * width))
+    paths[:, :width] = places <= np.minimum((band - 1) // n, m)[:, None]
+    shifted = np.lib.stride_tricks.sliding_window_view(paths, width, axis=1)
+    tests, first, exponent, orderings = np.arange(len(n)), np.zeros_like(n), np.zeros_like(n), np.ones(len(n))
+    for i, running in enumerate(np.searchsorted(-n, -np.arange(n[0])), start=1):
+        now = slice(running)
+        low = np.maximum((i * m[now] - band[now]) // n[now] + 1, 0)
+        size = np.minimum((i * m[now] + band[now] - 1) // n[now], m[now]) - low + 1
+        row = shifted[tests[now], np.minimum(low - first[now], width)].cumsum(axis=1)
+        large = row[:, -1] > 2.0**960
+        row[large] *= 2.0**-64
+        np.multiply(row, places < size[:, None], out=paths[now, :width])
+        orderings[now], doublings = np.frexp(orderings[now] * (m[now] + i) / i)
+        first[now], exponent[now] = low, exponent[now] + 64 * large - doublings
+    return np.maximum(orderings - np.ldexp(paths[tests, m - first], exponent), 0) / orderings
+
+
+@_elementwise
+def exact_ks_tail(statistic: np.ndarray, n: np.ndarray, m: np.ndarray) -> np.ndarray:
     """The share of orderings of ``n`` and ``m`` untied values whose statistic is at least this one.
 
     An ordering is a lattice path from (0, 0) to (n, m); those that stay strictly inside the band
-    ``|i*m - j*n| < statistic*n*m`` are counted one row at a time (Hodges, 1958).
+    ``|i*m - j*n| < statistic*n*m`` are counted one row at a time (Hodges, 1958). Equal tests are counted once.
     """
-    n, m = sorted((n, m))
-    band = round(statistic * n * m)
-    if band == 0:
-        return 1.0
-    if statistic * math.sqrt(n * m / (n + m)) > KS_NEGLIGIBLE_FROM:
-        return 0.0
-    paths = np.zeros(m + 1)
-    paths[: (band - 1) // n + 1] = 1.0
-    halvings = 0
-    for i in range(1, n + 1):
-        row = paths[max(0, (i * m - band) // n + 1) : (i * m + band - 1) // n + 1]
-        if not row.size:
-            return 1.0
-        np.add.accumulate(row, out=row)
-        if row[-1] > 2.0**960:
-            row *= 2.0**-64
-            halvings += 64
-    numerator, denominator = float(paths[m]).as_integer_ratio()
-    orderings = denominator * math.comb(n + m, n)
-    return max(0, orderings - (numerator << halvings)) / orderings
-
-
-def asymptotic_ks_tail(statistic: float, n: int, m: int) -> float:
+    cases = np.array([-np.minimum(n, m), np.maximum(n, m), np.rint(statistic * n * m)], dtype=np.int64)
+    (n, m, band), case_of = np.unique(cases, axis=1, return_inverse=True)
+    n, tail = -n, (band == 0).astype(float)
+    countable = (band > 0) & (band <= KS_NEGLIGIBLE_FROM * np.sqrt(n * m * (n + m)))
+    widths = np.minimum(2 * band // n, m) + 1
+    width_classes = np.ceil(2 * np.log2(widths))
+    for width_class in np.unique(width_classes[countable]):
+        alike = np.flatnonzero(countable & (width_classes == width_class))
+        width = widths[alike].max()
+        for some in np.array_split(alike, math.ceil(len(alike) * width / POINTS_PER_STEP)):
+            tail[some] = _share_outside_band(band[some], n[some], m[some], width)
+    return tail[case_of.ravel()]
+
+
+@_elementwise
+def asymptotic_ks_tail(statistic: np.ndarray, n: np.ndarray, m: np.ndarray) -> np.ndarray:
     """Kolmogorov's limit distribution, with the size correction of Stephens (1970)."""
-    size = math.sqrt(n * m / (n + m))
-    scaled = (size + 0.12 + 0.11 / size) * statistic
-    if scaled < 0.2:
-        return 1.0
-    series = sum((-1) ** (j - 1) * math.exp(-2 * (j * scaled) ** 2) for j in range(1, 31))
-    return min(1.0, max(0.0, 2 * series))
+    size = np.sqrt(n * m / (n + m))
+    scaled, j = (size + 0.12 + 0.11 / size) * statistic, np.arange(1, 31)
+    series = np.exp(-2 * np.outer(scaled, j) ** 2) @ (-1.0) ** (j - 1)
+    return np.where(scaled < 0.2, 1.0, np.clip(2 * series, 0, 1))
 
 
-def ks_tail(statistic: float, n: float, m: float) -> float:
+@_elementwise
+def ks_tail(statistic: np.ndarray, n: np.ndarray, m: np.ndarray) -> np.ndarray:
     """The two-sided p-value of a two-sample statistic, exact where the samples are small enough."""
-    tail = exact_ks_tail if max(n, m) <= KS_EXACT_LIMIT else asymptotic_ks_tail
-    return tail(statistic, int(n), int(m))
+    tail, small = asymptotic_ks_tail(statistic, n, m), np.maximum(n, m) <= KS_EXACT_LIMIT
+    tail[small] = exact_ks_tail(statistic[small], n[small], m[small])
+    return tail
 
 
-def chi_square_tail(statistic: float, freedom: float) -> float:
+@_elementwise
+def chi_square_tail(statistic: np.ndarray, freedom: np.ndarray) -> np.ndarray:
     """The upper tail of the chi-squared distribution, which is a finite sum for whole degrees of freedom."""
-    half = statistic / 2
-    if half <= 0 or freedom < 1:
-        return 1.0
-    odd = int(freedom) % 2
-    powers = (i + odd / 2 for i in range(int(freedom) // 2))
-    terms = (math.exp(power * math.log(half) - half - math.lgamma(power + 1)) for power in powers)
-    return min(1.0, odd * math.erfc(math.sqrt(half)) + math.fsum(terms))
-
-
-def _per_test(tail, *arguments: Column | str) -> Column:
+    certain = (statistic <= 0) | (freedom < 1)
+    half = np.where(certain, 1.0, statistic / 2)
+    n_terms, odd = np.divmod(np.maximum(freedom, 0).astype(np.int64), 2)
+    test = np.repeat(np.arange(len(half)), n_terms)
+    twice_power = 2 * (np.arange(len(test)) - (np.cumsum(n_terms) - n_terms)[test]) + odd[test]
+    log_gamma = np.frompyfunc(math.lgamma, 1, 1)(np.arange(twice_power.max(initial=0) + 1) / 2 + 1).astype(float)
+    terms = np.exp(twice_power / 2 * np.log(half[test]) - half[test] - log_gamma[twice_power])
+    tail = odd * np.frompyfunc(math.erfc, 1, 1)(np.sqrt(half)).astype(float) + np.bincount(test, terms, len(half))
+    return np.where(certain, 1.0, np.minimum(tail, 1))
+
+
+def _per_test(tail: Callable, *arguments: Column | str) -> Column:
     """Apply a tail function to every row whose arguments are all present."""
 
     @F.pandas_udf("double")
     def p_value(*columns: pd.Series) -> pd.Series:
-        rows = np.column_stack(columns).astype(float).tolist()
-        return pd.Series([None if any(map(math.isnan, row)) else tail(*row) for row in rows], dtype=float)
+        return pd.Series(tail(*columns))
 
     return p_value(*arguments)
 

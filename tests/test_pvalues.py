@@ -1,6 +1,7 @@
 import itertools
 import math
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -34,6 +35,14 @@ def test_exact_ks_tail_neither_overflows_nor_underflows(statistic, n, m):
     assert exact_ks_tail(statistic, n, m) == pytest.approx(brute_force.exact_ks_p(statistic, n, m), abs=1e-11)
 
 
+def test_a_batch_of_unlike_tests_gives_each_its_own_tail():
+    rng = np.random.default_rng(1)
+    tests = [(rng.random() ** 2, *rng.integers(1, 150, 2).tolist()) for _ in range(400)] * 2
+    expected = [brute_force.exact_ks_p(*test) for test in tests] + [asymptotic_ks_tail(0.01, 20_000, 30_000), math.nan]
+    found = ks_tail(*np.transpose([*tests, (0.01, 20_000, 30_000), (math.nan, 0, 5)]))
+    assert found.tolist() == pytest.approx(expected, abs=1e-11, nan_ok=True)
+
+
 def test_a_p_value_of_exactly_five_percent_is_not_nudged_across_the_threshold():
     assert exact_ks_tail(1.0, 1, 39) == 0.05
     assert exact_ks_tail(13 / 14, 2, 14) == 0.05
