@@ -1,6 +1,8 @@
 """Session settings and the shared folder that holds intermediate results."""
 
+import atexit
 import math
+import shutil
 import sys
 import tempfile
 import uuid
@@ -21,7 +23,9 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 ROWS_PER_SLICE = "spark.driftwell.rowsPerSlice"
 BROADCAST_ROWS = "spark.driftwell.broadcastRows"
 CSV_LINE_BREAKS = "spark.driftwell.csvLineBreaks"
+OUTPUT_DIR = "spark.driftwell.outputDir"
 
+# The most cut points that are held and sent to tasks. Operators that load a slice into memory divide it further.
 MAX_SLICES = 65_536
 SLICES_PER_CORE = 4
 MAX_CONCURRENT_JOBS = 4
@@ -88,17 +92,24 @@ def slices_for_all_cores(spark: SparkSession, n_rows: int) -> int:
     return max(slice_count(spark, n_rows), min(SLICES_PER_CORE * spark.sparkContext.defaultParallelism, MAX_SLICES))
 
 
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="driftwell-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out: on a cluster, a machine's own disk is lost with it.
+    Only a local session may leave the setting out, since on a cluster a machine's own disk is lost with it. It then
+    gets a temporary folder that lasts as long as the process.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not context.master.startswith("local"):
+        if not folder and context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="driftwell-"))
+        context.setCheckpointDir(folder or _temporary_folder())
     return context.getCheckpointDir()
 
 
@@ -107,6 +118,12 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, name: str) -> str:
+    """Where a query keeps what it stores: under ``spark.driftwell.outputDir`` if that is set, else in a new folder."""
+    kept = spark.conf.get(OUTPUT_DIR, None)
+    return f"{kept}/{name}" if kept else scratch_folder(spark, name)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)

@@ -10,12 +10,21 @@ from driftwell.functions.cleaning import holds
 from driftwell.operators.prepare import is_usable, normalize_labels, null_faults
 from driftwell.schema import FEATURES, LABEL, RAW_KEY, READING_KEY
 from driftwell.session import CSV_LINE_BREAKS
-from driftwell.sources.tables import replacing, require
+from driftwell.sources.tables import replace_folder, require
 
 # Quotes are doubled as in RFC 4180, so a backslash is an ordinary character. An empty field is null; naming a
 # noncharacter as the null marker keeps Spark from reading a quoted empty string as null too.
 READ_OPTIONS = {"header": True, "escape": '"', "nullValue": "\uffff", "positiveInf": "inf", "negativeInf": "-inf"}
 WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+ROWS_PER_FILE = 250_000
+
+
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether any line leaves a quote open. This scan parses nothing, and splits large files."""
+    if stated := spark.conf.get(CSV_LINE_BREAKS, None):
+        return stated.lower() == "true"
+    quoted_lines = spark.read.text(path).where(F.col("value").contains('"'))
+    return not quoted_lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
 
 
 def read_csv(spark: SparkSession, path: str, types: Mapping[str, DataType] | None = None) -> DataFrame:
@@ -24,12 +33,12 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, DataType] | Non
     Inference costs a pass over the data and is skipped if no column needs it. A file whose header differs
     from the first one's is an error, not a source of swapped columns.
 
-    Since a quoted field may hold line breaks, each file is read by one task. If none does, setting
-    ``spark.driftwell.csvLineBreaks`` to false lets Spark split large files.
+    Large files are split over many tasks, unless a quoted field holds a line break. Setting
+    ``spark.driftwell.csvLineBreaks`` to true or false saves the scan that finds this out.
     """
     require(spark, path, "CSV input")
     types = types or {}
-    options = {**READ_OPTIONS, "multiLine": spark.conf.get(CSV_LINE_BREAKS, "true")}
+    options = {**READ_OPTIONS, "multiLine": _has_quoted_line_breaks(spark, path)}
     found = spark.read.csv(path, **options).schema
     if not set(found.names) <= set(types):
         found = spark.read.csv(path, inferSchema=True, **options).schema
@@ -39,7 +48,7 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, DataType] | Non
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write headered CSV files in place of any earlier output, keeping every digit and all padding."""
-    replacing(df, path).csv(path, **WRITE_OPTIONS)
+    replace_folder(df.sparkSession, path, df.write.options(**WRITE_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv)
 
 
 def write_readings(df: DataFrame, path: str, features: Sequence[str] = FEATURES, label: str = LABEL) -> None:

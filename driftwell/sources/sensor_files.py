@@ -3,7 +3,7 @@
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwell.functions.cleaning import holds, normalize_label
@@ -23,18 +23,18 @@ BYTE_ORDER_MARK = "\ufeff"
 def watch_folder(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the readings of the headered CSV files that arrive in a folder. ``file_id`` is the file's path.
 
-    Fields are taken by position and read as text, so that a bad one does not spoil the rest of its line.
+    Each file is read as one text, so it has to fit into a task's memory. Its lines are then parsed by all tasks.
     """
-    reader = stream_reader(spark, ", ".join(f"{name} string" for name in READING_COLUMNS), files_per_batch)
-    lines = reader.csv(path, header=True, escape='"')
-    return _typed(lines.withColumn("file_id", F.col("_metadata.file_path")), READING_COLUMNS)
+    files = stream_reader(spark, "csv_text string", files_per_batch).text(path, wholetext=True)
+    return archived_readings(files.withColumn("file_id", F.col("_metadata.file_path")))
 
 
 def archived_readings(files: DataFrame) -> DataFrame:
-    """The readings in a table or stream of archived files, by the same rules as :func:`watch_folder`."""
+    """The readings in a table or stream of files. Fields are taken by position, and a bad one spoils no other."""
     lines = files.select("file_id", F.posexplode(lines_of("csv_text")).alias("line_no", "line"))
     split = _dealt_out(lines.where("line_no > 0")).select("file_id", fields_of("line").alias("fields"))
-    return _typed(split, [F.get("fields", i) for i in range(len(READING_COLUMNS))])
+    numbers = [decimal_number(F.get("fields", i)).alias(name) for i, name in enumerate(FEATURES)]
+    return null_faults(split.select("file_id", *numbers, normalize_label(F.get("fields", len(FEATURES))).alias(LABEL)))
 
 
 def _dealt_out(lines: DataFrame) -> DataFrame:
@@ -42,11 +42,6 @@ def _dealt_out(lines: DataFrame) -> DataFrame:
     return lines.repartition(shuffle_tasks(lines.sparkSession), "file_id", F.expr(f"line_no div {LINES_PER_BLOCK}"))
 
 
-def _typed(lines: DataFrame, fields: Sequence[Column | str]) -> DataFrame:
-    numbers = [decimal_number(field).alias(name) for name, field in zip(FEATURES, fields)]
-    return null_faults(lines.select("file_id", *numbers, normalize_label(fields[-1]).alias(LABEL)))
-
-
 def check_lines(files: DataFrame, labels: Sequence[str] = KNOWN_LABELS) -> DataFrame:
     """Every line of archived files with the ``cause`` for rejecting it, which is null for a valid one.
 

@@ -1,9 +1,12 @@
 """Parquet tables on any file system that Spark can reach."""
 
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
@@ -13,10 +16,17 @@ from driftwell.session import local_table, shuffle_tasks
 BATCH_BYTES_PER_TASK = 128 << 20
 
 
+def _locate(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that holds a path, and the path in full."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(location)
+
+
 def _matches(spark: SparkSession, pattern: str) -> Sequence:
     """The Hadoop statuses of the files and folders that match a path or glob pattern."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(location) or []
+    file_system, location = _locate(spark, pattern)
+    return file_system.globStatus(location) or []
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -24,20 +34,49 @@ def exists(spark: SparkSession, path: str) -> bool:
     return len(_matches(spark, path)) > 0
 
 
-def finished_folders(spark: SparkSession, path: str) -> list[str]:
-    """The names of the folders directly under the path whose write has completed."""
-    return [marker.getPath().getParent().getName() for marker in _matches(spark, f"{path}/*/_SUCCESS")]
+def _hidden_beside(spark: SparkSession, path: str, role: str) -> str:
+    """A new path next to the given one, which Spark's readers pass over."""
+    _, location = _locate(spark, path)
+    stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    return f"{location.getParent().toString()}/.{location.getName()}.{role}-{stamp}"
 
 
-def replacing(df: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces earlier output at the path. It refuses a path that holds anything else."""
-    spark = df.sparkSession
+@contextmanager
+def _draft(spark: SparkSession, path: str) -> Iterator[str]:
+    """A folder of this call's own in which to prepare output for the path. What is left of it is removed."""
+    draft = _hidden_beside(spark, path, "draft")
+    try:
+        yield draft
+    finally:
+        file_system, location = _locate(spark, draft)
+        file_system.delete(location, True)
+
+
+def _publish(spark: SparkSession, draft: str, path: str) -> None:
+    file_system, target = _locate(spark, path)
+    previous = _locate(spark, _hidden_beside(spark, path, "previous"))[1] if file_system.exists(target) else None
+    if previous is not None and not file_system.rename(target, previous):
+        raise OSError(f"Could not set the earlier output at {path} aside")
+    if not file_system.rename(_locate(spark, draft)[1], target):
+        if previous is not None:
+            file_system.rename(previous, target)
+        raise OSError(f"Could not move the new output to {path}")
+
+
+def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None], own: str = "part-*") -> None:
+    """Have ``write`` fill a new folder, and only when it has succeeded, put that folder at the path.
+
+    So a failed write changes nothing, and a table can be rewritten from itself. Earlier output is never deleted: it
+    stays beside the path as ``.NAME.previous-TIME``. A path that holds other names than ``own`` ones is refused.
+    """
     found = _matches(spark, path)
     if len(found) > 0:
-        written = len(_matches(spark, path + "/{part-*,_*,.*.crc}"))
+        written = len(_matches(spark, f"{path}/{{{own},_*,.*.crc}}"))
         if not found[0].isDirectory() or len(_matches(spark, f"{path}/*")) > written:
             raise FileExistsError(f"{path} holds something other than earlier output, and will not be replaced")
-    return df.write.mode("overwrite")
+    with _draft(spark, path) as draft:
+        write(draft)
+        _publish(spark, draft, path)
 
 
 def require(spark: SparkSession, path: str, description: str) -> None:
@@ -89,7 +128,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> D
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Write a table in place of the last one and return what is now stored."""
-    replacing(df, path).parquet(path)
+    replace_folder(df.sparkSession, path, df.write.parquet)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -98,6 +137,13 @@ def replace_partitions(df: DataFrame, path: str, column: str) -> DataFrame:
 
     Meant for summaries and verdicts, which get one small file per partition.
     """
-    writer = df.repartition(df.sparkSession.sparkContext.defaultParallelism, column).write
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
-    return read_or_empty(df.sparkSession, path, df.schema).select(df.columns)
+    spark = df.sparkSession
+    with _draft(spark, path) as draft:
+        df.repartition(spark.sparkContext.defaultParallelism, column).write.partitionBy(column).parquet(draft)
+        if exists(spark, path):
+            for partition in _matches(spark, f"{draft}/{column}=*"):
+                name = partition.getPath().getName()
+                _publish(spark, f"{draft}/{name}", f"{path}/{name}")
+        else:
+            _publish(spark, draft, path)
+    return read_or_empty(spark, path, df.schema).select(df.columns)

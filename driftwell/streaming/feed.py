@@ -4,13 +4,13 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from driftwell.operators.classifier import Classifier
 from driftwell.schema import CAPTURED_AT, FEATURES, LABEL, READING_KEY, TABLE_SCHEMAS
-from driftwell.streaming.jobs import EPOCH, PerBatchJob
+from driftwell.streaming.jobs import PerBatchJob
 
 FEED_SCHEMA = TABLE_SCHEMAS["stream_readings"]
 
@@ -18,25 +18,42 @@ FEED_SCHEMA = TABLE_SCHEMAS["stream_readings"]
 READING_IDENTITY = (READING_KEY, "device_id", CAPTURED_AT, *FEATURES, LABEL)
 
 
+def _near_keys(batch: DataFrame) -> Column:
+    """A few ranges that cover the values of the first column, which a scan can use to skip files.
+
+    Numbers are grouped by the power of four in their distance from the highest, so a very old one widens no range.
+    """
+    key, age = F.col(batch.columns[0]), F.lit(None)
+    if isinstance(batch.schema[0].dataType, NumericType):
+        highest = batch.agg(F.max(key).cast("double")).first()[0]
+        age = F.rint(F.log(4.0, F.lit(highest) - key.cast("double") + 1))
+    ranges = batch.groupBy(age).agg(F.min(key), F.max(key)).collect()
+    return reduce(operator.or_, (key.between(low, high) for _, low, high in ranges), key.isNull())
+
+
 class Deduplication(PerBatchJob):
     """Stores each reading once, however long after the first delivery a repeat arrives.
 
     The table itself is the memory of what has been seen. ``dropDuplicates`` would hold every reading in the state
     store for ever, and would send all repeats of one reading to one task. Here repeats collapse before the shuffle,
-    and only the files whose range of the first column overlaps the micro-batch's are read back.
+    merged spans are sorted by the first column, and only the parts of them near the micro-batch's values are read back.
     """
 
     def __init__(self, feed: DataFrame, folder: str, columns: Sequence[str] = READING_IDENTITY):
         readings = feed.select(*columns)
         super().__init__(readings, folder, readings.schema)
 
+    def compact(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(rows.columns[0])
+
     def process(self, batch: DataFrame, epoch: int) -> None:
-        new = batch.distinct()
+        # Grouping turns -0.0 into 0.0, so the numbers are taken from one of the rows.
+        numbers = [name for name, kind in batch.dtypes if kind in ("double", "float")]
+        kept = [F.first(name).alias(f"_{name}") for name in numbers]
+        groups = batch.groupBy(batch.columns).agg(F.count("*"), *kept)
+        new = groups.withColumns({name: F.col(f"_{name}") for name in numbers}).select(batch.columns)
         if epoch > 0:
-            key = batch.columns[0]
-            lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-            nearby = F.col(key).between(lowest, highest) | F.col(key).isNull()
-            seen = self.table.read().where((F.col(EPOCH) < epoch) & nearby)
+            seen = self.table.read(last=epoch - 1).where(_near_keys(batch))
             same = reduce(operator.and_, (new[name].eqNullSafe(seen[name]) for name in batch.columns))
             new = new.join(seen, same, "anti")
         self.table.write(new, epoch)

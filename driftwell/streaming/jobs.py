@@ -4,8 +4,9 @@ After a failure, Spark runs the last micro-batch again under the same number. Ev
 to a place named by that number, so repeating it changes nothing.
 """
 
+import math
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,37 +14,61 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from driftwell.session import fitting_shuffle_width
-from driftwell.sources.tables import finished_folders, read_or_empty, replacing
+from driftwell.operators.prepare import union_all
+from driftwell.session import fitting_shuffle_width, local_table
+from driftwell.sources.tables import exists, read_or_empty, replace_folder
 
 EPOCH = "epoch"
 
+# The numbers of micro-batches that are merged into one folder. Each divides the next.
+MERGED_SPANS = (32, 1_024, 32_768, 1_048_576)
+
 
 @dataclass(frozen=True)
 class EpochTable:
-    """A Parquet table with one partition per micro-batch."""
+    """A Parquet table with one partition per micro-batch, from 0 on, that stays cheap to read as it ages.
+
+    Each span of ``MERGED_SPANS`` is merged through ``compact`` into a folder under ``_merged`` when it is complete.
+    :meth:`read` opens the longest spans and the few partitions after them, and lists nothing else. A folder appears
+    only once it is whole. Those that a span covers are left in place.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
+    compact: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def write(self, rows: DataFrame, epoch: int) -> None:
         """Store a micro-batch's rows in place of any that an earlier attempt at it left."""
-        partition = f"{self.path}/{EPOCH}={epoch}"
-        replacing(rows, partition).parquet(partition)
-
-    def read(self) -> DataFrame:
-        """All rows, with the ``epoch`` that wrote them."""
-        return read_or_empty(self.spark, self.path, StructType([*self.schema, StructField(EPOCH, LongType())]))
-
-    def read_epochs(self, first: int, last: int) -> DataFrame:
-        """The rows of some micro-batches that have been written, without listing the files of the others."""
-        paths = [f"{self.path}/{EPOCH}={epoch}" for epoch in range(first, last + 1)]
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def epochs(self) -> list[int]:
-        """The micro-batches that have been written completely."""
-        return [int(name.removeprefix(f"{EPOCH}=")) for name in finished_folders(self.spark, self.path)]
+        replace_folder(self.spark, self._folder(epoch, 1), rows.write.parquet)
+        for part, span in zip((1, *MERGED_SPANS), MERGED_SPANS):
+            if (epoch + 1) % span == 0:
+                first = epoch + 1 - span
+                merged = self.compact(self._load({start: part for start in range(first, epoch + 1, part)}))
+                replace_folder(self.spark, self._folder(first, span), merged.write.parquet)
+
+    def read(self, first: int = 0, last: float = math.inf) -> DataFrame:
+        """The rows of the micro-batches from ``first`` to ``last``, with the ``epoch`` that wrote them."""
+        spans = {}
+        while span := self._longest_span(first, last):
+            spans[first] = span
+            first += span
+        return self._load(spans)
+
+    def _longest_span(self, first: int, last: float) -> int | None:
+        fitting = (span for span in (*reversed(MERGED_SPANS), 1) if first % span == 0 and first + span - 1 <= last)
+        return next((span for span in fitting if exists(self.spark, self._folder(first, span))), None)
+
+    def _folder(self, first: int, span: int) -> str:
+        return f"{self.path}/{EPOCH}={first}" if span == 1 else f"{self.path}/_merged/{first}-{first + span - 1}"
+
+    def _load(self, spans: Mapping[int, int]) -> DataFrame:
+        schema = StructType([*self.schema, StructField(EPOCH, LongType())])
+        single = [self._folder(first, span) for first, span in spans.items() if span == 1]
+        merged = [self._folder(first, span) for first, span in spans.items() if span > 1]
+        sources = [(single, {"basePath": self.path}), (merged, {})]
+        parts = [self.spark.read.schema(schema).options(**how).parquet(*folders) for folders, how in sources if folders]
+        return union_all(parts or [local_table(self.spark, [], schema)])
 
 
 class StreamJob(ABC):
@@ -90,7 +115,11 @@ class PerBatchJob(StreamJob):
 
     def __init__(self, stream: DataFrame, folder: str, schema: StructType):
         super().__init__(stream, folder)
-        self.table = EpochTable(self.spark, self.result_path, schema)
+        self.table = EpochTable(self.spark, self.result_path, schema, self.compact)
+
+    def compact(self, rows: DataFrame) -> DataFrame:
+        """The form in which the rows of many micro-batches are kept together."""
+        return rows
 
     @abstractmethod
     def process(self, batch: DataFrame, epoch: int) -> None:
@@ -106,33 +135,22 @@ class PerBatchJob(StreamJob):
 class UpsertJob(PerBatchJob):
     """Keeps a table of a streaming aggregation, by writing only the keys that each micro-batch changes.
 
-    Every ``snapshot_every`` micro-batches the changes are merged into a snapshot, so that reading the table costs
-    no more as the job grows older.
+    A merged span is a snapshot with the last row of each key, so old updates are not read again.
     """
 
-    snapshot_every = 50
-
     def __init__(self, aggregated: DataFrame, keys: Sequence[str], folder: str):
         super().__init__(aggregated, folder, aggregated.schema)
         self.keys = keys
-        self.snapshots = EpochTable(self.spark, f"{folder}/snapshots", aggregated.schema)
 
     def process(self, batch: DataFrame, epoch: int) -> None:
         self.table.write(batch, epoch)
-        if (epoch + 1) % self.snapshot_every == 0 and epoch not in self.snapshots.epochs():
-            self.snapshots.write(self.merged(), epoch)
-
-    def merged(self) -> DataFrame:
-        """The last row of each key, from the newest snapshot and the changes since."""
-        newest = max(self.snapshots.epochs(), default=-1)
-        rows = self.table.read().where(F.col(EPOCH) > newest)
-        if newest >= 0:
-            rows = rows.unionByName(self.snapshots.read_epochs(newest, newest).withColumn(EPOCH, F.lit(newest)))
+
+    def compact(self, rows: DataFrame) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(EPOCH)))
-        return rows.withColumn("_place", place).where("_place = 1").drop("_place", EPOCH)
+        return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
     def writer(self) -> DataStreamWriter:
         return super().writer().outputMode("update")
 
     def result(self) -> DataFrame:
-        return self.merged()
+        return self.compact(self.table.read()).drop(EPOCH)

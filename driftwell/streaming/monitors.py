@@ -17,7 +17,7 @@ from driftwell.operators.profile import moments
 from driftwell.reporting import log_table
 from driftwell.schema import CAPTURED_AT, FEATURES
 from driftwell.session import local_table
-from driftwell.streaming.jobs import PerBatchJob, UpsertJob
+from driftwell.streaming.jobs import EPOCH, PerBatchJob, UpsertJob
 
 log = logging.getLogger(__name__)
 
@@ -75,7 +75,7 @@ class FileMonitor(PerBatchJob):
 
     def process(self, batch: DataFrame, epoch: int) -> None:
         self.table.write(self._profiles(batch, epoch), epoch)
-        profiles = self.table.read_epochs(epoch, epoch)
+        profiles = self.table.read(epoch, epoch).drop(EPOCH)
         log_table(f"Batch {epoch}", profiles.orderBy(F.desc("alert")))
         if alerts := profiles.where("alert").count():
             log.warning("Batch %d raised %d alert(s)", epoch, alerts)

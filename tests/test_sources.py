@@ -1,14 +1,17 @@
 """CSV hand-offs, sensor files and label codes. All file contents here are made up."""
 
+import random
+from functools import partial
+
 import pytest
 from pyspark.errors import PySparkException
 
 from driftwell.operators.prepare import encode_labels, label_codes
 from driftwell.schema import FEATURES
-from driftwell.session import CSV_LINE_BREAKS, local_table
+from driftwell.session import local_table
 from driftwell.sources.csv_tables import read_csv, read_raw_export, read_readings, write_csv, write_readings
 from driftwell.sources.sensor_files import archived_readings, validate_files, watch_folder
-from driftwell.sources.tables import load_table
+from driftwell.sources.tables import load_table, replace_partitions, replace_table
 from driftwell.streaming.jobs import AppendJob
 from tests import brute_force
 from tests.helpers import INF, NAN, READINGS, assert_rows, settings, table
@@ -69,9 +72,28 @@ def test_only_earlier_output_is_ever_replaced(spark, tmp_path):
     assert notes.read_text() == "keep"
 
 
+@pytest.mark.parametrize(
+    "write, read",
+    [(replace_table, "parquet"), (partial(replace_partitions, column="part"), "parquet"), (write_csv, "csv")],
+)
+def test_a_failed_write_leaves_the_earlier_output_as_it_was(spark, tmp_path, write, read):
+    write(spark.range(3).selectExpr("string(id) AS x", "1 AS part"), f"{tmp_path}/table")
+    broken = spark.range(9).selectExpr("IF(id < 8, 'new', raise_error('broken on purpose')) AS x", "1 AS part")
+    with pytest.raises(Exception, match="broken on purpose"):
+        write(broken, f"{tmp_path}/table")
+    assert_rows(spark.read.load(f"{tmp_path}/table", read, header=True).select("x"), ["0", "1", "2"])
+
+
+def test_a_table_can_be_rewritten_from_itself_and_its_earlier_state_is_kept(spark, tmp_path):
+    stored = replace_table(spark.range(3), f"{tmp_path}/my table")
+    assert_rows(replace_table(stored.selectExpr("id + 1 AS id"), f"{tmp_path}/my table"), [(1,), (2,), (3,)])
+    (previous,) = tmp_path.glob(".my table.previous-*")
+    assert_rows(spark.read.parquet(*map(str, previous.glob("part-*"))), [(0,), (1,), (2,)])
+
+
 def test_a_large_file_is_split_if_fields_hold_no_line_breaks(spark, tmp_path):
-    (tmp_path / "large.csv").write_text("x\n" + "1\n" * 2_000)
-    with settings(spark, {CSV_LINE_BREAKS: False, "spark.sql.files.maxPartitionBytes": 1_000}):
+    (tmp_path / "large.csv").write_text("x\n" + '"1"\n' * 2_000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1_000}):
         df = read_csv(spark, str(tmp_path))
         assert df.rdd.getNumPartitions() > 1 and df.count() == 2_000
 
@@ -92,6 +114,19 @@ def test_a_watched_folder_and_the_archive_give_the_same_readings(spark, odd_dir,
     assert_rows(numbered, archived_readings(load_table(spark, odd_dir, "stream_files")).collect())
 
 
+def test_a_lone_carriage_return_or_an_open_quote_spoils_nothing_in_a_watched_folder(spark, tmp_path):
+    draw, parts = random.Random(0), ["1", "2.5", ",", ",", '"', "\r", "\n", "\r\n", " ", "dark"]
+    texts = [f'{HEADER}\n1,2,3,4,a\rb\n1,"2,3,4,clear\n', *("".join(draw.choices(parts, k=200)) for _ in range(20))]
+    (tmp_path / "inbox").mkdir()
+    for number, text in enumerate(texts):
+        (tmp_path / "inbox" / f"file-{number}.csv").write_bytes(text.encode())
+    watched = AppendJob(watch_folder(spark, f"{tmp_path}/inbox"), f"{tmp_path}/out").catch_up()
+    by_hand = [(1.0, 2.0, 3.0, 4.0, "a\rb"), (1.0, None, 3.0, 4.0, "clear")]
+    assert_rows(watched.where("file_id LIKE '%file-0.csv'").drop("file_id"), by_hand)
+    archive = local_table(spark, enumerate(texts), "file_id long, csv_text string")
+    assert_rows(watched.drop("file_id"), archived_readings(archive).drop("file_id").collect())
+
+
 def test_bad_lines_are_quarantined_under_their_first_cause(spark, tmp_path):
     lines = {"1,2,3": "bad_width", "-1,2,3,4,glare": "bad_value", "1,2,3,4,glare": "bad_label", "1,2,3,4, Dark": None}
     files = [(1, "\n".join([HEADER, *lines])), (2, f"{HEADER.upper()}\n1,2,3,4,dark"), (3, "")]
