@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from driftwell.functions.cleaning import all_finite, holds
 from driftwell.operators.evaluation import confusion_counts, overall_scores
 from driftwell.operators.prepare import class_sizes, usable_rows
+from driftwell.operators.sampling import flag_sample
 from driftwell.schema import FEATURES, LABEL, SEED
-from driftwell.session import local_table, materialize, run_concurrently, slice_count, use_all_cores
+from driftwell.session import local_table, run_concurrently, slice_count, use_all_cores
+from driftwell.sources.tables import replace_folder
 
 # A forest keeps a count for every class in every bin of every node, which rules out very many classes.
 MAX_CLASSES = 1_000
@@ -34,13 +36,20 @@ GROVE_SEED_STEP = 1_000_003
 
 # With fewer rows than this, a task spends more on sending its node statistics than on gathering them.
 MIN_ROWS_PER_TASK = 2_000
+TASKS_FOR_A_SMALL_TABLE = 4
+EQUAL_ROWS_PER_BLOCK = 1_000
 
 DESCRIPTION_SCHEMA = "features array<string>, labels array<string>, training_samples long, groves int"
 
 
 @dataclass(frozen=True)
 class Forest:
-    """How the forest is grown. Trees are bootstrapped and split by Gini impurity."""
+    """How the forest is grown. Trees are bootstrapped and split by Gini impurity.
+
+    The model depends on the rows and on these settings, and not on the rows' order or the size of the cluster.
+    ``max_training_rows`` is off by default. If set, a larger table is learnt from a seeded sample of about that size,
+    which has the same share of every class, rounded up.
+    """
 
     trees: int = 150
     max_depth: int = 10
@@ -48,6 +57,7 @@ class Forest:
     # Candidate thresholds per feature, placed at its quantiles.
     bins: int = 64
     seed: int = SEED
+    max_training_rows: int | None = None
 
     def groves(self) -> list[RandomForestClassifier]:
         """The estimators that together grow all the trees."""
@@ -78,6 +88,19 @@ class Scores(NamedTuple):
     accuracy: float | None
     f1_weighted: float | None
 
+    @classmethod
+    def of(cls, confusion: DataFrame) -> "Scores":
+        """The scores that follow from confusion counts."""
+        scores = overall_scores(confusion).first()
+        return cls(scores.n_judged, scores.accuracy, scores.f1_weighted)
+
+
+def _numbered_copies(rows: DataFrame) -> DataFrame:
+    """Make rows distinct by numbering equal ones in ``_copy_no``. Many equal rows are expanded in bounded blocks."""
+    blocks = rows.groupBy(rows.columns).agg(F.expr(f"sequence(count(*), 1, -{EQUAL_ROWS_PER_BLOCK}) AS _lasts"))
+    numbers = F.expr(f"explode(sequence(greatest(_last - {EQUAL_ROWS_PER_BLOCK - 1}, 1), _last)) AS _copy_no")
+    return blocks.select(*rows.columns, F.explode("_lasts").alias("_last")).select(*rows.columns, numbers)
+
 
 def _with_vector(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="_vector", handleInvalid="keep").transform(df)
@@ -104,6 +127,11 @@ class Classifier:
             raise ValueError("No usable training rows: each needs a label and finite features")
         if len(sizes) > MAX_CLASSES:
             raise ValueError(f"{label} has over {MAX_CLASSES} distinct values, too many for a class label")
+        rows, share = _numbered_copies(rows), (forest.max_training_rows or math.inf) / sum(sizes.values())
+        if share < 1:
+            sampled = flag_sample(rows, rows.columns, lambda size: F.ceil(size * share), [label], forest.seed, "train")
+            rows = sampled.where("selected").select(rows.columns)
+            sizes = {name: math.ceil(size * share) for name, size in sizes.items()}
         n_rows = sum(sizes.values())
 
         code = F.array_position(F.lit(list(sizes)), F.col(label)) - 1
@@ -111,14 +139,19 @@ class Classifier:
         # Stating the number of classes saves MLlib a pass to find it, and lets it fit a single class.
         classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(sizes))}}
         slices, cores = slice_count(spark, n_rows), spark.sparkContext.defaultParallelism
-        tasks = max(slices, min(cores // 2, math.ceil(n_rows / MIN_ROWS_PER_TASK)))
-        coded = rows.repartition(tasks).select(
+        tasks = max(slices, min(TASKS_FOR_A_SMALL_TABLE, math.ceil(n_rows / MIN_ROWS_PER_TASK)))
+        # MLlib ties bootstrap weights to a row's place in its partition, so that place must follow from the row alone.
+        # A lost partition is then rebuilt exactly as it was, and the cache needs no copy in the shared folder.
+        placed = rows.repartition(tasks, *rows.columns).sortWithinPartitions(rows.columns)
+        coded = placed.select(
             *features, code.cast("double").alias("_code", metadata=classes), weights[code].alias("_weight")
-        )
-        # MLlib reads its input several times, and ties bootstrap weights to a row's place in its partition.
-        examples = _with_vector(materialize(coded), features)
-        fits = [partial(grove.fit, examples) for grove in forest.groves()]
-        groves = run_concurrently(spark, fits) if slices < 2 * cores else [fit() for fit in fits]
+        ).persist()
+        try:
+            coded.count()
+            fits = [partial(grove.fit, _with_vector(coded, features)) for grove in forest.groves()]
+            groves = run_concurrently(spark, fits) if slices < 2 * cores else [fit() for fit in fits]
+        finally:
+            coded.unpersist()
         return cls(list(features), list(sizes), n_rows, groves)
 
     @classmethod
@@ -129,10 +162,15 @@ class Classifier:
         return cls(*description, run_concurrently(spark, loads))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model to a new path. Its description comes last, so a half-written model cannot be loaded."""
-        run_concurrently(spark, [partial(grove.save, f"{path}/grove-{no}") for no, grove in enumerate(self.groves)])
-        description = (self.features, self.labels, self.training_samples, len(self.groves))
-        local_table(spark, [description], DESCRIPTION_SCHEMA).write.parquet(f"{path}/description")
+        """Write the model in place of any earlier one. A half-written model is never seen at the path."""
+        facts = (self.features, self.labels, self.training_samples, len(self.groves))
+        description = local_table(spark, [facts], DESCRIPTION_SCHEMA)
+
+        def write(folder: str) -> None:
+            writes = [partial(grove.save, f"{folder}/grove-{no}") for no, grove in enumerate(self.groves)]
+            run_concurrently(spark, [*writes, partial(description.write.parquet, f"{folder}/description")])
+
+        replace_folder(spark, path, write, own="grove-*,description")
 
     @property
     def importances(self) -> dict[str, float]:
@@ -174,5 +212,4 @@ class Classifier:
 
     def evaluate(self, df: DataFrame, label: str = LABEL) -> Scores:
         """Accuracy and weighted F1 on the usable rows of a table."""
-        scores = overall_scores(self.confusion(df, label)).first()
-        return Scores(scores.n_judged, scores.accuracy, scores.f1_weighted)
+        return Scores.of(self.confusion(df, label))

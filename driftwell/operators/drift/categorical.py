@@ -24,8 +24,9 @@ def category_counts(samples: Samples, column: str = LABEL) -> DataFrame:
     Nulls give a row with counts of 0, so that a group without any category is still reported.
     """
     sums = [F.expr(f"IF(cell_0 IS NULL, 0, sum({side})) AS {side}") for side in ("b", "c")]
-    counts = samples.pool([], [column]).rows.groupBy(*samples.by, "cell_0").agg(*sums)
-    return _with_totals(counts.withColumnRenamed("cell_0", column), samples.by)
+    pool = samples.pool([], [column])
+    counts = pool.rows.groupBy(*pool.by, "cell_0").agg(*sums)
+    return _with_totals(counts.select(*pool.named_groups, F.col("cell_0").alias(column), "b", "c"), samples.by)
 
 
 def period_counts(baseline_sizes: DataFrame, period_sizes: DataFrame, period: str, column: str = LABEL) -> DataFrame:

@@ -9,9 +9,12 @@ the two cumulative distributions inside each cell. A cell has to be opened, and
 * it holds a bin edge or an end of the range (the stability index).
 
 Every other cell is replaced by one point per side, at that side's mean, and all those measures stay exact.
+
+Cells follow a fixed logarithmic grid, so no scan is spent on choosing them: one scan counts the cells, and a second
+fetches the values of the open ones.
 """
 
-import math
+import statistics
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -19,28 +22,25 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from driftwell.functions import divergence
-from driftwell.operators.drift.values import Pool, count_values
-from driftwell.operators.ordering import (
-    SLICE,
-    accumulate,
-    find_cuts,
-    quantile_cuts,
-    split_off_large_groups,
-    with_slices,
-)
+from driftwell.operators.drift.values import EVERYTHING, Pool, Wanted, count_values
+from driftwell.operators.joins import measured
+from driftwell.operators.ordering import accumulate, find_cuts, split_off_large_groups, with_slices
 from driftwell.operators.prepare import union_all
-from driftwell.session import MAX_SLICES, materialize, rows_per_slice, slice_count
+from driftwell.session import materialize, rows_per_slice
 
 # A numeric column with no more distinct values than this keeps them all, and can be tested as categorical.
 MAX_NUMERIC_CATEGORIES = 20
 
-# Condensing takes two more scans, so a table must fill this many slices for it to pay off.
-MIN_CONDENSED_SLICES = 8
-
-# It also needs groups that are few and large: many would have more cells than a task can combine.
+# Condensing needs groups that are few and large: many would have more cells than a task can combine.
 MAX_CONDENSED_GROUPS = 1_000
 MIN_GROUP_SHARE_OF_SLICE = 0.1
-MAX_CELLS = 500_000
+
+# The grid has this many cells for each factor of e in the distance from a typical value, taken from so many rows.
+CELLS_PER_E = 128
+TYPICAL_ROWS = 101
+
+# An open cell is one 8-byte key.
+MAX_BROADCAST_CELLS = 1_000_000
 
 _CELL = ["column_no", "cell"]
 
@@ -50,7 +50,7 @@ class ValueCounts:
     """The result of :func:`~driftwell.operators.drift.values.count_values`, sliced at ``cuts`` if it is large.
 
     If cells were condensed, ``b_spread`` is the baseline's sum of squares around the point that stands for one, and
-    ``distinct`` has the true ``n_distinct`` of each group and column.
+    ``distinct`` has the true ``n_distinct`` of each group and column, if that is wanted.
     """
 
     counts: DataFrame
@@ -58,55 +58,78 @@ class ValueCounts:
     distinct: DataFrame | None = None
 
 
-def count_in_parts(pool: Pool, decide_at: float | None = None) -> list[ValueCounts]:
+def count_in_parts(pool: Pool, wanted: Wanted = EVERYTHING) -> list[ValueCounts]:
     """Count groups that are independent of each other, taking small ones apart from large ones.
 
-    Small groups are shuffled just once, as whole rows.
+    Small groups are shuffled just once, as whole rows. Telling them apart reads only the group columns.
     """
-    if not pool.by or _fits_a_slice(pool) or _has_few_large_groups(pool):
-        return [count_together(pool, decide_at)]
-    small, large = split_off_large_groups(pool.rows, pool.by, len(pool.columns))
+    if _fits_a_slice(pool):
+        return [_count_whole(pool)]
+    sizes = None if pool.few_groups else materialize(pool.rows.groupBy(pool.by).count())
+    if sizes is None or _are_few_and_large(sizes):
+        return [_count_condensed(pool, wanted)]
+    small, large = split_off_large_groups(pool.rows, sizes, len(pool.columns))
     parts = [ValueCounts(_uncondensed(replace(pool, rows=small).values, pool.by))]
-    return parts if large is None else [*parts, count_together(replace(pool, rows=large), decide_at)]
+    return parts if large is None else [*parts, count_together(replace(pool, rows=materialize(large)), wanted)]
 
 
-def count_together(pool: Pool, decide_at: float | None = None, shared_baseline: bool = False) -> ValueCounts:
+def count_together(pool: Pool, wanted: Wanted = EVERYTHING, shared_baseline: bool = False) -> ValueCounts:
     """Count the values in the cheapest way that suits their number, with all groups sliced alike.
 
     With ``shared_baseline``, the baseline's rows have null group columns and belong to every group.
     """
-    by, values, n_columns, (n_rows, n_groups) = pool.by, pool.values, len(pool.columns), pool.size
-    if _fits_a_slice(pool):
-        # A whole column fits into one task, so this one shuffle serves both the counting and the sorting.
-        return ValueCounts(_uncondensed(values.repartitionById(n_columns, "column_no"), by))
+    return _count_whole(pool) if _fits_a_slice(pool) else _count_condensed(pool, wanted, shared_baseline)
 
-    plain = _uncondensed(values, by)
-    if slice_count(values.sparkSession, n_rows) < MIN_CONDENSED_SLICES or not _has_few_large_groups(pool):
-        cuts = find_cuts(values, "value", n_rows * n_columns)
-        return ValueCounts(with_slices(plain, "value", cuts), cuts)
 
-    n_cells = min(n_columns * math.isqrt(n_rows), MAX_CELLS // n_groups, MAX_SLICES)
-    placed = with_slices(values, "value", quantile_cuts(values, "value", n_rows * n_columns, n_cells) or [0.0])
-    counts = materialize(_condense(placed.withColumnRenamed(SLICE, "cell"), by, decide_at, shared_baseline))
-    remaining = [size for _, size in counts.groupBy("column_no").count().collect()]
-    cuts = find_cuts(counts, "value", sum(remaining), largest_group=max(remaining))
-    return ValueCounts(with_slices(counts, "value", cuts), cuts, _distinct(plain, by, shared_baseline))
+def _fits_a_slice(pool: Pool) -> bool:
+    """This stops reading as soon as it has seen more than a slice."""
+    return not pool.rows.select("b").offset(rows_per_slice(pool.rows.sparkSession)).take(1)
 
 
-def _fits_a_slice(pool: Pool) -> bool:
-    return pool.size.n_rows <= rows_per_slice(pool.rows.sparkSession)
+def _are_few_and_large(sizes: DataFrame) -> bool:
+    n_groups, mean_rows = sizes.agg(F.count("*"), F.avg("count")).first()
+    large_group = rows_per_slice(sizes.sparkSession) * MIN_GROUP_SHARE_OF_SLICE
+    return n_groups <= MAX_CONDENSED_GROUPS and mean_rows >= large_group
+
+
+def _count_whole(pool: Pool) -> ValueCounts:
+    """A whole column fits into one task, so this one shuffle serves both the counting and the sorting."""
+    return ValueCounts(_uncondensed(pool.values.repartitionById(len(pool.columns), "column_no"), pool.by))
 
 
-def _has_few_large_groups(pool: Pool) -> bool:
-    large_group = rows_per_slice(pool.rows.sparkSession) * MIN_GROUP_SHARE_OF_SLICE
-    return pool.size.n_groups <= min(MAX_CONDENSED_GROUPS, pool.size.n_rows / large_group)
+def _count_condensed(pool: Pool, wanted: Wanted, shared_baseline: bool = False) -> ValueCounts:
+    values, distinct = pool.values, None
+    if wanted.distinct:
+        # All values have to be counted anyway, so the cells come from those counts and the input is read just once.
+        values = materialize(_uncondensed(values, pool.by))
+        distinct = _distinct(values, pool.by, shared_baseline)
+    counts = materialize(_condense(_on_grid(values, pool), pool.by, wanted, shared_baseline))
+    remaining = [size for _, size in counts.groupBy("column_no").count().collect()]
+    cuts = find_cuts(counts, "value", sum(remaining), largest_group=max(remaining))
+    return ValueCounts(with_slices(counts, "value", cuts), cuts, distinct)
 
 
 def _uncondensed(values: DataFrame, by: Sequence[str]) -> DataFrame:
     return count_values(values, by).withColumn("b_spread", F.lit(0.0))
 
 
-def _condense(placed: DataFrame, by: Sequence[str], decide_at: float | None, shared_baseline: bool) -> DataFrame:
+def _on_grid(values: DataFrame, pool: Pool) -> DataFrame:
+    """Add each value's ``offset`` from a typical one of its column, and its ``cell``, which never falls as it rises.
+
+    The typical values affect only how many cells have to be opened.
+    """
+    seen = pool.values.select("column_no", "value").take(TYPICAL_ROWS * len(pool.columns))
+    typical = [
+        statistics.median_low([row.value for row in seen if row.column_no == no and row.value is not None] or [0.0])
+        for no in range(len(pool.columns))
+    ]
+    # The logarithm of the smallest double is above -745.
+    cell = f"IF(offset = 0, 0D, signum(offset) * rint((ln(abs(offset)) + 746) * {CELLS_PER_E}))"
+    offset = F.col("value") - F.lit(typical)[F.col("column_no")]
+    return values.withColumn("offset", offset).withColumn("cell", F.expr(cell))
+
+
+def _condense(placed: DataFrame, by: Sequence[str], wanted: Wanted, shared_baseline: bool) -> DataFrame:
     """The counts of the values in open cells and of all categories, and two points for every other cell."""
     is_number = F.expr("value IS NOT NULL AND category IS NULL")
     cells = materialize(
@@ -117,20 +140,24 @@ def _condense(placed: DataFrame, by: Sequence[str], decide_at: float | None, sha
             F.expr("sum(c) AS c"),
             F.expr("sum(b * value) AS b_mass"),
             F.expr("sum(c * value) AS c_mass"),
-            F.expr("coalesce(var_pop(IF(b > 0, value, NULL)) * sum(b), 0) AS b_spread"),
+            F.expr("greatest(sum(b * offset * offset) - try_divide(pow(sum(b * offset), 2), sum(b)), 0) AS b_spread"),
             F.expr("min(value) AS lowest"),
             F.expr("max(value) AS highest"),
         )
     )
-    compared = _with_baseline(cells, by) if shared_baseline else cells
-    # At most one row per column and cut.
-    opened = F.broadcast(materialize(_cells_to_open(compared, by, decide_at).withColumn("opened", F.lit(True))))
-    wanted = placed.join(opened, _CELL, "left").where(F.col("opened") | ~is_number)
-    exact = _uncondensed(wanted, by)
+    needed = _cells_to_open(_with_baseline(cells, by) if shared_baseline else cells, by, wanted)
+    # A cell is opened for the group that needs it, and for a shared baseline, whose null groups do not enter the hash.
+    key = F.xxhash64(*by, *_CELL)
+    keys = F.array(key, F.xxhash64(*_CELL)) if shared_baseline else F.array(key)
+    opened = materialize(needed.select(F.explode(keys).alias("opened")).distinct())
+    if opened.count() <= MAX_BROADCAST_CELLS:
+        opened = F.broadcast(opened)
+    exact = placed.join(opened, key == F.col("opened"), "left").where(F.isnotnull("opened") | ~is_number)
+    exact = exact.drop("offset", "cell", "opened") if wanted.distinct else _uncondensed(exact, by)
 
     means = "stack(2, b_mass, b, 0L, b_spread, c_mass, 0L, c, 0D) AS (mass, b_rows, c_rows, spread)"
     points = (
-        cells.join(opened, _CELL, "anti")
+        cells.join(opened, key == F.col("opened"), "anti")
         .selectExpr(*by, "column_no", "lowest", "highest", means)
         .where("b_rows + c_rows > 0")
         .groupBy(*by, "column_no", F.expr("least(greatest(mass / (b_rows + c_rows), lowest), highest) AS value"))
@@ -140,16 +167,16 @@ def _condense(placed: DataFrame, by: Sequence[str], decide_at: float | None, sha
 
 
 def _with_baseline(cells: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add the shared baseline's cells to those of each group. The number of groups has been checked."""
+    """Add the shared baseline's cells to those of each group."""
     own = cells.where("c > 0")
-    copies = cells.where("b > 0").drop(*by).join(F.broadcast(own.select(*by, "column_no").distinct()), "column_no")
+    copies = cells.where("b > 0").drop(*by).join(measured(own.select(*by, "column_no").distinct()), "column_no")
     sums = [F.sum(name).alias(name) for name in ("b", "c", "b_mass", "b_spread")]
     merged = union_all([own, copies]).groupBy(*by, *_CELL)
     return merged.agg(*sums, F.expr("min(lowest) AS lowest"), F.expr("max(highest) AS highest"))
 
 
-def _cells_to_open(cells: DataFrame, by: Sequence[str], decide_at: float | None) -> DataFrame:
-    """The cells that matter to any group. A window here has at most one row per cut."""
+def _cells_to_open(cells: DataFrame, by: Sequence[str], wanted: Wanted) -> DataFrame:
+    """The cells that matter to each group. A window here has at most one row per cell of the grid."""
     keys = [*by, "column_no"]
     before = {"b_below": ("sum", "b"), "c_below": ("sum", "c"), "previous": ("max", "highest")}
     totals = {"n": ("sum", "b"), "m": ("sum", "c"), "mass": ("sum", "b_mass"), "n_cells": ("sum", F.lit(1))}
@@ -164,11 +191,12 @@ def _cells_to_open(cells: DataFrame, by: Sequence[str], decide_at: float | None)
     column = Window.partitionBy(keys)
     may_peak = F.expr("greatest(high, -low)") > F.max(F.abs("start")).over(column)
     may_cross = F.expr("low < 0 AND high > 0")
-    if decide_at is not None:
-        may_cross &= _undecided(column, decide_at)
-    on_edge = (divergence.bin_no("lowest") != divergence.bin_no("highest")) | F.expr("lowest = lo OR highest = hi")
+    if not wanted.distance:
+        may_cross &= wanted.distance_limit is not None and _undecided(column, wanted.distance_limit)
+    first_bin, last_bin = (divergence.bin_no(end, bins=wanted.bins) for end in ("lowest", "highest"))
+    on_edge = (first_bin != last_bin) | F.expr("lowest = lo OR highest = hi")
     needed = may_peak | may_cross | on_edge | (F.col("n_cells") <= MAX_NUMERIC_CATEGORIES)
-    return bounded.withColumn("needed", needed).where("needed AND lowest < highest").select(_CELL).distinct()
+    return bounded.withColumn("needed", needed).where("needed AND lowest < highest").select(*by, *_CELL)
 
 
 def _undecided(column: WindowSpec, limit: float) -> Column:
@@ -181,7 +209,6 @@ def _undecided(column: WindowSpec, limit: float) -> Column:
 
 
 def _distinct(counts: DataFrame, by: Sequence[str], shared_baseline: bool) -> DataFrame:
-    """This needs every value shuffled, but not sorted, and is pruned from any plan that does not use it."""
     if not shared_baseline:
         return counts.groupBy(*by, "column_no").agg(F.count("value").alias("n_distinct"))
     keyed = counts.withColumn("key", F.struct("value", "category"))

@@ -11,7 +11,14 @@ from driftwell.functions.rounding import reported
 from driftwell.operators.drift.counting import MAX_NUMERIC_CATEGORIES
 from driftwell.operators.drift.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
-REPORT_TESTS = ("wasserstein", "jensen_shannon", "ks", "chi_square", "z")
+# The tests of the column report, each with a measure that is null for a column that it cannot be run on.
+REPORT_TESTS = {
+    "wasserstein": "ks_statistic",
+    "jensen_shannon": "n_categories",
+    "ks": "ks_statistic",
+    "chi_square": "n_categories",
+    "z": "z",
+}
 VOTE_COLUMNS = ("ks_drifted", "psi_drifted", "report_drifted", "votes", "retrain")
 
 # The wording of a verdict: one phrase for each detector that votes, or else the last.
@@ -25,13 +32,15 @@ def _test_name(limits: Thresholds, tests: Mapping[str, str]) -> Column:
     """The test that suits a column, given the size of its baseline and its number of distinct values."""
     unknown = set(tests.values()) - set(REPORT_TESTS)
     if unknown:
-        raise ValueError(f"Unknown tests {sorted(unknown)}; choose from {REPORT_TESTS}")
+        raise ValueError(f"Unknown tests {sorted(unknown)}; choose from {list(REPORT_TESTS)}")
     if limits.few_values > MAX_NUMERIC_CATEGORIES:
         raise ValueError(f"few_values can be at most {MAX_NUMERIC_CATEGORIES}; name the column as categorical instead")
     continuous = f"is_numeric AND coalesce(n_categories > {limits.few_values}, true)"
     choice = F.when(F.expr("n_baseline = 0 OR n_compared = 0"), None)
     for column, test in tests.items():
-        choice = choice.when(F.col("column_name") == column, test)
+        refusal = F.raise_error(f"The {test} test does not suit the kind or the number of the values of {column}")
+        checked = F.when(F.isnull(REPORT_TESTS[test]), refusal).otherwise(test)
+        choice = choice.when(F.col("column_name") == column, checked)
     return choice.otherwise(
         F.expr(
             f"""CASE WHEN n_baseline > {limits.large_baseline} THEN IF({continuous}, 'wasserstein', 'jensen_shannon')
@@ -42,23 +51,37 @@ def _test_name(limits: Thresholds, tests: Mapping[str, str]) -> Column:
     )
 
 
+def _distance_reached(measures: DataFrame, limits: Thresholds) -> str | None:
+    """The test of the Wasserstein distance in terms of the measures that there are, if they allow it."""
+    if "normalised_distance" in measures.columns:
+        return f"normalised_distance >= {limits.distance}D"
+    if "distance_reached" not in measures.columns:
+        return None
+    if measures.schema["distance_reached"].metadata.get("limit") != limits.distance:
+        raise ValueError(f"The distances were not measured against the limit {limits.distance}")
+    return "distance_reached"
+
+
 def assess(
     measures: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS, tests: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Add each detector's finding: ``ks_drift``, ``psi_drift`` and ``report_drift``, with what they rest on.
 
-    ``tests`` overrides the report's choice of test for the columns that it names; one that does not apply to its
-    column gives a null score. A column with an empty side has no test. Neither is ever flagged.
+    The report's ``score`` is there only if the distance was measured, and ``report_drift`` only if it was at least
+    compared with its limit. A column with an empty side has no test, and is never flagged. ``tests`` overrides the
+    report's choice of test for the columns that it names; one that cannot be run on its column fails the query.
     """
+    has_distance, reached = "normalised_distance" in measures.columns, _distance_reached(measures, limits)
     chi_square = F.expr("CASE test_name WHEN 'chi_square' THEN chi_square WHEN 'z' THEN z * z END")
-    score = """CASE test_name WHEN 'wasserstein' THEN normalised_distance
-                              WHEN 'jensen_shannon' THEN jensen_shannon
-                              WHEN 'ks' THEN ks_p_value
-                              WHEN 'chi_square' THEN IF(n_unseen > 0, 0D, _tail)
-                              WHEN 'z' THEN _tail END"""
-    report_drift = f"""CASE WHEN test_name IN ('wasserstein', 'jensen_shannon') THEN score >= {limits.distance}D
-                            WHEN test_name = 'ks' THEN score <= {limits.significance}D
-                            ELSE score < {limits.significance}D END"""
+    score = f"""CASE test_name WHEN 'wasserstein' THEN {"normalised_distance" if has_distance else "NULL"}
+                               WHEN 'jensen_shannon' THEN jensen_shannon
+                               WHEN 'ks' THEN ks_p_value
+                               WHEN 'chi_square' THEN IF(n_unseen > 0, 0D, _tail)
+                               WHEN 'z' THEN _tail END"""
+    report_drift = f"""CASE test_name WHEN 'wasserstein' THEN {reached or "NULL"}
+                                      WHEN 'jensen_shannon' THEN score >= {limits.distance}D
+                                      WHEN 'ks' THEN score <= {limits.significance}D
+                                      ELSE score < {limits.significance}D END"""
     return (
         measures.withColumn("test_name", _test_name(limits, tests or {}))
         .select(
@@ -66,13 +89,14 @@ def assess(
             ks_p_value("ks_statistic", "n_baseline", "n_compared").alias("ks_p_value"),
             chi_square_p_value(chi_square, F.expr("IF(test_name = 'z', 1, n_categories - 1)")).alias("_tail"),
         )
-        .selectExpr("* EXCEPT (_tail)", f"{score} AS score")
+        .selectExpr("*", f"{score} AS score")
         .selectExpr(
             "*",
             f"coalesce(ks_p_value < {limits.significance}D, false) AS ks_drift",
             f"coalesce(psi > {limits.psi_critical}D, false) AS psi_drift",
             f"coalesce({report_drift}, false) AS report_drift",
         )
+        .drop("_tail", *["score"] * (not has_distance), *["report_drift"] * (not reached))
     )
 
 

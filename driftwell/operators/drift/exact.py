@@ -1,15 +1,13 @@
 """Every two-sample measure, exactly, from one sorted pass over the distinct values of both sides."""
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftwell.functions import divergence
-from driftwell.functions.cleaning import quoted
 from driftwell.operators.drift.counting import MAX_NUMERIC_CATEGORIES, ValueCounts, count_in_parts
-from driftwell.operators.drift.values import Pool, Samples, column_name
+from driftwell.operators.drift.values import EVERYTHING, ConsecutivePeriods, Pool, Samples, Wanted, column_name
 from driftwell.operators.ordering import Aggregate, accumulate
 from driftwell.operators.prepare import union_all
 from driftwell.schema import FEATURES
@@ -17,34 +15,30 @@ from driftwell.schema import FEATURES
 COUNTS = ("baseline_rows", "compared_rows", "n_baseline", "n_compared", "n_distinct", "n_categories")
 MOMENTS = ("baseline_mean", "compared_mean", "baseline_sd")
 NUMERIC_MEASURES = ("ks_statistic", "wasserstein", "psi")
-
-# For ``decide_at``, when the Wasserstein distance is of no interest.
-IGNORE_DISTANCE = math.inf
+HISTOGRAM = ("lo", "hi", "b_bins", "c_bins")
 
 
 def measure(
-    samples: Samples,
+    samples: Samples | ConsecutivePeriods,
     features: Sequence[str] = FEATURES,
     categoricals: Sequence[str] = (),
-    decide_at: float | None = None,
+    wanted: Wanted = EVERYTHING,
 ) -> DataFrame:
     """The table of measures: one row per group and ``column_name``, with nothing rounded.
 
     Null, NaN and infinite cells are ignored per column, and count only in ``baseline_rows`` and ``compared_rows``.
     A measure is null if a side is empty. The numeric ones are null for a categorical column, and ``n_categories``
     and the categorical ones for a feature with many values. What the caller does not select is not computed.
-
-    With ``decide_at``, the Wasserstein distance of a large table is worked out only until it is certain on which
-    side of that limit ``normalised_distance`` lies. That is all that a vote needs, and saves much of the sorting.
+    ``b_bins`` and ``c_bins`` are a feature's counts in equal bins from ``lo`` to ``hi``.
     """
     pool = samples.pool(features, categoricals)
-    return union_all(_measure_counts(part, pool) for part in count_in_parts(pool, decide_at))
+    return union_all(_measure_counts(part, pool, wanted) for part in count_in_parts(pool, wanted))
 
 
-def _measure_counts(counted: ValueCounts, pool: Pool) -> DataFrame:
+def _measure_counts(counted: ValueCounts, pool: Pool, wanted: Wanted) -> DataFrame:
     keys = [*pool.by, "column_no"]
     extent = {"lo": ("min", "value"), "hi": ("max", "value"), "b_mass": ("sum", F.expr("b * value"))}
-    ordered = with_gaps(counted.counts, keys, extent).withColumn("bin_no", divergence.bin_no())
+    ordered = with_gaps(counted.counts, keys, extent).withColumn("bin_no", divergence.bin_no(bins=wanted.bins))
     totals = ordered.groupBy(keys).agg(
         *gap_measures(),
         F.expr("sum(b_rows) AS baseline_rows"),
@@ -56,13 +50,15 @@ def _measure_counts(counted: ValueCounts, pool: Pool) -> DataFrame:
         F.expr("try_divide(sum(b * value), sum(b)) AS baseline_mean"),
         F.expr("try_divide(sum(c * value), sum(c)) AS compared_mean"),
         F.expr("sqrt(try_divide(sum(b_spread + b * pow(value - try_divide(b_mass, n), 2)), sum(b))) AS baseline_sd"),
-        divergence.bin_counts("b").alias("b_bins"),
-        divergence.bin_counts("c").alias("c_bins"),
+        F.expr("min(value) AS lo"),
+        F.expr("max(value) AS hi"),
+        divergence.bin_counts("b", bins=wanted.bins).alias("b_bins"),
+        divergence.bin_counts("c", bins=wanted.bins).alias("c_bins"),
         F.sum(divergence.jensen_shannon_term()).alias("js_divergence"),
         F.sum(divergence.chi_square_term()).alias("chi_square"),
         F.max(F.abs(divergence.proportion_z())).alias("z"),
     )
-    return as_measures(totals, counted.distinct, pool)
+    return as_measures(totals, counted.distinct, pool, wanted, HISTOGRAM)
 
 
 def with_gaps(counts: DataFrame, keys: Sequence[str], totals: Mapping[str, Aggregate] | None = None) -> DataFrame:
@@ -84,8 +80,10 @@ def gap_measures() -> list[Column]:
     ]
 
 
-def as_measures(totals: DataFrame, distinct: DataFrame | None, pool: Pool) -> DataFrame:
-    """Finish per-column totals into the table of measures."""
+def as_measures(
+    totals: DataFrame, distinct: DataFrame | None, pool: Pool, wanted: Wanted, extra: Sequence[str] = ()
+) -> DataFrame:
+    """Finish per-column totals into the table of measures, leaving out those that were not worked out exactly."""
     numeric, filled = f"column_no < {len(pool.features)}", "n_baseline > 0 AND n_compared > 0"
     categorical = f"(NOT {numeric} OR n_points <= {MAX_NUMERIC_CATEGORIES})"
     if distinct is None:
@@ -100,14 +98,19 @@ def as_measures(totals: DataFrame, distinct: DataFrame | None, pool: Pool) -> Da
             "column_name": column_name(pool.columns),
         }
     )
-    return finished.selectExpr(
-        *map(quoted, pool.by),
+    measures = finished.selectExpr(
+        *pool.by,
         "column_name",
         f"{numeric} AS is_numeric",
         *COUNTS,
         f"IF({categorical}, n_unseen, NULL) AS n_unseen",
-        *(f"IF({numeric}, {name}, NULL) AS {name}" for name in MOMENTS),
+        *(f"IF({numeric}, {name}, NULL) AS {name}" for name in (*MOMENTS, *extra)),
         *(f"IF({numeric} AND {filled}, {name}, NULL) AS {name}" for name in NUMERIC_MEASURES),
         *(f"IF({categorical} AND {filled}, {name}, NULL) AS {name}" for name in ("jensen_shannon", "chi_square")),
         f"IF(n_points <= 2 AND {filled}, z, NULL) AS z",
     ).withColumn("normalised_distance", divergence.in_deviations("wasserstein", "baseline_sd"))
+    if wanted.distance_limit is not None:
+        reached = F.col("normalised_distance") >= wanted.distance_limit
+        measures = measures.select("*", reached.alias("distance_reached", metadata={"limit": wanted.distance_limit}))
+    unwanted = ["n_distinct"] * (not wanted.distinct) + ["wasserstein", "normalised_distance"] * (not wanted.distance)
+    return measures.select(*pool.named_groups, *(name for name in measures.columns if name not in pool.by + unwanted))

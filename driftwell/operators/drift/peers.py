@@ -24,7 +24,8 @@ def against_the_rest(df: DataFrame, group: str, features: Sequence[str] = FEATUR
     n_rows = rows.count()
     cuts = find_cuts(values, "value", n_rows * len(features), largest_group=n_rows)
 
-    small, large = split_off_large_groups(rows, [group], len(features)) if cuts else (rows.repartition(group), None)
+    sizes = rows.groupBy(group).count()
+    small, large = split_off_large_groups(rows, sizes, len(features)) if cuts else (rows.repartition(group), None)
     own = _rank_in_group(_values(small, group, features), group, [])
     if large is not None:
         own = own.unionByName(_rank_in_group(_values(large, group, features), group, cuts))

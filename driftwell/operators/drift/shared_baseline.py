@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftwell.functions import divergence
-from driftwell.functions.divergence import BINS
 from driftwell.operators.drift.counting import count_together
 from driftwell.operators.drift.exact import as_measures
-from driftwell.operators.drift.values import Pool, without_null_keys
+from driftwell.operators.drift.values import EVERYTHING, Pool, Wanted, without_null_keys
 from driftwell.operators.ordering import accumulate, slice_keys, with_slices
 from driftwell.operators.prepare import union_all
 from driftwell.schema import FEATURES
@@ -27,27 +26,27 @@ def measure_groups(
     by: Sequence[str],
     features: Sequence[str] = FEATURES,
     categoricals: Sequence[str] = (),
-    decide_at: float | None = None,
+    wanted: Wanted = EVERYTHING,
 ) -> DataFrame:
-    """The table of :func:`~driftwell.operators.drift.exact.measure`, where only ``compared`` has groups."""
+    """The table of :func:`~driftwell.operators.drift.exact.measure` without bin counts, for groups of ``compared``."""
     ungrouped = baseline.withColumns({name: F.lit(None).cast(compared.schema[name].dataType) for name in by})
     pool = Pool.of(ungrouped, without_null_keys(compared, by), by, features, categoricals)
-    counted = count_together(pool, decide_at, shared_baseline=True)
+    counted = count_together(pool, wanted, shared_baseline=True)
 
-    edges = _bin_edges(counted.counts, by)
+    edges = _bin_edges(counted.counts, pool.by, wanted.bins)
     rows = union_all([counted.counts, with_slices(edges, "value", counted.cuts)])
     if not counted.cuts:
         rows = rows.repartitionById(len(pool.columns), "column_no")
-    placed = _with_quantile_integral(_place(rows, by), len(counted.cuts) + 1)
+    placed = _with_quantile_integral(_place(rows, pool.by), len(counted.cuts) + 1)
 
     # The baseline is aggregated as one more group, with null keys, which then hands its figures to the others.
-    totals = placed.groupBy(*by, "column_no").agg(*_aggregates())
+    totals = placed.groupBy(*pool.by, "column_no").agg(*_aggregates(wanted.bins))
     column = Window.partitionBy("column_no")
     shared = totals.withColumns({name: F.max(name).over(column) for name in ("baseline_rows", "baseline_sd")})
-    return as_measures(shared.where("compared_rows > 0"), counted.distinct, pool)
+    return as_measures(shared.where("compared_rows > 0"), counted.distinct, pool, wanted)
 
 
-def _bin_edges(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+def _bin_edges(counts: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
     """Each group's inner bin edges, as rows without weight: sorted in, they learn the counts below them."""
     ranges = counts.groupBy(*by, "column_no").agg(
         F.expr("min(value) AS lo"), F.expr("max(value) AS hi"), F.expr("sum(b) AS n"), F.expr("sum(c) AS m")
@@ -59,8 +58,8 @@ def _bin_edges(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     return (
         ranges.withColumns(pooled)
         .where("m > 0")
-        .withColumn("edge_no", F.expr(f"explode(sequence(1, {BINS - 1}))"))
-        .select(*by, "column_no", "edge_no", divergence.bin_edge("edge_no").alias("value"))
+        .withColumn("edge_no", F.expr(f"explode(sequence(1, {bins - 1}))"))
+        .select(*by, "column_no", "edge_no", divergence.bin_edge("edge_no", bins=bins).alias("value"))
         .selectExpr("*", "0 AS b", "0 AS c", "0 AS b_rows", "0 AS c_rows")
     )
 
@@ -128,12 +127,12 @@ def _area_term() -> str:
     """
 
 
-def _bins_between_edges(below: str, total: str) -> str:
-    marks = ["0", *(f"max(IF(edge_no = {i}, {below}, 0))" for i in range(1, BINS)), f"max({total})"]
+def _bins_between_edges(below: str, total: str, bins: int) -> str:
+    marks = ["0", *(f"max(IF(edge_no = {i}, {below}, 0))" for i in range(1, bins)), f"max({total})"]
     return f"array({', '.join(f'{upper} - {lower}' for lower, upper in zip(marks, marks[1:]))})"
 
 
-def _aggregates() -> list[Column]:
+def _aggregates(bins: int) -> list[Column]:
     """The totals of one group and column. Values that only the baseline has enter through their total share."""
     own_value = F.expr("c > 0 AND n > 0")
     baseline_only = F.expr("1 - try_divide(sum(IF(c > 0, b_tied, 0)), max(n))")
@@ -154,8 +153,8 @@ def _aggregates() -> list[Column]:
         F.expr("try_divide(sum(c * value), sum(c)) AS compared_mean"),
         F.max(F.when(own_value, F.greatest(gap_at, gap_below))).alias("ks_statistic"),
         F.expr(f"greatest(sum(IF(c > 0 AND n > 0, {_area_term()}, NULL)), 0D) AS wasserstein"),
-        F.expr(f"{_bins_between_edges('b_before', 'n')} AS b_bins"),
-        F.expr(f"{_bins_between_edges('c_before', 'm')} AS c_bins"),
+        F.expr(f"{_bins_between_edges('b_before', 'n', bins)} AS b_bins"),
+        F.expr(f"{_bins_between_edges('c_before', 'm', bins)} AS c_bins"),
         (js_own + baseline_only * (math.log(2) / 2)).alias("js_divergence"),
         (chi_own + baseline_only * F.sum("c")).alias("chi_square"),
         F.max(F.when(own_value, F.abs(divergence.proportion_z("b_tied")))).alias("z"),

@@ -85,8 +85,8 @@ def estimate_wasserstein(
     tails. It has a few thousand points in use even with extreme values, and the distance can change by no more
     than the values have been moved on average.
     """
-    keys = [*samples.by, "column_no"]
-    values = samples.pool(features).values
+    pool = samples.pool(features)
+    keys, values = [*pool.by, "column_no"], pool.values
     scales = (
         values.where("b = 1")
         .groupBy(keys)
@@ -96,13 +96,13 @@ def estimate_wasserstein(
     steps = join_lookup(values, scales, keys, "left").withColumn(
         "value", F.expr(f"rint(signum({z_score}) * asinh(abs({z_score})) / {GRID_STEP}D)")
     )
-    grid = count_values(steps, samples.by).withColumn("value", F.sinh(F.col("value") * GRID_STEP))
+    grid = count_values(steps, pool.by).withColumn("value", F.sinh(F.col("value") * GRID_STEP))
     return (
         with_gaps(grid, keys)
         .groupBy(keys)
         .agg(F.expr("sum(b) AS n_baseline"), F.expr("sum(c) AS n_compared"), *gap_measures())
         .select(
-            *samples.by,
+            *pool.named_groups,
             column_name(features).alias("feature"),
             "n_baseline",
             "n_compared",

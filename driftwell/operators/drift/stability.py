@@ -10,19 +10,23 @@ from driftwell.functions.cleaning import holds
 from driftwell.functions.divergence import BINS
 from driftwell.functions.rounding import reported
 from driftwell.operators.drift.thresholds import DEFAULT_THRESHOLDS, Thresholds
-from driftwell.operators.drift.values import Samples, column_name
-from driftwell.operators.joins import join_lookup
+from driftwell.operators.drift.values import Samples, column_name, count_values
+from driftwell.operators.joins import if_small, join_lookup
 from driftwell.schema import FEATURES
 
 
 def binned(samples: Samples, features: Sequence[str] = FEATURES, bins: int = BINS) -> DataFrame:
     """Per group and feature: the pooled range ``lo`` to ``hi``, and each side's counts in equal bins over it."""
-    keys = [*samples.by, "column_no"]
-    values = samples.pool(features).values
+    pool = samples.pool(features)
+    keys, values = [*pool.by, "column_no"], pool.values
     ranges = values.groupBy(keys).agg(F.expr("min(value) AS lo"), F.expr("max(value) AS hi"))
+    if (few := if_small(ranges)) is None:
+        # Ties are collapsed before the shuffle, since equal rows would all get the same salt.
+        placed = join_lookup(count_values(values, pool.by), ranges, keys)
+    else:
+        placed = values.join(F.broadcast(few), keys)
     return (
-        join_lookup(values, ranges, keys)
-        .withColumn("bin_no", divergence.bin_no(bins=bins))
+        placed.withColumn("bin_no", divergence.bin_no(bins=bins))
         .groupBy(keys)
         .agg(
             F.expr("min(lo) AS lo"),
@@ -33,19 +37,25 @@ def binned(samples: Samples, features: Sequence[str] = FEATURES, bins: int = BIN
             divergence.bin_counts("c", bins=bins).alias("c_bins"),
         )
         .withColumn("feature", column_name(features))
+        .drop("column_no")
+        .withColumnsRenamed(dict(zip(pool.by, pool.groups)))
     )
 
 
 def shared_histogram(samples: Samples, features: Sequence[str] = FEATURES, bins: int = BINS) -> DataFrame:
     """One row per feature and bin, empty bins included, with its edges and the count of each side."""
-    counts = binned(samples, features, bins).where("lo IS NOT NULL")
-    return counts.select("*", F.posexplode("b_bins").alias("bin_no", "b")).select(
-        *samples.by,
-        "feature",
+    return bin_rows(binned(samples, features, bins), [*samples.by, "feature"], bins)
+
+
+def bin_rows(histograms: DataFrame, keep: Sequence[str], bins: int = BINS) -> DataFrame:
+    """Spread rows of ``lo``, ``hi``, ``b_bins`` and ``c_bins`` over one row per bin."""
+    counts = histograms.where("lo IS NOT NULL")
+    return counts.select("*", F.posexplode("b_bins").alias("bin_no", "_b")).select(
+        *keep,
         "bin_no",
         divergence.bin_edge("bin_no", bins=bins).alias("lower_edge"),
         divergence.bin_edge("bin_no + 1", bins=bins).alias("upper_edge"),
-        F.col("b").alias("n_baseline"),
+        F.col("_b").alias("n_baseline"),
         F.expr("c_bins[bin_no] AS n_compared"),
     )
 
@@ -57,10 +67,10 @@ def stability_index(samples: Samples, features: Sequence[str] = FEATURES, bins:
 
 
 def psi_test(
-    samples: Samples, features: Sequence[str] = FEATURES, limits: Thresholds = DEFAULT_THRESHOLDS
+    samples: Samples, features: Sequence[str] = FEATURES, limits: Thresholds = DEFAULT_THRESHOLDS, bins: int = BINS
 ) -> DataFrame:
     """The stability index of each feature with its severity. Only a critical index counts as drift."""
-    return stability_index(samples, features).select(
+    return stability_index(samples, features, bins).select(
         *samples.by,
         "feature",
         reported("psi").alias("psi"),

@@ -3,6 +3,7 @@
 A value takes part in many of these comparisons but is shuffled only once. Each slice of a feature's sorted values
 reports, per comparison, its counts per bin and the places where the gap between the two sides peaks in either
 direction. Adding the counts of the earlier slices to those peaks gives the exact Kolmogorov-Smirnov statistic.
+A slice that has grown too large for memory is read in parts, each of which reports like a slice.
 """
 
 from collections.abc import Sequence
@@ -13,11 +14,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftwell.functions.divergence import BINS, share_gap, stability_index
+from driftwell.operators.drift.categorical import MAX_PERIODS
 from driftwell.operators.drift.thresholds import DEFAULT_THRESHOLDS, Thresholds
 from driftwell.operators.drift.values import column_name, stack_values, without_null_keys
 from driftwell.operators.ordering import SLICE, accumulate, find_cuts, with_slices
 from driftwell.schema import FEATURES
-from driftwell.session import ship_with_tasks
+from driftwell.session import rows_per_slice, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -46,7 +48,8 @@ def _scan_slice(counts: pd.DataFrame, splits: pd.DataFrame) -> pd.DataFrame:
         marks = [0, *np.searchsorted(value, edges), len(value)]
         peaks = [-1, gap.argmax(), gap.argmin()]
         row[:] = np.concatenate([b[peaks], np.diff(b[marks]), c[peaks], np.diff(c[marks])])
-    return pd.concat([splits[["column_no", SLICE, "day", "n", "m"]], pd.DataFrame(figures, columns=_FIGURES)], axis=1)
+    comparisons = splits[["column_no", "day", "n", "m"]].assign(start=values[0])
+    return comparisons.join(pd.DataFrame(figures, splits.index, _FIGURES))[figures.any(axis=1)]
 
 
 def compare_around_days(
@@ -63,17 +66,25 @@ def compare_around_days(
     cuts = find_cuts(values, "value", n_rows * len(features), largest_group=n_rows)
     counts = values.groupBy("column_no", "day", "value").count()
     counts = with_slices(counts, "value", cuts) if cuts else counts.withColumn(SLICE, F.lit(0))
-    splits = _splits(rows, days_before, days_from, features)
-    splits = splits.withColumn(SLICE, F.expr(f"explode(sequence(0, {len(cuts)}))"))
+    rank = F.rank().over(Window.partitionBy("column_no", SLICE).orderBy("value"))
+    parts = counts.withColumn("part", F.floor(rank / rows_per_slice(df.sparkSession)))
 
-    schema = ", ".join([f"column_no int, {SLICE} int, day int, n long, m long", *(f"{f} long" for f in _FIGURES)])
-    by_slice = counts.groupBy("column_no", SLICE).cogroup(splits.groupBy("column_no", SLICE))
-    scanned = by_slice.applyInPandas(_scan_slice, schema).withColumnRenamed(SLICE, "slice_no")
+    most = MAX_PERIODS * len(features)
+    calendar = _splits(values, days_before, days_from).limit(most + 1).toArrow().to_pandas()
+    if len(calendar) > most:
+        raise ValueError(f"{date} has over {MAX_PERIODS} values, so it is not a calendar")
+    splits = df.sparkSession.sparkContext.broadcast(dict(list(calendar.groupby("column_no"))))
+
+    def scan(part: pd.DataFrame) -> pd.DataFrame:
+        return _scan_slice(part, splits.value[part["column_no"].iloc[0]])
+
+    schema = ", ".join(["column_no int, day int, n long, m long, start double", *(f"{f} long" for f in _FIGURES)])
+    scanned = parts.groupBy("column_no", SLICE, "part").applyInPandas(scan, schema)
     earlier = {"b_below": ("sum", "b_all"), "c_below": ("sum", "c_all")}
     gaps = [share_gap(f"b_below + b_{peak}", f"c_below + c_{peak}") for peak in ("high", "low")]
     bins = [F.expr(f"array({', '.join(f'sum({side}_{i})' for i in range(BINS))}) AS {side}_bins") for side in "bc"]
     return (
-        accumulate(scanned, ["column_no", "day"], ["slice_no"], earlier)
+        accumulate(scanned, ["column_no", "day"], ["start"], earlier)
         .groupBy("column_no", "day", "n", "m")
         .agg(F.max(F.greatest(*gaps)).alias("ks_statistic"), *bins)
         .select(
@@ -87,13 +98,10 @@ def compare_around_days(
     )
 
 
-def _splits(rows: DataFrame, days_before: int, days_from: int, features: Sequence[str]) -> DataFrame:
+def _splits(values: DataFrame, days_before: int, days_from: int) -> DataFrame:
     """One row per comparison: the days that it spans, the sizes of its sides, and their pooled range."""
-    daily = (
-        stack_values(rows.withColumn("day", F.col("day").alias("day")), ["day"], features)
-        .where("value IS NOT NULL")
-        .groupBy("column_no", "day")
-        .agg(F.expr("count(*) AS size"), F.expr("min(value) AS lo"), F.expr("max(value) AS hi"))
+    daily = values.groupBy("column_no", "day").agg(
+        F.expr("count(*) AS size"), F.expr("min(value) AS lo"), F.expr("max(value) AS hi")
     )
     calendar = Window.partitionBy("column_no").orderBy("day")
     span = calendar.rangeBetween(-days_before, days_from - 1)

@@ -4,25 +4,52 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftwell.functions.cleaning import quoted
+from driftwell.functions.divergence import BINS
 from driftwell.operators.prepare import union_all, union_named
 
 
+@dataclass(frozen=True)
+class Wanted:
+    """Which of the costly measures to work out. Each one is exact at every size, or absent.
+
+    ``distinct`` asks for ``n_distinct``, for which every value must be shuffled. ``distance`` asks for ``wasserstein``
+    and ``normalised_distance``. A ``distance_limit`` asks for ``distance_reached``, whether the normalised distance is
+    at least that limit, which is all that a vote needs and takes less sorting than the distance itself. ``bins`` is the
+    number of bins of the stability index.
+    """
+
+    distinct: bool = True
+    distance: bool = True
+    distance_limit: float | None = None
+    bins: int = BINS
+
+    @classmethod
+    def for_vote(cls, distance_limit: float, bins: int = BINS) -> "Wanted":
+        """No more than the three detectors' flags depend on."""
+        return cls(distinct=False, distance=False, distance_limit=distance_limit, bins=bins)
+
+
+EVERYTHING = Wanted()
+
+
 @dataclass(frozen=True)
 class Pool:
-    """Both sides of a comparison in one table.
+    """Both sides of a comparison in one table, under names that cannot clash with the working columns.
 
-    ``rows`` has the ``by`` columns, the tested columns renamed ``cell_0``, ``cell_1`` and so on, and the weights
-    ``b`` and ``c``, which are 1 on rows of the baseline and of the compared sample respectively, and else 0.
+    ``rows`` has the ``groups`` renamed ``group_0``, ``group_1`` and so on, the tested columns renamed ``cell_0`` and so
+    on, and the weights ``b`` and ``c``, which are 1 on rows of the baseline and of the compared sample respectively,
+    and else 0. ``few_groups`` says that there is no need to find out how many groups there are.
     """
 
     rows: DataFrame
-    by: Sequence[str]
+    groups: Sequence[str]
     features: Sequence[str]
     categoricals: Sequence[str]
+    few_groups: bool
 
     @classmethod
     def of(
@@ -34,16 +61,25 @@ class Pool:
         categoricals: Sequence[str],
         expected: DataFrame | None = None,
     ) -> "Pool":
-        """Pool two tables. Each of the ``expected`` groups adds a row without values or weight."""
-        keys = [quoted(name) for name in by]
-        cells = [f"{quoted(name)} AS cell_{i}" for i, name in enumerate([*features, *categoricals])]
+        """Pool two tables. Each of the few ``expected`` groups adds a row without values or weight."""
+        keys, cells = _numbered("group", by), _numbered("cell", [*features, *categoricals])
         sides = [
             baseline.selectExpr(*keys, *cells, "1 AS b", "0 AS c"),
             compared.selectExpr(*keys, *cells, "0 AS b", "1 AS c"),
         ]
         if expected is not None:
             sides.append(expected.selectExpr(*keys, "0 AS b", "0 AS c"))
-        return cls(union_all(sides), by, features, categoricals)
+        return cls(union_all(sides), by, features, categoricals, few_groups=expected is not None)
+
+    @property
+    def by(self) -> list[str]:
+        """The group columns of ``rows``."""
+        return [f"group_{i}" for i in range(len(self.groups))]
+
+    @property
+    def named_groups(self) -> list[Column]:
+        """The group columns under the names that the caller knows them by."""
+        return [F.col(key).alias(name) for key, name in zip(self.by, self.groups)]
 
     @property
     def columns(self) -> list[str]:
@@ -56,19 +92,17 @@ class Pool:
         cells, n_features = [f"cell_{i}" for i in range(len(self.columns))], len(self.features)
         return stack_values(self.rows, [*self.by, "b", "c"], cells[:n_features], cells[n_features:])
 
-    @cached_property
-    def size(self) -> Row:
-        """``n_rows``, and an estimate of ``n_groups``."""
-        n_groups = F.approx_count_distinct(F.xxhash64(*self.by), rsd=0.15) if self.by else F.lit(1)
-        return self.rows.agg(F.count("*").alias("n_rows"), n_groups.alias("n_groups")).first()
+
+def _numbered(stem: str, names: Sequence[str]) -> list[str]:
+    return [f"{quoted(name)} AS {stem}_{i}" for i, name in enumerate(names)]
 
 
 @dataclass(frozen=True)
 class Samples:
     """A baseline and a sample to compare with it, separately for each group of the ``by`` columns.
 
-    Both tables have those columns; rows where one is null are left out. The groups listed in ``expected``
-    are reported even if neither side has rows for them.
+    Both tables have those columns; rows where one is null are left out. If the groups are few and known, listing them
+    in ``expected`` has them reported even if neither side has rows for them.
     """
 
     baseline: DataFrame
@@ -90,6 +124,22 @@ class Samples:
         return Pool.of(*sides, self.by, features, categoricals, expected)
 
 
+@dataclass(frozen=True)
+class ConsecutivePeriods:
+    """Samples from one scan of one table: each integer ``period``, such as a year, against the one before."""
+
+    table: DataFrame
+    period: str
+
+    def pool(self, features: Sequence[str], categoricals: Sequence[str] = ()) -> Pool:
+        """Every row twice: as its period's sample and as the next one's baseline."""
+        period = quoted(self.period)
+        roles = f"stack(2, {period} + 1, 1, 0, {period} + 0, 0, 1) AS (group_0, b, c)"
+        cells = _numbered("cell", [*features, *categoricals])
+        rows = without_null_keys(self.table, [self.period]).selectExpr(roles, *cells)
+        return Pool(rows, [self.period], features, categoricals, few_groups=True)
+
+
 def without_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that belong to a group. Unlike ``dropna``, this filter reaches the scan."""
     return df.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys)) if keys else df

@@ -9,6 +9,8 @@ from driftwell.functions.rounding import reported, reported_ratio
 from driftwell.operators.ordering import accumulate, find_cuts, with_slices
 from driftwell.schema import LABEL
 
+CLASS_SCORES = ("precision_score", "recall_score", "f1_score")
+
 
 def confusion_counts(
     df: DataFrame, label: str = LABEL, prediction: str = "prediction", by: Sequence[str] = ()
@@ -54,20 +56,23 @@ def overall_scores(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def classification_report(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Precision, recall, F1 and support of each class, with a macro and a weighted row for each group."""
+    return class_report(counts, by).select(*by, "row_type", "label", *CLASS_SCORES, "support")
+
+
+def class_report(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The rows of :func:`classification_report`, with the counts that the scores come from."""
     classes = _per_class(counts, by).where("label IS NOT NULL")
     scored = classes.withColumns(
         {"precision_score": _or_zero("correct", "served"), "recall_score": _or_zero("correct", "support")}
     )
     # Each kind of row is a weighted mean of class rows, so one aggregation makes all three.
     kinds = "stack(3, 'class', label, 1L, 'macro', NULL, 1L, 'weighted', NULL, support) AS (row_type, shown, weight)"
-    means = [
-        F.expr(f"sum({name} * weight) / sum(weight) AS {name}")
-        for name in ("precision_score", "recall_score", "f1_score")
-    ]
+    means = [_or_zero(f"sum({name} * weight)", "sum(weight)").alias(name) for name in CLASS_SCORES]
+    totals = {"support": "support", "served": "n_predicted", "correct": "n_right"}
     return (
         scored.selectExpr("*", kinds)
         .groupBy(*by, "row_type", F.col("shown").alias("label"))
-        .agg(*means, F.sum("support").alias("support"))
+        .agg(*(F.sum(count).alias(name) for count, name in totals.items()), *means)
     )
 
 

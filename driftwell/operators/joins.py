@@ -6,19 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftwell.schema import SEED
-from driftwell.session import MAX_SLICES, broadcast_rows, materialize, rows_per_slice
+from driftwell.session import broadcast_rows, materialize, rows_per_slice
 
 MAX_BROADCAST_BYTES = 32 << 20
-
-# Any key outside the heaviest thousand has at most a thousandth of the rows, and is joined unsalted.
-MAX_HOT_KEYS = 1_000
 SAMPLES_PER_SALT = 100
 
 SALT = "_salt"
 _SALTS = "_salts"
 
 
-def _if_small(df: DataFrame) -> DataFrame | None:
+def if_small(df: DataFrame) -> DataFrame | None:
     """The table as literal rows if it is within the broadcast limits, else None."""
     spark = df.sparkSession
     limit = broadcast_rows(spark)
@@ -30,10 +27,17 @@ def _if_small(df: DataFrame) -> DataFrame | None:
 
 def pin(df: DataFrame) -> DataFrame:
     """Compute a table that is probably small, such as class counts, so that it can be used many times."""
-    small = _if_small(df)
+    small = if_small(df)
     return materialize(df) if small is None else small
 
 
+def measured(df: DataFrame) -> DataFrame:
+    """Compute a table that is to be joined, and mark it for broadcasting only if it is within the limits."""
+    stored = materialize(df)
+    small = if_small(stored)
+    return stored if small is None else F.broadcast(small)
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Add the columns of a table that has one row per key, by an inner or left join.
 
@@ -43,7 +47,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     if not keys:
         values = lookup.first() or [None] * len(lookup.columns)
         return rows.withColumns({f.name: F.lit(v).cast(f.dataType) for f, v in zip(lookup.schema, values)})
-    small = _if_small(lookup)
+    small = if_small(lookup)
     if small is None:
         return salted_join(rows, lookup, keys, hot_keys(rows, keys), how)
     return rows.join(F.broadcast(small), list(keys), how)
@@ -53,16 +57,16 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], n_rows: int | None = None, we
     """The keys that have more rows than a task should get, each with the number of tasks that it needs.
 
     None if there are no such keys. They are estimated from a sample, which a small ``n_rows`` makes needless.
-    ``weight`` is the number of rows that each one will turn into.
+    ``weight`` is the number of rows that each one will turn into. The table is :func:`measured`.
     """
     per_task = rows_per_slice(rows.sparkSession) / weight
     if n_rows is not None and n_rows <= per_task:
         return None
     fraction = min(1.0, SAMPLES_PER_SALT / per_task)
-    salts = F.least(F.ceil(F.count("*") / (fraction * per_task)), F.lit(MAX_SLICES)).alias(_SALTS)
+    salts = F.ceil(F.count("*") / (fraction * per_task)).alias(_SALTS)
     heavy = rows.select(*keys).sample(fraction, SEED).groupBy(*keys).agg(salts).where(F.col(_SALTS) > 1)
-    heaviest = heavy.orderBy(F.desc(_SALTS)).limit(MAX_HOT_KEYS).toArrow()
-    return rows.sparkSession.createDataFrame(heaviest, heavy.schema) if heaviest.num_rows else None
+    heavy = measured(heavy)
+    return None if heavy.isEmpty() else heavy
 
 
 def add_salt(
@@ -76,7 +80,7 @@ def add_salt(
     if hot is None:
         return rows, lookup, list(keys)
     # Structs are equal even where they hold nulls, so a frequent null key is spread like any other.
-    salts = F.broadcast(hot.select(F.struct(*keys).alias("_hot"), _SALTS))
+    salts = hot.select(F.struct(*keys).alias("_hot"), _SALTS)
 
     def with_salts(df: DataFrame) -> DataFrame:
         return df.join(salts, F.struct(*keys) == F.col("_hot"), "left").fillna(1, _SALTS)

@@ -2,7 +2,8 @@
 
 1. Of any number of equal points, only the ``k + 1`` with the lowest ids can be anyone's neighbour. The others
    are dropped before the first shuffle, so a flood of identical readings makes no hot group.
-2. A large class is cut into cells of about equal size, by median splits of a bounded sample.
+2. A large class is cut into cells of about equal size, by median splits of a bounded sample. If that leaves cells
+   too large for a task, each is dealt into shards by a hash of the id, and the shards probe each other.
 3. Each cell is searched on its own, which gives every point a radius that holds enough neighbours.
 4. A point whose radius crosses the border is sent as a probe to the cells that it reaches, and to no others.
 5. The best hits of each distinct point are joined to the rows that lie on it.
@@ -19,10 +20,11 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
+from driftwell.functions.draws import Draws
 from driftwell.operators.joins import add_salt, hot_keys, salted_join
 from driftwell.operators.kdtree import SplitTree, nearest
 from driftwell.schema import FEATURES, LABEL, SEED
-from driftwell.session import materialize, ship_with_tasks, shuffle_tasks, slice_count
+from driftwell.session import MAX_SLICES, materialize, rows_per_slice, ship_with_tasks, shuffle_tasks
 
 ship_with_tasks(__name__)
 
@@ -31,7 +33,7 @@ SAMPLES_PER_CELL = 32
 # Searching a point costs several times as much as sorting a row, so a cell is that much smaller than a slice.
 CELLS_PER_SLICE = 8
 
-_CELL = ["_class", "_cell"]
+_CELL = ["_class", "_cell", "_shard"]
 
 # In ``_cell``, a probe names the cell that it goes to, and a hit has this value.
 _ANSWERED = -1
@@ -42,20 +44,22 @@ class Tolerance:
     """What an approximate search may get wrong. The default allows nothing.
 
     For all but a share ``exempt`` of each class, a neighbour is at most ``stretch`` times as far away as the
-    true one of its rank. This is a guarantee, and in large cells it makes the probes unnecessary.
+    true one of its rank. This is a guarantee, and in large cells it makes the probes unnecessary. Since the cells
+    then shape the answer, they have ``cell_points`` points whatever the table's size and the session's settings.
     """
 
     stretch: float = 1.0
     exempt: float = 0.0
+    cell_points: int | None = None
 
 
 EXACT = Tolerance()
-APPROXIMATE = Tolerance(stretch=1.1, exempt=0.1)
+APPROXIMATE = Tolerance(stretch=1.1, exempt=0.1, cell_points=16_384)
 
 
 @dataclass(frozen=True)
 class _CellSearch:
-    """The work done on one cell. Points have the columns ``_class``, ``_id``, ``_cell`` and the axes."""
+    """The work done on one cell. Points have the columns ``_class``, ``_id``, ``_lot``, ``_cell`` and the axes."""
 
     axes: list[str]
     keep: int
@@ -75,8 +79,12 @@ class _CellSearch:
             _id=points["_id"].to_numpy()[point_no], _cell=_ANSWERED, _squared=squared, **found
         )
 
-    def hits_and_probes(self, points: pd.DataFrame, cells: SplitTree | None) -> pd.DataFrame:
-        """The hits inside a cell, followed by a probe for each point and other cell that may hold better."""
+    def hits_and_probes(self, points: pd.DataFrame, cells: SplitTree | None, shards: int = 1) -> pd.DataFrame:
+        """The hits inside a cell, followed by a probe for each point and other cell that may hold better.
+
+        If the points are only one shard of their cell, that cell is probed as well.
+        """
+        points = points.sort_values(["_lot", "_id"])
         queries = points.assign(_squared=math.inf, **{f"{axis}_hit": 0.0 for axis in self.axes})
         hits = self.hits(queries, points)
         if cells is None:
@@ -85,22 +93,23 @@ class _CellSearch:
             queries["_squared"] = hits["_squared"].to_numpy()[self.keep - 1 :: self.keep]
         reach = queries["_squared"].to_numpy()
         owners, targets = cells.leaves_within(points[self.axes].to_numpy(), reach / self.tolerance.stretch**2)
-        leaving = targets != points["_cell"].iloc[0]
+        leaving = (targets != points["_cell"].iloc[0]) | (shards > 1)
         # A point without enough hits must be probed, and so must one that may stand for many equal rows.
         optional = np.unique(owners[leaving & (reach[owners] > 0) & (reach[owners] < math.inf)])
         leaving &= ~np.isin(owners, optional[: int(len(points) * self.tolerance.exempt)])
         return pd.concat([hits, queries.iloc[owners[leaving]].assign(_cell=targets[leaving])])
 
 
-def _cut_into_cells(points: DataFrame, axes: Sequence[str]) -> dict[str, SplitTree]:
-    """A tree of cells for each class that is too large for one, grown on a sample of bounded size."""
-    n_points = points.count()
-    cells = slice_count(points.sparkSession, n_points * CELLS_PER_SLICE)
-    fraction = min(1.0, cells * SAMPLES_PER_CELL / max(n_points, 1))
+def _cut_into_cells(points: DataFrame, axes: Sequence[str], cell_points: int) -> tuple[dict[str, SplitTree], int]:
+    """A tree of cells for each class that is too large for one, and the number of shards that a cell needs."""
+    n_points = max(points.count(), 1)
+    cells = min(math.ceil(n_points / cell_points), MAX_SLICES)
+    fraction = min(1.0, cells * SAMPLES_PER_CELL / n_points)
     per_cell = math.ceil(n_points * fraction / cells)
-    sample = points.select("_class", *axes).sample(fraction, SEED).toArrow().to_pandas()
+    sample = points.where(F.col("_lot") < fraction).select("_class", *axes).toArrow().to_pandas()
     large = sample[sample.groupby("_class")["_class"].transform("size") > per_cell]
-    return {name: SplitTree.grow(rows[axes].to_numpy(), per_cell) for name, rows in large.groupby("_class")}
+    trees = {name: SplitTree.grow(rows[axes].to_numpy(), per_cell) for name, rows in large.groupby("_class")}
+    return trees, math.ceil(n_points / (cells * cell_points))
 
 
 def _place_in_cells(points: DataFrame, axes: list[str], trees: Broadcast) -> DataFrame:
@@ -127,17 +136,21 @@ def _search(points: DataFrame, search: _CellSearch, n_rows: int) -> DataFrame:
     spark, axes = points.sparkSession, search.axes
     numbers = [StructField(name, DoubleType()) for name in ("_squared", *(f"{axis}_hit" for axis in axes))]
     schema = StructType([*points.schema, StructField("_cell", LongType()), *numbers])
-    if slice_count(spark, n_rows * CELLS_PER_SLICE) == 1:
+    cell_points = search.tolerance.cell_points or max(1, rows_per_slice(spark) // CELLS_PER_SLICE)
+    if n_rows <= cell_points:
+        # Every class is one cell, as it would be below, and there is nothing to probe.
         return points.groupBy("_class").applyInPandas(lambda cell: search.hits_and_probes(cell, None), schema)
 
     points = materialize(points)
+    grown, shards = _cut_into_cells(points, axes, cell_points)
     # Plain tuples, which an executor can unpickle without the package. Their size is bounded like the sample's.
-    trees = spark.sparkContext.broadcast({name: tuple(tree) for name, tree in _cut_into_cells(points, axes).items()})
-    placed = _place_in_cells(points, axes, trees)
+    trees = spark.sparkContext.broadcast({name: tuple(tree) for name, tree in grown.items()})
+    placed = _place_in_cells(points, axes, trees).withColumn("_shard", F.pmod(F.hash("_id"), F.lit(shards)))
+    one_leaf = SplitTree.grow(np.empty((0, len(axes))), 1)
 
     def search_home(cell: pd.DataFrame) -> pd.DataFrame:
-        tree = trees.value.get(cell["_class"].iloc[0])
-        return search.hits_and_probes(cell, tree and SplitTree(*tree))
+        tree = SplitTree(*trees.value.get(cell["_class"].iloc[0], one_leaf))
+        return search.hits_and_probes(cell, tree, shards)[schema.names]
 
     def answer_probes(probes: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
         return (search.hits(probes, cell) if len(probes) and len(cell) else probes.iloc[:0])[schema.names]
@@ -147,7 +160,8 @@ def _search(points: DataFrame, search: _CellSearch, n_rows: int) -> DataFrame:
     n_probes = probes.count()
     if not n_probes:
         return home_hits
-    probes, placed, keys = add_salt(probes, placed, _CELL, hot_keys(probes, _CELL, n_probes))
+    probes = probes.withColumn("_shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    probes, placed, keys = add_salt(probes, placed, _CELL, hot_keys(probes, _CELL, n_probes * shards))
     answers = _grouped(probes, keys).cogroup(_grouped(placed, keys)).applyInPandas(answer_probes, schema)
     return home_hits.unionByName(answers)
 
@@ -178,6 +192,8 @@ def with_neighbours(
     copy_no = F.row_number().over(Window.partitionBy(*place).orderBy("_id"))
     members = population.select(*located, F.col(key).alias("_id"))
     points = members.withColumn("_copy_no", copy_no).where(F.col("_copy_no") <= k + 1).drop("_copy_no")
+    # The lot decides which points are sampled and which are exempt, so the order of the rows decides nothing.
+    points = points.withColumn("_lot", Draws(["_id"], SEED).unit("lot"))
     hits = _search(points, _CellSearch(axes, k + 1, tolerance), n_rows)
 
     point = F.array(*(f"{axis}_hit" for axis in axes)).alias("point")

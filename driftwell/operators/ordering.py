@@ -14,12 +14,13 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftwell.operators.joins import MAX_HOT_KEYS, hot_keys
+from driftwell.operators.joins import measured
 from driftwell.schema import SEED
-from driftwell.session import materialize, slice_count, slices_for_all_cores
+from driftwell.session import materialize, rows_per_slice, slice_count, slices_for_all_cores
 
 SLICE = "_slice"
 SAMPLES_PER_SLICE = 20
+SKETCH_ACCURACY = 10_000
 
 # An aggregate that can be put together from its parts: "sum", "min" or "max", and what to apply it to.
 Aggregate = tuple[str, Column | str]
@@ -61,19 +62,17 @@ def with_slices(df: DataFrame, key: Column | str, cuts: Sequence[float]) -> Data
     return bucketizer.transform(keyed).select(*df.columns, F.expr(f"coalesce(int(_bucket), 0) AS {SLICE}"))
 
 
-def split_off_large_groups(df: DataFrame, keys: Sequence[str], weight: int) -> tuple[DataFrame, DataFrame | None]:
+def split_off_large_groups(df: DataFrame, sizes: DataFrame, weight: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the groups that fit into a task, and those of the groups that need slices, if there are any.
 
-    Each row counts as ``weight`` rows. The first table is partitioned by the keys, so that no later step within its
-    groups has to shuffle.
+    ``sizes`` has the keys and the ``count`` of each group, and each row counts as ``weight`` rows. The first table is
+    partitioned by the keys, so that no later step within its groups has to shuffle.
     """
-    large = hot_keys(df, keys, weight=weight)
-    if large is None:
+    keys = sizes.columns[:-1]
+    large = measured(sizes.where(F.col("count") * weight > rows_per_slice(df.sparkSession)))
+    if large.isEmpty():
         return df.repartition(*keys), None
-    if large.count() == MAX_HOT_KEYS:
-        return df.limit(0), df
-    large = F.broadcast(large)
-    return df.join(large, list(keys), "anti").repartition(*keys), df.join(large, list(keys), "semi")
+    return df.join(large, keys, "anti").repartition(*keys), df.join(large, keys, "semi")
 
 
 def with_range_slices(df: DataFrame, columns: Sequence[str], n_rows: int) -> DataFrame:
@@ -143,3 +142,16 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     """Number the rows of each group from 1, as a bigint. ``order`` must leave no ties."""
     counted = accumulate(df, keys, order, before={name: ("sum", F.lit(1))})
     return counted.withColumn(name, F.col(name) + 1).drop(SLICE)
+
+
+def order_statistic(df: DataFrame, column: str, place: int, n_rows: int) -> float:
+    """The value at a place, from 1, among the ``n_rows`` values of a column in ascending order.
+
+    A sketch brackets it, and only the values in the bracket are sorted; all lower ones count as its lower end.
+    """
+    shares = np.clip([(place - 1) / n_rows - 2 / SKETCH_ACCURACY, place / n_rows + 2 / SKETCH_ACCURACY], 0, 1)
+    low, high = df.agg(F.percentile_approx(column, shares.tolist(), SKETCH_ACCURACY)).first()[0]
+    near = materialize(df.where(F.col(column) <= high).groupBy(F.greatest(column, F.lit(low)).alias("value")).count())
+    sliced = with_slices(near, "value", find_cuts(near, "value", near.count()))
+    ranked = accumulate(sliced, [], ["value"], before={"below": ("sum", "count")})
+    return ranked.where(F.col("below") < place).agg(F.max("value")).first()[0]

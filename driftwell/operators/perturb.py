@@ -1,7 +1,7 @@
 """Controlled damage to a real table, for finding out what a model or a monitor can cope with."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,6 +56,28 @@ SPOOFED_EXTREMES = (
 )
 
 
+@dataclass(frozen=True)
+class Stress:
+    """The rules and sizes of a whole stress test."""
+
+    shifts: Sequence[Shift] = SENSOR_WEAR
+    degraded_labels: Sequence[str] = DEGRADED_LABELS
+    copy_fraction: float = COPY_FRACTION
+    spoofs: Sequence[Spoof] = SPOOFED_EXTREMES
+    outlier_fraction: float = OUTLIER_FRACTION
+
+    def for_columns(self, columns: Mapping[str, str]) -> "Stress":
+        """The rules of the features that ``columns`` has as keys, applied to the columns that it maps them to."""
+        shifts, spoofs = (
+            tuple(replace(rule, feature=columns[rule.feature]) for rule in rules if rule.feature in columns)
+            for rules in (self.shifts, self.spoofs)
+        )
+        return replace(self, shifts=shifts, spoofs=spoofs)
+
+
+STANDARD_STRESS = Stress()
+
+
 def gaussian_jitter(
     df: DataFrame,
     keys: Sequence[str],
@@ -144,8 +166,16 @@ def inject_outliers(
     return update_where(marked, F.col("is_outlier"), extremes)
 
 
-def perturb_table(df: DataFrame, key: str, seed: int = SEED) -> DataFrame:
-    """The standard stress test of a reading table: sensor wear, then a worse class mix, then spoofed rows."""
-    worn = shift_covariates(df, [key], seed=seed)
-    mixed = shift_class_mix(worn, key, seed=seed)
-    return inject_outliers(mixed, ["is_copy", key, "draw_no"], seed=seed).drop("draw_no")
+def perturb_table(
+    df: DataFrame,
+    key: str,
+    seed: int = SEED,
+    stress: Stress = STANDARD_STRESS,
+    features: Sequence[str] = FEATURES,
+    label: str = LABEL,
+) -> DataFrame:
+    """The stress test of a reading table: sensor wear, then a worse class mix, then spoofed rows."""
+    worn = shift_covariates(df, [key], stress.shifts, features, label, seed)
+    mixed = shift_class_mix(worn, key, stress.degraded_labels, stress.copy_fraction, COPY_JITTER, features, label, seed)
+    keys = ["is_copy", key, "draw_no"]
+    return inject_outliers(mixed, keys, stress.spoofs, stress.outlier_fraction, features, seed).drop("draw_no")

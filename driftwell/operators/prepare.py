@@ -12,6 +12,10 @@ from driftwell.operators.joins import join_lookup, pin
 from driftwell.schema import CAPTURE_DATE, CAPTURED_AT, FEATURES, LABEL
 from driftwell.session import rows_per_slice, shuffle_tasks
 
+# By default, JSON has times only to the millisecond, and in the session's zone.
+EXACT_TIME = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+EXACT_JSON = {"timestampFormat": EXACT_TIME, "timestampNTZFormat": EXACT_TIME, "timeZone": "UTC"}
+
 
 def project_readings(
     df: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL, keep: Sequence[str] = ()
@@ -95,7 +99,7 @@ def ensure_key(df: DataFrame, name: str) -> DataFrame:
     if name in df.columns:
         return df
     copies = repeat_rows(df.groupBy(df.columns).agg(F.count("*").alias("_copies")), "_copies", "_copy_no")
-    return copies.select(F.md5(F.to_json(F.struct(*df.columns, "_copy_no"))).alias(name), *df.columns)
+    return copies.select(F.md5(F.to_json(F.struct(*df.columns, "_copy_no"), EXACT_JSON)).alias(name), *df.columns)
 
 
 def class_sizes(df: DataFrame, label: str = LABEL, by: Sequence[str] = ()) -> DataFrame:

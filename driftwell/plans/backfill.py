@@ -9,6 +9,7 @@ from driftwell.operators.drift.detectors import VOTE_COLUMNS, assess, vote
 from driftwell.operators.drift.shared_baseline import measure_groups
 from driftwell.operators.drift.sketches import summarize, windows_against_baseline
 from driftwell.operators.drift.thresholds import DEFAULT_THRESHOLDS, Thresholds
+from driftwell.operators.drift.values import Wanted
 from driftwell.operators.prepare import with_capture_date
 from driftwell.schema import CAPTURE_DATE, FEATURES, LABEL
 from driftwell.sources.tables import read_or_empty, replace_partitions, replace_table
@@ -28,7 +29,8 @@ def backfill_votes(
 
     ``current`` must hold all the rows of any day that it has rows for.
     """
-    measures = measure_groups(baseline, with_capture_date(current), [CAPTURE_DATE], features, [label], limits.distance)
+    wanted = Wanted.for_vote(limits.distance)
+    measures = measure_groups(baseline, with_capture_date(current), [CAPTURE_DATE], features, [label], wanted)
     verdicts = vote(assess(measures, limits), [CAPTURE_DATE], limits)
     stored = verdicts.selectExpr(CAPTURE_DATE, "compared_rows AS n_rows", *VOTE_COLUMNS, "reason")
     return replace_partitions(stored, table_path, CAPTURE_DATE)

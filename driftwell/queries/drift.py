@@ -4,27 +4,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwell.operators.drift import categorical, detectors, sequential, sketches, stability, timeline
+from driftwell.operators.drift.correlation import correlation_drift
 from driftwell.operators.drift.detectors import VOTE_COLUMNS
-from driftwell.operators.drift.exact import IGNORE_DISTANCE, measure
+from driftwell.operators.drift.exact import measure
 from driftwell.operators.drift.peers import against_the_rest
 from driftwell.operators.drift.thresholds import DEFAULT_THRESHOLDS
-from driftwell.operators.drift.values import Samples
+from driftwell.operators.drift.values import ConsecutivePeriods, Samples, Wanted
 from driftwell.operators.prepare import class_sizes, union_all, with_capture_date, with_capture_week
+from driftwell.operators.screening import quarantine, screen
 from driftwell.plans.backfill import SummaryStore, backfill_votes
 from driftwell.plans.experiments import sensitivity_sweep
 from driftwell.queries.inputs import PRODUCTION_SETS, current_samples, production_samples, reading_sets, readings
-from driftwell.schema import CAPTURE_DATE, FEATURES, LABEL
-from driftwell.session import scratch_folder
+from driftwell.schema import CAPTURE_DATE, FEATURES, LABEL, READING_KEY
+from driftwell.session import output_folder
 from driftwell.sources.tables import load_table, replace_table
 
 DATASET = ("dataset",)
+WITH_DISTANCE = Wanted(distinct=False)
+WITHOUT_DISTANCE = Wanted(distinct=False, distance=False)
 
 SHIPMENT_FEATURES = ("l_quantity", "l_extendedprice", "l_discount", "l_tax")
 SHIPMENT_FLAGS = ("l_returnflag", "l_linestatus")
 
 
 def _flags(samples: Samples) -> DataFrame:
-    return detectors.assess(measure(samples, FEATURES, [LABEL], decide_at=DEFAULT_THRESHOLDS.distance))
+    return detectors.assess(measure(samples, FEATURES, [LABEL], Wanted.for_vote(DEFAULT_THRESHOLDS.distance)))
 
 
 def _label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,13 +46,13 @@ def _rated(measures: DataFrame) -> DataFrame:
 
 def ks_statistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unrounded Kolmogorov-Smirnov distance of each feature, in healthy and in current production."""
-    measures = measure(production_samples(spark, data_dir), decide_at=IGNORE_DISTANCE)
+    measures = measure(production_samples(spark, data_dir), wanted=WITHOUT_DISTANCE)
     return measures.selectExpr(*DATASET, "column_name AS feature", "ks_statistic")
 
 
 def ks_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Kolmogorov-Smirnov test of each feature, in healthy and in current production."""
-    measures = measure(production_samples(spark, data_dir), decide_at=IGNORE_DISTANCE)
+    measures = measure(production_samples(spark, data_dir), wanted=WITHOUT_DISTANCE)
     return detectors.ks_test(detectors.assess(measures), DATASET)
 
 
@@ -64,7 +68,7 @@ def psi_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wasserstein_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature's distribution has moved, in baseline standard deviations."""
-    return detectors.wasserstein_test(measure(production_samples(spark, data_dir)), DATASET)
+    return detectors.wasserstein_test(measure(production_samples(spark, data_dir), wanted=WITH_DISTANCE), DATASET)
 
 
 def chi_square_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +90,7 @@ def proportion_z_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suitable test for each feature and for the label, stored as a table."""
     findings = detectors.assess(measure(production_samples(spark, data_dir), FEATURES, [LABEL]))
-    return replace_table(detectors.column_report(findings, DATASET), scratch_folder(spark, "column-report"))
+    return replace_table(detectors.column_report(findings, DATASET), output_folder(spark, "column-report"))
 
 
 def dataset_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,9 +106,8 @@ def drift_vote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def any_table_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column report on a table of another shape: each year of shipments against the year before."""
-    lines = load_table(spark, data_dir, "lineitem").where("l_shipdate IS NOT NULL")
-    year = F.year("l_shipdate")
-    samples = Samples(lines.withColumn("ship_year", year + 1), lines.withColumn("ship_year", year), ["ship_year"])
+    lines = load_table(spark, data_dir, "lineitem").withColumn("ship_year", F.year("l_shipdate"))
+    samples = ConsecutivePeriods(lines, "ship_year")
     measures = measure(samples, SHIPMENT_FEATURES, SHIPMENT_FLAGS).where("baseline_rows > 0 AND compared_rows > 0")
     return detectors.column_report(detectors.assess(measures), ["ship_year"])
 
@@ -119,14 +122,14 @@ def label_share_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drift within each class, which tells a change in the sensors from a change in the class mix."""
-    return _rated(measure(current_samples(spark, data_dir, LABEL), decide_at=IGNORE_DISTANCE)).select(
+    return _rated(measure(current_samples(spark, data_dir, LABEL), wanted=WITHOUT_DISTANCE)).select(
         LABEL, "feature", "n_baseline", "n_current", "baseline_mean", "current_mean", "ks_statistic", "psi", "severity"
     )
 
 
 def device_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sensor against its own past, feature by feature."""
-    return _rated(measure(current_samples(spark, data_dir, "device_id"))).select(
+    return _rated(measure(current_samples(spark, data_dir, "device_id"), wanted=WITH_DISTANCE)).select(
         "device_id", "feature", "n_baseline", "n_current", "ks_statistic", "psi", "severity", "normalised_distance"
     )
 
@@ -147,7 +150,7 @@ def device_against_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_drift_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vote for every production day against the baseline, stored as a table with a partition per day."""
     baseline, current = reading_sets(spark, data_dir, "baseline", "current").values()
-    return backfill_votes(baseline, current, scratch_folder(spark, "daily-votes"))
+    return backfill_votes(baseline, current, output_folder(spark, "daily-votes"))
 
 
 def trailing_week_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,7 +192,20 @@ def wasserstein_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_drift_from_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a small summary of each day, and estimate the drift of every seven days from the summaries alone."""
-    store = SummaryStore(spark, scratch_folder(spark, "summaries"))
+    store = SummaryStore(spark, output_folder(spark, "summaries"))
     store.set_baseline(readings(spark, data_dir, "baseline"))
     store.add_days(readings(spark, data_dir, "current"))
     return store.window_drift().selectExpr("feature", "end_date", "n_compared AS n_values", "ks_estimate")
+
+
+def feature_correlation_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of features that no longer move together as they did, which no test of one feature can show."""
+    production = reading_sets(spark, data_dir, *PRODUCTION_SETS)
+    return correlation_drift(readings(spark, data_dir, "baseline"), production, READING_KEY)
+
+
+def quarantine_suspect_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every current reading by its distance from the baseline, and store the trusted ones apart from the rest."""
+    screened = screen(readings(spark, data_dir, "baseline"), readings(spark, data_dir, "current"))
+    quarantine(screened, output_folder(spark, "trusted-readings"), output_folder(spark, "suspect-readings"))
+    return screened.select(READING_KEY, "device_id", "distance", "distance_limit", "verdict")

@@ -9,7 +9,7 @@ from driftwell.functions import divergence
 from driftwell.operators.drift.categorical import jensen_shannon_test, period_counts
 from driftwell.operators.drift.stability import binned
 from driftwell.operators.drift.thresholds import DEFAULT_THRESHOLDS, Thresholds
-from driftwell.operators.drift.values import Samples, stack_values
+from driftwell.operators.drift.values import Samples, column_name, stack_values
 from driftwell.operators.joins import pin
 from driftwell.operators.prepare import class_sizes, normalize_labels, with_capture_date
 from driftwell.schema import CAPTURE_DATE, FEATURES, LABEL
@@ -32,14 +32,16 @@ def daily_stability(
     bins = pin(binned(Samples(baseline, baseline.limit(0)), features))
     values = stack_values(with_capture_date(feed), [CAPTURE_DATE], features).where("value IS NOT NULL")
     counts = (
-        values.join(F.broadcast(bins.select("column_no", "lo", "hi")), "column_no")
+        values.withColumn("feature", column_name(features))
+        .join(F.broadcast(bins.select("feature", "lo", "hi")), "feature")
         .withColumn("bin_no", divergence.bin_no())
         .groupBy(CAPTURE_DATE, "column_no")
         .agg(F.count("*").alias("n_values"), divergence.bin_counts().alias("c_bins"))
     )
     psi = divergence.stability_index("b_bins", "c_bins", "n_baseline", "n_values").alias("psi")
     rated = (
-        counts.join(F.broadcast(bins.select("column_no", "feature", "b_bins", "n_baseline")), "column_no")
+        counts.withColumn("feature", column_name(features))
+        .join(F.broadcast(bins.select("feature", "b_bins", "n_baseline")), "feature")
         .select(CAPTURE_DATE, "feature", "n_values", psi)
         .select("*", limits.severity("psi"))
     )

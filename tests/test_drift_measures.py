@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from driftwell.operators.drift import detectors, sketches, stability
@@ -11,7 +12,7 @@ from driftwell.operators.drift.counting import MAX_NUMERIC_CATEGORIES, count_tog
 from driftwell.operators.drift.exact import measure
 from driftwell.operators.drift.shared_baseline import measure_groups
 from driftwell.operators.drift.thresholds import DEFAULT_THRESHOLDS
-from driftwell.operators.drift.values import Samples
+from driftwell.operators.drift.values import Samples, Wanted
 from driftwell.session import ROWS_PER_SLICE, local_table
 from tests import brute_force
 from tests.helpers import INF, NAN, assert_rows, plan_of, records, settings
@@ -115,13 +116,49 @@ def test_condensing_drops_most_values_and_changes_no_measure(spark, shift):
     with settings(spark, {ROWS_PER_SLICE: 6_000}):
         assert_rows(measure(samples, ["x"]).select(MEASURES), [expected_measures(a, b)])
         for limit in (distance * 0.999, distance * 1.001):
-            decided = measure(samples, ["x"], decide_at=limit).first()
-            assert (decided.normalised_distance >= limit) == (distance >= limit)
+            decided = measure(samples, ["x"], wanted=Wanted.for_vote(limit)).first()
+            assert decided.distance_reached == (distance >= limit)
         if shift == 1:
             assert count_together(samples.pool(["x"])).counts.count() < 10_000
             assert "Join" not in plan_of(measure(samples, ["x"]).drop("n_distinct"))
 
 
+@pytest.mark.parametrize("wanted", [Wanted(bins=20), Wanted.for_vote(0.1), Wanted(distinct=False, distance=False)])
+def test_every_column_that_is_returned_is_the_same_at_every_size(spark, wanted):
+    rng = np.random.default_rng(9)
+    baseline = numbers(spark, 1e6 + rng.normal(0, 1, 9_000))
+    rows = [(g, 1e6 + x) for g in range(3) for x in rng.normal(0, 1 + g / 8, 5_000).tolist()]
+    compared = local_table(spark, rows, "g int, x double")
+
+    def findings():
+        pooled = measure(Samples(baseline, compared), ["x"], (), wanted)
+        both = pooled, measure_groups(baseline, compared, ["g"], ["x"], (), wanted)
+        return [sorted(records(detectors.assess(measures)), key=lambda row: row.get("g")) for measures in both]
+
+    whole = findings()
+    with settings(spark, {ROWS_PER_SLICE: 1_000}):
+        condensed = findings()
+    for expected, found in zip(sum(whole, []), sum(condensed, []), strict=True):
+        assert ("score" in found, "wasserstein" in found) == (wanted.distance, wanted.distance)
+        assert found == {k: pytest.approx(v, 1e-6) if isinstance(v, float) else v for k, v in expected.items()}
+
+
+def test_flags_cannot_be_judged_by_another_limit_than_they_were_measured_against(spark):
+    measures = measure(Samples(numbers(spark, [1]), numbers(spark, [2])), ["x"], wanted=Wanted.for_vote(0.5))
+    with pytest.raises(ValueError, match="not measured against the limit 0.1"):
+        detectors.assess(measures)
+
+
+def test_groups_may_be_named_like_the_working_columns(spark, any_scale):
+    by = ["category", "value", "b", "c", "n", "m", "column_no"]
+    group = dict.fromkeys(by, F.lit("g"))
+    baseline, compared = (numbers(spark, range(low, low + 50)).withColumns(group) for low in (0, 25))
+    samples, psi = Samples(baseline, compared, by), brute_force.psi([*range(50)], [*range(25, 75)])
+    shared = measure_groups(baseline, compared, by, ["x"])
+    for found in (measure(samples, ["x"]), shared, stability.stability_index(samples, ["x"])):
+        assert_rows(found.select(*by, "psi"), [(*"g" * len(by), psi)])
+
+
 def test_columns_may_have_any_names_and_types(spark):
     schema = "`pixel count` int, b long, value decimal(4,1), c boolean"
     baseline = spark.sql("VALUES (1, 1L, 1.5, true), (2, 2L, 2.5, true)").toDF("pixel count", "b", "value", "c")
@@ -169,6 +206,12 @@ def test_the_choice_of_test_can_be_overridden(spark):
         detectors.assess(measures, tests={"x": "anova"})
 
 
+def test_an_override_that_cannot_be_computed_fails_and_does_not_pass_for_no_drift(spark):
+    measures = measure(Samples(numbers(spark, range(21)), numbers(spark, [0] * 21)), ["x"])
+    with pytest.raises(PySparkException, match="chi_square test does not suit"):
+        detectors.vote(detectors.assess(measures, tests={"x": "chi_square"})).collect()
+
+
 def test_two_of_three_detectors_must_agree(spark):
     cases = {
         (2, 2, 2): (2, True, "KS: 2/4 features drifted; PSI: 2/4 features critical"),

@@ -1,10 +1,12 @@
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from driftwell.operators import neighbours
 from driftwell.operators.kdtree import nearest
 from driftwell.operators.neighbours import APPROXIMATE, class_neighbours
 from driftwell.queries import resampling
@@ -60,10 +62,24 @@ def assert_within_tolerance(found, rows, key):
         assert np.mean(good) >= 0.9
 
 
-def test_approximate_neighbours_keep_their_promise_in_small_cells(spark, awkward_points):
-    with helpers.settings(spark, {ROWS_PER_SLICE: 400}):
-        found = records(class_neighbours(awkward_points, "reading_id", 3, tolerance=APPROXIMATE))
+def test_approximate_neighbours_keep_their_promise_whatever_the_layout_and_the_settings(spark, awkward_points):
+    small_cells = replace(APPROXIMATE, cell_points=50)
+    found = records(class_neighbours(awkward_points, "reading_id", 3, tolerance=small_cells))
     assert_within_tolerance(found, records(awkward_points), "reading_id")
+    with helpers.settings(spark, {ROWS_PER_SLICE: 400}):
+        again = class_neighbours(awkward_points.repartition(5, "contrast"), "reading_id", 3, tolerance=small_cells)
+        assert_rows(again, [row.values() for row in found])
+
+
+def test_cells_that_the_tree_cannot_divide_further_are_searched_in_shards(spark, awkward_points, monkeypatch):
+    def bounded(points, *arguments):
+        if len(points) > 200:
+            raise MemoryError(f"A task got {len(points)} points")
+        return nearest(points, *arguments)
+
+    monkeypatch.setattr(neighbours, "MAX_SLICES", 2)
+    monkeypatch.setattr(neighbours, "nearest", bounded)
+    test_exact_neighbours_do_not_depend_on_the_cells(spark, awkward_points, 800)
 
 
 def test_class_knn_approx(spark, data_dir):

@@ -6,8 +6,9 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from driftwell.operators.joins import hot_keys, join_lookup, salted_join
-from driftwell.operators.ordering import SLICE, accumulate, find_cuts, with_slices
+from driftwell.operators.ordering import SLICE, accumulate, find_cuts, order_statistic, with_slices
 from driftwell.operators.prepare import ensure_key, repeat_rows
+from driftwell.operators.sampling import sample_exact
 from driftwell.session import BROADCAST_ROWS, ROWS_PER_SLICE, local_table
 from tests.helpers import NAN, assert_rows, plan_of, settings
 
@@ -52,6 +53,21 @@ def test_a_salted_join_spreads_hot_keys_and_loses_no_row(spark):
         assert max(Counter(row[0] for row in joined.collect()).values()) < 2_000
 
 
+def test_hot_keys_are_salted_however_many_there_are(spark):
+    rows, lookup = spark.range(12_000).selectExpr("id", "id % 1200 AS key"), spark.range(1_200).toDF("key")
+    with settings(spark, {ROWS_PER_SLICE: 5, BROADCAST_ROWS: 10}):
+        hot = hot_keys(rows, ["key"])
+        assert_rows(hot, [(key, 2) for key in range(1_200)])
+        assert_rows(salted_join(rows, lookup, ["key"], hot).select("id"), [(i,) for i in range(12_000)])
+
+
+def test_an_order_statistic_is_exact_among_ties_and_at_both_ends(spark, scaled_out):
+    df = spark.range(30_000).selectExpr("IF(id % 3 = 0, 0D, double(hash(id))) AS x")
+    ordered = sorted(row.x for row in df.collect())
+    for place in (1, 15_000, 29_970, 30_000):
+        assert order_statistic(df, "x", place, 30_000) == ordered[place - 1]
+
+
 def test_a_lookup_is_broadcast_only_within_the_limit(spark):
     rows, lookup = skewed(spark)
     for limit, broadcast in ((800, True), (799, False)):
@@ -73,3 +89,8 @@ def test_made_keys_are_unique_and_ignore_row_order(spark, scaled_out):
     assert_rows(keyed[0], keyed[1].collect())
     assert_rows(keyed[0].drop("key"), rows)
     assert keyed[0].select("key").distinct().count() == len(rows)
+
+
+def test_rows_a_microsecond_apart_get_different_keys(spark):
+    keyed = ensure_key(spark.range(100).selectExpr("timestamp_micros(id) AS moment"), "key")
+    assert sample_exact(keyed, ["key"], 0.1).where("selected").count() == 10

@@ -5,9 +5,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from driftwell.queries import drift, preparation, records, resampling
-from driftwell.session import scratch_folder, shared_folder
-from tests.helpers import plan_of
+from driftwell.queries import drift, inputs, preparation, records, resampling
+from driftwell.session import ROWS_PER_SLICE, scratch_folder, shared_folder
+from driftwell.sources.tables import load_table
+from tests.helpers import plan_of, settings, table
 
 
 @pytest.mark.parametrize(
@@ -27,6 +28,39 @@ def test_no_plan_pairs_everything_with_everything(spark, odd_dir, scaled_out, qu
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(query(spark, odd_dir)))
 
 
+@pytest.mark.parametrize(
+    "query, scans",
+    [
+        (drift.any_table_drift_report, 1),
+        (drift.column_drift_report, 1),
+        (drift.drift_vote, 2),
+        (drift.daily_drift_vote, 2),
+        (drift.device_drift_vote, 3),
+    ],
+)
+def test_the_plans_for_large_tables_scan_their_input_few_times(spark, sample_dir, monkeypatch, query, scans):
+    """The last table is watched, since the two short looks that precede the scans end within the first."""
+    watched = "lineitem" if query is drift.any_table_drift_report else "current_readings"
+    finished_scans = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        n_rows = 0
+        for batch in batches:
+            n_rows += len(batch)
+            yield batch
+        finished_scans.add(n_rows)
+
+    def load(session, folder, name):
+        df = load_table(session, folder, name)
+        return df.mapInArrow(counting, df.schema) if name == watched else df
+
+    for module in (drift, inputs):
+        monkeypatch.setattr(module, "load_table", load)
+    with settings(spark, {ROWS_PER_SLICE: 2_000}):
+        query(spark, sample_dir).collect()
+    assert 0 < finished_scans.value <= scans * len(table(sample_dir, watched))
+
+
 def test_filters_and_projections_reach_the_scan(spark, sample_dir):
     plan = plan_of(preparation.label_filter(spark, sample_dir))
     assert "PushedFilters: [In(label" in plan and "device_id" not in plan
