@@ -1,20 +1,23 @@
 """Stage one: turn the raw export into a balanced baseline and a clean production set."""
 
 import logging
+import math
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwell.operators.augment import TARGET_TOTAL, BalancePlan, augment, augmented_keys, plan_balance
+from driftwell.operators.augment import BalancePlan, augment, augmented_keys, plan_balance
 from driftwell.operators.drift.exact import measure
 from driftwell.operators.drift.values import Samples
 from driftwell.operators.prepare import ensure_key
-from driftwell.operators.sampling import BASELINE_RATIO, stratified_split
+from driftwell.operators.sampling import stratified_split
+from driftwell.plans.settings import DEFAULT_SETTINGS, Settings
 from driftwell.plans.workspace import Workspace
-from driftwell.reporting import log_input, log_table
-from driftwell.schema import FEATURES, LABEL, RAW_KEY, SEED
-from driftwell.session import materialize
+from driftwell.reporting import log_input, report_table
+from driftwell.schema import RAW_KEY, SEED
+from driftwell.session import materialize, run_concurrently
 from driftwell.sources.csv_tables import read_raw_export, write_readings
 from driftwell.sources.tables import replace_table
 
@@ -31,39 +34,41 @@ class Splits:
     baseline_rows: int
     clean_rows: int
 
+    def readings(self, split: str) -> DataFrame:
+        """The baseline or the clean set, with the columns that were written."""
+        return self.rows.where(F.col("split") == split).drop("split", RAW_KEY)
 
-def ingest(spark: SparkSession, raw_csv: str) -> DataFrame:
+
+def ingest(spark: SparkSession, raw_csv: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Parse the raw export once, giving it a key if it has none, and log its schema, size and first rows."""
-    raw = materialize(ensure_key(read_raw_export(spark, raw_csv), RAW_KEY))
+    raw = materialize(ensure_key(read_raw_export(spark, raw_csv, settings.features, settings.label), RAW_KEY))
     log_input(raw, [RAW_KEY])
     return raw
 
 
 def augment_and_split(
-    spark: SparkSession,
-    raw_csv: str,
-    workspace: Workspace,
-    target_total: int = TARGET_TOTAL,
-    ratio: float = BASELINE_RATIO,
-    seed: int = SEED,
+    spark: SparkSession, raw_csv: str, workspace: Workspace, settings: Settings = DEFAULT_SETTINGS
 ) -> Splits:
     """Balance and jitter the raw classes, split each one, and replace the workspace's two sets."""
-    raw = ingest(spark, raw_csv)
+    features, label, seed, ratio = settings.features, settings.label, settings.seed, settings.baseline_ratio
+    raw = ingest(spark, raw_csv, settings)
     raw_rows = raw.count()
-    plan = plan_balance(raw.select(RAW_KEY, LABEL, *FEATURES), target_total=target_total)
+    plan = plan_balance(raw.select(RAW_KEY, label, *features), features, label, settings.target_total)
     log.info("Left out %d of %d rows as incomplete or alone in their class", raw_rows - plan.n_rows, raw_rows)
-    log_table("Rows per class", plan.per_class().selectExpr(LABEL, "n_rows AS before", "quota AS after"))
+    sizes = plan.per_class().select(label, F.col("n_rows").alias("before"), F.col("quota").alias("after"))
+    report_table("Rows per class", sizes, f"{workspace.reports}/balanced_classes")
 
     augmented = augment(plan, RAW_KEY, seed=seed)
-    split = stratified_split(augmented, augmented_keys(RAW_KEY), ratio, seed=seed, n_rows=plan.balanced_rows)
-    rows = materialize(split.select("split", LABEL, RAW_KEY, *FEATURES))
-    write_readings(rows.where("split = 'baseline'"), workspace.baseline_csv)
-    write_readings(rows.where("split = 'clean'"), workspace.clean_csv)
-
-    baseline_rows = rows.where("split = 'baseline'").count()
+    split = stratified_split(augmented, augmented_keys(RAW_KEY, label), ratio, label, seed, plan.balanced_rows)
+    baseline_rows = plan.n_classes * math.floor(plan.quota * ratio)
     clean_rows = plan.balanced_rows - baseline_rows
+    # Jitter and split are projections of the stored balanced table, so they need no copy of their own.
+    splits = Splits(split.select("split", label, RAW_KEY, *features), raw_rows, plan.n_rows, baseline_rows, clean_rows)
+    paths = {"baseline": workspace.baseline_csv, "clean": workspace.clean_csv}
+    writes = [partial(write_readings, splits.readings(name), path, features, label) for name, path in paths.items()]
+    run_concurrently(spark, writes)
     log.info("Wrote %d baseline rows and %d clean production rows", baseline_rows, clean_rows)
-    return Splits(rows, raw_rows, plan.n_rows, baseline_rows, clean_rows)
+    return splits
 
 
 def check_fidelity(plan: BalancePlan, key: str, table_path: str, seed: int = SEED) -> DataFrame:

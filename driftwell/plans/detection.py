@@ -1,22 +1,24 @@
 """Stage three: train a baseline model, look for drift, and retrain if the detectors agree. Each is a run."""
 
 import logging
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from driftwell.functions.rounding import REPORTED_PLACES, reported
-from driftwell.operators.classifier import DEFAULT_FOREST, Classifier, Forest, Scores
+from driftwell.operators.classifier import Classifier, Scores
 from driftwell.operators.drift.detectors import assess, column_report, vote
+from driftwell.operators.drift.distributions import distributions
 from driftwell.operators.drift.exact import measure
-from driftwell.operators.drift.thresholds import DEFAULT_THRESHOLDS, Thresholds
-from driftwell.operators.drift.values import Samples
+from driftwell.operators.drift.values import Samples, Wanted
+from driftwell.operators.evaluation import class_report
 from driftwell.operators.joins import pin
 from driftwell.operators.prepare import ensure_key
-from driftwell.operators.sampling import ADAPTATION_FRACTION, adaptation_set
-from driftwell.reporting import log_table
-from driftwell.schema import FEATURES, LABEL, READING_KEY, SEED
+from driftwell.operators.sampling import adaptation_set
+from driftwell.plans.settings import DEFAULT_SETTINGS, Settings
+from driftwell.reporting import report_table
 from driftwell.session import local_table, materialize, run_concurrently
 from driftwell.sources.csv_tables import read_readings
 from driftwell.sources.tables import replace_table
@@ -35,29 +37,13 @@ RUNS_SCHEMA = (
 )
 
 
-@dataclass(frozen=True)
-class Settings:
-    """Which columns are monitored, and how models are trained and drift is judged."""
-
-    features: tuple[str, ...] = FEATURES
-    label: str = LABEL
-    # A unique column of the current readings. Retraining makes one from their content if they lack it.
-    key: str = READING_KEY
-    forest: Forest = DEFAULT_FOREST
-    limits: Thresholds = DEFAULT_THRESHOLDS
-    adaptation_fraction: float = ADAPTATION_FRACTION
-    seed: int = SEED
-
-
-DEFAULT_SETTINGS = Settings()
-
-
 @dataclass(frozen=True)
 class Training:
     """A finished training run. Only a retrained model has a version, and a delta if it has a baseline run."""
 
     run_id: str
     model_path: str
+    class_report_path: str
     training_samples: int
     scores: Scores
     adaptation_samples: int | None = None
@@ -67,10 +53,13 @@ class Training:
 
 @dataclass(frozen=True)
 class Detection:
-    """A finished detection run."""
+    """A finished detection run. ``psi`` is each feature's unrounded stability index."""
 
     run_id: str
     report_path: str
+    distributions_path: str
+    input_rows: int
+    psi: dict[str, float | None]
     votes: int
     retrain: bool
     reason: str
@@ -103,15 +92,21 @@ class Outcome:
         return local_table(spark, [[name, *map(run.get, schema.names[1:])] for name, run in runs.items()], schema)
 
 
-def _fit(run: Run, training: DataFrame, evaluation: DataFrame, settings: Settings) -> tuple[int, Scores]:
-    """Train a model, then save it with the run while it is being evaluated."""
-    spark = training.sparkSession
+def _fit(run: Run, training: DataFrame, evaluation: DataFrame, settings: Settings) -> Training:
+    """Train a model, then save it with the run while it is being evaluated, overall and class by class."""
+    spark, report_path = training.sparkSession, f"{run.artifact_path}/class_report"
     model = Classifier.train(training, settings.forest, settings.features, settings.label)
-    run.log_params(training_samples=model.training_samples)
-    steps = [lambda: model.evaluate(evaluation, settings.label), lambda: model.save(spark, run.model_path)]
-    scores, _ = run_concurrently(spark, steps)
+    run.log_params(training_samples=model.training_samples, class_report_path=report_path)
+
+    def evaluate() -> Scores:
+        counts = pin(model.confusion(evaluation, settings.label))
+        trained_classes = local_table(spark, [(label, label, 0) for label in model.labels], counts.schema)
+        replace_table(class_report(counts.union(trained_classes)), report_path)
+        return Scores.of(counts)
+
+    scores, _ = run_concurrently(spark, [evaluate, lambda: model.save(spark, run.model_path)])
     log.info("Trained on %d rows: %s", model.training_samples, scores)
-    return model.training_samples, scores
+    return Training(run.run_id, run.model_path, report_path, model.training_samples, scores)
 
 
 def train_baseline(
@@ -120,23 +115,29 @@ def train_baseline(
     """Train on the baseline and evaluate on clean production. The model is saved, but not registered."""
     with store.run(BASELINE_RUN) as run:
         run.log_params(model_type=MODEL_TYPE, n_estimators=settings.forest.trees)
-        training_samples, scores = _fit(run, baseline, clean, settings)
-        run.log_metrics(baseline_accuracy=scores.accuracy, baseline_f1_weighted=scores.f1_weighted)
-    return Training(run.run_id, run.model_path, training_samples, scores)
+        trained = _fit(run, baseline, clean, settings)
+        run.log_metrics(baseline_accuracy=trained.scores.accuracy, baseline_f1_weighted=trained.scores.f1_weighted)
+    return trained
 
 
 def detect_drift(
     store: RunStore, baseline: DataFrame, current: DataFrame, settings: Settings = DEFAULT_SETTINGS
 ) -> Detection:
-    """Run the three detectors, and record their metrics, the column report and the vote."""
+    """Run the three detectors, and record their metrics, the vote, the column report and both sides' distributions."""
     with store.run(DETECTION_RUN) as run:
-        measures = measure(Samples(baseline, current), settings.features, [settings.label])
+        samples = Samples(baseline, current)
+        measures = measure(samples, settings.features, [settings.label], Wanted(bins=settings.bins))
         findings = pin(assess(measures, settings.limits)).coalesce(1)
-        report_path = f"{run.artifact_path}/column_report"
-        log_table("Column report", replace_table(column_report(findings), report_path))
-
-        rounded = findings.withColumns({name: reported(name) for name in ("ks_statistic", "ks_p_value", "psi")})
-        for found in rounded.where("is_numeric").collect():
+        report_path, distributions_path = (f"{run.artifact_path}/{name}" for name in ("column_report", "distributions"))
+        reports = [
+            lambda: report_table("Column report", column_report(findings), report_path),
+            lambda: replace_table(distributions(findings, samples, settings.label, settings.bins), distributions_path),
+        ]
+        run_concurrently(store.spark, reports)
+
+        rounded = {name: reported(name) for name in ("ks_statistic", "ks_p_value", "psi")}
+        features = findings.where("is_numeric").withColumns({"exact_psi": F.col("psi"), **rounded}).collect()
+        for found in features:
             run.log_metrics(
                 found.column_name,
                 ks_stat=found.ks_statistic,
@@ -148,9 +149,19 @@ def detect_drift(
         verdict = vote(findings, limits=settings.limits).first()
         share = round(verdict.report_share, REPORTED_PLACES)
         run.log_metrics(report_drift_detected=verdict.report_votes, report_drift_share=share)
-        run.log_params(retrain_triggered=verdict.retrain, drift_reason=verdict.reason, report_path=report_path)
+        run.log_params(retrain_triggered=verdict.retrain, drift_reason=verdict.reason)
+        run.log_params(report_path=report_path, distributions_path=distributions_path)
     log.info("%s: %s", "Drift confirmed" if verdict.retrain else "No retraining", verdict.reason)
-    return Detection(run.run_id, report_path, verdict.votes, verdict.retrain, verdict.reason)
+    return Detection(
+        run.run_id,
+        report_path,
+        distributions_path,
+        verdict.baseline_rows + verdict.compared_rows,
+        {found.column_name: found.exact_psi for found in features},
+        verdict.votes,
+        verdict.retrain,
+        verdict.reason,
+    )
 
 
 def retrain(
@@ -187,14 +198,15 @@ def retrain(
             settings.seed,
         ).where("in_training")
         adaptation_samples = rows.where("dataset = 'current'").count()
-        training_samples, scores = _fit(run, rows, current if evaluation is None else evaluation, settings)
+        trained = _fit(run, rows, current if evaluation is None else evaluation, settings)
+        scores = trained.scores
         run.log_metrics(retrained_accuracy=scores.accuracy, retrained_f1_weighted=scores.f1_weighted)
         delta = accuracy_change(baseline_run.scores, scores) if baseline_run else None
         if delta is not None:
             run.log_metrics(accuracy_delta=delta)
     version = store.register(run)
     log.info("Registered version %d of %s", version, store.experiment)
-    return Training(run.run_id, run.model_path, training_samples, scores, adaptation_samples, delta, version)
+    return replace(trained, adaptation_samples=adaptation_samples, accuracy_delta=delta, model_version=version)
 
 
 def accuracy_change(before: Scores, after: Scores) -> float | None:
@@ -209,9 +221,16 @@ def detect_and_retrain(
 ) -> Outcome:
     """The whole stage on three CSV sets. It fails before any run starts if one of them is missing."""
     paths = (baseline_csv, clean_csv, current_csv)
-    sets = [read_readings(store.spark, path, settings.features, settings.label) for path in paths]
-    baseline, clean, current = map(materialize, sets)
+    baseline, clean, current = (read_readings(store.spark, path, settings.features, settings.label) for path in paths)
+    # These two are read many times, so they are parsed once.
+    return run_detection_stage(store, materialize(baseline), clean, materialize(current), settings)
+
+
+def run_detection_stage(
+    store: RunStore, baseline: DataFrame, clean: DataFrame, current: DataFrame, settings: Settings = DEFAULT_SETTINGS
+) -> Outcome:
+    """The whole stage on three tables."""
     baseline_run = train_baseline(store, baseline, clean, settings)
     detection = detect_drift(store, baseline, current, settings)
     retrained = retrain(store, baseline, current, detection, baseline_run, settings)
-    return Outcome(baseline_run, detection, retrained, baseline.count() + clean.count() + current.count())
+    return Outcome(baseline_run, detection, retrained, detection.input_rows + clean.count())

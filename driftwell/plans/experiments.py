@@ -12,10 +12,12 @@ from driftwell.operators.augment import augment, plan_balance
 from driftwell.operators.classifier import Classifier, Forest, Scores
 from driftwell.operators.drift.detectors import assess, vote
 from driftwell.operators.drift.shared_baseline import measure_groups
+from driftwell.operators.drift.values import Wanted
 from driftwell.operators.evaluation import area_under_roc, overall_scores
 from driftwell.operators.prepare import union_all, union_named, usable_rows, with_capture_week
 from driftwell.operators.sampling import adaptation_set, sample_exact, stratified_split
-from driftwell.plans.detection import DEFAULT_SETTINGS, Settings, accuracy_change
+from driftwell.plans.detection import accuracy_change
+from driftwell.plans.settings import DEFAULT_SETTINGS, Settings
 from driftwell.session import local_table, materialize, run_concurrently
 
 GAIN_PERCENTS = (50, 80, 95, 100, 105, 120, 160)
@@ -31,8 +33,8 @@ def _train(rows: DataFrame, settings: Settings) -> Classifier:
 
 
 def _votes(baseline: DataFrame, grouped: DataFrame, by: Sequence[str], settings: Settings) -> DataFrame:
-    limits = settings.limits
-    measures = measure_groups(baseline, grouped, by, settings.features, [settings.label], limits.distance)
+    limits, wanted = settings.limits, Wanted.for_vote(settings.limits.distance, settings.bins)
+    measures = measure_groups(baseline, grouped, by, settings.features, [settings.label], wanted)
     return vote(assess(measures, limits), by, limits)
 
 
@@ -144,11 +146,13 @@ def classifier_drift_test(
     return local_table(baseline.sparkSession, results, schema)
 
 
-def walk_forward(baseline: DataFrame, current: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def walk_forward(
+    baseline: DataFrame, current: DataFrame, model_path: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Backtest weekly retraining: score each week with the model then in service, vote, and grow the training set.
 
     The votes do not depend on any model. So they are all held first, which fixes every training set, and the
-    models are then trained side by side. One that would only enter service after the last week is left out.
+    models are then trained side by side. The one that is in service after the last vote is saved at ``model_path``.
     """
     features, label, by = settings.features, settings.label, ["week_start"]
     weekly = with_capture_week(current)
@@ -157,18 +161,21 @@ def walk_forward(baseline: DataFrame, current: DataFrame, settings: Settings = D
     sampled = sample_exact(usable, [settings.key], settings.adaptation_fraction, by, settings.seed, "adapt")
 
     retrain_weeks = [week for week, retrain in verdicts.items() if retrain]
+    last_model = len(retrain_weeks) + 1
     model_of = {week: 1 + sum(earlier < week for earlier in retrain_weeks) for week in verdicts}
 
     def serve(model_no: int) -> list[tuple]:
         learnt = sampled.where(F.col("selected") & F.col("week_start").isin(retrain_weeks[: model_no - 1]))
         model = _train(union_all(df.select(*features, label) for df in (baseline, learnt)), settings)
+        if model_no == last_model:
+            model.save(baseline.sparkSession, model_path)
         weeks = [week for week in verdicts if model_of[week] == model_no]
         counts = model.confusion(usable.where(F.col("week_start").isin(weeks)), label, by)
         totals = counts.groupBy(by).agg(F.sum("n"), F.expr("sum(IF(truth = answer, n, 0)) / sum(n)"))
         scores = {week: (size, accuracy) for week, size, accuracy in totals.collect()}
         return [(w, model_no, model.training_samples, *scores.get(w, (0, None)), verdicts[w]) for w in weeks]
 
-    terms = run_concurrently(baseline.sparkSession, [partial(serve, no) for no in sorted(set(model_of.values()))])
+    terms = run_concurrently(baseline.sparkSession, [partial(serve, no) for no in range(1, last_model + 1)])
     return local_table(
         baseline.sparkSession,
         [row for term in terms for row in term],

@@ -6,12 +6,15 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from driftwell.plans.augmentation import Splits, augment_and_split
-from driftwell.plans.detection import DEFAULT_SETTINGS, Outcome, Settings, detect_and_retrain
+from driftwell.plans.detection import Outcome, run_detection_stage
+from driftwell.plans.settings import DEFAULT_SETTINGS, Settings
 from driftwell.plans.stress import build_stress_set
 from driftwell.plans.workspace import Workspace
-from driftwell.session import local_table
+from driftwell.session import local_table, materialize
+from driftwell.sources.csv_tables import read_readings
 from driftwell.sources.tables import require
 from driftwell.tracking.store import DEFAULT_EXPERIMENT, RunStore
 
@@ -34,6 +37,7 @@ class MonitorRun:
     splits: Splits | None
     clean_rows: int
     drifted_rows: int
+    outlier_rows: int
     outcome: Outcome
 
     def summary(self) -> DataFrame:
@@ -55,6 +59,19 @@ class MonitorRun:
         }
         return local_table(self.spark, [list(columns.values())], ", ".join(columns))
 
+    def by_feature(self) -> DataFrame:
+        """One row per feature with its stability index, beside the sizes of the sets, the verdict and the scores."""
+        indices = [
+            F.struct(F.lit(name).alias("feature"), F.lit(psi).cast("double").alias("psi"))
+            for name, psi in self.outcome.detection.psi.items()
+        ]
+        return self.summary().select(
+            F.inline(F.array(*indices)),
+            *("raw_rows", "kept_rows", "baseline_rows", "clean_rows", "drifted_rows"),
+            F.lit(self.outlier_rows).cast("long").alias("outlier_rows"),
+            *("votes", "retrain", "baseline_accuracy", "retraining_rows", "retrained_accuracy"),
+        )
+
     def stages(self) -> DataFrame:
         """One row per stage, with its status and the rows that it read and wrote."""
         splits, outcome, no_verdict = self.splits, self.outcome, (None,) * 4
@@ -99,9 +116,9 @@ def run_monitor(
     """Run the three stages in order, after checking that their input is there.
 
     With ``skip_augmentation``, the splits that an earlier run left in the workspace are used as they are.
-    The first two stages work on the standard reading columns and take only the seed from ``settings``.
+    The last stage takes the rows that the others have just written, without parsing their files again.
     """
-    splits = None
+    splits, features, label = None, settings.features, settings.label
     if skip_augmentation:
         require(spark, workspace.baseline_csv, "baseline split of an earlier run")
         require(spark, workspace.clean_csv, "clean split of an earlier run")
@@ -110,12 +127,16 @@ def run_monitor(
     else:
         require(spark, raw_csv, "raw export")
         with _stage("augment"):
-            splits = augment_and_split(spark, raw_csv, workspace, seed=settings.seed)
+            splits = augment_and_split(spark, raw_csv, workspace, settings)
     with _stage("perturb"):
-        drifted = build_stress_set(spark, workspace.clean_csv, workspace.drifted_csv, settings.seed)
-        clean_rows, drifted_rows = drifted.selectExpr("count_if(NOT is_copy)", "count(*)").first()
+        drifted = build_stress_set(spark, workspace, settings)
+        sizes = drifted.selectExpr("count_if(NOT is_copy)", "count(*)", "count_if(is_outlier)").first()
     with _stage("detect"):
+        if splits:
+            baseline, clean = splits.readings("baseline"), splits.readings("clean")
+        else:
+            baseline = materialize(read_readings(spark, workspace.baseline_csv, features, label))
+            clean = read_readings(spark, workspace.clean_csv, features, label)
         store = RunStore(spark, workspace.records, experiment)
-        sets = (workspace.baseline_csv, workspace.clean_csv, workspace.drifted_csv)
-        outcome = detect_and_retrain(store, *sets, settings)
-    return MonitorRun(spark, splits, clean_rows, drifted_rows, outcome)
+        outcome = run_detection_stage(store, baseline, clean, drifted.select(*features, label), settings)
+    return MonitorRun(spark, splits, *sizes, outcome)

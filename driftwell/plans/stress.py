@@ -6,23 +6,28 @@ from pyspark.sql import functions as F
 from driftwell.operators.perturb import perturb_table
 from driftwell.operators.prepare import ensure_key, project_readings
 from driftwell.operators.profile import mean_shift
-from driftwell.reporting import log_table
-from driftwell.schema import LABEL, READING_KEY, SEED
-from driftwell.session import materialize
+from driftwell.plans.settings import DEFAULT_SETTINGS, Settings
+from driftwell.plans.workspace import Workspace
+from driftwell.reporting import report_table
+from driftwell.session import materialize, run_concurrently
 from driftwell.sources.csv_tables import read_readings, write_readings
 
 
-def build_stress_set(spark: SparkSession, clean_csv: str, drifted_csv: str, seed: int = SEED) -> DataFrame:
-    """Perturb the clean set and replace the drifted one with it.
+def build_stress_set(spark: SparkSession, workspace: Workspace, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Perturb the workspace's clean set and replace its drifted one with the result.
 
     Returns the written rows, along with where each came from and whether it was spoofed.
     """
-    clean = materialize(ensure_key(read_readings(spark, clean_csv), READING_KEY))
-    provenance = [READING_KEY, "is_copy", "source_id", "is_outlier"]
-    drifted = materialize(project_readings(perturb_table(clean, READING_KEY, seed), keep=provenance))
-    write_readings(drifted, drifted_csv)
+    features, label, key = settings.features, settings.label, settings.key
+    clean = materialize(ensure_key(read_readings(spark, workspace.clean_csv, features, label), key))
+    perturbed = perturb_table(clean, key, settings.seed, settings.stress, features, label)
+    drifted = project_readings(perturbed, features, label, keep=[key, "is_copy", "source_id", "is_outlier"])
 
-    sizes = drifted.groupBy(LABEL).agg(F.expr("count_if(NOT is_copy) AS before"), F.expr("count(*) AS after"))
-    log_table("Rows per class", sizes.orderBy(F.desc("after")))
-    log_table("Feature means", mean_shift(clean, drifted))
+    sizes = drifted.groupBy(label).agg(F.expr("count_if(NOT is_copy) AS before"), F.expr("count(*) AS after"))
+    outputs = [
+        lambda: write_readings(drifted, workspace.drifted_csv, features, label),
+        lambda: report_table("Rows per class", sizes, f"{workspace.reports}/drifted_classes"),
+        lambda: report_table("Feature means", mean_shift(clean, drifted, features), f"{workspace.reports}/mean_shift"),
+    ]
+    run_concurrently(spark, outputs)
     return drifted

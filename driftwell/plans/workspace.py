@@ -24,6 +24,11 @@ class Workspace:
         """The stress set made from healthy production."""
         return f"{self.folder}/drifted"
 
+    @property
+    def reports(self) -> str:
+        """The tables that tell what the first two stages did."""
+        return f"{self.folder}/reports"
+
     @property
     def records(self) -> str:
         """Run records, reports, models and the registry."""

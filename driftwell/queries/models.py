@@ -4,16 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwell.operators.classifier import DEFAULT_FOREST, Classifier
+from driftwell.operators.prepare import union_named
 from driftwell.plans import detection, experiments
+from driftwell.plans.settings import Settings
 from driftwell.queries.inputs import PRODUCTION_SETS, raw_images, reading_sets, readings
 from driftwell.schema import LABEL, RAW_KEY, READING_KEY
-from driftwell.session import local_table, scratch_folder
-from driftwell.tracking.runs import BASELINE_RUN
+from driftwell.session import local_table, output_folder
+from driftwell.tracking.runs import BASELINE_RUN, RETRAINING_RUN
 from driftwell.tracking.store import RunStore
 
 
-def _new_store(spark: SparkSession) -> RunStore:
-    return RunStore(spark, scratch_folder(spark, "records"))
+def _store(spark: SparkSession) -> RunStore:
+    return RunStore(spark, output_folder(spark, "records"))
 
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +27,7 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the classifier, save it, load it again, and label every current reading with it."""
-    path = scratch_folder(spark, "model")
+    path = output_folder(spark, "model")
     Classifier.train(readings(spark, data_dir, "baseline")).save(spark, path)
     scored = Classifier.load(spark, path).score(readings(spark, data_dir, "current"))
     return scored.select(READING_KEY, LABEL, "scored", "prediction", "confidence")
@@ -34,7 +36,7 @@ def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def baseline_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the baseline, evaluate on clean production, and record the run with its model."""
     baseline, clean = reading_sets(spark, data_dir, "baseline", "clean").values()
-    run = detection.train_baseline(_new_store(spark), baseline, clean)
+    run = detection.train_baseline(_store(spark), baseline, clean)
     return local_table(
         spark,
         [(BASELINE_RUN, detection.MODEL_TYPE, DEFAULT_FOREST.trees, run.training_samples, *run.scores)],
@@ -44,7 +46,7 @@ def baseline_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_detection_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the detectors on current production, record the run, and return its metrics with its verdict."""
-    store = _new_store(spark)
+    store = _store(spark)
     run = detection.detect_drift(store, readings(spark, data_dir, "baseline"), readings(spark, data_dir, "current"))
     metrics = store.metrics().where(F.col("run_id") == run.run_id).select("metric_name", "feature", "metric_value")
     return metrics.withColumns({"retrain_triggered": F.lit(run.retrain), "drift_reason": F.lit(run.reason)})
@@ -52,7 +54,7 @@ def drift_detection_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrain_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vote on healthy and on current production, and retrain and register only where the vote says so."""
-    store, baseline = _new_store(spark), readings(spark, data_dir, "baseline")
+    store, baseline = _store(spark), readings(spark, data_dir, "baseline")
     rows = []
     for name, production in reading_sets(spark, data_dir, *PRODUCTION_SETS).items():
         found = detection.detect_drift(store, baseline, production)
@@ -80,7 +82,7 @@ def model_stress_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def augmentation_benefit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether augmenting the raw export helps the classifier, judged on real rows."""
-    return experiments.augmentation_benefit(raw_images(spark, data_dir), detection.Settings(key=RAW_KEY))
+    return experiments.augmentation_benefit(raw_images(spark, data_dir), Settings(key=RAW_KEY))
 
 
 def classifier_drift_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,4 +93,22 @@ def classifier_drift_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def walk_forward_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """A backtest of automatic retraining over the weeks of current production."""
-    return experiments.walk_forward(*reading_sets(spark, data_dir, "baseline", "current").values())
+    baseline, current = reading_sets(spark, data_dir, "baseline", "current").values()
+    return experiments.walk_forward(baseline, current, output_folder(spark, "walk-forward-model"))
+
+
+def drift_report_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record a detection run on healthy and on current production, and return the distributions stored with each."""
+    store, baseline = _store(spark), readings(spark, data_dir, "baseline")
+    production = reading_sets(spark, data_dir, *PRODUCTION_SETS)
+    runs = {name: detection.detect_drift(store, baseline, table) for name, table in production.items()}
+    return union_named({name: spark.read.parquet(run.distributions_path) for name, run in runs.items()})
+
+
+def trained_model_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the baseline model, retrain if the vote says so, and return the per-class report stored with each run."""
+    sets = reading_sets(spark, data_dir, "baseline", "clean", "current").values()
+    outcome = detection.run_detection_stage(_store(spark), *sets)
+    runs = {BASELINE_RUN: outcome.baseline, RETRAINING_RUN: outcome.retrained}
+    reports = {name: spark.read.parquet(run.class_report_path) for name, run in runs.items() if run}
+    return union_named(reports, "run_name")

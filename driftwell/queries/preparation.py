@@ -8,7 +8,7 @@ from driftwell.operators import prepare
 from driftwell.operators.perturb import DEGRADED_LABELS
 from driftwell.queries.inputs import READING_SETS, reading_sets, readings
 from driftwell.schema import LABEL, RAW_KEY, READING_KEY
-from driftwell.session import scratch_folder
+from driftwell.session import output_folder
 from driftwell.sources.csv_tables import read_readings, write_readings
 from driftwell.sources.sensor_files import validate_files
 from driftwell.sources.tables import load_table
@@ -65,11 +65,11 @@ def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_readings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the current readings in the CSV hand-off layout, and read back what was written."""
-    folder = scratch_folder(spark, "export")
+    folder = output_folder(spark, "export")
     write_readings(readings(spark, data_dir, "current"), folder)
     return read_readings(spark, folder)
 
 
 def validate_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each sensor file's lines by what is wrong with them, and quarantine the bad ones."""
-    return validate_files(load_table(spark, data_dir, "stream_files"), scratch_folder(spark, "quarantine"))
+    return validate_files(load_table(spark, data_dir, "stream_files"), output_folder(spark, "quarantine"))

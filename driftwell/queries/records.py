@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from driftwell.operators import evaluation
-from driftwell.session import scratch_folder
+from driftwell.session import output_folder
 from driftwell.sources.tables import load_table, replace_table
 from driftwell.tracking import history, registry, serving
 from driftwell.tracking.serving import VERSION
@@ -52,7 +52,7 @@ def run_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_pending_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the registry with a version added for each finished retraining run that lacks one."""
     merged = registry.merge_pending(*_tables(spark, data_dir, "tracking_runs", "model_versions"))
-    stored = replace_table(merged, scratch_folder(spark, "registry"))
+    stored = replace_table(merged, output_folder(spark, "registry"))
     return stored.select(*VERSION, "run_id", "model_path", "is_new")
 
 

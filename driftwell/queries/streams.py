@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driftwell.operators.classifier import Classifier
 from driftwell.queries.inputs import readings
-from driftwell.session import scratch_folder
+from driftwell.session import output_folder
 from driftwell.sources.sensor_files import archived_readings
 from driftwell.sources.tables import stream_table
 from driftwell.streaming import monitors
@@ -25,60 +25,60 @@ def _file_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sensor files as a typed reading table, each loaded once. ``driftwell load`` does this for a folder."""
-    return AppendJob(_file_readings(spark, data_dir), scratch_folder(spark, "ingest")).catch_up()
+    return AppendJob(_file_readings(spark, data_dir), output_folder(spark, "ingest")).catch_up()
 
 
 def stream_noise_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor file's profile, with an alert on high noise. ``driftwell watch`` does this for a folder."""
-    return monitors.FileMonitor(_file_readings(spark, data_dir), scratch_folder(spark, "files")).catch_up()
+    return monitors.FileMonitor(_file_readings(spark, data_dir), output_folder(spark, "files")).catch_up()
 
 
 def stream_threshold_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sensor files that are as bright on average as only spoofed or glared frames are."""
     alarm = monitors.Alarm("mean_intensity", SPOOFED_BRIGHTNESS)
-    monitor = monitors.FileMonitor(_file_readings(spark, data_dir), scratch_folder(spark, "bright"), alarm=alarm)
+    monitor = monitors.FileMonitor(_file_readings(spark, data_dir), output_folder(spark, "bright"), alarm=alarm)
     return monitor.catch_up().where("alert").select("file_id", "n_rows", "avg_mean_intensity")
 
 
 def stream_deduplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live feed with each reading once, so that redeliveries do not distort drift statistics."""
-    return Deduplication(_feed(spark, data_dir), scratch_folder(spark, "readings")).catch_up()
+    return Deduplication(_feed(spark, data_dir), output_folder(spark, "readings")).catch_up()
 
 
 def stream_device_hourly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The noise alert per sensor and hour of capture, which does not depend on upload timing."""
-    return monitors.HourlyAlerts(_feed(spark, data_dir), scratch_folder(spark, "hours")).catch_up()
+    return monitors.HourlyAlerts(_feed(spark, data_dir), output_folder(spark, "hours")).catch_up()
 
 
 def stream_sliding_fleet_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet's feature means over six hours, refreshed hourly, with the noise alert."""
-    return monitors.fleet_monitor(_feed(spark, data_dir), scratch_folder(spark, "fleet")).catch_up()
+    return monitors.fleet_monitor(_feed(spark, data_dir), output_folder(spark, "fleet")).catch_up()
 
 
 def stream_noise_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's high-noise readings grouped into episodes, so that one incident gives one alert."""
-    return monitors.Episodes(_feed(spark, data_dir), scratch_folder(spark, "episodes")).catch_up()
+    return monitors.Episodes(_feed(spark, data_dir), output_folder(spark, "episodes")).catch_up()
 
 
 def stream_device_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running statistics of each sensor and feature."""
-    return monitors.device_profiles(_feed(spark, data_dir), scratch_folder(spark, "profiles")).catch_up()
+    return monitors.device_profiles(_feed(spark, data_dir), output_folder(spark, "profiles")).catch_up()
 
 
 def stream_daily_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live feed's stability index per day and feature."""
     baseline = readings(spark, data_dir, "baseline")
-    return daily_stability(_feed(spark, data_dir), baseline, scratch_folder(spark, "stability")).catch_up()
+    return daily_stability(_feed(spark, data_dir), baseline, output_folder(spark, "stability")).catch_up()
 
 
 def stream_label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live feed's daily class mix against the baseline's, including labels never seen before."""
     baseline = readings(spark, data_dir, "baseline")
-    return DailyLabelDrift(_feed(spark, data_dir), baseline, scratch_folder(spark, "labels")).catch_up()
+    return DailyLabelDrift(_feed(spark, data_dir), baseline, output_folder(spark, "labels")).catch_up()
 
 
 def stream_score_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery of the live feed, labelled by the saved baseline model."""
-    model_path = scratch_folder(spark, "model")
+    model_path = output_folder(spark, "serving-model")
     Classifier.train(readings(spark, data_dir, "baseline")).save(spark, model_path)
-    return Scoring(_feed(spark, data_dir), model_path, scratch_folder(spark, "predictions")).catch_up()
+    return Scoring(_feed(spark, data_dir), model_path, output_folder(spark, "predictions")).catch_up()

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 from driftwell.operators.profile import preview
+from driftwell.sources.tables import replace_table
 
 log = logging.getLogger(__name__)
 
@@ -32,13 +33,18 @@ def reports_on_console() -> Iterator[None]:
 
 
 def log_table(title: str, summary: DataFrame) -> None:
-    """Log a small summary table. Nothing is computed if the log would drop the message."""
+    """Log the first rows of a summary table. Nothing is computed if the log would drop the message."""
     if log.isEnabledFor(logging.INFO):
         rows = summary.limit(MAX_LOGGED_ROWS + 1).toArrow().to_pandas()
         more = "\n(and more)" if len(rows) > MAX_LOGGED_ROWS else ""
         log.info("%s:\n%s%s", title, rows[:MAX_LOGGED_ROWS].to_string(index=False, max_colwidth=MAX_LOGGED_WIDTH), more)
 
 
+def report_table(title: str, summary: DataFrame, path: str) -> None:
+    """Store a summary whole, in place of the last one, and log its first rows with where to find the rest."""
+    log_table(f"{title} (stored in {path})", replace_table(summary, path))
+
+
 def log_input(df: DataFrame, order: Sequence[str]) -> None:
     """Log an input's row count, its schema, and its first rows in the given order."""
     if log.isEnabledFor(logging.INFO):

@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 from driftwell.operators.classifier import Classifier
 from driftwell.operators.evaluation import confusion_counts, overall_scores
 from driftwell.operators.prepare import normalize_labels
-from driftwell.plans.detection import DEFAULT_SETTINGS, Detection, Settings, detect_drift, retrain
+from driftwell.plans.detection import Detection, detect_drift, retrain
+from driftwell.plans.settings import DEFAULT_SETTINGS, Settings
 from driftwell.session import local_table, materialize
 from driftwell.streaming.feed import READING_IDENTITY
 from driftwell.streaming.jobs import EPOCH, EpochTable, PerBatchJob
@@ -43,7 +44,7 @@ class RetrainingLoop(PerBatchJob):
     micro-batch on. The window then becomes the baseline in force, so that lasting drift causes one retraining.
 
     All that carries over between micro-batches is in the row that each one writes last. One that is repeated
-    after a failure is therefore scored by the same model; at worst it registers a version that never serves.
+    after a failure is therefore scored by the same model, and it records the same runs and version again.
     """
 
     def __init__(
@@ -71,7 +72,7 @@ class RetrainingLoop(PerBatchJob):
         scored = self._model(state.model_path).score(batch)
         version = F.lit(state.model_version).cast("long").alias("model_version")
         self.predictions.write(scored.select(*batch.columns, "prediction", version), epoch)
-        counts = confusion_counts(self.predictions.read_epochs(epoch, epoch), self.settings.label)
+        counts = confusion_counts(self.predictions.read(epoch, epoch), self.settings.label)
         scores = overall_scores(counts).first()
 
         window = materialize(self._readings(state.window_start, epoch))
@@ -91,15 +92,16 @@ class RetrainingLoop(PerBatchJob):
     def _state_before(self, epoch: int) -> _State:
         if epoch == 0:
             return _State(self.first_model_path)
-        last = self.table.read_epochs(epoch - 1, epoch - 1).first()
+        last = self.table.read(epoch - 1, epoch - 1).first()
         return _State(*(last[field.name] for field in fields(_State)))
 
     def _vote(self, window: DataFrame, state: _State, epoch: int) -> tuple[Detection, _State]:
         in_force = self.baseline
         if state.baseline_start is not None:
             in_force = self._readings(state.baseline_start, state.baseline_end)
-        found = detect_drift(self.store, in_force, window, self.settings)
-        run = retrain(self.store, self.baseline, window, found, settings=self.settings)
+        store = replace(self.store, occasion=f"{self.folder}/{epoch}")
+        found = detect_drift(store, in_force, window, self.settings)
+        run = retrain(store, self.baseline, window, found, settings=self.settings)
         if run is None:
             return found, replace(state, window_start=epoch + 1)
         return found, _State(run.model_path, run.model_version, epoch + 1, state.window_start, epoch)
@@ -108,7 +110,7 @@ class RetrainingLoop(PerBatchJob):
         """The readings of those micro-batches, each once, so that redeliveries do not sway the vote."""
         wanted = {*READING_IDENTITY, *self.settings.features, self.settings.label}
         columns = [name for name in self.stream.columns if name in wanted]
-        return self.predictions.read_epochs(first, last).select(columns).distinct()
+        return self.predictions.read(first, last).select(columns).distinct()
 
     def _model(self, path: str) -> Classifier:
         if path not in self._loaded:

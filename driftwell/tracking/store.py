@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from driftwell.schema import TABLE_SCHEMAS
 from driftwell.session import local_table
-from driftwell.sources.tables import exists
+from driftwell.sources.tables import exists, replace_folder
 from driftwell.tracking.registry import MODEL_FOLDER, pending_versions
 
 DEFAULT_EXPERIMENT = "frame_quality"
@@ -52,22 +52,25 @@ class Run:
 class RunStore:
     """The records in ``folder``. New runs belong to ``experiment``, which also names their models.
 
-    Nothing is ever rewritten. Every write makes a folder of its own, so that jobs can record side by side.
+    Every write makes a folder of its own, so that jobs can record side by side. A job that may be replayed names its
+    ``occasion``: runs then get ids that follow from it, and a second attempt takes the place of the first.
     """
 
     spark: SparkSession
     folder: str
     experiment: str = DEFAULT_EXPERIMENT
+    occasion: str | None = None
 
     @contextmanager
     def run(self, run_name: str) -> Iterator[Run]:
         """Record the enclosed work as FINISHED, or FAILED if it raises. A killed job leaves it RUNNING."""
-        run_id, started_at = uuid.uuid4().hex, _now()
+        identity = uuid.uuid5(uuid.NAMESPACE_URL, f"{self.occasion}/{run_name}") if self.occasion else uuid.uuid4()
+        run_id, started_at = identity.hex, _now()
         run = Run(run_id, f"{self.folder}/artifacts/{self.experiment}/{run_id}")
 
         def record(status: str, ended_at: datetime | None) -> None:
             event = (run_id, self.experiment, run_name, status, started_at, ended_at, run.artifact_path)
-            self._add("run_events", [event])
+            self._add("run_events", [event], f"{run_id}-{'end' if ended_at else 'start'}")
 
         record("RUNNING", None)
         status = "FAILED"
@@ -78,8 +81,8 @@ class RunStore:
             run.log_params(error_note=f"{type(error).__name__}: {error}")
             raise
         finally:
-            self._add("run_params", [(run_id, name, value) for name, value in run.params.items()])
-            self._add("run_metrics", run.metrics)
+            self._add("run_params", [(run_id, name, value) for name, value in run.params.items()], run_id)
+            self._add("run_metrics", run.metrics, run_id)
             record(status, _now())
 
     def runs(self) -> DataFrame:
@@ -116,7 +119,7 @@ class RunStore:
             return existing
         version = (highest or 0) + 1
         row = (self.experiment, version, run.run_id, _now(), run.model_path)
-        self._add("model_versions", [row], f"v{version}-{self.experiment}")
+        self._rows("model_versions", [row]).write.parquet(f"{self.folder}/model_versions/v{version}-{self.experiment}")
         return version
 
     def register_pending(self) -> None:
@@ -132,10 +135,12 @@ class RunStore:
             raise LookupError(f"{self.experiment} has no registered version {version or ''}".rstrip())
         return path
 
-    def _add(self, table: str, rows: list[tuple], part: str | None = None) -> None:
+    def _rows(self, table: str, rows: list[tuple]) -> DataFrame:
+        return local_table(self.spark, rows, SCHEMAS[table]).coalesce(1)
+
+    def _add(self, table: str, rows: list[tuple], part: str) -> None:
         if rows:
-            path = f"{self.folder}/{table}/{part or uuid.uuid4().hex}"
-            local_table(self.spark, rows, SCHEMAS[table]).coalesce(1).write.parquet(path)
+            replace_folder(self.spark, f"{self.folder}/{table}/{part}", self._rows(table, rows).write.parquet)
 
     def _read(self, table: str) -> DataFrame:
         path = f"{self.folder}/{table}"

@@ -11,7 +11,7 @@ import duckdb
 import pyarrow.parquet as pq
 
 from driftwell.operators.classifier import Forest
-from driftwell.plans.detection import Settings
+from driftwell.plans.settings import Settings
 from driftwell.session import BROADCAST_ROWS, ROWS_PER_SLICE
 
 NAN, INF = math.nan, math.inf

@@ -1,6 +1,8 @@
 """The classifier, its scores, and the experiments built on it."""
 
+import math
 import random
+from dataclasses import replace
 from datetime import timedelta
 
 import numpy as np
@@ -10,7 +12,7 @@ from pyspark.ml.linalg import Vectors
 from driftwell.operators.classifier import Classifier, Forest
 from driftwell.operators.evaluation import area_under_roc, classification_report, confusion_counts, overall_scores
 from driftwell.plans import experiments
-from driftwell.plans.detection import Settings
+from driftwell.plans.settings import Settings
 from driftwell.queries import models
 from driftwell.queries.inputs import raw_images, reading_sets, readings
 from driftwell.schema import FEATURES
@@ -76,6 +78,21 @@ def test_a_saved_model_predicts_as_the_trained_one(spark, sets, model, tmp_path)
     assert sum(loaded.importances.values()) == pytest.approx(1)
 
 
+def test_the_forest_depends_on_neither_the_order_of_the_rows_nor_the_cores(spark, sets, model, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    again = Classifier.train(sets["baseline"].repartition(5, "device_id"), SMALL_FOREST)
+    assert len({m.groves[0].toDebugString.split("\n", 1)[1] for m in (model, again)}) == 1
+
+
+def test_a_limit_on_training_rows_keeps_the_share_of_every_class(sets, rows, model):
+    training = usable(rows["baseline"])
+    quotas = [math.ceil(len(members) * 400 / len(training)) for members in grouped(training, "label").values()]
+    limited = Classifier.train(sets["baseline"], replace(SMALL_FOREST, max_training_rows=400))
+    assert (model.training_samples, limited.training_samples) == (len(training), sum(quotas))
+    assert limited.labels == model.labels and limited.groves[0].totalNumNodes < model.groves[0].totalNumNodes
+    assert limited.evaluate(sets["clean"]).accuracy >= nearest_mean_accuracy(rows["baseline"], rows["clean"])
+
+
 def test_groves_differ_and_every_tree_has_one_vote(sets):
     forest = Classifier.train(sets["clean"], Forest(trees=53, max_depth=2))
     assert [grove.getNumTrees for grove in forest.groves] == [50, 3]
@@ -159,7 +176,7 @@ def test_a_classifier_sees_drift_that_no_single_feature_shows(spark):
     assert nothing == ("nothing", 1_050, 450, None)
 
 
-def test_walking_forward_grows_the_training_set_after_each_vote(spark, data_dir):
+def test_walking_forward_grows_the_training_set_after_each_vote(spark, data_dir, tmp_path):
     def monday(row):
         return row["captured_at"] and row["captured_at"].date() - timedelta(row["captured_at"].weekday())
 
@@ -169,8 +186,10 @@ def test_walking_forward_grows_the_training_set_after_each_vote(spark, data_dir)
         retrain = brute_force.vote(baseline, members)[4]
         expected.append((week, model_no, size, len(usable(members)), retrain))
         model_no, size = model_no + retrain, size + retrain * round(0.3 * len(usable(members)))
-    result = experiments.walk_forward(*reading_sets(spark, data_dir, "baseline", "current").values(), QUICK)
+    tables = reading_sets(spark, data_dir, "baseline", "current").values()
+    result = experiments.walk_forward(*tables, f"{tmp_path}/model", QUICK)
     assert_rows(result.drop("accuracy"), expected)
+    assert Classifier.load(spark, f"{tmp_path}/model").training_samples == size
     weeks = records(result)
     accuracy = np.average([row["accuracy"] for row in weeks], weights=[row["evaluation_samples"] for row in weeks])
     assert accuracy >= nearest_mean_accuracy(baseline, current)

@@ -1,14 +1,18 @@
 """The drift queries that SQL cannot state, against their definitions in plain Python."""
 
+import math
 from datetime import timedelta
+from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from driftwell.operators.drift.sequential import rolling_rebaseline
 from driftwell.operators.prepare import with_capture_date
+from driftwell.operators.screening import quarantine, screen
 from driftwell.plans.backfill import SummaryStore, backfill_votes
-from driftwell.queries import drift, profiling
+from driftwell.queries import drift, models, profiling
 from driftwell.queries.inputs import readings
 from driftwell.schema import FEATURES
 from tests import brute_force
@@ -31,6 +35,9 @@ QUERIES = (
     drift.ks_statistic_approx,
     drift.wasserstein_approx,
     drift.weekly_drift_from_summaries,
+    drift.feature_correlation_drift,
+    drift.quarantine_suspect_readings,
+    models.drift_report_distributions,
     profiling.feature_quantiles_approx,
 )
 
@@ -240,3 +247,66 @@ def test_quantile_estimates(result_of, sets):
             below, through = (np.searchsorted(group, row[f"p{percent:02}"], side) for side in ("left", "right"))
             slack = 0.001 * len(group) + 1
             assert below < through and below + 1 - slack <= percent / 100 * len(group) <= through + slack
+
+
+def complete(rows):
+    return [row for row in rows if all(brute_force.is_present(row[name]) for name in FEATURES)]
+
+
+def test_feature_correlation_drift(result_of, sets):
+    frames = {name: pd.DataFrame(complete(rows), columns=FEATURES, dtype=float) for name, rows in sets.items()}
+    spearman = {name: frame.rank().corr() for name, frame in frames.items()}
+    expected = []
+    for dataset in ("clean", "current"):
+        for a, b in combinations(FEATURES, 2):
+            before, after = spearman["baseline"][a][b], spearman[dataset][a][b]
+            figures = [None if math.isnan(value) else float(value) for value in (before, after, after - before)]
+            expected.append((dataset, a, b, len(frames["baseline"]), len(frames[dataset]), *figures))
+    assert_rows(result_of(drift.feature_correlation_drift), expected)
+
+
+def test_quarantine_suspect_readings(result_of, sets):
+    distances, limit, judged = {}, None, complete(sets["current"])
+    if healthy := complete(sets["baseline"]):
+        points = brute_force.matrix(healthy)
+        offsets = brute_force.matrix(healthy + judged) - points.mean(axis=0)
+        lengths = np.sqrt((offsets * np.linalg.solve(np.cov(points.T, bias=True), offsets.T).T).sum(axis=1)).tolist()
+        limit = sorted(lengths[: len(healthy)])[math.ceil(999 * len(healthy) / 1000) - 1]
+        distances = {row["reading_id"]: length for row, length in zip(judged, lengths[len(healthy) :])}
+    expected = []
+    for row in sets["current"]:
+        distance = distances.get(row["reading_id"])
+        verdict = "unverified" if distance is None else "suspect" if distance > limit else "trusted"
+        expected.append((row["reading_id"], row["device_id"], distance, limit, verdict))
+    assert_rows(result_of(drift.quarantine_suspect_readings), expected)
+
+
+def test_screening_ignores_units_stores_each_row_once_and_needs_a_regular_baseline(spark, odd_dir, tmp_path):
+    baseline, current = readings(spark, odd_dir, "baseline"), readings(spark, odd_dir, "current")
+    screened = screen(baseline, current)
+    rescaled = screen(*(df.withColumn("contrast", df.contrast * 1e-12) for df in (baseline, current)))
+    assert_rows(rescaled.select("reading_id", "distance"), screened.select("reading_id", "distance").collect())
+
+    quarantine(screened, f"{tmp_path}/trusted", f"{tmp_path}/rest")
+    trusted, rest = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("trusted", "rest"))
+    assert_rows(trusted.union(rest.drop("distance", "verdict")), [row.values() for row in records(current)])
+    assert_rows(rest.select("verdict").distinct(), [("suspect",), ("unverified",)])
+
+    dependent = baseline.withColumn("contrast", baseline.sharpness / 3 + baseline.noise_level)
+    assert_rows(screen(dependent, current).select("distance_limit", "verdict").distinct(), [(None, "unverified")])
+
+
+def test_drift_report_distributions(result_of, sets):
+    tests = {row[:2]: row[4:] for row in result_of(drift.column_drift_report).collect()}
+    expected = []
+    for dataset, column, a, b in sides(sets, [*FEATURES, "label"]):
+        bins = [(name, None, None, a.count(name), b.count(name)) for name in sorted({*a, *b}) if column == "label"]
+        if column != "label" and a + b:
+            edges = np.linspace(min(a + b), max(a + b), 11).tolist()
+            places = [np.searchsorted(edges[1:-1], side, "right") for side in (a, b)]
+            counts = [np.bincount(side, minlength=10).tolist() for side in places]
+            bins = zip([None] * 10, edges, edges[1:], *counts)
+        for bin_no, row in enumerate(bins):
+            shares = [count / len(side) if side else None for count, side in zip(row[3:], (a, b))]
+            expected.append((dataset, column, bin_no, *row, *shares, *tests[dataset, column]))
+    assert_rows(result_of(models.drift_report_distributions), expected)

@@ -12,6 +12,7 @@ QUERIES = (
     models.baseline_training_run,
     models.retrain_on_drift,
     models.feature_importances,
+    models.trained_model_class_report,
     models.classifier_drift_test,
     streams.stream_score_readings,
 )
@@ -62,3 +63,20 @@ def test_the_feed_is_labelled_with_held_out_accuracy(result_of, odd_dir, sets):
     answers = grouped(scored, "reading_id")
     accuracy = np.mean([answers[row["reading_id"]][0]["prediction"] == row["label"] for row in usable(feed)])
     assert accuracy >= nearest_mean_accuracy(sets[0], feed)
+
+
+def test_each_training_run_stores_its_scores_per_class(result_of, sets):
+    baseline, clean, current = map(usable, sets)
+    reports = grouped(records(result_of(models.trained_model_class_report)), "run_name")
+    for name, evaluated in {"baseline_training": clean, "retrained_model": current}.items():
+        rows = grouped(reports[name], "row_type")
+        supports = {row["label"]: 0 for row in baseline} | {k: len(v) for k, v in grouped(evaluated, "label").items()}
+        assert {row["label"]: row["support"] for row in rows["class"]} == supports
+        for row in rows["class"]:
+            assert row["precision_score"] == pytest.approx(row["n_right"] / max(row["n_predicted"], 1))
+            assert row["recall_score"] == pytest.approx(row["n_right"] / max(row["support"], 1))
+        (macro,), (weighted,) = rows["macro"], rows["weighted"]
+        assert macro["f1_score"] == pytest.approx(np.mean([row["f1_score"] for row in rows["class"]]))
+        assert weighted["support"] == weighted["n_predicted"] == len(evaluated)
+        assert weighted["recall_score"] == pytest.approx(weighted["n_right"] / len(evaluated))
+        assert weighted["recall_score"] >= nearest_mean_accuracy(baseline, evaluated)

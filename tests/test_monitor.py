@@ -3,6 +3,7 @@
 import csv
 import logging
 import random
+from dataclasses import replace
 
 import pytest
 
@@ -15,13 +16,14 @@ from driftwell.plans.workspace import Workspace
 from driftwell.queries import models
 from driftwell.queries.inputs import readings
 from driftwell.schema import FEATURES
+from driftwell.session import OUTPUT_DIR
 from driftwell.sources.csv_tables import read_readings
 from driftwell.sources.tables import load_table, replace_table
 from driftwell.tracking.history import audit_retraining
 from driftwell.tracking.registry import merge_pending, model_lineage
 from driftwell.tracking.store import RunStore
 from tests import brute_force
-from tests.helpers import QUICK, assert_rows, records, table
+from tests.helpers import QUICK, assert_rows, records, settings, table
 from tests.odd_tables import CLASS_CENTRES, HEADER
 
 QUICK_OPTIONS = ["--trees", "5", "--max-depth", "4"]
@@ -108,7 +110,7 @@ def test_the_stages_one_by_one_and_then_resumed(spark, raw_csv, finished, tmp_pa
 
 def test_rerunning_stage_one_replaces_both_sets(spark, raw_csv, tmp_path):
     for target_total in (400, 200):
-        augment_and_split(spark, raw_csv, Workspace(str(tmp_path)), target_total)
+        augment_and_split(spark, raw_csv, Workspace(str(tmp_path)), replace(QUICK, target_total=target_total))
     assert [len(lines_in(tmp_path / name)) for name in ("baseline", "clean")] == [140, 60]
 
 
@@ -132,6 +134,30 @@ def test_a_standard_query_can_be_stored_from_the_command_line(spark, odd_dir, tm
     assert_rows(spark.read.parquet(str(tmp_path)).select("quota").distinct(), [(225,)])
 
 
+def test_queries_on_one_workspace_keep_the_records_of_earlier_runs(spark, odd_dir, tmp_path):
+    with settings(spark, {OUTPUT_DIR: ""}):
+        for _ in range(2):
+            assert main(["query", "drift_detection_run", "--tables", odd_dir, "--workspace", str(tmp_path)]) == 0
+    assert_rows(RunStore(spark, f"{tmp_path}/records").runs().select("run_status"), [("FINISHED",)] * 2)
+
+
+def test_the_command_takes_other_columns_and_sizes_and_reports_every_class(spark, tmp_path):
+    rng = random.Random(1)
+    lines = [f"{rng.gauss(10 * kind + 10, 1)},{rng.random()},k{kind}" for kind in range(60) for _ in range(4)]
+    (tmp_path / "raw.csv").write_text("\n".join(["edges,tilt,kind", *lines]))
+    columns = ["--features", "edges=sharpness", "tilt", "--label", "kind", "--degraded-labels", "k0", "k1"]
+    sizes = "--target-total 1200 --baseline-ratio 0.5 --copy-fraction 0.5 --outlier-fraction 1 --bins 4".split()
+    place = ["--raw", f"{tmp_path}/raw.csv", "--workspace", str(tmp_path)]
+    assert main(["run", *place, *columns, *sizes, *QUICK_OPTIONS]) == 0
+    assert [len(lines_in(tmp_path / name)) for name in ("baseline", "clean", "drifted")] == [600, 600, 610]
+    assert_rows(spark.read.parquet(f"{tmp_path}/reports/balanced_classes"), [(f"k{i}", 4, 20) for i in range(60)])
+    assert spark.read.parquet(f"{tmp_path}/reports/drifted_classes").count() == 60
+    change = dict(spark.read.parquet(f"{tmp_path}/reports/mean_shift").select("feature", "change_percent").collect())
+    assert change["edges"] > 600 and abs(change["tilt"]) < 5
+    bins = spark.read.parquet(f"{tmp_path}/records/artifacts/*/*/distributions").groupBy("column_name").count()
+    assert_rows(bins, [("edges", 4), ("tilt", 4), ("kind", 60)])
+
+
 def test_a_failed_stage_stops_the_monitor_and_is_recorded(spark, tmp_path):
     for name in ("baseline", "clean"):
         (tmp_path / name).mkdir()
@@ -187,6 +213,9 @@ def test_versions_continue_an_imported_registry_and_are_given_once(spark, odd_di
 def test_merging_the_same_runs_again_adds_nothing(spark, odd_dir, tmp_path):
     runs = load_table(spark, odd_dir, "tracking_runs")
     merged = replace_table(merge_pending(runs, load_table(spark, odd_dir, "model_versions")), str(tmp_path))
-    again = merge_pending(runs, merged)
     assert merged.where("is_new").count() > 0
-    assert (again.count(), again.where("is_new").count()) == (merged.count(), 0)
+    versions = merged.drop("is_new").collect()
+    for _ in range(2):
+        merged = replace_table(merge_pending(runs, merged), str(tmp_path))
+        assert merged.where("is_new").isEmpty()
+        assert sorted(merged.drop("is_new").collect(), key=repr) == sorted(versions, key=repr)

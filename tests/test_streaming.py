@@ -13,10 +13,9 @@ from driftwell.queries.inputs import readings
 from driftwell.session import SHUFFLE_PARTITIONS
 from driftwell.sources.sensor_files import watch_folder
 from driftwell.sources.tables import load_table, stream_parquet
-from driftwell.streaming import monitors
+from driftwell.streaming import jobs, monitors
 from driftwell.streaming.drift import DailyLabelDrift, daily_stability
 from driftwell.streaming.feed import FEED_SCHEMA, Deduplication, Scoring
-from driftwell.streaming.jobs import UpsertJob
 from driftwell.streaming.retraining import RetrainingLoop
 from driftwell.tracking.store import RunStore
 from tests.helpers import QUICK, SMALL_FOREST, assert_matches_sql, assert_rows, settings
@@ -61,7 +60,7 @@ class Feed:
 
 @pytest.fixture
 def feed(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(UpsertJob, "snapshot_every", 2)
+    monkeypatch.setattr(jobs, "MERGED_SPANS", (2, 4))
     with settings(spark, {SHUFFLE_PARTITIONS: 2}):
         yield Feed(spark, tmp_path)
 
@@ -111,6 +110,32 @@ def test_every_delivery_is_scored_once_and_as_in_a_batch_job(spark, feed, odd_di
     assert_rows(result, in_batch.select(result.columns).collect())
 
 
+def test_an_old_table_is_read_from_its_merged_spans_and_the_batches_after_them(feed):
+    job = monitors.upload_monitor(feed.stream(), str(feed.output))
+    for batch_no in range(7):
+        feed.deliver(noise_readings((timedelta(0), float(batch_no))))
+    result = job.catch_up()
+    assert_rows(result.select("n_rows", "avg_noise_level"), [(7, 3.0)])
+    assert {path.split("/")[-2] for path in result.inputFiles()} == {"0-3", "4-5", "epoch=6"}
+    assert job.table.read().count() == 3
+
+
+def test_a_micro_batch_is_invisible_until_it_is_whole(spark, tmp_path):
+    table = jobs.EpochTable(spark, str(tmp_path), spark.range(0).schema)
+    table.write(spark.range(2), 0)
+    with pytest.raises(Exception, match="broken on purpose"):
+        table.write(spark.range(9).selectExpr("IF(id < 8, id, raise_error('broken on purpose')) AS id"), 1)
+    for rows in (table.read(), spark.read.parquet(str(tmp_path))):
+        assert_rows(rows, [(0, 0), (1, 0)])
+
+
+def test_deduplication_keeps_a_negative_zero_and_catches_a_very_late_repeat(feed):
+    for ids in ([1, 1], [1_000], [1, 2_000]):
+        feed.deliver(as_arrow("stream_readings", [[i, 0, START, 1, START, None, None, None, -0.0, None] for i in ids]))
+    stored = Deduplication(feed.stream(), str(feed.output)).catch_up().selectExpr("reading_id", "string(noise_level)")
+    assert_rows(stored, [(1, "-0.0"), (1_000, "-0.0"), (2_000, "-0.0")])
+
+
 def test_a_late_row_joins_two_episodes(feed):
     gap = timedelta(minutes=10)
     job = monitors.Episodes(feed.stream(), str(feed.output))
@@ -177,10 +202,12 @@ def test_lasting_drift_switches_the_model_once(spark, feed, odd_dir, model_path)
         baseline = readings(spark, odd_dir, "baseline")
         return RetrainingLoop(feed.stream(), baseline, model_path, store, str(feed.output), 150, QUICK)
 
-    for part in (healthy, worn.where("reading_id <= 100"), worn.where("reading_id > 100"), worn):
-        part.coalesce(1).write.mode("append").parquet(str(feed.inbox))
-    loop().catch_up()
-    feed.forget_last_commit()
+    # The first crash repeats the micro-batch that retrains, and the second one that does not.
+    for parts in ([healthy, worn.where("reading_id <= 100"), worn.where("reading_id > 100")], [worn]):
+        for part in parts:
+            part.coalesce(1).write.mode("append").parquet(str(feed.inbox))
+        loop().catch_up()
+        feed.forget_last_commit()
     decisions = loop().catch_up()
     assert_rows(
         decisions.select("batch_no", "n_rows", "served_version", "window_rows", "retrain", "next_version"),
@@ -194,4 +221,4 @@ def test_lasting_drift_switches_the_model_once(spark, feed, odd_dir, model_path)
     accuracy = dict(decisions.select("batch_no", "accuracy").collect())
     assert accuracy[3] > max(accuracy[1], accuracy[2])
     assert_rows(loop().predictions.read().groupBy("model_version").count(), [(None, 410), (1, 205)])
-    assert store.versions().count() == 1
+    assert (store.versions().count(), store.runs().count(), store.metrics().count()) == (1, 4, 3 * 22 + 2)
