@@ -5,9 +5,9 @@ randomly rotated and laid out in column blocks. After a rotation, the distance o
 whole distance, so after each block a hypothesis test abandons the candidates that are very unlikely to beat the
 query's current k-th neighbour. Survivors get their exact distance from the original vectors.
 
-Lists are laid end to end and cut into segments of bounded size, so a crowded list is shared by many tasks. Queries go
-to the segments in blocks of bounded size. A first pass over each query's own list gives it the bound with which the
-second pass scans all its other lists.
+Lists are laid end to end and cut into segments of bounded size, so a crowded list is shared by many tasks. The queries
+that probe a segment meet it in blocks of bounded size, and the segment is copied only as often as it has blocks. A
+first pass over each query's own list gives it the bound with which the second pass scans all its other lists.
 """
 
 import math
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftwell.llm.batches import annotate, arrow_schema, offsets_of, record_batch
-from driftwell.llm.frames import settle
+from driftwell.llm.frames import join_side, settle
 from driftwell.session import shuffle_tasks
 
 MAX_SAMPLE_VALUES = 1 << 23
@@ -192,6 +192,37 @@ def _usable(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return vectors.where(F.isnotnull("id") & complete & (largest > 0) & (largest < math.inf))
 
 
+def _sample(stored: DataFrame, share: float, seed: int) -> pa.Table:
+    """The distinct vectors of about a share of the rows, at least one, each with its ``digest`` and ``count``."""
+    draw = F.pmod(F.xxhash64(F.lit(seed), "id", "vector"), F.lit(1 << 40)) / (1 << 40)
+
+    def counted(rows: DataFrame) -> pa.Table:
+        return rows.groupBy("vector", F.xxhash64("vector").alias("digest")).count().toArrow()
+
+    sample = counted(stored.where(draw < share))
+    return sample if len(sample) else counted(stored.orderBy(draw).limit(1))
+
+
+def _merge_copies(stored: DataFrame, digests: np.ndarray, k: int) -> DataFrame:
+    """Settle the ties among the copies of each of the given vectors once, so that no query has to.
+
+    Equal vectors are equally far from every query and go by id. So whatever the query, its answer holds none but the
+    ``k + 1`` least of their ids, each at most ``k`` times. Which vectors are treated so has no effect on any answer.
+    """
+    if not len(digests):
+        return stored
+    is_copied = F.expr(f"xxhash64(vector) IN ({', '.join(f'{digest}L' for digest in digests)})")
+    winners = (
+        stored.where(is_copied)
+        .groupBy("id", "vector")
+        .agg(F.least(F.count("*"), F.lit(k)).cast("int").alias("repeats"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("vector").orderBy("id")))
+        .where(F.col("place") <= k + 1)
+        .select("id", F.explode(F.array_repeat("vector", "repeats")).alias("vector"))
+    )
+    return stored.where(~is_copied).unionByName(winners)
+
+
 class _Layout:
     """Lists laid end to end and cut into segments. A row's place within its list comes from a hash of the row."""
 
@@ -237,6 +268,17 @@ def _probes(queries: DataFrame, shared: Broadcast, layout: _Layout, k: int, firs
     return queries.mapInArrow(route, fields)
 
 
+def _in_blocks(segments: DataFrame, probes: DataFrame, dimensions: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``block``. A segment gets as many as its own probes fill, and none if it has no probes."""
+    filled = F.ceil(F.count("*") * dimensions / VALUES_PER_GROUP).cast("int")
+    demand, n_blocks = join_side(probes.groupBy("segment").agg(filled.alias("n_blocks"))), F.col("n_blocks")
+    blocks = F.explode(F.sequence(F.lit(0), n_blocks - 1)), F.pmod(F.hash("id"), n_blocks)
+    return tuple(
+        side.join(demand, "segment").withColumn("block", block).drop("n_blocks")
+        for side, block in zip((segments, probes), blocks)
+    )
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
@@ -260,13 +302,10 @@ def nearest_neighbours(
     dimensions, n_rows = usual
     stored, asked = (df.where(F.size("vector") == dimensions) for df in (stored, asked))
 
-    n_sampled = min(search.sample_rows, MAX_SAMPLE_VALUES // dimensions)
-    draw = F.pmod(F.xxhash64(F.lit(search.seed), "id", "vector"), F.lit(1 << 40)) / (1 << 40)
-    sample = stored.where(draw < n_sampled / n_rows).select("vector").distinct().toArrow()
-    if not len(sample):
-        sample = stored.orderBy(draw).limit(1).toArrow()
+    sample = _sample(stored, min(search.sample_rows, MAX_SAMPLE_VALUES // dimensions) / n_rows, search.seed)
     index = fit_index(_matrix(sample["vector"], dimensions), n_rows, search)
     shared = spark.sparkContext.broadcast(vars(index))
+    stored = _merge_copies(stored, sample["digest"].to_numpy()[sample["count"].to_numpy() > search.k], search.k)
 
     def home(chunk: pa.Array) -> list:
         return [_home_lists(_matrix(chunk, dimensions), shared.value["centroids"])]
@@ -276,9 +315,8 @@ def nearest_neighbours(
     layout = _Layout(np.array([sizes.get(number, 0) for number in range(len(index.centroids))]), dimensions)
 
     asked = settle(asked.groupBy("id").agg(F.min("vector").alias("vector")))
-    n_blocks = max(1, math.ceil(asked.count() * dimensions / VALUES_PER_GROUP))
     n_tasks = max(shuffle_tasks(spark), math.ceil(n_rows * dimensions / VALUES_PER_GROUP))
-    segments = layout.segmented(listed).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    segments = layout.segmented(listed)
     hit_schema = arrow_schema(HIT_FIELDS)
 
     def scan(segment: pa.Table, probes: pa.Table) -> pa.Table:
@@ -287,10 +325,9 @@ def nearest_neighbours(
         return pa.table(record_batch(_search_segment(segment, probes, ListIndex(**shared.value), search), hit_schema))
 
     def hits(bounded: DataFrame, first_pass: bool) -> DataFrame:
-        probes = _probes(bounded, shared, layout, search.k, first_pass)
-        probes = probes.withColumn("block", F.pmod(F.hash("id"), F.lit(n_blocks)))
+        sides = _in_blocks(segments, _probes(bounded, shared, layout, search.k, first_pass), dimensions)
         group = ["segment", "block"]
-        left, right = (df.repartition(n_tasks, *group).groupBy(group) for df in (segments, probes))
+        left, right = (side.repartition(n_tasks, *group).groupBy(group) for side in sides)
         return left.cogroup(right).applyInArrow(scan, HIT_FIELDS)
 
     def ranked(found: DataFrame) -> DataFrame:

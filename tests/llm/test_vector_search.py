@@ -75,3 +75,22 @@ def test_empty_sides_and_a_single_row_give_no_neighbours(spark):
     one, none = frame(spark, [(0, [1.0])], VECTORS), frame(spark, [], VECTORS)
     for vectors, asked in ((none, one), (one, none), (one, one)):
         assert_rows(nearest_neighbours(vectors, asked), [])
+
+
+def test_the_copies_of_a_hot_vector_are_not_scanned_by_every_query(spark, monkeypatch):
+    rows = [*[(0, [1.0, 2.0])] * 30, *((i, [1.0, 2.0]) for i in range(1, 500)), (500, [1.0, 3.0]), (501, [9.0, 9.0])]
+    asked = [rows[0], rows[33], rows[400], *rows[-2:]]
+    found = nearest_neighbours(frame(spark, rows, VECTORS), frame(spark, asked, VECTORS))
+    assert_rows(found, brute_force(rows, asked))
+    stored = frame(spark, rows, "id long, vector array<float>")
+    digests = vector_search._sample(stored, share=1.0, seed=0)["digest"].to_numpy()
+    assert vector_search._merge_copies(stored, digests, k=10).count() == 10 + 10 + 2
+
+
+def test_a_segment_is_copied_only_for_the_queries_that_probe_it(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "VALUES_PER_GROUP", 20)
+    segments = frame(spark, [(0, 0), (1, 1), (2, 2)], "segment long, id long")
+    probes = frame(spark, [*((0, i) for i in range(25)), (1, 0)], "segment long, id long")
+    copied, dealt = vector_search._in_blocks(segments, probes, dimensions=2)
+    assert_rows(copied.select("segment", "block"), [(0, 0), (0, 1), (0, 2), (1, 0)])
+    assert dealt.join(copied, ["segment", "block"]).count() == 26
