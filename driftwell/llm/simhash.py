@@ -18,7 +18,7 @@ from xxhash import xxh64_intdigest
 
 from driftwell.llm.batches import annotate, arrow_schema, plain_text, record_batch
 from driftwell.llm.components import connected_components
-from driftwell.llm.frames import document_key, salted_lookup, settle, unused_name
+from driftwell.llm.frames import document_key, join_side, salted_lookup, settle, unused_name
 from driftwell.session import shuffle_tasks
 
 SEED = 42
@@ -165,10 +165,18 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group of :func:`near_duplicate_groups`, with all its columns: the one with the least id.
 
-    If that row is repeated, it stays once.
+    If that row is repeated, it stays once. The verdicts are reached on keys alone, and texts are shuffled only if the
+    keys of the rows that go are too many to broadcast.
     """
+    prints = settle(_fingerprints(docs, shingle_words, id_col, text_col))
+    keepers = fingerprint_groups(prints, radius).select(F.col("first").alias("key"), F.lit(True).alias("stays"))
+    verdicts = prints.groupBy("key").count().join(keepers.distinct(), "key", "left")
+    surplus = settle(verdicts.where("stays IS NULL OR count > 1").select("key.document", "stays"))
+
     key = unused_name(docs, "key")
-    groups = fingerprint_groups(_fingerprints(docs, shingle_words, id_col, text_col), radius)
-    keepers = groups.select(F.col("first.document").alias(key)).distinct()
     keyed = docs.withColumn(key, document_key(id_col, text_col))
-    return keyed.dropDuplicates([key]).join(keepers, key, "left_semi").drop(key)
+    kept = keyed.join(join_side(surplus.select("document").toDF(key)), key, "left_anti")
+    repeated = surplus.where("stays").select("document").toDF(key)
+    if not repeated.isEmpty():
+        kept = kept.union(keyed.join(join_side(repeated), key, "left_semi").dropDuplicates([key]))
+    return kept.drop(key)

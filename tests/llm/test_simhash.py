@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 import xxhash
 
-from driftwell.llm import queries
+from driftwell.llm import frames, queries
 from driftwell.llm.components import connected_components
 from driftwell.llm.simhash import cell_masks, drop_near_duplicates, fingerprint_groups, near_duplicate_groups
-from tests.helpers import assert_rows, table
+from driftwell.sources.tables import load_table
+from tests.helpers import assert_rows, plan_of, table
 from tests.llm.corpus import ODD_TEXTS, frame, prose
 
 
@@ -80,8 +81,17 @@ def test_a_long_path_and_a_star_are_two_components(spark):
     assert_rows(connected_components(frame(spark, links, "a long, b long")), expected)
 
 
-def test_one_row_of_each_group_stays_with_its_columns(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, frames.MAX_BROADCAST_BYTES])
+def test_one_row_of_each_group_stays_with_its_columns(spark, scaled_out, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_bytes)
     text = prose(3_000, 1)
     rows = [(5, text + " more"), (2, text), (2, text), (9, text.upper()), (2, "other"), (7, None), (8, ""), (None, "x")]
     kept = drop_near_duplicates(frame(spark, rows, clashing=["key"]))
     assert_rows(kept, [(2, text, "extra"), (2, "other", "extra"), (7, None, "extra"), (None, "x", "extra")])
+
+
+def test_texts_are_not_shuffled_when_few_rows_go(spark, sample_dir):
+    rows = [(row["doc_id"], row["text"]) for row in table(sample_dir, "documents")]
+    kept = drop_near_duplicates(load_table(spark, sample_dir, "documents"))
+    assert "Exchange hashpartitioning" not in plan_of(kept)
+    assert_rows(kept.select("doc_id"), {(group,) for *_, group in expected_groups(rows)})
