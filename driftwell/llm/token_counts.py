@@ -6,6 +6,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import sentencepiece
 import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,10 +36,15 @@ def _counts_add_up(definition: dict) -> bool:
     )
 
 
-def _counter(definition: str) -> Kernel:
+def _sentencepiece_counter(definition: bytes) -> Kernel:
+    tokenizer = sentencepiece.SentencePieceProcessor(model_proto=definition)
+    return lambda texts: [[len(tokenizer.encode(text)) for text in texts.to_pylist()]]
+
+
+def _tokenizers_counter(definition: bytes) -> Kernel:
     # A task has one core, and every further thread would keep a heap of its own.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = tokenizers.Tokenizer.from_str(definition)
+    tokenizer = tokenizers.Tokenizer.from_buffer(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
@@ -58,7 +64,9 @@ def _counter(definition: str) -> Kernel:
 def count_tokens(
     docs: DataFrame, tokenizer_path: str, cache_path: str, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The id, ``n_bytes`` and ``n_tokens`` of every row, by the ``tokenizers`` library and without added tokens.
+    """The id, ``n_bytes`` and ``n_tokens`` of every row, without added tokens.
+
+    A ``.model`` file is read by the ``sentencepiece`` library, and any other by ``tokenizers``.
 
     The cache is a Parquet table with a partition per tokenizer digest, which covers the file and the library's
     version. Within it the key is the SHA-256 of the normalised content. Normalising only turns null into the empty
@@ -69,9 +77,11 @@ def count_tokens(
     """
     spark = docs.sparkSession
     definition = read_vocabulary(tokenizer_path)
-    version = hashlib.sha256(tokenizers.__version__.encode() + b"\0" + definition).hexdigest()
+    is_model = tokenizer_path.endswith(".model")
+    library, counter = (sentencepiece, _sentencepiece_counter) if is_model else (tokenizers, _tokenizers_counter)
+    version = hashlib.sha256(library.__version__.encode() + b"\0" + definition).hexdigest()
     partition = f"{cache_path}/tokenizer_digest={version}"
-    shared = spark.sparkContext.broadcast(definition.decode())
+    shared = spark.sparkContext.broadcast(definition)
 
     texts = docs.select(F.col(id_col).alias("id"), plain_text(text_col).alias("text"))
     texts = texts.withColumn("content_digest", F.unhex(F.sha2("text", 256)))
@@ -85,7 +95,7 @@ def count_tokens(
             new = texts.join(F.broadcast(misses), "content_digest", "left_semi").dropDuplicates(["content_digest"])
         else:
             new = texts.dropDuplicates(["content_digest"]).join(misses, "content_digest", "left_semi")
-        counted = annotate(new, F.col("text"), "n_tokens long", lambda: _counter(shared.value), SEGMENT_CHUNK_BYTES)
+        counted = annotate(new, F.col("text"), "n_tokens long", lambda: counter(shared.value), SEGMENT_CHUNK_BYTES)
         counted.select("content_digest", "n_tokens").write.mode("append").parquet(partition)
 
     counts = read_or_empty(spark, partition, CACHE_SCHEMA).dropDuplicates(["content_digest"])

@@ -3,6 +3,7 @@ import random
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from driftwell.llm import queries
@@ -36,6 +37,13 @@ def test_odd_rows_are_counted_under_each_tokenizer_of_one_cache(spark, tmp_path,
         assert_rows(count_tokens(docs, path, str(tmp_path)), counted(rows, path))
 
 
+def test_a_model_file_gets_the_counts_of_sentencepiece(spark, tmp_path):
+    path, rows = queries.tokenizer_file("piece_bpe_32k.model"), list(enumerate(ODD_TEXTS))
+    encode = SentencePieceProcessor(model_file=path).encode
+    expected = [(i, len((text or "").encode()), len(encode(text or ""))) for i, text in rows]
+    assert_rows(count_tokens(frame(spark, rows), path, str(tmp_path)), expected)
+
+
 def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path, byte_level, any_scale):
     count_tokens(frame(spark, [(i, "the same text") for i in range(50)]), byte_level, str(tmp_path))
     assert pq.read_table(tmp_path)["n_tokens"].to_pylist() == [3]
