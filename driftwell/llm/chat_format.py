@@ -21,6 +21,7 @@ BEGIN, START, TEXT, TURN, END, FINISH = "<s>", "<|start|>", "<|text|>", "<|turn|
 # What follows "<" or "[" in the control strings of this template and of the common instruction templates.
 CONTROL_TAIL = r"(?=\\*(?:\||/?s>|/?INST\]|/?SYS>>))"
 TURNS_PER_PART = 256
+PIECES_PER_FOLD = 256
 
 
 def escape(text: Column) -> Column:
@@ -77,11 +78,17 @@ def _joined(pieces: Column) -> Column:
     return F.aggregate(pieces, layout(*nothing), place, concatenate)
 
 
+def _joined_in_runs(pieces: Column) -> Column:
+    """:func:`_joined` in two levels. A fold copies its arrays at every step, and tied turn numbers fill a part."""
+    starts = F.sequence(F.lit(1), F.size(pieces), F.lit(PIECES_PER_FOLD))
+    return _let(F.transform(starts, lambda start: _let(F.slice(pieces, start, PIECES_PER_FOLD), _joined)), _joined)
+
+
 def _gather(pieces: DataFrame, keys: list[str], order: str) -> DataFrame:
     """Join the pieces of each group, ordered by a column with nulls last, and then by role and text."""
     collected = F.sort_array(F.collect_list(F.struct(F.isnull(order), order, "piece")))
     groups = pieces.groupBy(keys).agg(collected["piece"].alias("pieces"))
-    return groups.select(*keys, _let(F.col("pieces"), _joined).alias("piece"))
+    return groups.select(*keys, _let(F.col("pieces"), _joined_in_runs).alias("piece"))
 
 
 def format_conversations(

@@ -62,5 +62,10 @@ def test_odd_rows_and_a_conversation_of_very_many_turns(spark):
     assert_rows(audited(frame(spark, rows, TURNS, clashing=["part", "piece", "formatted"])), digests(rows))
 
 
+def test_very_many_turns_under_one_number_are_all_kept(spark):
+    rows = [(1, 7, ("user", "assistant")[i % 2], f"turn {i % 40_000}") for i in range(60_000)]
+    assert_rows(audited(frame(spark, rows, TURNS)), digests(rows))
+
+
 def test_no_turns_give_no_rows(spark):
     assert_rows(audited(frame(spark, [], TURNS)), [])
