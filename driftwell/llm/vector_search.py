@@ -45,7 +45,7 @@ class Search:
     """
 
     k: int = 10
-    target_recall: float = 0.98
+    target_recall: float = 0.99
     significance: float = 2.1
     block_dimensions: int = 16
     sample_rows: int = 32_768
