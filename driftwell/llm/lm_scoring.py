@@ -14,7 +14,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 from xxhash import xxh64_intdigest
@@ -36,7 +36,9 @@ from driftwell.session import shuffle_tasks
 BLOCK_BYTES = 6 << 20
 TOKENS_PER_BUCKET = 1 << 20
 TOKENS_PER_TASK = 1 << 22
-BLOCK_FIELDS = "block long, trains array<boolean>, n_tokens long, n_trained long, vocabulary binary, tokens binary"
+BLOCK_FIELDS = (
+    "partition long, place long, trains array<boolean>, n_tokens long, n_trained long, vocabulary binary, tokens binary"
+)
 REQUEST_FIELDS = "bucket long, block long, ngrams binary, counts binary"
 REPLY_FIELDS = "bucket long, block long, n_types long, totals binary"
 TOTALS_FIELDS = "block long, n_types long, totals binary"
@@ -80,16 +82,22 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch[rows] for batch in batches for rows in chunks(batch["text"], block_bytes))
-        for block, part in enumerate(parts, start=TaskContext.get().partitionId() << 32):
+        for place, part in enumerate(parts):
             stream, trains = tokenise(part["text"]), part["trains"].to_numpy(zero_copy_only=False)
             lengths = _lengths(stream)
-            sizes = [lengths.sum(), lengths[trains].sum()]
-            row = [part["id"].to_pylist(), block, trains, *sizes, stream.vocabulary.tobytes(), _pack(stream.tokens)]
+            origin, sizes = [TaskContext.get().partitionId(), place], [lengths.sum(), lengths[trains].sum()]
+            row = [part["id"].to_pylist(), *origin, trains, *sizes, stream.vocabulary.tobytes(), _pack(stream.tokens)]
             yield record_batch([[value] for value in row], schema)
 
     return docs.mapInArrow(pack, fields)
 
 
+def _dealt_in_turn(df: DataFrame, number: str, n_tasks: int) -> GroupedData:
+    """Group by a serial number. A task gets only a few of these large groups, which hashing would deal unevenly."""
+    task = F.pmod(number, F.lit(n_tasks)).cast("int")
+    return df.withColumn("task", task).repartitionById(n_tasks, "task").groupBy("task", number)
+
+
 def _by_bucket(ngrams: np.ndarray, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The order in which a block's distinct n-grams are sent and answered, and their buckets in that order."""
     buckets = (ngrams % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
@@ -127,8 +135,8 @@ def _corpus_totals(blocks: DataFrame, length: int, n_buckets: int, n_tasks: int)
         return pa.table(record_batch([[value] for value in row], totals_schema))
 
     requests = blocks.drop("ids").mapInArrow(ask, REQUEST_FIELDS)
-    replies = requests.repartition(n_tasks, "bucket").groupBy("bucket").applyInArrow(answer, REPLY_FIELDS)
-    totals = replies.repartition(n_tasks, "block").groupBy("block").applyInArrow(gather, TOTALS_FIELDS)
+    replies = _dealt_in_turn(requests, "bucket", n_tasks).applyInArrow(answer, REPLY_FIELDS)
+    totals = _dealt_in_turn(replies, "block", n_tasks).applyInArrow(gather, TOTALS_FIELDS)
     return totals.withColumn("length", F.lit(length))
 
 
@@ -156,9 +164,11 @@ def score_documents(
         F.col(id_col).alias("id"), train_on.eqNullSafe(True).alias("trains"), plain_text(text_col).alias("text")
     )
     blocks = settle(_blocks(texts, block_bytes))
-    n_tokens, n_trained = (total or 0 for total in blocks.agg(F.sum("n_tokens"), F.sum("n_trained")).first())
+    extent = blocks.agg(F.sum("n_tokens"), F.sum("n_trained"), F.max("place") + 1).first()
+    n_tokens, n_trained, n_places = (total or 0 for total in extent)
+    blocks = blocks.withColumn("block", F.col("partition") * n_places + F.col("place"))
     n_tasks = max(shuffle_tasks(spark), math.ceil(n_tokens / TOKENS_PER_TASK))
-    n_buckets = max(n_tasks, math.ceil(n_tokens / TOKENS_PER_BUCKET))
+    n_buckets = n_tasks * max(1, math.ceil(n_tokens / n_tasks / TOKENS_PER_BUCKET))
 
     totals = settle(_corpus_totals(blocks, 1, n_buckets, n_tasks))
     n_types = totals.agg(F.sum("n_types")).first()[0] or 0
@@ -184,5 +194,5 @@ def score_documents(
         sizes = [lengths, n_known, np.full(len(lengths), n_trained)]
         return pa.table(record_batch([block["ids"], block["trains"], *sizes, *scores], schema))
 
-    left, right = (side.repartition(n_tasks, "block").groupBy("block") for side in (blocks, totals))
+    left, right = (_dealt_in_turn(side, "block", n_tasks) for side in (blocks, totals))
     return left.cogroup(right).applyInArrow(score, fields)
