@@ -101,7 +101,7 @@ def _count_condensed(pool: Pool, wanted: Wanted, shared_baseline: bool = False)
     values, distinct = pool.values, None
     if wanted.distinct:
         # All values have to be counted anyway, so the cells come from those counts and the input is read just once.
-        values = materialize(_uncondensed(values, pool.by))
+        values = materialize(_uncondensed(pool.weighted_values, pool.by))
         distinct = _distinct(values, pool.by, shared_baseline)
     counts = materialize(_condense(_on_grid(values, pool), pool.by, wanted, shared_baseline))
     remaining = [size for _, size in counts.groupBy("column_no").count().collect()]

@@ -92,6 +92,22 @@ class Pool:
         cells, n_features = [f"cell_{i}" for i in range(len(self.columns))], len(self.features)
         return stack_values(self.rows, [*self.by, "b", "c"], cells[:n_features], cells[n_features:])
 
+    @property
+    def weighted_values(self) -> DataFrame:
+        """Like :attr:`values`, except that equal ones may have been merged into a row with their summed weights."""
+        return self.values
+
+
+class _PeriodPool(Pool):
+    """A pool in which each period's sample is also the next period's baseline."""
+
+    @property
+    def weighted_values(self) -> DataFrame:
+        """Each value is counted once, and only the counts are given both roles."""
+        value = ["column_no", "value", "category"]
+        counts = self.values.where("c = 1").groupBy(F.col("group_0").alias("period"), *value).count()
+        return counts.selectExpr("stack(2, period + 1, count, 0L, period, 0L, count) AS (group_0, b, c)", *value)
+
 
 def _numbered(stem: str, names: Sequence[str]) -> list[str]:
     return [f"{quoted(name)} AS {stem}_{i}" for i, name in enumerate(names)]
@@ -137,7 +153,7 @@ class ConsecutivePeriods:
         roles = f"stack(2, {period} + 1, 1, 0, {period} + 0, 0, 1) AS (group_0, b, c)"
         cells = _numbered("cell", [*features, *categoricals])
         rows = without_null_keys(self.table, [self.period]).selectExpr(roles, *cells)
-        return Pool(rows, [self.period], features, categoricals, few_groups=True)
+        return _PeriodPool(rows, [self.period], features, categoricals, few_groups=True)
 
 
 def without_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
