@@ -8,7 +8,6 @@ The corpus is read once and never shuffled: a bitmap of bounded size lets throug
 have. The benchmark itself may be of any size.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -16,20 +15,17 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from driftwell.llm.batches import arrow_schema, bound_batches, chunks, plain_text, record_batch
+from driftwell.llm.bloom import BloomFilter
 from driftwell.llm.characters import GOLDEN, scramble, word_hashes
 from driftwell.llm.frames import document_key, join_side, settle, unused_name
 
-MAX_FILTER_WORDS = 1 << 21
-FILTER_WORDS_PER_SEED = 16
-# A seed sets three bits of one filter word. These are the places in the seed that the bits' numbers come from.
-FILTER_SHIFTS = (0, 6, 12)
-WORD_SHIFT = 32
+# So sparse that most of the corpus's seeds are turned away by an empty word.
+FILTER_BITS_PER_SEED = 1_024
 
 
 @dataclass(frozen=True)
@@ -69,26 +65,7 @@ class SpacedSeeds:
         return self.lead + self.window
 
 
-def _may_contain(bitmap: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """The positions of the seeds whose bits are all set."""
-    words = bitmap.take((seeds >> WORD_SHIFT) & (len(bitmap) - 1))
-    positions = np.flatnonzero(words != 0)
-    for shift in FILTER_SHIFTS:
-        positions = positions[(words[positions] >> ((seeds[positions] >> shift) & 63)) & 1 == 1]
-    return positions
-
-
-def _seed_filter(seeds: DataFrame) -> Broadcast:
-    """A Bloom filter of the seeds, of at most 16 MB. When it is full it lets more through, and loses nothing."""
-    n_words = min(MAX_FILTER_WORDS, 1 << math.ceil(math.log2(FILTER_WORDS_PER_SEED * seeds.count() + 1)))
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in FILTER_SHIFTS))
-    words = seeds.groupBy(F.shiftright("seed", WORD_SHIFT).bitwiseAND(n_words - 1)).agg(F.bit_or(bits)).toArrow()
-    bitmap = np.zeros(n_words, np.int64)
-    bitmap[words[0].to_numpy()] = words[1].to_numpy()
-    return seeds.sparkSession.sparkContext.broadcast(bitmap)
-
-
-def _seeds(texts: DataFrame, scheme: SpacedSeeds, wanted: Broadcast | None = None) -> DataFrame:
+def _seeds(texts: DataFrame, scheme: SpacedSeeds, wanted: BloomFilter | None = None) -> DataFrame:
     """For rows of ``key`` and ``text``: every seed, or the wanted ones, with the hashed words around it."""
     fields = StructType(
         [texts.schema["key"], *StructType.fromDDL("seed long, position int, n_words int, context array<int>")]
@@ -102,7 +79,7 @@ def _seeds(texts: DataFrame, scheme: SpacedSeeds, wanted: Broadcast | None = Non
         placed = [padded[place : place + len(words)] * factor for place, factor in enumerate(factors)]
         for ones in scheme.ones:
             seeds = sum(placed[place] for place in ones).view(np.int64)
-            at = _may_contain(wanted.value, seeds) if wanted else np.arange(len(seeds))
+            at = wanted.matches(seeds) if wanted else np.arange(len(seeds))
             row = np.searchsorted(starts, at, "right") - 1
             fits = at + ones[-1] < starts[row + 1]
             at, row = at[fits], row[fits]
@@ -168,7 +145,8 @@ def find_overlaps(
         .agg(F.min(F.struct("key", "position")).alias("item"))
     )
     texts = docs.select(document_key(id_col, text_col).alias("key"), plain_text(text_col).alias("text"))
-    hits = _seeds(texts, scheme, _seed_filter(item_seeds)).join(item_seeds, "seed")
+    wanted = BloomFilter(item_seeds.select("seed"), FILTER_BITS_PER_SEED)
+    hits = _seeds(texts, scheme, wanted).join(item_seeds, "seed")
     return (
         _verified(hits, scheme)
         .groupBy("key", F.col("item.key").alias("item_id"), (F.col("position") - F.col("item.position")).alias("shift"))

@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import pytest
 
-from driftwell.llm import decontamination, queries
+from driftwell.llm import bloom, queries
 from driftwell.llm.decontamination import SpacedSeeds, contamination_report, drop_contaminated, find_overlaps
 from tests.helpers import assert_rows, table
 from tests.llm.corpus import ODD_TEXTS, frame, prose, words
@@ -33,9 +33,9 @@ def test_documents_are_flagged_as_by_trying_every_alignment(spark, sample_dir):
     assert_rows(queries.contaminated_documents(spark, sample_dir).select("doc_id", "contaminated"), expected)
 
 
-@pytest.mark.parametrize("filter_words", [1, decontamination.MAX_FILTER_WORDS])
+@pytest.mark.parametrize("filter_words", [1, bloom.MAX_WORDS])
 def test_passages_with_substitutions_are_found_whatever_the_filter_lets_through(spark, monkeypatch, filter_words):
-    monkeypatch.setattr(decontamination, "MAX_FILTER_WORDS", filter_words)
+    monkeypatch.setattr(bloom, "MAX_WORDS", filter_words)
     draw, items, rows = random.Random(8), [(i, prose(30, i)) for i in range(10)], []
     for i in range(400):
         passage = draw.choice(items)[1].split()[draw.randrange(15) :][: draw.randint(8, 20)]
