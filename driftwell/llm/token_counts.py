@@ -3,6 +3,7 @@
 import hashlib
 import json
 import os
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,14 +12,25 @@ import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftwell.llm.batches import Kernel, annotate, offsets_of, plain_text
+from driftwell.llm.batches import (
+    Kernel,
+    annotate,
+    arrow_schema,
+    chunks,
+    offsets_of,
+    once_per_worker,
+    plain_text,
+    record_batch,
+)
+from driftwell.llm.bloom import BloomFilter
 from driftwell.llm.byte_bpe import SEGMENT_CHUNK_BYTES, read_vocabulary
 from driftwell.llm.characters import SegmentMemo
 from driftwell.llm.frames import salted_lookup, settle
-from driftwell.session import broadcast_rows
+from driftwell.session import use_all_cores
 from driftwell.sources.tables import read_or_empty
 
 CACHE_SCHEMA = "content_digest binary, n_tokens long"
+PENDING_FIELDS = "content_digest binary, counted long, text string"
 TEXTS_PER_CALL = 256
 
 
@@ -61,6 +73,34 @@ def _tokenizers_counter(definition: bytes) -> Kernel:
     return by_segments if _counts_add_up(json.loads(definition)) else lambda texts: [lengths(texts.to_pylist())]
 
 
+def _encode_misses(texts: DataFrame, digests: DataFrame, make_counter: Callable[[], Kernel]) -> DataFrame:
+    """A cache entry for each of the ``digests`` without ``n_tokens``, from encoding its text once.
+
+    Two filters keep most texts out of the shuffle: a certain hit is passed over, and a certain miss that has no copy
+    is encoded where it lies. The others collapse within each task, and are then settled by an exact join.
+    """
+    key, misses = F.xxhash64("content_digest"), digests.where("n_tokens IS NULL")
+    missing = BloomFilter(misses.select(key))
+    cached_or_copied = BloomFilter(digests.where("n_tokens IS NOT NULL OR count > 1").select(key))
+    schema = arrow_schema(PENDING_FIELDS)
+
+    def triage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"], SEGMENT_CHUNK_BYTES)):
+            keys = chunk["key"].to_numpy()
+            wanted = missing.matches(keys)
+            doubtful = cached_or_copied.matches(keys[wanted])
+            later, now = chunk.take(wanted[doubtful]), chunk.take(np.delete(wanted, doubtful))
+            if len(later):
+                yield record_batch([later["content_digest"], pa.nulls(len(later)), later["text"]], schema)
+            if len(now):
+                yield record_batch([now["content_digest"], *make_counter()(now["text"]), pa.nulls(len(now))], schema)
+
+    pending = use_all_cores(texts).withColumn("key", key).mapInArrow(triage, PENDING_FIELDS)
+    new = pending.dropDuplicates(["content_digest"]).join(misses, "content_digest", "left_semi")
+    encoded = annotate(new, plain_text("text"), "n_tokens long", make_counter, SEGMENT_CHUNK_BYTES)
+    return encoded.select("content_digest", F.coalesce("counted", "n_tokens").alias("n_tokens"))
+
+
 def count_tokens(
     docs: DataFrame, tokenizer_path: str, cache_path: str, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -81,23 +121,18 @@ def count_tokens(
     library, counter = (sentencepiece, _sentencepiece_counter) if is_model else (tokenizers, _tokenizers_counter)
     version = hashlib.sha256(library.__version__.encode() + b"\0" + definition).hexdigest()
     partition = f"{cache_path}/tokenizer_digest={version}"
-    shared = spark.sparkContext.broadcast(definition)
 
     texts = docs.select(F.col(id_col).alias("id"), plain_text(text_col).alias("text"))
     texts = texts.withColumn("content_digest", F.unhex(F.sha2("text", 256)))
     keyed = settle(texts.select("id", "content_digest", F.octet_length("text").cast("long").alias("n_bytes")))
 
-    stored = read_or_empty(spark, partition, CACHE_SCHEMA)
-    misses = settle(keyed.select("content_digest").distinct().join(stored, "content_digest", "left_anti"))
-    if n_misses := misses.count():
-        # Copies collapse within each task before the shuffle, and a few misses keep all other texts out of it.
-        if n_misses <= broadcast_rows(spark):
-            new = texts.join(F.broadcast(misses), "content_digest", "left_semi").dropDuplicates(["content_digest"])
-        else:
-            new = texts.dropDuplicates(["content_digest"]).join(misses, "content_digest", "left_semi")
-        counted = annotate(new, F.col("text"), "n_tokens long", lambda: counter(shared.value), SEGMENT_CHUNK_BYTES)
-        counted.select("content_digest", "n_tokens").write.mode("append").parquet(partition)
-
-    counts = read_or_empty(spark, partition, CACHE_SCHEMA).dropDuplicates(["content_digest"])
+    stored = read_or_empty(spark, partition, CACHE_SCHEMA).dropDuplicates(["content_digest"])
+    digests = settle(keyed.groupBy("content_digest").count().join(stored, "content_digest", "left"))
+    counts = digests.where("n_tokens IS NOT NULL").drop("count")
+    if not digests.where("n_tokens IS NULL").isEmpty():
+        new = settle(_encode_misses(texts, digests, once_per_worker(spark, definition, counter)))
+        new.write.mode("append").parquet(partition)
+        counts = counts.unionByName(new)
+
     answered = salted_lookup(keyed, counts, "content_digest", F.col("id"))
     return answered.select(F.col("id").alias(id_col), "n_bytes", "n_tokens")

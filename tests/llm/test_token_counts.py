@@ -6,10 +6,10 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from driftwell.llm import queries
+from driftwell.llm import bloom, queries, token_counts
 from driftwell.llm.token_counts import count_tokens
 from tests.helpers import assert_rows, table
-from tests.llm.corpus import ODD_TEXTS, frame
+from tests.llm.corpus import ODD_TEXTS, frame, prose
 
 
 @pytest.fixture
@@ -60,5 +60,25 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path, byte_lev
     assert sorted(pq.read_table(doctored)["n_tokens"].to_pylist()) == [1, 2, 3, 99, 99]
 
 
+@pytest.mark.parametrize("filter_words", [1, 8, bloom.MAX_WORDS])
+def test_each_miss_is_encoded_once_however_full_the_filters_are(spark, tmp_path, byte_level, monkeypatch, filter_words):
+    cached = [(i, prose(5, i)) for i in range(100)]
+    rows = [*cached, *((i, prose(5, i % 300)) for i in range(100, 500))]
+    count_tokens(frame(spark, cached), byte_level, str(tmp_path))
+    n_encoded, build = spark.sparkContext.accumulator(0), token_counts._tokenizers_counter
+
+    def watched(definition):
+        def kernel(texts):
+            n_encoded.add(sum(map(bool, texts.to_pylist())))
+            return build(definition)(texts)
+
+        return kernel
+
+    monkeypatch.setattr(bloom, "MAX_WORDS", filter_words)
+    monkeypatch.setattr(token_counts, "once_per_worker", lambda session, definition, _: lambda: watched(definition))
+    assert_rows(count_tokens(frame(spark, rows), byte_level, str(tmp_path)), counted(rows, byte_level))
+    assert (n_encoded.value, len(pq.read_table(tmp_path))) == (200, 300)
+
+
 def test_an_empty_table_has_no_counts(spark, tmp_path, byte_level):
     assert_rows(count_tokens(frame(spark, []), byte_level, str(tmp_path)), [])
