@@ -36,11 +36,12 @@ from driftwell.session import shuffle_tasks
 BLOCK_BYTES = 6 << 20
 TOKENS_PER_BUCKET = 1 << 20
 TOKENS_PER_TASK = 1 << 22
+LARGE_COUNT = 255
 BLOCK_FIELDS = (
     "partition long, place long, trains array<boolean>, n_tokens long, n_trained long, vocabulary binary, tokens binary"
 )
-REQUEST_FIELDS = "bucket long, block long, ngrams binary, counts binary"
-REPLY_FIELDS = "bucket long, block long, n_types long, totals binary"
+REQUEST_FIELDS = "bucket long, block long, ngrams binary, counts binary, large_counts binary"
+REPLY_FIELDS = "bucket long, block long, n_types long, counts binary, large_counts binary"
 TOTALS_FIELDS = "block long, n_types long, totals binary"
 SCORE_FIELDS = "trained boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
@@ -56,6 +57,22 @@ def _unpack(packed: bytes, dtype: type) -> np.ndarray:
     return np.stack(planes.reshape(np.dtype(dtype).itemsize, -1), axis=1).view(dtype).ravel()
 
 
+def _count_runs(counts: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Runs of counts as a byte each, and beside them in full the few that are too large for one."""
+    large = np.flatnonzero(counts >= LARGE_COUNT)
+    return (
+        binary_runs(np.minimum(counts, LARGE_COUNT).astype(np.uint8), offsets),
+        binary_runs(counts[large], np.searchsorted(large, offsets)),
+    )
+
+
+def _counts(messages: pa.Table) -> np.ndarray:
+    """The runs of :func:`_count_runs` laid end to end."""
+    counts = raw_bytes(messages["counts"])[0].astype(np.int64)
+    counts[counts == LARGE_COUNT] = raw_bytes(messages["large_counts"])[0].view(np.int64)
+    return counts
+
+
 def tokenise(texts: pa.Array) -> TokenStream:
     """Words are runs of anything but ASCII white space, with A to Z lower-cased."""
     lists = pc.ascii_split_whitespace(pc.ascii_lower(texts))
@@ -115,22 +132,22 @@ def _corpus_totals(blocks: DataFrame, length: int, n_buckets: int, n_tasks: int)
             trains = np.append(False, np.repeat(block["trains"], _lengths(stream)))
             *_, (ends, hashes) = stream.ngrams(length)
             codes, ngrams = pd.factorize(hashes)
-            counts = np.bincount(codes[trains[ends]], minlength=len(ngrams)).astype(np.uint32)
+            counts = np.bincount(codes[trains[ends]], minlength=len(ngrams))
             order, buckets = _by_bucket(ngrams, n_buckets)
             cuts = np.append(np.flatnonzero(np.diff(buckets, prepend=-1)), len(buckets))
-            runs = [binary_runs(values[order], cuts) for values in (ngrams, counts)]
+            runs = binary_runs(ngrams[order], cuts), *_count_runs(counts[order], cuts)
             yield record_batch([buckets[cuts[:-1]], np.full(len(cuts) - 1, block["block"]), *runs], request_schema)
 
     def answer(requests: pa.Table) -> pa.Table:
         ngrams, offsets = raw_bytes(requests["ngrams"])
         codes = pd.factorize(ngrams.view(np.uint64))[0]
-        totals = np.bincount(codes, raw_bytes(requests["counts"])[0].view(np.uint32)).astype(np.int64)
+        totals = np.bincount(codes, _counts(requests)).astype(np.int64)
         n_types = np.pad([np.count_nonzero(totals)], (0, len(requests) - 1))
         address = [requests[name].to_numpy() for name in ("bucket", "block")]
-        return pa.table(record_batch([*address, n_types, binary_runs(totals[codes], offsets // 8)], reply_schema))
+        return pa.table(record_batch([*address, n_types, *_count_runs(totals[codes], offsets // 8)], reply_schema))
 
     def gather(replies: pa.Table) -> pa.Table:
-        totals = raw_bytes(replies.sort_by("bucket")["totals"])[0].view(np.int64)
+        totals = _counts(replies.sort_by("bucket"))
         row = [replies["block"][0].as_py(), pc.sum(replies["n_types"]).as_py(), _pack(totals)]
         return pa.table(record_batch([[value] for value in row], totals_schema))
 
