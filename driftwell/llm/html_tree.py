@@ -16,9 +16,10 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 LONG_NUMBER = re.compile(r"&#([0-9]{9,})")
+HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Elements by their part in HTML: content that is never shown as text, no content, and blocks. Others are inline.
-UNSHOWN = "script style title textarea noscript template iframe select svg".split()
+UNSHOWN = "script style title textarea noscript template iframe select svg audio video canvas object".split()
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 BLOCKS = HEADINGS | set(
@@ -51,6 +52,11 @@ def _attributes(source: str) -> dict[str, str]:
     return {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(source)} if source else {}
 
 
+def is_hidden(attributes: dict[str, str]) -> bool:
+    """Whether an element's own attributes keep it from being shown."""
+    return "hidden" in attributes or HIDDEN_STYLE.search(attributes.get("style", "")) is not None
+
+
 def _decoded(text: str) -> str:
     if "&" not in text:
         return text
@@ -81,14 +87,15 @@ class _TreeBuilder:
         self._block = self.nodes[0]
         self._open = Counter()
         self._link_block: Node | None = None
-        self._in_button = False
+        # The open button or hidden inline element, whose text is left out, and how many of its tag are open.
+        self._muted_tag, self._muted_depth = "", 0
         self._start_run()
 
     def _start_run(self) -> None:
         self._parts, self._link_chars, self._tags, self._link_tags = [], 0, 0, 0
 
     def end_run(self) -> None:
-        self._in_button = False
+        self._muted_depth = 0
         if self._parts or self._tags:
             run = Node(None, self._block, {})
             run.text = " ".join("".join(self._parts).split())
@@ -106,7 +113,7 @@ class _TreeBuilder:
         return tag
 
     def text(self, characters: str, _: str) -> None:
-        if not self._in_button:
+        if not self._muted_depth:
             self._parts.append(characters)
             if self._link_block:
                 self._link_chars += len(characters.strip())
@@ -122,23 +129,27 @@ class _TreeBuilder:
                 self.nodes.append(self._block)
             return
         self._tags += 1
-        if tag == "br":
+        if self._muted_depth:
+            self._muted_depth += tag == self._muted_tag
+        elif tag == "br":
             self._parts.append(" ")
-        elif tag == "button":
-            self._in_button = True
+        elif tag == "button" or (tag not in VOID and is_hidden(_attributes(attributes))):
+            self._muted_tag, self._muted_depth = tag, 1
         elif tag == "a" and "href" in attributes.lower():
             self._link_block = self._block
             self._link_tags += 1
 
     def end(self, tag: str, _: str) -> None:
-        if tag == "a":
+        if self._muted_depth and tag == self._muted_tag:
+            self._muted_depth -= 1
+        elif tag == "a":
             self._link_block = None
-        elif tag == "button":
-            self._in_button = False
         elif self._open[tag]:
             self.end_run()
             while self._close_block() != tag:
                 pass
+        elif tag == "p":
+            self.end_run()
 
 
 def parse(page: str) -> list[Node]:

@@ -11,7 +11,7 @@ import re
 from pyspark.sql import DataFrame
 
 from driftwell.llm.batches import annotate, plain_text
-from driftwell.llm.html_tree import Node, parse
+from driftwell.llm.html_tree import Node, is_hidden, parse
 
 # How pages declare their furniture: by element, by ARIA role, or by a word in a class or id.
 FURNITURE_TAGS = set("aside dialog footer header menu nav".split())
@@ -24,7 +24,6 @@ FURNITURE_WORDS = set(
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Class names such as "has-sidebar" and "tag-social" describe an element's content, not its part in the page.
 DESCRIPTIVE_NAME = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
-HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 def _add_up(nodes: list[Node], *counts: str) -> None:
@@ -61,8 +60,7 @@ def _declared(node: Node, wrapper: bool, excused: set[str]) -> bool:
         return True
     if not attributes:
         return False
-    hidden = "hidden" in attributes or HIDDEN_STYLE.search(attributes.get("style", ""))
-    if hidden or attributes.get("role") in FURNITURE_ROLES:
+    if is_hidden(attributes) or attributes.get("role") in FURNITURE_ROLES:
         return True
     names = DESCRIPTIVE_NAME.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
     return not wrapper and not FURNITURE_WORDS.isdisjoint({word.lower() for word in NAME_WORD.findall(names)} - excused)

@@ -67,6 +67,16 @@ def test_markup_and_references_are_read_as_browsers_do():
     assert extract(page) == "1 < 2 < 3 &amp; unbroken line 🙂\na\nb\ntail"
 
 
+def test_hidden_inline_text_and_media_fallbacks_go():
+    page = """<article><p>one <span style="display: none">no <span>no</span> no</span>two<img hidden> three
+              <video><source src=a>Your browser cannot play this.</video><p><i hidden>never closed<p>four</article>"""
+    assert extract(page) == "one two three\nfour"
+
+
+def test_a_stray_paragraph_end_separates_blocks():
+    assert extract("<article>one</p>two</article>") == "one\ntwo"
+
+
 @pytest.mark.parametrize("unit", ["<div>x", "</div>", "<!--", "<a href='", '<p a="', "<", "&#1", "<script>", "9"])
 def test_hostile_pages_take_linear_time(unit):
     started = time.process_time()
