@@ -74,8 +74,8 @@ def add_salt(
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Spread the rows of each hot key over many salts, and copy that key's lookup rows to all of them.
 
-    Returns both tables and the keys to bring them together on. The salt is a hash of the whole row, so that a retried
-    task sends every row where it went before.
+    Returns both tables and the keys to bring them together on. The salt is a hash of the whole row and of its
+    partition's number, so that equal rows spread too, and a retried task sends every row where it went before.
     """
     if hot is None:
         return rows, lookup, list(keys)
@@ -85,7 +85,8 @@ def add_salt(
     def with_salts(df: DataFrame) -> DataFrame:
         return df.join(salts, F.struct(*keys) == F.col("_hot"), "left").fillna(1, _SALTS)
 
-    spread = with_salts(rows).select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), _SALTS).alias(SALT))
+    drawn = rows.withColumn(SALT, F.xxhash64(*rows.columns, F.spark_partition_id()))
+    spread = with_salts(drawn).select(*rows.columns, F.pmod(SALT, _SALTS).alias(SALT))
     copies = with_salts(lookup).select(*lookup.columns, F.expr(f"explode(sequence(0L, {_SALTS} - 1)) AS {SALT}"))
     return spread, copies, [*keys, SALT]
 

@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from driftwell.operators.joins import hot_keys, join_lookup, salted_join
+from driftwell.operators.joins import add_salt, hot_keys, join_lookup, salted_join
 from driftwell.operators.ordering import SLICE, accumulate, find_cuts, order_statistic, with_slices
 from driftwell.operators.prepare import ensure_key, repeat_rows
 from driftwell.operators.sampling import sample_exact
@@ -94,3 +94,10 @@ def test_made_keys_are_unique_and_ignore_row_order(spark, scaled_out):
 def test_rows_a_microsecond_apart_get_different_keys(spark):
     keyed = ensure_key(spark.range(100).selectExpr("timestamp_micros(id) AS moment"), "key")
     assert sample_exact(keyed, ["key"], 0.1).where("selected").count() == 10
+
+
+def test_wholly_equal_rows_of_a_hot_key_are_spread(spark, scaled_out):
+    rows = spark.range(0, 320, 1, 32).select(F.lit(7).alias("key"))
+    spread, _, keys = add_salt(rows, rows.limit(1), ["key"], hot_keys(rows, ["key"]))
+    sizes = [row["count"] for row in spread.groupBy(keys).count().collect()]
+    assert sum(sizes) == 320 and max(sizes) <= 120
