@@ -8,6 +8,8 @@ query's current k-th neighbour. Survivors get their exact distance from the orig
 Lists are laid end to end and cut into segments of bounded size, so a crowded list is shared by many tasks. The queries
 that probe a segment meet it in blocks of bounded size, and the segment is copied only as often as it has blocks. A
 first pass over each query's own list gives it the bound with which the second pass scans all its other lists.
+
+How many lists to probe is measured, not guessed: a few of the queries are first answered by brute force over all rows.
 """
 
 import math
@@ -27,7 +29,6 @@ from driftwell.session import shuffle_tasks
 MAX_SAMPLE_VALUES = 1 << 23
 SAMPLE_ROWS_PER_LIST = 16
 KMEANS_PASSES = 8
-CALIBRATION_QUERIES = 512
 # The most vector components in a segment or in a block of queries, and the most pairs compared at a time.
 VALUES_PER_GROUP = 1 << 21
 PAIRS_PER_STEP = 1 << 16
@@ -39,9 +40,9 @@ HIT_FIELDS = "query_id long, vec_id long, score double"
 class Search:
     """How hard to look.
 
-    ``sample_rows`` bounds the sample that centroids are fitted on. As many lists are probed as hold
-    ``target_recall`` of the true neighbours within that sample. A candidate is abandoned after ``d`` dimensions if its
-    estimated distance exceeds the bound by a factor of ``1 + significance / sqrt(d)``.
+    ``sample_rows`` bounds the sample that centroids are fitted on. As many lists are probed as hold ``target_recall``
+    of the true neighbours, in the whole table, of ``trial_queries`` of the queries. A candidate is abandoned after
+    ``d`` dimensions if its estimated distance exceeds the bound by a factor of ``1 + significance / sqrt(d)``.
     """
 
     k: int = 10
@@ -49,6 +50,7 @@ class Search:
     significance: float = 2.1
     block_dimensions: int = 16
     sample_rows: int = 32_768
+    trial_queries: int = 512
     seed: int = 42
 
 
@@ -58,7 +60,6 @@ class ListIndex:
 
     centroids: np.ndarray
     rotation: np.ndarray
-    n_probes: int
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
@@ -81,7 +82,7 @@ def _ranked_lists(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 
 
 def fit_index(sample: np.ndarray, n_rows: int, search: Search) -> ListIndex:
-    """Centroids by k-means on distinct sample vectors, and the number of probes by brute force within the sample."""
+    """Centroids by k-means on distinct sample vectors, and a random rotation."""
     random = np.random.default_rng(search.seed)
     sample = random.permutation(np.unique(sample, axis=0))
     n_lists = max(1, min(math.isqrt(n_rows), len(sample) // SAMPLE_ROWS_PER_LIST))
@@ -91,16 +92,8 @@ def fit_index(sample: np.ndarray, n_rows: int, search: Search) -> ListIndex:
         sizes = np.bincount(homes, minlength=n_lists)
         sums = np.stack([np.bincount(homes, column, n_lists) for column in sample.T], axis=1)
         centroids[sizes > 0] = sums[sizes > 0] / sizes[sizes > 0, None]
-
-    trials, k = sample[-CALIBRATION_QUERIES:], min(search.k, len(sample) - 1)
-    nearest = np.concatenate([some.argpartition((0, k), axis=1)[:, 1 : k + 1] for some in _closeness(trials, sample)])
-    list_ranks = _ranked_lists(trials, centroids).argsort(axis=1)
-    needed = np.take_along_axis(list_ranks, _home_lists(sample, centroids)[nearest], axis=1)
-    n_probes = n_lists
-    if k and search.target_recall < 1:
-        n_probes = int(np.quantile(needed, search.target_recall, method="higher")) + 1
     rotation = np.linalg.qr(random.standard_normal((sample.shape[1], sample.shape[1])))[0]
-    return ListIndex(centroids, rotation, n_probes)
+    return ListIndex(centroids, rotation)
 
 
 class ColumnBlocks:
@@ -223,6 +216,46 @@ def _merge_copies(stored: DataFrame, digests: np.ndarray, k: int) -> DataFrame:
     return stored.where(~is_copied).unionByName(winners)
 
 
+def _true_lists(listed: DataFrame, query_ids: np.ndarray, points: np.ndarray, k: int) -> DataFrame:
+    """For each ``trial``, a position among a few queries: the ``list`` of each of its ``k`` nearest of all rows."""
+    fields = "trial int, closeness double, list int"
+    schema, trials = arrow_schema(fields), listed.sparkSession.sparkContext.broadcast(points)
+    step = max(k, 8 * PAIRS_PER_STEP // len(points))
+
+    def nearest_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best, homes = np.full((len(query_ids), k), np.inf), np.zeros((len(query_ids), k), np.int32)
+        for some in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
+            closeness = np.vstack([*_closeness(trials.value, _matrix(some["vector"], trials.value.shape[1]))])
+            closeness[query_ids[:, None] == some["id"].to_numpy()] = np.inf
+            best = np.hstack([best, closeness])
+            homes = np.hstack([homes, np.broadcast_to(some["list"].to_numpy(), closeness.shape)])
+            top = best.argpartition(k - 1, axis=1)[:, :k]
+            best, homes = (np.take_along_axis(values, top, axis=1) for values in (best, homes))
+        filled = np.isfinite(best)
+        yield record_batch([np.nonzero(filled)[0], best[filled], homes[filled]], schema)
+
+    place = F.row_number().over(Window.partitionBy("trial").orderBy("closeness", "list"))
+    return listed.mapInArrow(nearest_in_task, fields).withColumn("place", place).where(F.col("place") <= k)
+
+
+def probes_needed(listed: DataFrame, asked: DataFrame, centroids: np.ndarray, search: Search) -> int:
+    """How many of a query's nearest lists hold ``target_recall`` of the trial queries' true neighbours.
+
+    Neighbours lie closer in a large table than in a sample of it, so the share of lists to probe falls as it grows.
+    """
+    n_lists, dimensions = centroids.shape
+    if search.target_recall >= 1 or n_lists == 1:
+        return n_lists
+    n_trials = min(search.trial_queries, math.ceil(VALUES_PER_GROUP / dimensions))
+    trials = asked.orderBy(F.xxhash64(F.lit(search.seed), "id")).limit(n_trials).toArrow()
+    if not len(trials):
+        return n_lists
+    points = _matrix(trials["vector"], dimensions)
+    truth = _true_lists(listed, trials["id"].to_numpy(), points, search.k).toArrow()
+    needed = _ranked_lists(points, centroids).argsort(axis=1)[truth["trial"].to_numpy(), truth["list"].to_numpy()]
+    return int(np.quantile(needed, search.target_recall, method="higher")) + 1 if len(needed) else n_lists
+
+
 class _Layout:
     """Lists laid end to end and cut into segments. A row's place within its list comes from a hash of the row."""
 
@@ -243,7 +276,9 @@ class _Layout:
         return which, first[which] + np.arange(len(which)) - offsets_of(spans)[which]
 
 
-def _probes(queries: DataFrame, shared: Broadcast, layout: _Layout, k: int, first_pass: bool) -> DataFrame:
+def _probes(
+    queries: DataFrame, shared: Broadcast, layout: _Layout, k: int, n_probes: int, first_pass: bool
+) -> DataFrame:
     """Each query once per segment that it probes, with its lists there.
 
     The first pass takes the nearest lists until they hold more than ``k`` rows, and the second the remaining probes.
@@ -257,7 +292,7 @@ def _probes(queries: DataFrame, shared: Broadcast, layout: _Layout, k: int, firs
         for some in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
             ranked = _ranked_lists(_matrix(some["vector"], len(index.rotation)), index.centroids)
             own = np.cumsum(layout.sizes[ranked], axis=1) - layout.sizes[ranked] <= k
-            query, rank = np.nonzero(own if first_pass else ~own[:, : index.n_probes])
+            query, rank = np.nonzero(own if first_pass else ~own[:, :n_probes])
             which, segment = layout.segments_of(ranked[query, rank])
             order = np.lexsort((segment, query[which]))
             query, rank, segment = query[which][order], rank[which][order], segment[order]
@@ -315,6 +350,7 @@ def nearest_neighbours(
     layout = _Layout(np.array([sizes.get(number, 0) for number in range(len(index.centroids))]), dimensions)
 
     asked = settle(asked.groupBy("id").agg(F.min("vector").alias("vector")))
+    n_probes = probes_needed(listed, asked, index.centroids, search)
     n_tasks = max(shuffle_tasks(spark), math.ceil(n_rows * dimensions / VALUES_PER_GROUP))
     segments = layout.segmented(listed)
     hit_schema = arrow_schema(HIT_FIELDS)
@@ -325,7 +361,7 @@ def nearest_neighbours(
         return pa.table(record_batch(_search_segment(segment, probes, ListIndex(**shared.value), search), hit_schema))
 
     def hits(bounded: DataFrame, first_pass: bool) -> DataFrame:
-        sides = _in_blocks(segments, _probes(bounded, shared, layout, search.k, first_pass), dimensions)
+        sides = _in_blocks(segments, _probes(bounded, shared, layout, search.k, n_probes, first_pass), dimensions)
         group = ["segment", "block"]
         left, right = (side.repartition(n_tasks, *group).groupBy(group) for side in sides)
         return left.cogroup(right).applyInArrow(scan, HIT_FIELDS)

@@ -94,3 +94,26 @@ def test_a_segment_is_copied_only_for_the_queries_that_probe_it(spark, monkeypat
     copied, dealt = vector_search._in_blocks(segments, probes, dimensions=2)
     assert_rows(copied.select("segment", "block"), [(0, 0), (0, 1), (0, 2), (1, 0)])
     assert dealt.join(copied, ["segment", "block"]).count() == 26
+
+
+@pytest.mark.parametrize("target", [0.5, 0.9, 0.99])
+def test_the_probes_are_the_fewest_that_hold_the_target_share_of_true_neighbours(spark, target):
+    points = clustered(2_000, 8).astype(float)
+    centroids = vector_search.fit_index(points, len(points), Search()).centroids
+    lists = np.linalg.norm(points[:, None] - centroids, axis=2).argsort(axis=1).tolist()
+    rows = list(enumerate(points.tolist()))
+    listed = frame(spark, [(i, vector, lists[i][0]) for i, vector in rows], "id long, vector array<float>, list int")
+    n_probes = vector_search.probes_needed(listed, listed.where("id % 20 = 0"), centroids, Search(target_recall=target))
+    needed = np.array([lists[query].index(lists[i][0]) for query, _, i, _ in brute_force(rows, rows[::20])])
+    assert (needed < n_probes - 1).mean() <= target <= (needed < n_probes).mean()
+
+
+def test_recall_holds_for_queries_unlike_the_stored_rows(spark):
+    random = np.random.default_rng(1)
+    centres = random.normal(size=(40, 32))
+    points = np.repeat(centres / np.linalg.norm(centres, axis=1, keepdims=True), 40, axis=0)
+    rows = list(enumerate((points + 0.05 * random.normal(size=points.shape)).astype(np.float32).tolist()))
+    asked = list(enumerate((0.01 * random.normal(size=(60, 32))).astype(np.float32).tolist(), start=len(rows)))
+    found = nearest_neighbours(frame(spark, rows, VECTORS), frame(spark, asked, VECTORS), Search(trial_queries=30))
+    truth = {row[::2] for row in brute_force(rows, asked)}
+    assert len(truth & {row[::2] for row in rows_of(found)}) >= 0.9 * len(truth)
