@@ -22,16 +22,17 @@ def document_key(id_col: str, text_col: str) -> Column:
     return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: Column) -> DataFrame:
-    """Left-join a table that has one row per key, however many of ``rows`` share a key.
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: Column, how: str = "left") -> DataFrame:
+    """A left or inner join of settled ``rows`` with a table, however many of them share a key.
 
     Rows are dealt into as many salts as a shuffle has tasks. Only distinct (key, salt) pairs meet the table, and the
-    answers meet the rows by key and salt, so neither join sends a hot key's rows to one task.
+    answers meet the rows by key and salt, so neither join sends a hot key's rows to one task. The salt comes from
+    ``spread_by`` and from the stored partition that a row lies in, so wholly equal rows spread too.
     """
-    salt = unused_name(rows, "salt")
-    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(shuffle_tasks(rows.sparkSession))))
+    salt, draw = unused_name(rows, "salt"), F.xxhash64(spread_by, F.spark_partition_id())
+    salted = rows.withColumn(salt, F.pmod(draw, F.lit(shuffle_tasks(rows.sparkSession))))
     answers = salted.select(key, salt).distinct().join(table, key)
-    return salted.join(answers, [key, salt], "left").drop(salt)
+    return salted.join(answers, [key, salt], how).drop(salt)
 
 
 def settle(df: DataFrame) -> DataFrame:
@@ -46,8 +47,13 @@ def settle(df: DataFrame) -> DataFrame:
         conf.set(SHUFFLE_CLEANUP, before)
 
 
+def fits_broadcast(settled: DataFrame) -> bool:
+    """Whether a table, measured on the executors, is small enough to send to all of them."""
+    size = settled.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
 def join_side(keys: DataFrame) -> DataFrame:
     """Settle a table of keys and measure it. If it is small it is broadcast, which keeps texts out of a shuffle."""
     keys = settle(keys)
-    size = keys.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(keys) if (size or 0) <= MAX_BROADCAST_BYTES else keys
+    return F.broadcast(keys) if fits_broadcast(keys) else keys

@@ -5,8 +5,11 @@ import random
 from pyspark.sql import functions as F
 
 from driftwell.session import local_table
+from tests.helpers import SCALED_OUT
 
 DOCUMENTS = "doc_id long, text string"
+# Spark neither broadcasts, merges nor splits partitions, so that any balance between tasks is the operator's own.
+UNAIDED = {**SCALED_OUT, "spark.sql.adaptive.enabled": "false"}
 
 ODD_TEXTS = [
     None,
@@ -42,3 +45,8 @@ def frame(spark, rows, schema=DOCUMENTS, clashing=()):
 
 def rows_of(df):
     return [tuple(row.values()) for row in df.toArrow().to_pylist()]
+
+
+def largest_task_share(df):
+    sizes = [n for _, n in df.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    return max(sizes) / sum(sizes)
