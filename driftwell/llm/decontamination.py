@@ -4,10 +4,11 @@ A document overlaps a benchmark item where, of 13 consecutive aligned words, at
 of the words at a mask's ones; the words at its zeros are ignored. Wherever three of 13 words differ, one of the masks
 fits around them, so joining the seeds of both sides misses no overlap. The words around each hit then verify it.
 
-The corpus is read once and never shuffled: a bitmap of bounded size lets through only seeds that the benchmark may
-have. The benchmark itself may be of any size.
+The corpus is never shuffled: a bitmap of bounded size lets through only seeds that the benchmark may have. The
+benchmark itself may be of any size. One that would crowd the bitmap is shared out over several, with a scan for each.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -22,10 +23,12 @@ from pyspark.sql.types import StructType
 from driftwell.llm.batches import arrow_schema, bound_batches, chunks, plain_text, record_batch
 from driftwell.llm.bloom import BloomFilter
 from driftwell.llm.characters import GOLDEN, scramble, word_hashes
-from driftwell.llm.frames import document_key, join_side, settle, unused_name
+from driftwell.llm.frames import document_key, fits_broadcast, join_side, salted_lookup, settle, unused_name
 
 # So sparse that most of the corpus's seeds are turned away by an empty word.
 FILTER_BITS_PER_SEED = 1_024
+# With so many seeds, the largest filter still turns away more than 99 in 100 of the others.
+SEEDS_PER_SCAN = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -99,6 +102,21 @@ def _seeds(texts: DataFrame, scheme: SpacedSeeds, wanted: BloomFilter | None = N
     return texts.mapInArrow(scan, fields)
 
 
+def _hits(texts: DataFrame, item_seeds: DataFrame, scheme: SpacedSeeds) -> DataFrame:
+    """The seeds of the texts beside the equal ones of the benchmark. A common passage's hits never share one task."""
+    n_scans = max(1, math.ceil(item_seeds.count() / SEEDS_PER_SCAN))
+
+    def scan(number: int) -> DataFrame:
+        in_share = F.pmod(F.xxhash64("seed"), F.lit(n_scans)) == number
+        wanted = BloomFilter(item_seeds.select("seed").where(in_share), FILTER_BITS_PER_SEED)
+        return _seeds(texts, scheme, wanted).where(in_share)
+
+    seeds = reduce(DataFrame.union, map(scan, range(n_scans)))
+    if fits_broadcast(item_seeds):
+        return seeds.join(F.broadcast(item_seeds), "seed")
+    return salted_lookup(settle(seeds), item_seeds, "seed", F.struct("key", "position"), "inner")
+
+
 def _verified(hits: DataFrame, scheme: SpacedSeeds) -> DataFrame:
     """The windows around hits that have enough equal words, each from its first equal word to after its last."""
     equal = [
@@ -145,10 +163,8 @@ def find_overlaps(
         .agg(F.min(F.struct("key", "position")).alias("item"))
     )
     texts = docs.select(document_key(id_col, text_col).alias("key"), plain_text(text_col).alias("text"))
-    wanted = BloomFilter(item_seeds.select("seed"), FILTER_BITS_PER_SEED)
-    hits = _seeds(texts, scheme, wanted).join(item_seeds, "seed")
     return (
-        _verified(hits, scheme)
+        _verified(_hits(texts, item_seeds, scheme), scheme)
         .groupBy("key", F.col("item.key").alias("item_id"), (F.col("position") - F.col("item.position")).alias("shift"))
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .drop("shift")

@@ -4,10 +4,10 @@ from collections import defaultdict
 
 import pytest
 
-from driftwell.llm import bloom, queries
+from driftwell.llm import bloom, decontamination, frames, queries
 from driftwell.llm.decontamination import SpacedSeeds, contamination_report, drop_contaminated, find_overlaps
-from tests.helpers import assert_rows, table
-from tests.llm.corpus import ODD_TEXTS, frame, prose, words
+from tests.helpers import assert_rows, settings, table
+from tests.llm.corpus import ODD_TEXTS, UNAIDED, frame, largest_task_share, prose, words
 
 ITEMS = "item_id long, text string"
 
@@ -33,9 +33,14 @@ def test_documents_are_flagged_as_by_trying_every_alignment(spark, sample_dir):
     assert_rows(queries.contaminated_documents(spark, sample_dir).select("doc_id", "contaminated"), expected)
 
 
-@pytest.mark.parametrize("filter_words", [1, bloom.MAX_WORDS])
-def test_passages_with_substitutions_are_found_whatever_the_filter_lets_through(spark, monkeypatch, filter_words):
-    monkeypatch.setattr(bloom, "MAX_WORDS", filter_words)
+@pytest.mark.parametrize(
+    "limits",
+    [[], [(bloom, "MAX_WORDS", 1)], [(decontamination, "SEEDS_PER_SCAN", 400), (frames, "MAX_BROADCAST_BYTES", 0)]],
+    ids=["usual", "full_filter", "large_benchmark"],
+)
+def test_passages_with_substitutions_are_found_whatever_the_filter_lets_through(spark, monkeypatch, limits):
+    for limit in limits:
+        monkeypatch.setattr(*limit)
     draw, items, rows = random.Random(8), [(i, prose(30, i)) for i in range(10)], []
     for i in range(400):
         passage = draw.choice(items)[1].split()[draw.randrange(15) :][: draw.randint(8, 20)]
@@ -66,6 +71,16 @@ def test_odd_rows_on_both_sides(spark, scaled_out):
     assert_rows(drop_contaminated(docs, items), [(*row, "extra", "extra") for row in clean])
 
 
+def test_the_hits_of_one_common_seed_spread_when_the_benchmark_is_too_large_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 0)
+    # Only the shortest mask fits into seven words, so all hits have the same seed.
+    texts, scheme = frame(spark, [(i, prose(7, 1)) for i in range(800)], "key long, text string"), SpacedSeeds()
+    with settings(spark, UNAIDED):
+        item_seeds = frames.settle(decontamination._seeds(texts.where("key = 0"), scheme).select("seed"))
+        hits = decontamination._hits(texts, item_seeds, scheme)
+        assert hits.count() == 800 and largest_task_share(hits) < 0.6
+
+
 def test_empty_tables(spark):
     rows = [(1, prose(20, 1))]
     assert_rows(drop_contaminated(frame(spark, rows), frame(spark, [], ITEMS)), rows)
