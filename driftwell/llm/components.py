@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from driftwell.llm.frames import settle
+from driftwell.operators.joins import hot_keys, salted_join
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -12,19 +13,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of nodes. Each pass hangs every node under its smallest neighbour, hands its other links
     to that neighbour, and skips one generation, so paths halve and the number of links never grows. Passes end when
     only stars are left. A star's centre is a hot key, but only in minimums, which are taken before the shuffle, and in
-    joins of two stored tables, which Spark splits. Every pass is checkpointed.
+    joins, which are salted. Every pass is checkpointed.
     """
     left, right = links.columns
     edges = links.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("smaller"))
     edges = settle(edges.where("node != smaller").distinct())
+    n_links = edges.count()
+
+    def joined(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+        return salted_join(rows, table, [key], hot_keys(rows, [key], n_links), how)
+
     while True:
         parents = settle(edges.groupBy("node").agg(F.min("smaller").alias("parent")))
         handed_on = (
-            edges.join(parents, "node")
+            joined(edges, parents, "node", "inner")
             .where("smaller != parent")
             .select(F.col("smaller").alias("node"), F.col("parent").alias("smaller"), F.lit(True).alias("moved"))
         )
-        skipped = parents.join(parents.toDF("parent", "grandparent"), "parent", "left").select(
+        skipped = joined(parents, parents.toDF("parent", "grandparent"), "parent", "left").select(
             "node", F.coalesce("grandparent", "parent").alias("smaller"), F.isnotnull("grandparent").alias("moved")
         )
         progress = Observation()

@@ -19,6 +19,7 @@ from xxhash import xxh64_intdigest
 from driftwell.llm.batches import annotate, arrow_schema, plain_text, record_batch
 from driftwell.llm.components import connected_components
 from driftwell.llm.frames import document_key, join_side, salted_lookup, settle, unused_name
+from driftwell.operators.joins import hot_keys, salted_join
 from driftwell.session import shuffle_tasks
 
 SEED = 42
@@ -131,7 +132,7 @@ def fingerprint_groups(prints: DataFrame, radius: int = 3, tile_size: int = TILE
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
     rooted = settle(distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
     firsts = settle(rooted.groupBy("root").agg(F.min("key").alias("first")))
-    return rooted.join(firsts, "root").select("fingerprint", "first")
+    return salted_join(rooted, firsts, ["root"], hot_keys(rooted, ["root"])).select("fingerprint", "first")
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int, id_col: str, text_col: str) -> DataFrame:

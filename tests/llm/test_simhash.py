@@ -10,8 +10,8 @@ from driftwell.llm import frames, queries
 from driftwell.llm.components import connected_components
 from driftwell.llm.simhash import cell_masks, drop_near_duplicates, fingerprint_groups, near_duplicate_groups
 from driftwell.sources.tables import load_table
-from tests.helpers import assert_rows, plan_of, table
-from tests.llm.corpus import ODD_TEXTS, frame, prose
+from tests.helpers import assert_rows, plan_of, settings, table
+from tests.llm.corpus import ODD_TEXTS, UNAIDED, frame, largest_task_share, prose
 
 
 def plain_fingerprint(text):
@@ -66,6 +66,14 @@ def test_tiny_tiles_in_many_cells_lose_no_link(spark, scaled_out):
     assert_rows(groups, set(zip(signed, least_reachable(prints, range(len(prints))))))
 
 
+def test_one_large_group_of_near_copies_is_not_gathered_in_a_task(spark):
+    prints = [0, *(1 << high | 1 << low for low, high in itertools.combinations(range(40), 2))]
+    with settings(spark, UNAIDED):
+        groups = fingerprint_groups(frame(spark, list(enumerate(prints)), "key long, fingerprint long"))
+        assert_rows(groups, [(value, 0) for value in prints])
+        assert largest_task_share(groups) < 0.5
+
+
 @pytest.mark.parametrize("n_fingerprints", [10, 10**5, 10**8, 10**11])
 def test_some_mask_survives_any_three_differences_and_cells_stay_small(n_fingerprints):
     masks = cell_masks(n_fingerprints, 3, 8_192)
