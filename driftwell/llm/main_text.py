@@ -7,11 +7,12 @@ must reach to be kept as well.
 
 import math
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
 from driftwell.llm.batches import annotate, plain_text
-from driftwell.llm.html_tree import Node, is_hidden, parse
+from driftwell.llm.html_tree import HEADINGS, Node, is_hidden, parse
 
 # How pages declare their furniture: by element, by ARIA role, or by a word in a class or id.
 FURNITURE_TAGS = set("aside dialog footer header menu nav".split())
@@ -32,16 +33,29 @@ def _add_up(nodes: list[Node], *counts: str) -> None:
             vars(node.parent)[count] += vars(node)[count]
 
 
+def _around(nodes: list[Node], inner: Iterable[Node]) -> set[Node]:
+    """Some nodes and all that hold them."""
+    found = set(inner)
+    for node in nodes[:0:-1] if found else ():
+        if node in found:
+            found.add(node.parent)
+    return found
+
+
+def _headline_holders(nodes: list[Node]) -> set[Node]:
+    """The nodes around an ``h1``, the ``main`` element, or the page's first article if an ``h2`` heads that."""
+    titled = _around(nodes, (node for node in nodes if node.tag == "h2"))
+    first_article = {next((node for node in nodes if node.tag == "article"), None)}
+    return _around(nodes, {node for node in nodes if node.tag in ("h1", "main")} | (first_article & titled))
+
+
 def _furniture(nodes: list[Node]) -> set[Node]:
     """The nodes in or under an element that declares itself no part of the article.
 
     A form or a class name is not believed of a wrapper that holds the headline and most of the page's text. A header
     inside an article is that article's own.
     """
-    around_headline, in_article, furniture = set(), set(), set()
-    for node in reversed(nodes):
-        if node.tag in ("h1", "main") or node in around_headline:
-            around_headline.update((node, node.parent))
+    around_headline, in_article, furniture = _headline_holders(nodes), set(), set()
     for node in nodes[1:]:
         if node.parent in furniture:
             furniture.add(node)
@@ -62,7 +76,9 @@ def _declared(node: Node, wrapper: bool, excused: set[str]) -> bool:
         return False
     if is_hidden(attributes) or attributes.get("role") in FURNITURE_ROLES:
         return True
-    names = DESCRIPTIVE_NAME.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
+    # A heading's id is an anchor made from its words, as in "related-work".
+    element_id = "" if node.tag in HEADINGS else attributes.get("id", "")
+    names = DESCRIPTIVE_NAME.sub("", f"{attributes.get('class', '')} {element_id}")
     return not wrapper and not FURNITURE_WORDS.isdisjoint({word.lower() for word in NAME_WORD.findall(names)} - excused)
 
 

@@ -60,6 +60,17 @@ def test_a_wrapper_around_the_whole_page_is_not_furniture():
     assert extract(f'<form><div class="layout-sidebar"><h1>Title</h1><p>{FIRST}</div></form>') == f"Title\n{FIRST}"
 
 
+def test_a_wrapper_is_recognised_where_the_site_keeps_the_top_heading_for_its_name():
+    page = f"""<header><h1>Site</h1></header><div class="content-sidebar-wrap"><article><h2>Title</h2><p>{FIRST}
+               </article><div class="comments"><article><h2>A reader</h2><p>{SECOND} {THIRD}</article></div></div>"""
+    assert extract(page) == f"Title\n{FIRST}"
+
+
+def test_the_anchor_of_a_heading_does_not_make_it_furniture():
+    page = f'<article><p>{FIRST}<h2 id="related-work">Related work</h2><p>{SECOND}<h3 class="share">Share</article>'
+    assert extract(page) == f"{FIRST}\nRelated work\n{SECOND}"
+
+
 def test_markup_and_references_are_read_as_browsers_do():
     page = """<title>no</title><script>x="</p><p>no"</script><!-- <p>no -->
               <article><P title="a>b">1 &lt; 2 < 3&nbsp;&amp;amp;
