@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftwell.functions import divergence
@@ -11,6 +11,7 @@ from driftwell.functions.pvalues import chi_square_p_value, normal_p_value
 from driftwell.functions.rounding import reported
 from driftwell.operators.drift.thresholds import DEFAULT_THRESHOLDS, Thresholds
 from driftwell.operators.drift.values import Samples
+from driftwell.operators.ordering import accumulate_classes
 from driftwell.operators.prepare import union_all
 from driftwell.schema import LABEL
 
@@ -26,7 +27,7 @@ def category_counts(samples: Samples, column: str = LABEL) -> DataFrame:
     sums = [F.expr(f"IF(cell_0 IS NULL, 0, sum({side})) AS {side}") for side in ("b", "c")]
     pool = samples.pool([], [column])
     counts = pool.rows.groupBy(*pool.by, "cell_0").agg(*sums)
-    return _with_totals(counts.select(*pool.named_groups, F.col("cell_0").alias(column), "b", "c"), samples.by)
+    return _with_totals(counts.select(*pool.named_groups, F.col("cell_0").alias(column), "b", "c"), samples.by, column)
 
 
 def period_counts(baseline_sizes: DataFrame, period_sizes: DataFrame, period: str, column: str = LABEL) -> DataFrame:
@@ -43,12 +44,11 @@ def period_counts(baseline_sizes: DataFrame, period_sizes: DataFrame, period: st
         period_sizes.select(period, column, F.lit(0).alias("b"), F.col("class_rows").alias("c")),
     ]
     counts = union_all(sides).groupBy(period, column).agg(F.expr("sum(b) AS b"), F.expr("sum(c) AS c"))
-    return _with_totals(counts, [period])
+    return _with_totals(counts, [period], column)
 
 
-def _with_totals(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    group = Window.partitionBy(*by)
-    return counts.withColumns({"n": F.sum("b").over(group), "m": F.sum("c").over(group)})
+def _with_totals(counts: DataFrame, by: Sequence[str], column: str) -> DataFrame:
+    return accumulate_classes(counts, by, [column], total={"n": ("sum", "b"), "m": ("sum", "c")})
 
 
 def chi_square_test(

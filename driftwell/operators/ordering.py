@@ -14,7 +14,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftwell.operators.joins import measured
+from driftwell.operators.joins import if_small, measured
 from driftwell.schema import SEED
 from driftwell.session import materialize, rows_per_slice, slice_count, slices_for_all_cores
 
@@ -75,7 +75,7 @@ def split_off_large_groups(df: DataFrame, sizes: DataFrame, weight: int) -> tupl
     return df.join(large, keys, "anti").repartition(*keys), df.join(large, keys, "semi")
 
 
-def with_range_slices(df: DataFrame, columns: Sequence[str], n_rows: int) -> DataFrame:
+def with_range_slices(df: DataFrame, columns: Sequence[Column | str], n_rows: int) -> DataFrame:
     """Slice a table of about ``n_rows`` rows along several columns of any type: its keys, then its order.
 
     Spark picks such ranges anew each time it runs the plan, so the result is stored to keep them fixed.
@@ -122,6 +122,27 @@ def accumulate(
     return result.withColumns({name: F.coalesce(name, F.lit(0)) for name in sums})
 
 
+def accumulate_classes(
+    classes: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    before: Mapping[str, Aggregate] | None = None,
+    total: Mapping[str, Aggregate] | None = None,
+) -> DataFrame:
+    """:func:`accumulate` for a table with a row per class, whose keys may be null.
+
+    Such a table is usually tiny, but as large as its source if the labels are free text. So it is measured, and sliced
+    if need be.
+    """
+    small = if_small(classes)
+    if small is not None:
+        return accumulate(small.coalesce(1), keys, order, before, total)
+    # Structs are equal even where they hold nulls.
+    stored = materialize(classes.withColumn("_group", F.struct(F.lit(0), *keys)))
+    sliced = with_range_slices(stored, ["_group", *order], stored.count())
+    return accumulate(sliced, ["_group"], order, before, total).drop("_group", SLICE)
+
+
 def _windowed(
     keys: Sequence[str],
     order: Sequence[Column | str],

@@ -3,12 +3,13 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftwell.functions.cleaning import all_finite, finite, floor_at_zero, normalize_label
 from driftwell.functions.utc import utc_date, utc_week
 from driftwell.operators.joins import join_lookup, pin
+from driftwell.operators.ordering import accumulate_classes
 from driftwell.schema import CAPTURE_DATE, CAPTURED_AT, FEATURES, LABEL
 from driftwell.session import rows_per_slice, shuffle_tasks
 
@@ -110,7 +111,8 @@ def class_sizes(df: DataFrame, label: str = LABEL, by: Sequence[str] = ()) -> Da
 def label_codes(df: DataFrame, label: str = LABEL) -> DataFrame:
     """Number the distinct labels from 0, in code point order, as ``label_code``."""
     labels = df.select(label).dropna().distinct()
-    return labels.withColumn("label_code", F.row_number().over(Window.orderBy(label)) - 1)
+    numbered = accumulate_classes(labels, [], [label], before={"label_code": ("sum", F.lit(1))})
+    return numbered.withColumn("label_code", F.col("label_code").cast("int"))
 
 
 def encode_labels(df: DataFrame, codes: DataFrame, label: str = LABEL, strict: bool = False) -> DataFrame:

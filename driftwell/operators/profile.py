@@ -2,11 +2,12 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
 from driftwell.functions.cleaning import finite, is_finite
+from driftwell.operators.ordering import accumulate_classes
 from driftwell.operators.prepare import class_sizes, union_named
 from driftwell.schema import FEATURES, LABEL
 
@@ -60,13 +61,10 @@ def describe_table(df: DataFrame) -> DataFrame:
 
 def class_distribution(df: DataFrame, label: str = LABEL, by: Sequence[str] = ()) -> DataFrame:
     """Rows per label, with its share of the labelled rows and its rank by frequency."""
-    group = Window.partitionBy(*by)
     counts = class_sizes(df, label, by).withColumnRenamed("class_rows", "n_rows")
-    return counts.select(
-        "*",
-        (F.col("n_rows") / F.sum("n_rows").over(group)).alias("share"),
-        F.row_number().over(group.orderBy(F.desc("n_rows"), label)).alias("frequency_rank"),
-    )
+    ahead, total = {"_ahead": ("sum", F.lit(1))}, {"_total": ("sum", "n_rows")}
+    ranked = accumulate_classes(counts, by, [F.desc("n_rows"), label], ahead, total)
+    return ranked.selectExpr("*", "n_rows / _total AS share", "int(_ahead + 1) AS frequency_rank").drop(*ahead, *total)
 
 
 def moments(value: Column) -> dict[str, Column]:
