@@ -16,6 +16,12 @@ def test_wholly_equal_rows_of_a_hot_key_are_spread_and_all_answered(spark):
         assert largest_task_share(found) < 0.5
 
 
+def test_salts_agree_on_both_sides_when_the_caller_merges_partitions(spark):
+    rows = settle(spark.range(0, 200, 1, 10).toDF("key"))
+    found = salted_lookup(rows, spark.range(200).selectExpr("id AS key", "-id AS answer"), "key", F.col("key"))
+    assert_rows(found.union(found).coalesce(3), [(key, -key) for key in range(200)] * 2)
+
+
 def test_only_a_table_that_is_measured_to_be_small_is_broadcast(spark, scaled_out, monkeypatch):
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 100)
     small, large = (plan_of(spark.range(50).join(join_side(spark.range(n)), "id")) for n in (5, 50))
