@@ -81,6 +81,8 @@ class SegmentMemo:
         places[asked.drop_null()] = pc.indices_nonzero(asked.is_valid())
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._segments) + np.arange(len(new))
+        # Arrow would keep the memory of the hash tables above throughout the slow step that follows.
+        pa.default_memory_pool().release_unused()
         computed = self._compute(new.cast(pa.string()).to_numpy(zero_copy_only=False).tolist())
         self._segments = pa.concat_arrays([self._segments, new])
         self._values = pa.concat_arrays([self._values, pa.array(computed, self._values.type)])

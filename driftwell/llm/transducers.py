@@ -51,6 +51,8 @@ class MergeTransducer:
         self._numbers: dict[tuple, int] = {}
         self._guesses: list[tuple[tuple[Tokens, ...], tuple[bytes, ...]]] = []
         self._spelling_steps: dict[tuple, tuple] = {}
+        # Very many states and steps are made of the same tuples, and share one copy of each.
+        self._tuples: dict[tuple, tuple] = {}
         self._number(((),), (b"",))
 
     def _number(self, pending: tuple[Tokens, ...], spelt: tuple[bytes, ...]) -> int:
@@ -91,8 +93,9 @@ class MergeTransducer:
         shared, last = min(alive), max(alive)
         while last[: len(shared)] != shared:
             shared = shared[:-1]
-        target = self._number(tuple([tokens[len(shared) :] for tokens in alive]), spelt)
-        step = self._transitions[state + byte] = shared, target
+        held = [tokens[len(shared) :] for tokens in alive]
+        target = self._number(tuple(map(self._tuples.setdefault, held, held)), spelt)
+        step = self._transitions[state + byte] = self._tuples.setdefault(shared, shared), target
         return step
 
     def _spell(self, spelt: tuple[bytes, ...], byte: int) -> tuple:
@@ -100,7 +103,8 @@ class MergeTransducer:
         longer = [prefix + bytes((byte,)) for prefix in spelt]
         going_on = tuple(guess for guess, prefix in enumerate(longer) if prefix in self._prefixes)
         ending = tuple((guess, self._ranks[prefix]) for guess, prefix in enumerate(longer) if prefix in self._ranks)
-        step = self._spelling_steps[spelt, byte] = going_on, ending, (*(longer[guess] for guess in going_on), b"")
+        parts = going_on, ending, (*(longer[guess] for guess in going_on), b"")
+        step = self._spelling_steps[spelt, byte] = tuple(map(self._tuples.setdefault, parts, parts))
         return step
 
     def _history(self, token: int) -> list[tuple[bytes, bytes, float]]:
