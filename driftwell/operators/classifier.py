@@ -1,27 +1,31 @@
 """The frame classifier: an MLlib random forest that keeps its feature names and label codes with it.
 
 The trees of a forest are independent, so they are grown in *groves*, each an MLlib model, whose votes are added up.
-MLlib caches eight bytes per row and tree: growing one grove after another keeps that small for a large table, and
-growing them side by side keeps the executors busy on a small one.
+MLlib caches a weight and a node per row and tree and visits them at every level, so it fits only tables of one slice.
+On a larger one, the same kind of forest is grown from the counts of all its rows, by ``counted_trees``.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwell.functions.cleaning import all_finite, holds
+from driftwell.functions.draws import Draws
+from driftwell.operators.counted_trees import count_cells, grow_trees, quantile_thresholds
 from driftwell.operators.evaluation import confusion_counts, overall_scores
+from driftwell.operators.grove_files import as_grove, as_voters
 from driftwell.operators.prepare import class_sizes, usable_rows
 from driftwell.operators.sampling import flag_sample
+from driftwell.operators.voting import class_probabilities
 from driftwell.schema import FEATURES, LABEL, SEED
 from driftwell.session import local_table, run_concurrently, slice_count, use_all_cores
 from driftwell.sources.tables import replace_folder
@@ -39,6 +43,9 @@ MIN_ROWS_PER_TASK = 2_000
 TASKS_FOR_A_SMALL_TABLE = 4
 EQUAL_ROWS_PER_BLOCK = 1_000
 
+# As in MLlib, thresholds are the quantiles of this many rows, or of the square of the number of bins if that is more.
+THRESHOLD_ROWS = 10_000
+
 DESCRIPTION_SCHEMA = "features array<string>, labels array<string>, training_samples long, groves int"
 
 
@@ -77,6 +84,19 @@ class Forest:
             for grove_no, first_tree in enumerate(range(0, self.trees, TREES_PER_GROVE))
         ]
 
+    def features_tried(self, n_features: int) -> int:
+        """The number that ``features_per_split``, in any of MLlib's spellings, stands for."""
+        named = {
+            "all": n_features,
+            "auto": math.sqrt(n_features) if self.trees > 1 else n_features,
+            "sqrt": math.sqrt(n_features),
+            "log2": max(1, math.log2(n_features)),
+            "onethird": n_features / 3,
+        }
+        given = self.features_per_split.lower()
+        wanted = named.get(given) or (int(given) if given.isdigit() else float(given) * n_features)
+        return min(math.ceil(wanted), n_features)
+
 
 DEFAULT_FOREST = Forest()
 
@@ -106,6 +126,51 @@ def _with_vector(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="_vector", handleInvalid="keep").transform(df)
 
 
+def _fit_rows(
+    rows: DataFrame, features: Sequence[str], code: Column, weights: list[float], n_rows: int, forest: Forest
+) -> list[RandomForestClassificationModel]:
+    """Have MLlib fit the groves to distinct rows, side by side to keep the executors busy."""
+    # Stating the number of classes saves MLlib a pass to find it, and lets it fit a single class.
+    classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(weights))}}
+    tasks = min(TASKS_FOR_A_SMALL_TABLE, math.ceil(n_rows / MIN_ROWS_PER_TASK))
+    # MLlib ties bootstrap weights to a row's place in its partition, so that place must follow from the row alone.
+    # A lost partition is then rebuilt exactly as it was, and the cache needs no copy in the shared folder.
+    placed = rows.repartition(tasks, *rows.columns).sortWithinPartitions(rows.columns)
+    coded = placed.select(
+        *features, code.cast("double").alias("_code", metadata=classes), F.lit(weights)[code].alias("_weight")
+    ).persist()
+    try:
+        coded.count()
+        fits = [partial(grove.fit, _with_vector(coded, features)) for grove in forest.groves()]
+        return run_concurrently(rows.sparkSession, fits)
+    finally:
+        coded.unpersist()
+
+
+def _thresholds(
+    rows: DataFrame, features: Sequence[str], code: Column, weights: list[float], n_rows: int, forest: Forest
+) -> list[np.ndarray]:
+    """Each feature's candidate thresholds, from distinct rows."""
+    share = max(THRESHOLD_ROWS, forest.bins**2) / n_rows
+    drawn = rows.where(Draws(rows.columns, forest.seed).unit("thresholds") < share)
+    columns = drawn.select(F.lit(weights)[code], *(F.col(name).cast("double") for name in features)).toArrow().columns
+    row_weights, *values = (column.to_numpy() for column in columns)
+    return [quantile_thresholds(column, row_weights, forest.bins) for column in values]
+
+
+def _fit_counts(
+    coded: DataFrame, features: Sequence[str], thresholds: list[np.ndarray], weights: np.ndarray, forest: Forest
+) -> list[RandomForestClassificationModel]:
+    """Grow the groves from the counts of all rows between the thresholds."""
+    cells, n_tried = count_cells(coded, features, thresholds), forest.features_tried(len(features))
+    nodes = grow_trees(cells, weights, forest.trees, forest.max_depth, n_tried, forest.bins, forest.seed)
+    groves = [
+        partial(as_grove, coded.sparkSession, grove, nodes, grove_no * TREES_PER_GROVE, thresholds, weights)
+        for grove_no, grove in enumerate(forest.groves())
+    ]
+    return run_concurrently(coded.sparkSession, groves)
+
+
 @dataclass(frozen=True)
 class Classifier:
     """A trained model. ``labels`` are the answers that it can give, in the order of their codes."""
@@ -127,31 +192,22 @@ class Classifier:
             raise ValueError("No usable training rows: each needs a label and finite features")
         if len(sizes) > MAX_CLASSES:
             raise ValueError(f"{label} has over {MAX_CLASSES} distinct values, too many for a class label")
-        rows, share = _numbered_copies(rows), (forest.max_training_rows or math.inf) / sum(sizes.values())
+        distinct, share = _numbered_copies(rows), (forest.max_training_rows or math.inf) / sum(sizes.values())
         if share < 1:
-            sampled = flag_sample(rows, rows.columns, lambda size: F.ceil(size * share), [label], forest.seed, "train")
-            rows = sampled.where("selected").select(rows.columns)
+            keys = distinct.columns
+            sampled = flag_sample(distinct, keys, lambda size: F.ceil(size * share), [label], forest.seed, "train")
+            rows = distinct = sampled.where("selected").select(keys)
             sizes = {name: math.ceil(size * share) for name, size in sizes.items()}
         n_rows = sum(sizes.values())
 
         code = F.array_position(F.lit(list(sizes)), F.col(label)) - 1
-        weights = F.lit([n_rows / (len(sizes) * size) for size in sizes.values()])
-        # Stating the number of classes saves MLlib a pass to find it, and lets it fit a single class.
-        classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(sizes))}}
-        slices, cores = slice_count(spark, n_rows), spark.sparkContext.defaultParallelism
-        tasks = max(slices, min(TASKS_FOR_A_SMALL_TABLE, math.ceil(n_rows / MIN_ROWS_PER_TASK)))
-        # MLlib ties bootstrap weights to a row's place in its partition, so that place must follow from the row alone.
-        # A lost partition is then rebuilt exactly as it was, and the cache needs no copy in the shared folder.
-        placed = rows.repartition(tasks, *rows.columns).sortWithinPartitions(rows.columns)
-        coded = placed.select(
-            *features, code.cast("double").alias("_code", metadata=classes), weights[code].alias("_weight")
-        ).persist()
-        try:
-            coded.count()
-            fits = [partial(grove.fit, _with_vector(coded, features)) for grove in forest.groves()]
-            groves = run_concurrently(spark, fits) if slices < 2 * cores else [fit() for fit in fits]
-        finally:
-            coded.unpersist()
+        weights = [n_rows / (len(sizes) * size) for size in sizes.values()]
+        if slice_count(spark, n_rows) == 1:
+            groves = _fit_rows(distinct, features, code, weights, n_rows, forest)
+        else:
+            thresholds = _thresholds(distinct, features, code, weights, n_rows, forest)
+            coded = rows.select(*features, code.cast("int").alias("_code"))
+            groves = _fit_counts(coded, features, thresholds, np.array(weights), forest)
         return cls(list(features), list(sizes), n_rows, groves)
 
     @classmethod
@@ -179,28 +235,26 @@ class Classifier:
         mean = np.average(shares, axis=0, weights=[grove.getNumTrees for grove in self.groves])
         return dict(zip(self.features, mean.tolist()))
 
+    @cached_property
+    def _voters(self) -> Broadcast:
+        """The groves as plain tuples of arrays, which an executor can unpickle without the package."""
+        spark = SparkSession.active()
+        groves = run_concurrently(spark, [partial(as_voters, spark, grove) for grove in self.groves])
+        return spark.sparkContext.broadcast([tuple(grove) for grove in groves])
+
     def score(self, df: DataFrame) -> DataFrame:
         """Add ``scored``, ``prediction``, ``confidence`` and ``probabilities`` to a table or a stream.
 
         Probabilities are averaged over the trees. A row with a faulty feature is kept, with ``scored`` false and
         null answers.
         """
-        voted = _with_vector(use_all_cores(df), self.features)
-        ballots = [f"_votes_{no}" for no in range(len(self.groves))]
-        for grove, ballot in zip(self.groves, ballots):
-            outputs = {grove.rawPredictionCol: ballot, grove.probabilityCol: "", grove.predictionCol: ""}
-            voted = grove.transform(voted, outputs)
-        votes = [" + ".join(f"{ballot}[{code}]" for ballot in ballots) for code in range(len(self.labels))]
-        tallied = (
-            voted.withColumns({ballot: vector_to_array(F.col(ballot)) for ballot in ballots})
-            .withColumn("_votes", F.expr(f"array({', '.join(votes)})"))
-            .withColumn("_total", F.expr("aggregate(_votes, 0D, (total, votes) -> total + votes)"))
-        )
+        probabilities = class_probabilities(self._voters, self.features, len(self.labels))
+        tallied = use_all_cores(df).withColumn("_shares", probabilities)
         scored = holds(all_finite(self.features))
         answers = {
-            "prediction": F.lit(self.labels)[F.expr("array_position(_votes, array_max(_votes)) - 1")],
-            "confidence": F.expr("array_max(_votes) / _total"),
-            "probabilities": F.expr("transform(_votes, votes -> votes / _total)"),
+            "prediction": F.lit(self.labels)[F.expr("array_position(_shares, array_max(_shares)) - 1")],
+            "confidence": F.array_max("_shares"),
+            "probabilities": F.col("_shares"),
         }
         given = [F.when(scored, answer).alias(name) for name, answer in answers.items()]
         return tallied.select(*df.columns, scored.alias("scored"), *given)

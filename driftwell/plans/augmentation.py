@@ -62,8 +62,9 @@ def augment_and_split(
     split = stratified_split(augmented, augmented_keys(RAW_KEY, label), ratio, label, seed, plan.balanced_rows)
     baseline_rows = plan.n_classes * math.floor(plan.quota * ratio)
     clean_rows = plan.balanced_rows - baseline_rows
-    # Jitter and split are projections of the stored balanced table, so they need no copy of their own.
-    splits = Splits(split.select("split", label, RAW_KEY, *features), raw_rows, plan.n_rows, baseline_rows, clean_rows)
+    # The sets are scanned many times, and drawing their jitter costs far more than reading it.
+    rows = materialize(split.select("split", label, RAW_KEY, *features))
+    splits = Splits(rows, raw_rows, plan.n_rows, baseline_rows, clean_rows)
     paths = {"baseline": workspace.baseline_csv, "clean": workspace.clean_csv}
     writes = [partial(write_readings, splits.readings(name), path, features, label) for name, path in paths.items()]
     run_concurrently(spark, writes)

@@ -21,7 +21,8 @@ def build_stress_set(spark: SparkSession, workspace: Workspace, settings: Settin
     features, label, key = settings.features, settings.label, settings.key
     clean = materialize(ensure_key(read_readings(spark, workspace.clean_csv, features, label), key))
     perturbed = perturb_table(clean, key, settings.seed, settings.stress, features, label)
-    drifted = project_readings(perturbed, features, label, keep=[key, "is_copy", "source_id", "is_outlier"])
+    # Left as a plan, every later scan would draw the changes again, and a filter would do so once per mention.
+    drifted = materialize(project_readings(perturbed, features, label, [key, "is_copy", "source_id", "is_outlier"]))
 
     sizes = drifted.groupBy(label).agg(F.expr("count_if(NOT is_copy) AS before"), F.expr("count(*) AS after"))
     outputs = [
