@@ -24,7 +24,13 @@ from pyspark.sql import functions as F
 from driftwell.functions import divergence
 from driftwell.operators.drift.values import EVERYTHING, Pool, Wanted, count_values
 from driftwell.operators.joins import measured
-from driftwell.operators.ordering import accumulate, find_cuts, split_off_large_groups, with_slices
+from driftwell.operators.ordering import (
+    accumulate,
+    find_cuts,
+    split_off_large_groups,
+    tasks_for_thin_slices,
+    with_slices,
+)
 from driftwell.operators.prepare import union_all
 from driftwell.session import materialize, rows_per_slice
 
@@ -57,6 +63,11 @@ class ValueCounts:
     cuts: Sequence[float] = ()
     distinct: DataFrame | None = None
 
+    @property
+    def tasks(self) -> int | None:
+        """In how many tasks to sort the counts, if they are sliced."""
+        return tasks_for_thin_slices(self.cuts) if self.cuts else None
+
 
 def count_in_parts(pool: Pool, wanted: Wanted = EVERYTHING) -> list[ValueCounts]:
     """Count groups that are independent of each other, taking small ones apart from large ones.
@@ -105,7 +116,7 @@ def _count_condensed(pool: Pool, wanted: Wanted, shared_baseline: bool = False)
         distinct = _distinct(values, pool.by, shared_baseline)
     counts = materialize(_condense(_on_grid(values, pool), pool.by, wanted, shared_baseline))
     remaining = [size for _, size in counts.groupBy("column_no").count().collect()]
-    cuts = find_cuts(counts, "value", sum(remaining), largest_group=max(remaining))
+    cuts = find_cuts(counts, "value", sum(remaining), largest_group=max(remaining), thin=True)
     return ValueCounts(with_slices(counts, "value", cuts), cuts, distinct)
 
 

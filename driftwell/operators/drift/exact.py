@@ -38,7 +38,8 @@ def measure(
 def _measure_counts(counted: ValueCounts, pool: Pool, wanted: Wanted) -> DataFrame:
     keys = [*pool.by, "column_no"]
     extent = {"lo": ("min", "value"), "hi": ("max", "value"), "b_mass": ("sum", F.expr("b * value"))}
-    ordered = with_gaps(counted.counts, keys, extent).withColumn("bin_no", divergence.bin_no(bins=wanted.bins))
+    walked = with_gaps(counted.counts, keys, extent, counted.tasks)
+    ordered = walked.withColumn("bin_no", divergence.bin_no(bins=wanted.bins))
     totals = ordered.groupBy(keys).agg(
         *gap_measures(),
         F.expr("sum(b_rows) AS baseline_rows"),
@@ -61,14 +62,17 @@ def _measure_counts(counted: ValueCounts, pool: Pool, wanted: Wanted) -> DataFra
     return as_measures(totals, counted.distinct, pool, wanted, HISTOGRAM)
 
 
-def with_gaps(counts: DataFrame, keys: Sequence[str], totals: Mapping[str, Aggregate] | None = None) -> DataFrame:
+def with_gaps(
+    counts: DataFrame, keys: Sequence[str], totals: Mapping[str, Aggregate] | None = None, tasks: int | None = None
+) -> DataFrame:
     """Walk through distinct values that have the weights ``b`` and ``c``.
 
     Adds the sides' total weights ``n`` and ``m``, the ``previous`` value, and the ``gap`` between the two
     cumulative distributions on the step from that value to this one.
     """
     before = {"b_below": ("sum", "b"), "c_below": ("sum", "c"), "previous": ("max", "value")}
-    walked = accumulate(counts, keys, ["value"], before, {"n": ("sum", "b"), "m": ("sum", "c"), **(totals or {})})
+    total = {"n": ("sum", "b"), "m": ("sum", "c"), **(totals or {})}
+    walked = accumulate(counts, keys, ["value"], before, total, tasks)
     return walked.withColumn("gap", divergence.share_gap("b_below", "c_below"))
 
 

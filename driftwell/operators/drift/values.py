@@ -1,15 +1,21 @@
 """The long form, one row per value, in which all columns of a table are tested by one plan."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftwell.functions.cleaning import quoted
 from driftwell.functions.divergence import BINS
 from driftwell.operators.prepare import union_all, union_named
+from driftwell.session import MAX_SLICES, rows_per_slice, ship_with_tasks
+
+ship_with_tasks(__name__)
+
+_TIES_SCHEMA = "period long, column_no int, number double, category string, count long"
 
 
 @dataclass(frozen=True)
@@ -103,12 +109,41 @@ class _PeriodPool(Pool):
 
     @property
     def weighted_values(self) -> DataFrame:
-        """Each value is counted once, and only the counts are given both roles."""
-        value = ["column_no", "value", "category"]
-        counts = self.values.where("c = 1").groupBy(F.col("group_0").alias("period"), *value).count()
+        """Each value is counted once, and only the counts are given both roles.
+
+        Grouping would have each task of the scan hold all its distinct values. So ties are merged a slice at a time,
+        and each value is then sent to one of so many tasks that none gets more values than a scan task has rows.
+        """
+        n_features, value = len(self.features), ["column_no", "value", "category"]
+        cells = [F.col(f"cell_{i}").cast("double" if i < n_features else "string") for i in range(len(self.columns))]
+        rows = self.rows.where("c = 1").select(F.col("group_0").cast("long").alias("period"), *cells)
+        ties = rows.mapInArrow(partial(_count_ties, n_features, rows_per_slice(rows.sparkSession)), _TIES_SCHEMA)
+        period = F.col("period").cast(self.rows.schema["group_0"].dataType)
+        sortable = F.expr(f"coalesce({_number_value('number')}, {_text_value('category')})")
+        tasks = min(2 * len(cells) * max(rows.rdd.getNumPartitions(), 1), MAX_SLICES)
+        counts = ties.withColumns({"period": period, "value": sortable}).repartition(tasks, "column_no", "value")
         return counts.selectExpr("stack(2, period + 1, count, 0L, period, 0L, count) AS (group_0, b, c)", *value)
 
 
+def _count_ties(n_features: int, slice_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each value of each column after ``period`` occurs, within every run of about ``slice_rows`` rows."""
+    for first in batches:
+        run = pa.Table.from_batches([first])
+        while run.num_rows < slice_rows and (batch := next(batches, None)) is not None:
+            run = pa.Table.from_batches([*run.to_batches(), batch])
+        for column_no, name in enumerate(run.column_names[1:]):
+            found = run.group_by(["period", name], use_threads=False).aggregate([([], "count_all")])
+            n, is_number = found.num_rows, column_no < n_features
+            ties = {
+                "period": found["period"],
+                "column_no": pa.repeat(pa.scalar(column_no, pa.int32()), n),
+                "number": found[name] if is_number else pa.nulls(n, pa.float64()),
+                "category": pa.nulls(n, pa.string()) if is_number else found[name].cast(pa.string()),
+                "count": found["count_all"],
+            }
+            yield from pa.table(ties).to_batches()
+
+
 def _numbered(stem: str, names: Sequence[str]) -> list[str]:
     return [f"{quoted(name)} AS {stem}_{i}" for i, name in enumerate(names)]
 
@@ -161,6 +196,15 @@ def without_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys)) if keys else df
 
 
+def _number_value(number: str) -> str:
+    # Adding 0 turns -0.0 into 0.0.
+    return f"IF(abs({number}) < double('inf'), {number} + 0D, NULL)"
+
+
+def _text_value(text: str) -> str:
+    return f"IF({text} IS NULL, NULL, double(hash({text})))"
+
+
 def stack_values(
     df: DataFrame, keep: Sequence[str], features: Sequence[str], categoricals: Sequence[str] = ()
 ) -> DataFrame:
@@ -171,9 +215,7 @@ def stack_values(
     """
     numbers = [f"double({quoted(name)})" for name in features]
     texts = [f"string({quoted(name)})" for name in categoricals]
-    # Adding 0 turns -0.0 into 0.0.
-    cells = [f"IF(abs({number}) < double('inf'), {number} + 0D, NULL)" for number in numbers]
-    cells += [f"IF({text} IS NULL, NULL, double(hash({text})))" for text in texts]
+    cells = [*map(_number_value, numbers), *map(_text_value, texts)]
     choices = " ".join(f"WHEN {column_no} THEN {text}" for column_no, text in enumerate(texts, start=len(numbers)))
     category = f"CASE _column_no {choices} END" if texts else "string(NULL)"
     stacked = df.selectExpr("*", f"posexplode(array({', '.join(cells)})) AS (_column_no, _value)")

@@ -22,6 +22,10 @@ SLICE = "_slice"
 SAMPLES_PER_SLICE = 20
 SKETCH_ACCURACY = 10_000
 
+# Hashing deals slices out unevenly, so a task that is to stay small gets several thin ones.
+THIN_SLICES_PER_SLICE = 8
+THIN_SLICES_PER_TASK = 4
+
 # An aggregate that can be put together from its parts: "sum", "min" or "max", and what to apply it to.
 Aggregate = tuple[str, Column | str]
 
@@ -41,15 +45,23 @@ def quantile_cuts(df: DataFrame, key: Column | str, n_rows: int, parts: int) ->
     return np.union1d(cuts, np.nextafter(cuts[repeats > 1], sys.float_info.max)).tolist()
 
 
-def find_cuts(df: DataFrame, key: Column | str, n_rows: int, largest_group: int | None = None) -> list[float]:
+def find_cuts(
+    df: DataFrame, key: Column | str, n_rows: int, largest_group: int | None = None, thin: bool = False
+) -> list[float]:
     """Where to slice the numeric sort key of a table of ``n_rows`` rows.
 
     Nowhere, if a group cannot outgrow a slice. Unless told otherwise, one group may hold every row.
+    ``thin`` slices are meant for :func:`tasks_for_thin_slices`.
     """
     spark = df.sparkSession
     if slice_count(spark, n_rows if largest_group is None else largest_group) == 1:
         return []
-    return quantile_cuts(df, key, n_rows, slices_for_all_cores(spark, n_rows))
+    return quantile_cuts(df, key, n_rows, slices_for_all_cores(spark, n_rows * (THIN_SLICES_PER_SLICE if thin else 1)))
+
+
+def tasks_for_thin_slices(cuts: Sequence[float]) -> int:
+    """The number of tasks among which the rows per task do not grow with the table."""
+    return math.ceil((len(cuts) + 1) / THIN_SLICES_PER_TASK)
 
 
 def with_slices(df: DataFrame, key: Column | str, cuts: Sequence[float]) -> DataFrame:
@@ -97,10 +109,13 @@ def accumulate(
     order: Sequence[Column | str],
     before: Mapping[str, Aggregate] | None = None,
     total: Mapping[str, Aggregate] | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add aggregates over the earlier rows of each group (``before``) and over all its rows (``total``).
 
     If ``df`` has slices, they must follow ``order``. Keys must not be null. A sum over no rows is 0.
+    Slices are sorted in that many ``tasks``. By default Spark packs them by their compressed size, which can be a
+    small part of the memory that sorting them takes.
     """
     before, total = before or {}, total or {}
     parts = slice_keys(df, keys)
@@ -112,8 +127,9 @@ def accumulate(
         earlier_slices = {f"_carried_{name}": (how, name) for name, (how, _) in before.items()}
         all_slices = {name: (how, name) for name, (how, _) in total.items()}
         carried = per_slice.select(*parts, *_windowed(keys, [SLICE], earlier_slices, all_slices))
+        dealt = df if tasks is None else df.repartition(tasks, *parts)
         result = (
-            df.select("*", *_windowed(parts, order, before, {}))
+            dealt.select("*", *_windowed(parts, order, before, {}))
             .join(carried, parts, "left")
             .withColumns({n: _MERGES[how](F.col(f"_carried_{n}"), F.col(n)) for n, (how, _) in before.items()})
             .drop(*earlier_slices)
