@@ -37,7 +37,9 @@ def measure_groups(
     rows = union_all([counted.counts, with_slices(edges, "value", counted.cuts)])
     if not counted.cuts:
         rows = rows.repartitionById(len(pool.columns), "column_no")
-    placed = _with_quantile_integral(_place(rows, pool.by), len(counted.cuts) + 1)
+    # Spark drops the integral's sort if no distance is wanted, but would keep a shuffle that was asked for.
+    integral_tasks = counted.tasks if wanted.distance or wanted.distance_limit is not None else None
+    placed = _with_quantile_integral(_place(rows, pool.by, counted.tasks), len(counted.cuts) + 1, integral_tasks)
 
     # The baseline is aggregated as one more group, with null keys, which then hands its figures to the others.
     totals = placed.groupBy(*pool.by, "column_no").agg(*_aggregates(wanted.bins))
@@ -64,7 +66,7 @@ def _bin_edges(counts: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
     )
 
 
-def _place(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+def _place(rows: DataFrame, by: Sequence[str], tasks: int | None) -> DataFrame:
     """Give each row its place in the baseline, and then in its own group.
 
     Among equal values the edges come first, then the baseline, then the groups. So ``b_before`` counts the
@@ -78,6 +80,7 @@ def _place(rows: DataFrame, by: Sequence[str]) -> DataFrame:
         order,
         before={"b_before": ("sum", "b"), "mass_before": mass},
         total={"n": ("sum", "b"), "mass": mass, "b_distinct": ("sum", F.expr("int(b > 0)"))},
+        tasks=tasks,
     )
     ties = Window.partitionBy(*slice_keys(rows, ["column_no"]), "value", "category")
     return accumulate(
@@ -89,7 +92,7 @@ def _place(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _with_quantile_integral(placed: DataFrame, slices: int) -> DataFrame:
+def _with_quantile_integral(placed: DataFrame, slices: int, tasks: int | None) -> DataFrame:
     """Add ``integral``: that of the baseline's quantile function, from 0 to the row's share ``c_before / m``.
 
     It is piecewise linear, with one piece per baseline value. The rows are sorted again, now by share, and each
@@ -104,6 +107,8 @@ def _with_quantile_integral(placed: DataFrame, slices: int) -> DataFrame:
         last = f"IF(b > 0, least(floor((b_before + b) / n * {slices}), {slices - 1}), {first})"
         rows = rows.selectExpr("*", f"posexplode(sequence({first}, {last})) AS (copy_no, share_slice)")
         parts.append("share_slice")
+    if tasks is not None:
+        rows = rows.repartition(tasks, *parts)
     so_far = Window.partitionBy(*parts).orderBy("start", "c").rowsBetween(Window.unboundedPreceding, 0)
     slope = F.last(F.expr("IF(b > 0, value, NULL)"), ignorenulls=True).over(so_far)
     intercept = F.last(F.expr("IF(b > 0, (mass_before - b_before * value) / n, NULL)"), True).over(so_far)

@@ -5,6 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from driftwell.operators.drift.exact import measure
+from driftwell.operators.drift.shared_baseline import measure_groups
 from driftwell.operators.drift.values import ConsecutivePeriods
 from driftwell.session import ROWS_PER_SLICE
 from tests.helpers import assert_rows, plan_of, settings
@@ -27,3 +28,12 @@ def test_periods_are_counted_and_sorted_in_tasks_of_bounded_size(spark):
         measures = measure(years, ["x"]).where("year = 1").select("n_baseline", "n_distinct", "ks_statistic")
         assert fixed_tasks(measures, "_slice") >= 2_000 / 400
         assert_rows(measures, [(2_000, 2_000, 0.0)])
+
+
+def test_groups_that_share_a_baseline_are_sorted_in_tasks_of_bounded_size(spark):
+    baseline = spark.range(2_000).selectExpr("double(id) AS x")
+    with settings(spark, {ROWS_PER_SLICE: 400}):
+        measures = measure_groups(baseline, baseline.selectExpr("x", "explode(array(1, 2)) AS g"), ["g"], ["x"])
+        measures = measures.select("g", "ks_statistic", F.round("wasserstein", 6))
+        assert min(fixed_tasks(measures, key) for key in ("_slice", "share_slice")) >= 6_000 / 400
+        assert_rows(measures, [(1, 0.0, 0.0), (2, 0.0, 0.0)])
