@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftwell.functions.draws import MANTISSA_BITS, Draws
+from driftwell.operators.descent import Descent
 from driftwell.operators.ordering import SLICE, with_slices
 from driftwell.session import materialize, ship_with_tasks, slice_count
 
@@ -62,6 +63,11 @@ class Nodes(NamedTuple):
         n = len(tree)
         return cls(tree, np.zeros(n, int), np.full(n, _NO_CUT, np.int32), first + np.arange(n), np.zeros(n), counts)
 
+    def descent(self, trees: np.ndarray, depth: int) -> Descent:
+        """The ways down those trees, as far as they have grown."""
+        children = np.column_stack([self.low, self.low + (self.cut != _NO_CUT)])
+        return Descent.of(trees, depth, self.feature, self.cut, children)
+
 
 def quantile_thresholds(values: np.ndarray, weights: np.ndarray, bins: int) -> np.ndarray:
     """Points between neighbouring values that make at most ``bins`` bins of about equal weight."""
@@ -133,8 +139,8 @@ def _sum_by(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 class _Level:
     """The work on the open nodes, which are the last ones. A count's key numbers its node, feature, bin and class.
 
-    ``shared`` holds ``feature``, ``cut`` and ``low`` of all nodes, the first open node of each tree, and the features
-    that each open node tries.
+    ``shared`` holds the :class:`Descent` of the trees with open nodes as a plain tuple, the first open node of each
+    tree, and the features that each open node tries.
     """
 
     shared: Broadcast
@@ -149,29 +155,30 @@ class _Level:
 
     def _count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each block and tree, the counts in its open nodes."""
-        feature, cut, low, firsts, tried = self.shared.value
+        descent, firsts, tried = self.shared.value
         n_classes = len(self.weights)
+        width = self.bins * n_classes
         for block in (block for batch in batches for block in batch["block"]):
             bins, codes, drawn = pickle.loads(block.as_buffer())
-            starts, tried_starts = feature * len(codes), np.ascontiguousarray(tried.T) * len(codes)
-            bin_and_class = (bins.reshape(-1, len(codes)) * n_classes + codes).ravel()
-            for tree in np.flatnonzero(np.diff(firsts)):
-                cells = np.flatnonzero(drawn[tree] > 0)
-                nodes = np.full(len(cells), tree)
-                for _ in range(self.depth):
-                    nodes = low.take(nodes) + (bins.take(starts.take(nodes) + cells) > cut.take(nodes))
-                is_open = nodes >= firsts[0]
-                if not is_open.any():
-                    continue
-                cells, nodes = cells[is_open], nodes[is_open] - firsts[tree]
-                own = tried_starts[:, firsts[tree] - firsts[0] :]
-                keys = [
-                    (nodes * len(own) + no) * (self.bins * n_classes) + bin_and_class.take(start.take(nodes) + cells)
-                    for no, start in enumerate(own)
-                ]
-                summed = _sum_by(np.concatenate(keys), np.tile(drawn[tree].take(cells), len(own)))
-                narrow = [part.astype(np.min_scalar_type(int(part.max()))) for part in summed]
-                yield pa.record_batch({"tree": pa.array([tree], pa.int32()), "counts": [pickle.dumps(narrow)]})
+            bins, cells = bins.reshape(-1, len(codes)), np.arange(len(codes))
+            bin_and_class = (bins * n_classes + codes).ravel().astype(np.min_scalar_type(-width))
+            for tree, nodes in zip(np.flatnonzero(np.diff(firsts)), Descent(*descent).ends(bins)):
+                # Open nodes are numbered from 1. Counting the other cells under 0 is cheaper than leaving them out.
+                nodes -= firsts[tree] - 1
+                nodes.clip(0, len(tried), out=nodes)
+                own = np.pad(tried[firsts[tree] - firsts[0] : firsts[tree + 1] - firsts[0]], [(1, 0), (0, 0)])
+                node_keys, sizes, parts = nodes * width, drawn[tree].astype(float), []
+                for no, features in enumerate(own.T):
+                    places = (features * len(codes)).take(nodes)
+                    places += cells
+                    keys, sums = _sum_by(np.add(node_keys, bin_and_class.take(places), out=places), sizes)
+                    kept = (keys >= width) & (sums > 0)
+                    node, rest = np.divmod(keys[kept] - width, width)
+                    parts.append(((node * own.shape[1] + no) * width + rest, sums[kept]))
+                summed = [np.concatenate(part) for part in zip(*parts)]
+                if len(summed[0]):
+                    narrow = [part.astype(np.min_scalar_type(int(part.max()))) for part in summed]
+                    yield pa.record_batch({"tree": pa.array([tree], pa.int32()), "counts": [pickle.dumps(narrow)]})
 
     def _best_splits(self, parts: pa.Table) -> pa.Table:
         """The split with the largest Gini gain for each open node of one tree, and the class counts around it."""
@@ -240,7 +247,7 @@ def grow_trees(
                 break
             tried = rng.random((len(open_trees), len(features))).argsort(axis=1)[:, :n_tried]
             firsts = first_open + open_trees.searchsorted(np.arange(trees + 1))
-            shared = spark.sparkContext.broadcast((nodes.feature, nodes.cut, nodes.low, firsts, tried))
+            shared = spark.sparkContext.broadcast((tuple(nodes.descent(np.unique(open_trees), depth)), firsts, tried))
             splits = _Level(shared, depth, bins, weights).splits(blocks, min(tasks, trees))
             if not max_depth:
                 splits = splits.withColumn("gain", F.lit(0.0))
