@@ -8,6 +8,7 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 from pyspark.sql import SparkSession
 
 from driftwell.operators.counted_trees import Nodes
+from driftwell.operators.descent import Descent
 from driftwell.operators.voting import Voters
 from driftwell.session import local_table, scratch_folder
 
@@ -82,5 +83,5 @@ def as_voters(spark: SparkSession, grove: RandomForestClassificationModel) -> Vo
     weighted = stats.combine_chunks().flatten().to_numpy().reshape(len(row), -1)
     totals = sum(weighted.T)[:, None]
     shares = np.divide(weighted, totals, out=np.zeros(weighted.shape), where=totals > 0)
-    roots, depth = 2 * np.flatnonzero(number == 0), grove.getMaxDepth()
-    return Voters(roots, depth, feature.repeat(2), threshold.repeat(2), 2 * children.ravel(), shares)
+    descent = Descent.of(np.flatnonzero(number == 0), grove.getMaxDepth(), feature, threshold, children)
+    return Voters(tuple(descent), shares)

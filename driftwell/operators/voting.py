@@ -9,35 +9,23 @@ from pyspark import Broadcast
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from driftwell.operators.descent import Descent
 from driftwell.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 
 class Voters(NamedTuple):
-    """The trees of a grove. A node is known by twice its row in ``shares``, which has its share of each class.
+    """The trees of a grove: their :class:`Descent` as a plain tuple, and each node's share of each class."""
 
-    Node ``i`` sends values of ``feature[i]`` up to ``threshold[i]`` to ``child[i]``, and others to ``child[i + 1]``.
-    A leaf is its own child.
-    """
-
-    roots: np.ndarray
-    depth: int
-    feature: np.ndarray
-    threshold: np.ndarray
-    child: np.ndarray
+    descent: tuple
     shares: np.ndarray
 
-    def votes(self, points: np.ndarray) -> np.ndarray:
-        """For each point, the class shares of its leaves, added up in the order of the trees."""
-        values, starts = points.ravel(), np.arange(len(points)) * points.shape[1]
-        votes = np.zeros((len(points), self.shares.shape[1]))
-        for root in self.roots:
-            nodes = np.full(len(points), root)
-            for _ in range(self.depth):
-                nodes += values.take(self.feature.take(nodes) + starts) > self.threshold.take(nodes)
-                nodes = self.child.take(nodes)
-            votes += self.shares.take(nodes >> 1, axis=0)
+    def votes(self, columns: Sequence[np.ndarray]) -> np.ndarray:
+        """For each row, the class shares of its leaves, added up in the order of the trees."""
+        votes = np.zeros((len(columns[0]), self.shares.shape[1]))
+        for leaves in Descent(*self.descent).ends(columns):
+            votes += self.shares.take(leaves, axis=0)
         return votes
 
 
@@ -46,9 +34,9 @@ def class_probabilities(groves: Broadcast, features: Sequence[str], n_classes: i
 
     @F.arrow_udf("array<double>")
     def probabilities(*columns: pa.Array) -> pa.Array:
-        points = np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
-        votes = sum(Voters(*grove).votes(points) for grove in groves.value)[:, :n_classes]
+        values = [column.to_numpy(zero_copy_only=False) for column in columns]
+        votes = sum(Voters(*grove).votes(values) for grove in groves.value)[:, :n_classes]
         shares = votes / sum(votes.T)[:, None]
-        return pa.ListArray.from_arrays(np.arange(len(points) + 1, dtype=np.int32) * n_classes, shares.ravel())
+        return pa.ListArray.from_arrays(np.arange(len(shares) + 1, dtype=np.int32) * n_classes, shares.ravel())
 
     return probabilities(*(F.col(name).cast("double") for name in features))

@@ -7,6 +7,8 @@ from pyspark.ml.linalg import Vectors
 
 from driftwell.operators import counted_trees
 from driftwell.operators.classifier import Classifier, Forest
+from driftwell.operators.descent import Descent
+from driftwell.operators.grove_files import as_voters
 from driftwell.plans.stress import build_stress_set
 from driftwell.plans.workspace import Workspace
 from driftwell.session import ROWS_PER_SLICE, local_table
@@ -41,6 +43,14 @@ def test_batches_are_scored_exactly_as_mllib_scores_rows(points, monkeypatch):
         assert row.probabilities == list(model.groves[0].predictProbability(Vectors.dense(row.x, row.y)))
 
 
+def test_deep_trees_vote_as_in_mllib_and_make_each_comparison_once(spark, points):
+    noisy = points.selectExpr("x", "y", "string(pmod(hash(x, y), 3)) AS kind")
+    (grove,) = Classifier.train(noisy, Forest(trees=2, max_depth=13), ["x", "y"], "kind").groves
+    voters, rows = as_voters(spark, grove), np.array(noisy.select("x", "y").head(60))
+    assert voters.votes(rows.T).tolist() == [list(grove.predictRaw(Vectors.dense(row))) for row in rows]
+    assert len(Descent(*voters.descent).tests) <= 2 * FOREST.bins < grove.totalNumNodes
+
+
 @pytest.mark.parametrize("size", [1, 7, 240, 10**7])
 def test_a_cell_is_drawn_as_often_as_its_rows_would_be(size):
     lots = np.random.default_rng(0).integers(-(2**63), 2**63, 2_000)
