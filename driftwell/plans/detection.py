@@ -188,9 +188,13 @@ def retrain(
             parent_drift_run_id=detection.run_id,
             parent_baseline_run_id=baseline_run and baseline_run.run_id,
         )
+        keyed = ensure_key(current, key).select(key, *features, label)
+        if key not in current.columns:
+            # Sampling and training scan the rows many times, and making their key takes a shuffle and a digest.
+            keyed = materialize(keyed)
         rows = adaptation_set(
             baseline.select(*features, label),
-            ensure_key(current, key).select(key, *features, label),
+            keyed,
             [key],
             settings.adaptation_fraction,
             features,

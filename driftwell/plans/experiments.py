@@ -72,7 +72,8 @@ def augmentation_benefit(df: DataFrame, settings: Settings = DEFAULT_SETTINGS) -
     split = materialize(stratified_split(kept.rows, [key], label=label, seed=settings.seed, n_rows=kept.n_rows))
     original = split.where("split = 'baseline'")
     augmented = augment(plan_balance(original, features, label), key, seed=settings.seed)
-    sets = {"original": original, "augmented": augmented}
+    # Training scans its rows several times, and drawing their jitter costs far more than reading it.
+    sets = {"original": original, "augmented": materialize(augmented.select(*features, label))}
     results = _compare_training_sets(sets, split.where("split = 'clean'"), settings)
     return local_table(
         df.sparkSession,
@@ -159,13 +160,15 @@ def walk_forward(
     verdicts = dict(sorted(_votes(baseline, weekly, by, settings).select("week_start", "retrain").collect()))
     usable = usable_rows(weekly, features, label).select("week_start", settings.key, *features, label)
     sampled = sample_exact(usable, [settings.key], settings.adaptation_fraction, by, settings.seed, "adapt")
+    # Every model scans the samples several times, so they are drawn once.
+    samples = materialize(sampled.where("selected").select(*by, *features, label))
 
     retrain_weeks = [week for week, retrain in verdicts.items() if retrain]
     last_model = len(retrain_weeks) + 1
     model_of = {week: 1 + sum(earlier < week for earlier in retrain_weeks) for week in verdicts}
 
     def serve(model_no: int) -> list[tuple]:
-        learnt = sampled.where(F.col("selected") & F.col("week_start").isin(retrain_weeks[: model_no - 1]))
+        learnt = samples.where(F.col("week_start").isin(retrain_weeks[: model_no - 1]))
         model = _train(union_all(df.select(*features, label) for df in (baseline, learnt)), settings)
         if model_no == last_model:
             model.save(baseline.sparkSession, model_path)

@@ -98,7 +98,8 @@ class RetrainingLoop(PerBatchJob):
     def _vote(self, window: DataFrame, state: _State, epoch: int) -> tuple[Detection, _State]:
         in_force = self.baseline
         if state.baseline_start is not None:
-            in_force = self._readings(state.baseline_start, state.baseline_end)
+            # The detectors scan it several times, and each scan would shuffle it to drop the redeliveries.
+            in_force = materialize(self._readings(state.baseline_start, state.baseline_end))
         store = replace(self.store, occasion=f"{self.folder}/{epoch}")
         found = detect_drift(store, in_force, window, self.settings)
         run = retrain(store, self.baseline, window, found, settings=self.settings)
