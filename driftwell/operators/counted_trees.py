@@ -81,13 +81,18 @@ def quantile_thresholds(values: np.ndarray, weights: np.ndarray, bins: int) -> n
     return np.unique(middles[np.searchsorted((shares[:-1] + shares[1:]) / 2, np.arange(1, bins) / bins)])
 
 
-def count_cells(coded: DataFrame, features: Sequence[str], thresholds: Sequence[np.ndarray]) -> DataFrame:
-    """The number of ``_rows`` for each class ``_code`` and combination of bins, which replace the features."""
+def bin_starts(thresholds: np.ndarray) -> list[float]:
+    """The lowest value of each bin after the first. A value on a threshold belongs to the lower bin."""
+    return np.unique(np.nextafter(thresholds, sys.float_info.max)).tolist()
+
+
+def count_cells(
+    df: DataFrame, features: Sequence[str], thresholds: Sequence[np.ndarray], by: Sequence[str] = ("_code",)
+) -> DataFrame:
+    """The number of ``_rows`` per group, by default a class, and combination of bins, which replace the features."""
     for name, points in zip(features, thresholds):
-        # A value on a threshold belongs to the lower bin, and one on a cut to the higher slice.
-        cuts = np.unique(np.nextafter(points, sys.float_info.max)).tolist()
-        coded = with_slices(coded, F.col(name).cast("double"), cuts).withColumn(name, F.col(SLICE)).drop(SLICE)
-    return coded.groupBy(*features, "_code").agg(F.count("*").alias("_rows"))
+        df = with_slices(df, F.col(name).cast("double"), bin_starts(points)).withColumn(name, F.col(SLICE)).drop(SLICE)
+    return df.groupBy(*features, *by).agg(F.count("*").alias("_rows"))
 
 
 def _uniform(state: np.ndarray) -> np.ndarray:

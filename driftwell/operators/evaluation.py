@@ -13,11 +13,14 @@ CLASS_SCORES = ("precision_score", "recall_score", "f1_score")
 
 
 def confusion_counts(
-    df: DataFrame, label: str = LABEL, prediction: str = "prediction", by: Sequence[str] = ()
+    df: DataFrame, label: str = LABEL, prediction: str = "prediction", by: Sequence[str] = (), times: str | None = None
 ) -> DataFrame:
-    """``n`` rows for each pair of ``truth`` and ``answer``. Pairs with a null are kept, but are never judged."""
+    """``n`` rows for each pair of ``truth`` and ``answer``. Pairs with a null are kept, but are never judged.
+
+    A row counts once, or as often as its column ``times`` says.
+    """
     pairs = [F.col(label).alias("truth"), F.col(prediction).alias("answer")]
-    return df.groupBy(*by, *pairs).agg(F.count("*").alias("n"))
+    return df.groupBy(*by, *pairs).agg((F.sum(times) if times else F.count("*")).alias("n"))
 
 
 def _per_class(counts: DataFrame, by: Sequence[str]) -> DataFrame:

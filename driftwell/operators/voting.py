@@ -29,6 +29,12 @@ class Voters(NamedTuple):
         return votes
 
 
+def thresholds_in_use(groves: Sequence[tuple], n_features: int) -> list[np.ndarray]:
+    """For each feature, the values that any tree compares it with. ``groves`` are :class:`Voters` as plain tuples."""
+    tests = [test for grove in groves for test in Descent(*Voters(*grove).descent).tests]
+    return [np.unique([threshold for feature, threshold in tests if feature == no]) for no in range(n_features)]
+
+
 def class_probabilities(groves: Broadcast, features: Sequence[str], n_classes: int) -> Column:
     """Each class's share of all votes. ``groves`` holds :class:`Voters` as plain tuples."""
 
