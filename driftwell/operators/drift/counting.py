@@ -11,7 +11,8 @@ the two cumulative distributions inside each cell. A cell has to be opened, and
 Every other cell is replaced by one point per side, at that side's mean, and all those measures stay exact.
 
 Cells follow a fixed logarithmic grid, so no scan is spent on choosing them: one scan counts the cells, and a second
-fetches the values of the open ones.
+fetches the values of the open ones. Two samples without groups whose distinct values are wanted have to shuffle them
+all anyway, and find their cells along the way (:mod:`~driftwell.operators.drift.sorted_runs`).
 """
 
 import statistics
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from driftwell.functions import divergence
+from driftwell.operators.drift.sorted_runs import condense_runs
 from driftwell.operators.drift.values import EVERYTHING, Pool, Wanted, count_values
 from driftwell.operators.joins import measured
 from driftwell.operators.ordering import (
@@ -109,12 +111,19 @@ def _count_whole(pool: Pool) -> ValueCounts:
 
 
 def _count_condensed(pool: Pool, wanted: Wanted, shared_baseline: bool = False) -> ValueCounts:
+    if wanted.distinct and not pool.by and not shared_baseline:
+        counts = materialize(condense_runs(pool, wanted.bins, MAX_NUMERIC_CATEGORIES + 1))
+        return _sliced(counts.drop("n_values"), counts.groupBy("column_no").agg(F.sum("n_values").alias("n_distinct")))
     values, distinct = pool.values, None
     if wanted.distinct:
         # All values have to be counted anyway, so the cells come from those counts and the input is read just once.
         values = materialize(_uncondensed(pool.weighted_values, pool.by))
         distinct = _distinct(values, pool.by, shared_baseline)
     counts = materialize(_condense(_on_grid(values, pool), pool.by, wanted, shared_baseline))
+    return _sliced(counts, distinct)
+
+
+def _sliced(counts: DataFrame, distinct: DataFrame | None) -> ValueCounts:
     remaining = [size for _, size in counts.groupBy("column_no").count().collect()]
     cuts = find_cuts(counts, "value", sum(remaining), largest_group=max(remaining), thin=True)
     return ValueCounts(with_slices(counts, "value", cuts), cuts, distinct)

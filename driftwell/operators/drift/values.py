@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftwell.functions.batches import in_runs
 from driftwell.functions.cleaning import quoted
 from driftwell.functions.divergence import BINS
 from driftwell.operators.prepare import union_all, union_named
@@ -92,6 +93,12 @@ class Pool:
         """The original names of the tested columns, in the order of ``column_no``."""
         return [*self.features, *self.categoricals]
 
+    @property
+    def typed_cells(self) -> list[Column]:
+        """The tested columns of ``rows``: the features as doubles, and the others as text."""
+        kinds = ["double"] * len(self.features) + ["string"] * len(self.categoricals)
+        return [F.col(f"cell_{i}").cast(kind) for i, kind in enumerate(kinds)]
+
     @cached_property
     def values(self) -> DataFrame:
         """The rows in the form of :func:`stack_values`, with the group columns and the weights."""
@@ -114,12 +121,11 @@ class _PeriodPool(Pool):
         Grouping would have each task of the scan hold all its distinct values. So ties are merged a slice at a time,
         and each value is then sent to one of so many tasks that none gets more values than a scan task has rows.
         """
-        n_features, value = len(self.features), ["column_no", "value", "category"]
-        cells = [F.col(f"cell_{i}").cast("double" if i < n_features else "string") for i in range(len(self.columns))]
+        n_features, cells, value = len(self.features), self.typed_cells, ["column_no", "value", "category"]
         rows = self.rows.where("c = 1").select(F.col("group_0").cast("long").alias("period"), *cells)
         ties = rows.mapInArrow(partial(_count_ties, n_features, rows_per_slice(rows.sparkSession)), _TIES_SCHEMA)
         period = F.col("period").cast(self.rows.schema["group_0"].dataType)
-        sortable = F.expr(f"coalesce({_number_value('number')}, {_text_value('category')})")
+        sortable = F.expr(f"coalesce({_number_value('number')}, {text_value('category')})")
         tasks = min(2 * len(cells) * max(rows.rdd.getNumPartitions(), 1), MAX_SLICES)
         counts = ties.withColumns({"period": period, "value": sortable}).repartition(tasks, "column_no", "value")
         return counts.selectExpr("stack(2, period + 1, count, 0L, period, 0L, count) AS (group_0, b, c)", *value)
@@ -127,10 +133,7 @@ class _PeriodPool(Pool):
 
 def _count_ties(n_features: int, slice_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each value of each column after ``period`` occurs, within every run of about ``slice_rows`` rows."""
-    for first in batches:
-        run = pa.Table.from_batches([first])
-        while run.num_rows < slice_rows and (batch := next(batches, None)) is not None:
-            run = pa.Table.from_batches([*run.to_batches(), batch])
+    for run in in_runs(batches, slice_rows):
         for column_no, name in enumerate(run.column_names[1:]):
             found = run.group_by(["period", name], use_threads=False).aggregate([([], "count_all")])
             n, is_number = found.num_rows, column_no < n_features
@@ -201,7 +204,8 @@ def _number_value(number: str) -> str:
     return f"IF(abs({number}) < double('inf'), {number} + 0D, NULL)"
 
 
-def _text_value(text: str) -> str:
+def text_value(text: str) -> str:
+    """The number by which a category is sorted, in SQL."""
     return f"IF({text} IS NULL, NULL, double(hash({text})))"
 
 
@@ -215,7 +219,7 @@ def stack_values(
     """
     numbers = [f"double({quoted(name)})" for name in features]
     texts = [f"string({quoted(name)})" for name in categoricals]
-    cells = [*map(_number_value, numbers), *map(_text_value, texts)]
+    cells = [*map(_number_value, numbers), *map(text_value, texts)]
     choices = " ".join(f"WHEN {column_no} THEN {text}" for column_no, text in enumerate(texts, start=len(numbers)))
     category = f"CASE _column_no {choices} END" if texts else "string(NULL)"
     stacked = df.selectExpr("*", f"posexplode(array({', '.join(cells)})) AS (_column_no, _value)")
