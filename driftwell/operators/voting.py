@@ -1,6 +1,6 @@
 """Scoring with a forest a batch at a time. One tree then stays in the processor's cache while many rows go down it."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -9,11 +9,16 @@ from pyspark import Broadcast
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from driftwell.functions.batches import in_runs
 from driftwell.operators.descent import Descent
 from driftwell.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# With fewer rows, starting each step of a descent costs as much as the step. With more, its sets outgrow the cache.
+ROWS_PER_DESCENT = 60_000
+NUMBERS_PER_DESCENT = 1 << 20
+
 
 class Voters(NamedTuple):
     """The trees of a grove: their :class:`Descent` as a plain tuple, and each node's share of each class."""
@@ -37,12 +42,14 @@ def thresholds_in_use(groves: Sequence[tuple], n_features: int) -> list[np.ndarr
 
 def class_probabilities(groves: Broadcast, features: Sequence[str], n_classes: int) -> Column:
     """Each class's share of all votes. ``groves`` holds :class:`Voters` as plain tuples."""
+    run_rows = min(ROWS_PER_DESCENT, NUMBERS_PER_DESCENT // (len(features) + n_classes))
 
     @F.arrow_udf("array<double>")
-    def probabilities(*columns: pa.Array) -> pa.Array:
-        values = [column.to_numpy(zero_copy_only=False) for column in columns]
-        votes = sum(Voters(*grove).votes(values) for grove in groves.value)[:, :n_classes]
-        shares = votes / sum(votes.T)[:, None]
-        return pa.ListArray.from_arrays(np.arange(len(shares) + 1, dtype=np.int32) * n_classes, shares.ravel())
-
-    return probabilities(*(F.col(name).cast("double") for name in features))
+    def probabilities(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for run in in_runs(map(pa.RecordBatch.from_struct_array, batches), run_rows):
+            values = [column.to_numpy() for column in run.columns]
+            votes = sum(Voters(*grove).votes(values) for grove in groves.value)[:, :n_classes]
+            shares = votes / sum(votes.T)[:, None]
+            yield pa.ListArray.from_arrays(np.arange(len(shares) + 1, dtype=np.int32) * n_classes, shares.ravel())
+
+    return probabilities(F.struct(*(F.col(name).cast("double").alias(f"x{no}") for no, name in enumerate(features))))
