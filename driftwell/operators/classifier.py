@@ -7,7 +7,7 @@ On a larger one, the same kind of forest is grown from the counts of all its row
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property, partial
 from typing import NamedTuple
 
@@ -22,10 +22,10 @@ from driftwell.functions.cleaning import all_finite, finite, holds
 from driftwell.functions.draws import Draws
 from driftwell.operators.counted_trees import bin_starts, count_cells, grow_trees, quantile_thresholds
 from driftwell.operators.evaluation import confusion_counts, overall_scores
-from driftwell.operators.grove_files import as_grove, as_voters
+from driftwell.operators.grove_files import as_grove, as_voters, grove_columns
 from driftwell.operators.prepare import class_sizes, usable_rows
 from driftwell.operators.sampling import flag_sample
-from driftwell.operators.voting import class_probabilities, thresholds_in_use
+from driftwell.operators.voting import Voters, class_probabilities, thresholds_in_use
 from driftwell.schema import FEATURES, LABEL, SEED
 from driftwell.session import local_table, run_concurrently, slice_count, use_all_cores
 from driftwell.sources.tables import replace_folder
@@ -160,15 +160,17 @@ def _thresholds(
 
 def _fit_counts(
     coded: DataFrame, features: Sequence[str], thresholds: list[np.ndarray], weights: np.ndarray, forest: Forest
-) -> list[RandomForestClassificationModel]:
-    """Grow the groves from the counts of all rows between the thresholds."""
+) -> tuple[list[RandomForestClassificationModel], list[Voters]]:
+    """Grow the groves from the counts of all rows between the thresholds, and give them as models and as arrays."""
     cells, n_tried = count_cells(coded, features, thresholds), forest.features_tried(len(features))
     nodes = grow_trees(cells, weights, forest.trees, forest.max_depth, n_tried, forest.bins, forest.seed)
-    groves = [
-        partial(as_grove, coded.sparkSession, grove, nodes, grove_no * TREES_PER_GROVE, thresholds, weights)
-        for grove_no, grove in enumerate(forest.groves())
-    ]
-    return run_concurrently(coded.sparkSession, groves)
+    models, voters = [], []
+    for grove_no, estimator in enumerate(forest.groves()):
+        roots = grove_no * TREES_PER_GROVE + np.arange(estimator.getNumTrees())
+        grove = grove_columns(nodes, roots, thresholds, weights)
+        models.append(partial(as_grove, coded.sparkSession, estimator, grove, len(features)))
+        voters.append(grove.voters(forest.max_depth))
+    return run_concurrently(coded.sparkSession, models), voters
 
 
 @dataclass(frozen=True)
@@ -179,6 +181,8 @@ class Classifier:
     labels: list[str]
     training_samples: int
     groves: list[RandomForestClassificationModel]
+    # The groves as arrays, if they were grown as such. Otherwise scoring has to save them and read them back.
+    grown: list[Voters] | None = field(default=None, repr=False, compare=False)
 
     @classmethod
     def train(
@@ -203,12 +207,12 @@ class Classifier:
         code = F.array_position(F.lit(list(sizes)), F.col(label)) - 1
         weights = [n_rows / (len(sizes) * size) for size in sizes.values()]
         if slice_count(spark, n_rows) == 1:
-            groves = _fit_rows(distinct, features, code, weights, n_rows, forest)
+            groves, grown = _fit_rows(distinct, features, code, weights, n_rows, forest), None
         else:
             thresholds = _thresholds(distinct, features, code, weights, n_rows, forest)
             coded = rows.select(*features, code.cast("int").alias("_code"))
-            groves = _fit_counts(coded, features, thresholds, np.array(weights), forest)
-        return cls(list(features), list(sizes), n_rows, groves)
+            groves, grown = _fit_counts(coded, features, thresholds, np.array(weights), forest)
+        return cls(list(features), list(sizes), n_rows, groves, grown)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Classifier":
@@ -239,7 +243,7 @@ class Classifier:
     def _voters(self) -> Broadcast:
         """The groves as plain tuples of arrays, which an executor can unpickle without the package."""
         spark = SparkSession.active()
-        groves = run_concurrently(spark, [partial(as_voters, spark, grove) for grove in self.groves])
+        groves = self.grown or run_concurrently(spark, [partial(as_voters, spark, grove) for grove in self.groves])
         return spark.sparkContext.broadcast([tuple(grove) for grove in groves])
 
     def score(self, df: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwell.functions.draws import MANTISSA_BITS, Draws
@@ -229,14 +229,20 @@ def _with_splits(nodes: Nodes, splits: pa.Table) -> Nodes:
     return Nodes(*map(np.concatenate, zip(nodes, Nodes.leaves(first, nodes.tree[parents].repeat(2), counts))))
 
 
+def tasks_for_cells(spark: SparkSession, n_cells: int) -> int:
+    """Tasks of at most a slice each. Every level waits for its last task, so many tasks come in full waves."""
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(slice_count(spark, n_cells), min(cores, math.ceil(n_cells / MIN_CELLS_PER_TASK)))
+    return tasks if tasks <= cores else cores * math.ceil(tasks / cores)
+
+
 def grow_trees(
     cells: DataFrame, weights: np.ndarray, trees: int, max_depth: int, n_tried: int, bins: int, seed: int
 ) -> Nodes:
     """Bootstrapped trees from :func:`count_cells`. Each node tries ``n_tried`` features, and classes have weights."""
     spark, features = cells.sparkSession, cells.columns[:-2]
     cells = materialize(cells)
-    n_cells, cores = cells.count(), spark.sparkContext.defaultParallelism
-    tasks = max(slice_count(spark, n_cells), min(cores, math.ceil(n_cells / MIN_CELLS_PER_TASK)))
+    tasks = tasks_for_cells(spark, cells.count())
     # Cells that lie close together meet few nodes, so their task has few counts to send.
     regions = [F.floor(F.col(name) * parts / bins) for parts in (2, 4) for name in features]
     placed = cells.repartitionByRange(tasks, *regions, *features, "_code").sortWithinPartitions("_rows")

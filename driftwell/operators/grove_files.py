@@ -2,8 +2,10 @@
 
 import json
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import SparkSession
 
@@ -23,34 +25,93 @@ NODE_SCHEMA = (
 )
 
 
-def _subtree(
-    nodes: Nodes, node: int, number: int, thresholds: Sequence[np.ndarray], weights: np.ndarray
-) -> list[tuple]:
-    """A node and those below it, numbered from ``number``. As in MLlib, two leaves that agree become one."""
-    split, below = (-1.0, -1, -1, (-1, [], -1)), []
-    if nodes.low[node] != node:
-        low = _subtree(nodes, nodes.low[node], number + 1, thresholds, weights)
-        high = _subtree(nodes, nodes.low[node] + 1, number + 1 + len(low), thresholds, weights)
-        (low_no, low_answer, *_), (high_no, high_answer, *_) = low[0], high[0]
-        if len(low) + len(high) > 2 or low_answer != high_answer:
-            feature = int(nodes.feature[node])
-            split = (nodes.gain[node], low_no, high_no, (feature, [thresholds[feature][nodes.cut[node]]], -1))
-            below = low + high
-    counts, weighted = nodes.counts[node].tolist(), (nodes.counts[node] * weights).tolist()
-    total = sum(weighted)
-    impurity = 1 - sum(part**2 for part in weighted) / total**2 if total else 0.0
-    return [(number, float(weighted.index(max(weighted))), impurity, weighted, int(sum(counts)), *split), *below]
+class GroveColumns(NamedTuple):
+    """The nodes of a grove, tree by tree and depth first. A leaf has -1 for its children, feature and gain."""
+
+    number: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    gain: np.ndarray
+    n_drawn: np.ndarray
+    weighted: np.ndarray
+
+    def voters(self, depth: int) -> Voters:
+        """The trees, which have at most that depth, ready for scoring."""
+        row, totals = np.arange(len(self.number)), sum(self.weighted.T)[:, None]
+        children = np.column_stack([np.where(no < 0, row, row - self.number + no) for no in (self.low, self.high)])
+        shares = np.divide(self.weighted, totals, out=np.zeros(self.weighted.shape), where=totals > 0)
+        roots, feature = np.flatnonzero(self.number == 0), self.feature.clip(0).astype(int)
+        return Voters(tuple(Descent.of(roots, depth, feature, self.threshold, children)), shares)
+
+
+def _numbered(nodes: Nodes, roots: np.ndarray, answers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The nodes under those roots, depth first. Then every node's number in its tree, and whether it splits.
+
+    As in MLlib, two leaves that agree become one.
+    """
+    is_parent, levels = nodes.low != np.arange(len(nodes.low)), []
+    reached, sizes, number = roots, np.ones(len(is_parent), int), np.zeros(len(is_parent), int)
+    while len(parents := reached[is_parent[reached]]):
+        levels.append((parents, nodes.low[parents]))
+        reached = np.append(nodes.low[parents], nodes.low[parents] + 1)
+    for parents, low in reversed(levels):
+        below = sizes[low] + sizes[low + 1]
+        sizes[parents] += below * ((below > 2) | (answers[low] != answers[low + 1]))
+    kept = roots
+    for parents, low in levels:
+        number[low], number[low + 1] = number[parents] + 1, number[parents] + 1 + sizes[low]
+        remaining = low[sizes[parents] > 1]
+        kept = np.concatenate([kept, remaining, remaining + 1])
+    return kept[np.lexsort((number[kept], nodes.tree[kept]))], number, sizes > 1
+
+
+def grove_columns(
+    nodes: Nodes, roots: np.ndarray, thresholds: Sequence[np.ndarray], weights: np.ndarray
+) -> GroveColumns:
+    """The trees with those roots, as MLlib would save them."""
+    kept, number, splitting = _numbered(nodes, roots, (nodes.counts * weights).argmax(axis=1))
+    splits, threshold, counts = splitting[kept], np.zeros(len(kept)), nodes.counts[kept]
+    low, high = (np.where(splits, number[nodes.low[kept] + side * splits], -1) for side in (0, 1))
+    feature, gain = (np.where(splits, column[kept], -1) for column in (nodes.feature, nodes.gain))
+    for no, points in enumerate(thresholds):
+        threshold[feature == no] = points[nodes.cut[kept[feature == no]]]
+    return GroveColumns(number[kept], low, high, feature, threshold, gain, counts.sum(axis=1), counts * weights)
+
+
+def _node_table(grove: GroveColumns) -> pa.Table:
+    """The rows of ``NODE_SCHEMA``."""
+
+    def struct(**fields: np.ndarray | pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+    def lists(sizes: np.ndarray, values: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(np.append(0, sizes.cumsum()).astype(np.int32), values)
+
+    weighted, splits, totals = grove.weighted, grove.low >= 0, grove.weighted.sum(axis=1)
+    data = struct(
+        id=grove.number,
+        prediction=weighted.argmax(axis=1).astype(float),
+        impurity=1 - np.divide((weighted**2).sum(axis=1), totals**2, out=np.ones(len(totals)), where=totals > 0),
+        impurityStats=lists(np.full(*weighted.shape), weighted.ravel()),
+        rawCount=grove.n_drawn.astype(int),
+        gain=grove.gain,
+        leftChild=grove.low,
+        rightChild=grove.high,
+        split=struct(
+            featureIndex=grove.feature,
+            leftCategoriesOrThreshold=lists(splits, grove.threshold[splits]),
+            numCategories=np.full(len(splits), -1),
+        ),
+    )
+    return pa.table({"treeID": np.cumsum(grove.number == 0) - 1, "nodeData": data})
 
 
 def as_grove(
-    spark: SparkSession,
-    estimator: RandomForestClassifier,
-    nodes: Nodes,
-    first_tree: int,
-    thresholds: Sequence[np.ndarray],
-    weights: np.ndarray,
+    spark: SparkSession, estimator: RandomForestClassifier, grove: GroveColumns, n_features: int
 ) -> RandomForestClassificationModel:
-    """A model with the estimator's settings, of as many trees from ``first_tree`` on as those settings name."""
+    """A model of those trees, with the estimator's settings."""
     impurity = {"impurity": estimator.getImpurity()}
     settings = {param.name: value for param, value in estimator.extractParamMap().items() if estimator.isSet(param)}
     trees, folder = range(estimator.getNumTrees()), scratch_folder(spark, "grove")
@@ -59,13 +120,12 @@ def as_grove(
         header = {"class": f"org.apache.spark.ml.classification.{kind}ClassificationModel", "uid": uid, "timestamp": 0}
         return json.dumps(header | {"sparkVersion": LAYOUT_VERSION, "paramMap": params, "defaultParamMap": {}} | sizes)
 
-    sizes = {"numFeatures": len(thresholds), "numClasses": len(weights), "numTrees": len(trees)}
+    sizes = {"numFeatures": n_features, "numClasses": grove.weighted.shape[1], "numTrees": len(trees)}
     description = metadata("RandomForest", estimator.uid, settings | impurity, **sizes)
     tree_rows = [(no, metadata("DecisionTree", f"{estimator.uid}_{no}", impurity), 1.0) for no in trees]
-    node_rows = [(no, row) for no in trees for row in _subtree(nodes, first_tree + no, 0, thresholds, weights)]
     local_table(spark, [(description,)], "value string").coalesce(1).write.text(f"{folder}/metadata")
     local_table(spark, tree_rows, TREE_SCHEMA).coalesce(1).write.parquet(f"{folder}/treesMetadata")
-    local_table(spark, node_rows, NODE_SCHEMA).coalesce(1).write.parquet(f"{folder}/data")
+    spark.createDataFrame(_node_table(grove), NODE_SCHEMA).coalesce(1).write.parquet(f"{folder}/data")
     return RandomForestClassificationModel.load(folder)
 
 
@@ -74,14 +134,8 @@ def as_voters(spark: SparkSession, grove: RandomForestClassificationModel) -> Vo
     folder = scratch_folder(spark, "grove")
     grove.save(folder)
     saved = spark.read.schema(NODE_SCHEMA).parquet(f"{folder}/data").select("treeID", "nodeData.*")
-    split = ("greatest(split.featureIndex, 0L)", "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D)")
-    nodes = saved.selectExpr("treeID", "id", "leftChild", "rightChild", *split, "impurityStats").toArrow()
+    split = ("split.featureIndex", "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D)", "gain")
+    nodes = saved.selectExpr("treeID", "id", "leftChild", "rightChild", *split, "rawCount", "impurityStats").toArrow()
     _, *numbers, stats = nodes.sort_by([("treeID", "ascending"), ("id", "ascending")]).columns
-    number, low, high, feature, threshold = (column.to_numpy() for column in numbers)
-    row = np.arange(len(number))
-    children = np.column_stack([np.where(child < 0, row, row - number + child) for child in (low, high)])
-    weighted = stats.combine_chunks().flatten().to_numpy().reshape(len(row), -1)
-    totals = sum(weighted.T)[:, None]
-    shares = np.divide(weighted, totals, out=np.zeros(weighted.shape), where=totals > 0)
-    descent = Descent.of(np.flatnonzero(number == 0), grove.getMaxDepth(), feature, threshold, children)
-    return Voters(tuple(descent), shares)
+    weighted = stats.combine_chunks().flatten().to_numpy().reshape(len(stats), -1)
+    return GroveColumns(*(column.to_numpy() for column in numbers), weighted).voters(grove.getMaxDepth())
