@@ -6,7 +6,8 @@
    too large for a task, each is dealt into shards by a hash of the id, and the shards probe each other.
 3. Each cell is searched on its own, which gives every point a radius that holds enough neighbours.
 4. A point whose radius crosses the border is sent as a probe to the cells that it reaches, and to no others.
-5. The best hits of each distinct point are joined to the rows that lie on it.
+5. A point's hits travel as one row. Only those of probing or equal points have to be merged.
+6. The best hits of each distinct point are joined to the rows that lie on it.
 """
 
 import math
@@ -15,10 +16,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from driftwell.functions.draws import Draws
 from driftwell.operators.joins import add_salt, hot_keys, salted_join
@@ -35,8 +37,9 @@ CELLS_PER_SLICE = 8
 
 _CELL = ["_class", "_cell", "_shard"]
 
-# In ``_cell``, a probe names the cell that it goes to, and a hit has this value.
-_ANSWERED = -1
+# In ``_cell``, a probe names the cell that it goes to. Hits say whether their point has others elsewhere, or none.
+_PARTIAL = -1
+_SETTLED = -2
 
 
 @dataclass(frozen=True)
@@ -65,39 +68,50 @@ class _CellSearch:
     keep: int
     tolerance: Tolerance
 
-    def hits(self, queries: pd.DataFrame, points: pd.DataFrame) -> pd.DataFrame:
-        """The best points for each query, no farther than the squared distance in its ``_squared``."""
-        query_no, point_no, squared = nearest(
-            points[self.axes].to_numpy(),
-            points["_id"].to_numpy(),
-            queries[self.axes].to_numpy(),
-            queries["_squared"].to_numpy(),
-            self.keep,
-        )
-        found = {f"{axis}_hit": points[axis].to_numpy()[point_no] for axis in self.axes}
-        return queries.iloc[query_no].assign(
-            _id=points["_id"].to_numpy()[point_no], _cell=_ANSWERED, _squared=squared, **found
-        )
-
-    def hits_and_probes(self, points: pd.DataFrame, cells: SplitTree | None, shards: int = 1) -> pd.DataFrame:
-        """The hits inside a cell, followed by a probe for each point and other cell that may hold better.
+    def _coordinates(self, points: pa.Table) -> np.ndarray:
+        return np.array([points[axis].to_numpy() for axis in self.axes]).T
+
+    def _rows(self, queries: pa.Table, cells: np.ndarray, reach: np.ndarray, hits: pa.Array) -> pa.Table:
+        place = {name: queries[name] for name in ("_class", *self.axes)}
+        return pa.table(place | {"_cell": cells, "_reach": reach, "_hits": hits})
+
+    def _hits(self, queries: pa.Table, reach: np.ndarray, points: pa.Table) -> pa.ListArray:
+        """The best points for each query, no farther than its squared ``reach``."""
+        stored, ids = self._coordinates(points), points["_id"]
+        query_no, point_no, squared = nearest(stored, ids.to_numpy(), self._coordinates(queries), reach, self.keep)
+        starts = np.arange(len(point_no) + 1, dtype=np.int32) * len(self.axes)
+        found = [ids.take(point_no).combine_chunks(), pa.ListArray.from_arrays(starts, stored[point_no].ravel())]
+        hits = pa.StructArray.from_arrays([squared, *found], ["squared_distance", "id", "point"])
+        return pa.ListArray.from_arrays(query_no.searchsorted(np.arange(len(queries) + 1)).astype(np.int32), hits)
+
+    def answers(self, probes: pa.Table, points: pa.Table) -> pa.Table:
+        """The hits of those probes that have any among the points."""
+        reach = probes["_reach"].to_numpy()
+        hits = self._hits(probes, reach, points)
+        return self._rows(probes, np.full(len(probes), _PARTIAL), reach, hits).filter(np.diff(hits.offsets) > 0)
+
+    def hits_and_probes(self, points: pa.Table, cells: SplitTree | None, shards: int = 1) -> pa.Table:
+        """Each point's hits inside its cell, followed by a probe for each point and other cell that may hold better.
 
         If the points are only one shard of their cell, that cell is probed as well.
         """
-        points = points.sort_values(["_lot", "_id"])
-        queries = points.assign(_squared=math.inf, **{f"{axis}_hit": 0.0 for axis in self.axes})
-        hits = self.hits(queries, points)
+        points, reach = points.sort_by([("_lot", "ascending"), ("_id", "ascending")]), np.full(len(points), math.inf)
+        hits = self._hits(points, reach, points)
         if cells is None:
-            return hits
+            return self._rows(points, np.full(len(points), _PARTIAL), reach, hits)
+        squared = hits.values.field("squared_distance").to_numpy().reshape(len(points), -1)
         if len(points) >= self.keep:
-            queries["_squared"] = hits["_squared"].to_numpy()[self.keep - 1 :: self.keep]
-        reach = queries["_squared"].to_numpy()
-        owners, targets = cells.leaves_within(points[self.axes].to_numpy(), reach / self.tolerance.stretch**2)
-        leaving = (targets != points["_cell"].iloc[0]) | (shards > 1)
+            reach = squared[:, -1]
+        owners, targets = cells.leaves_within(self._coordinates(points), reach / self.tolerance.stretch**2)
+        leaving = (targets != points["_cell"][0].as_py()) | (shards > 1)
         # A point without enough hits must be probed, and so must one that may stand for many equal rows.
         optional = np.unique(owners[leaving & (reach[owners] > 0) & (reach[owners] < math.inf)])
         leaving &= ~np.isin(owners, optional[: int(len(points) * self.tolerance.exempt)])
-        return pd.concat([hits, queries.iloc[owners[leaving]].assign(_cell=targets[leaving])])
+        probing = owners[leaving]
+        settled = ((squared == 0).sum(axis=1) == 1) & (shards == 1)
+        settled[probing] = False
+        probes = self._rows(points.take(probing), targets[leaving], reach[probing], pa.nulls(len(probing), hits.type))
+        return pa.concat_tables([self._rows(points, np.where(settled, _SETTLED, _PARTIAL), reach, hits), probes])
 
 
 def _cut_into_cells(points: DataFrame, axes: Sequence[str], cell_points: int) -> tuple[dict[str, SplitTree], int]:
@@ -131,15 +145,21 @@ def _grouped(df: DataFrame, keys: Sequence[str]) -> GroupedData:
     return df.repartition(shuffle_tasks(df.sparkSession), *keys).groupBy(*keys)
 
 
+def _merged(hits: DataFrame, place: Sequence[str]) -> DataFrame:
+    return hits.groupBy(*place).agg(F.flatten(F.collect_list("_hits")).alias("_hits"))
+
+
 def _search(points: DataFrame, search: _CellSearch, n_rows: int) -> DataFrame:
-    """Hits for every point, among which are its ``keep`` nearest."""
-    spark, axes = points.sparkSession, search.axes
-    numbers = [StructField(name, DoubleType()) for name in ("_squared", *(f"{axis}_hit" for axis in axes))]
-    schema = StructType([*points.schema, StructField("_cell", LongType()), *numbers])
+    """One row for every distinct point, with ``_hits`` among which are its ``keep`` nearest."""
+    spark, axes, place = points.sparkSession, search.axes, ["_class", *search.axes]
+    hit = F.struct(F.lit(0.0).alias("squared_distance"), F.col("_id").alias("id"), F.array(*axes).alias("point"))
+    added = [F.expr("0L AS _cell"), F.expr("0D AS _reach"), F.array(hit).alias("_hits")]
+    schema = points.select(*place, *added).schema.toNullable()
     cell_points = search.tolerance.cell_points or max(1, rows_per_slice(spark) // CELLS_PER_SLICE)
     if n_rows <= cell_points:
         # Every class is one cell, as it would be below, and there is nothing to probe.
-        return points.groupBy("_class").applyInPandas(lambda cell: search.hits_and_probes(cell, None), schema)
+        found = points.groupBy("_class").applyInArrow(lambda cell: search.hits_and_probes(cell, None), schema)
+        return _merged(found, place)
 
     points = materialize(points)
     grown, shards = _cut_into_cells(points, axes, cell_points)
@@ -147,23 +167,24 @@ def _search(points: DataFrame, search: _CellSearch, n_rows: int) -> DataFrame:
     trees = spark.sparkContext.broadcast({name: tuple(tree) for name, tree in grown.items()})
     placed = _place_in_cells(points, axes, trees).withColumn("_shard", F.pmod(F.hash("_id"), F.lit(shards)))
     one_leaf = SplitTree.grow(np.empty((0, len(axes))), 1)
+    no_hits = to_arrow_schema(schema).empty_table()
 
-    def search_home(cell: pd.DataFrame) -> pd.DataFrame:
-        tree = SplitTree(*trees.value.get(cell["_class"].iloc[0], one_leaf))
-        return search.hits_and_probes(cell, tree, shards)[schema.names]
+    def search_home(cell: pa.Table) -> pa.Table:
+        tree = SplitTree(*trees.value.get(cell["_class"][0].as_py(), one_leaf))
+        return search.hits_and_probes(cell, tree, shards)
 
-    def answer_probes(probes: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
-        return (search.hits(probes, cell) if len(probes) and len(cell) else probes.iloc[:0])[schema.names]
+    def answer_probes(probes: pa.Table, cell: pa.Table) -> pa.Table:
+        return search.answers(probes, cell) if len(probes) and len(cell) else no_hits
 
-    found = materialize(_grouped(placed, _CELL).applyInPandas(search_home, schema))
-    home_hits, probes = found.where(F.col("_cell") == _ANSWERED), found.where(F.col("_cell") != _ANSWERED)
-    n_probes = probes.count()
-    if not n_probes:
-        return home_hits
-    probes = probes.withColumn("_shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    probes, placed, keys = add_salt(probes, placed, _CELL, hot_keys(probes, _CELL, n_probes * shards))
-    answers = _grouped(probes, keys).cogroup(_grouped(placed, keys)).applyInPandas(answer_probes, schema)
-    return home_hits.unionByName(answers)
+    found = materialize(_grouped(placed, _CELL).applyInArrow(search_home, schema))
+    settled, partial = (found.where(F.col("_cell") == kind) for kind in (_SETTLED, _PARTIAL))
+    probes = found.where("_cell >= 0").drop("_hits")
+    if n_probes := probes.count():
+        probes = probes.withColumn("_shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+        probes, placed, keys = add_salt(probes, placed, _CELL, hot_keys(probes, _CELL, n_probes * shards))
+        answers = _grouped(probes, keys).cogroup(_grouped(placed, keys)).applyInArrow(answer_probes, schema)
+        partial = partial.unionByName(answers)
+    return settled.select(*place, "_hits").unionByName(_merged(partial, place))
 
 
 def with_neighbours(
@@ -195,11 +216,7 @@ def with_neighbours(
     # The lot decides which points are sampled and which are exempt, so the order of the rows decides nothing.
     points = points.withColumn("_lot", Draws(["_id"], SEED).unit("lot"))
     hits = _search(points, _CellSearch(axes, k + 1, tolerance), n_rows)
-
-    point = F.array(*(f"{axis}_hit" for axis in axes)).alias("point")
-    hit = F.struct(F.col("_squared").alias("squared_distance"), F.col("_id").alias("id"), point)
-    in_order = F.array_distinct(F.sort_array(F.collect_list(hit)))
-    best = hits.groupBy(*place).agg(F.slice(in_order, 1, k + 1).alias("_best"))
+    best = hits.select(*place, F.slice(F.array_distinct(F.sort_array("_hits")), 1, k + 1).alias("_best"))
 
     asking = rows.select("*", *located)
     others = F.slice(F.filter("_best", lambda found: found["id"] != F.col(key)), 1, k)

@@ -85,3 +85,13 @@ def test_cells_that_the_tree_cannot_divide_further_are_searched_in_shards(spark,
 def test_class_knn_approx(spark, data_dir):
     found = records(resampling.class_knn_approx(spark, data_dir))
     assert_within_tolerance(found, brute_force.kept(table(data_dir, "image_features")), "image_id")
+
+
+def test_only_points_near_a_border_have_their_hits_merged(spark, monkeypatch):
+    merge, merged = neighbours._merged, []
+    monkeypatch.setattr(neighbours, "_merged", lambda hits, place: merged.append(hits.count()) or merge(hits, place))
+    line = spark.range(2_000).selectExpr("format_string('%04d', id) AS name", "double(id) AS x", "'line' AS label")
+    with helpers.settings(spark, {ROWS_PER_SLICE: 4_000}):
+        found = class_neighbours(line, "name", 1, ["x"]).select("name", "neighbour_id")
+        assert_rows(found, [(f"{no:04}", f"{abs(no - 1):04}") for no in range(2_000)])
+    assert 0 < sum(merged) < 50
