@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from driftwell.plans.augmentation import Splits, augment_and_split
 from driftwell.plans.detection import Outcome, run_detection_stage
 from driftwell.plans.settings import DEFAULT_SETTINGS, Settings
-from driftwell.plans.stress import build_stress_set
+from driftwell.plans.stress import build_stress_set, read_clean_set
 from driftwell.plans.workspace import Workspace
 from driftwell.session import local_table, materialize
 from driftwell.sources.csv_tables import read_readings
@@ -129,14 +129,14 @@ def run_monitor(
         with _stage("augment"):
             splits = augment_and_split(spark, raw_csv, workspace, settings)
     with _stage("perturb"):
-        drifted = build_stress_set(spark, workspace, settings)
+        clean = read_clean_set(spark, workspace, settings)
+        drifted = build_stress_set(spark, workspace, settings, clean)
         sizes = drifted.selectExpr("count_if(NOT is_copy)", "count(*)", "count_if(is_outlier)").first()
     with _stage("detect"):
         if splits:
             baseline, clean = splits.readings("baseline"), splits.readings("clean")
         else:
             baseline = materialize(read_readings(spark, workspace.baseline_csv, features, label))
-            clean = read_readings(spark, workspace.clean_csv, features, label)
         store = RunStore(spark, workspace.records, experiment)
         outcome = run_detection_stage(store, baseline, clean, drifted.select(*features, label), settings)
     return MonitorRun(spark, splits, *sizes, outcome)

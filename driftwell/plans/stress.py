@@ -13,13 +13,23 @@ from driftwell.session import materialize, run_concurrently
 from driftwell.sources.csv_tables import read_readings, write_readings
 
 
-def build_stress_set(spark: SparkSession, workspace: Workspace, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def read_clean_set(spark: SparkSession, workspace: Workspace, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Parse the workspace's clean set once, giving it a key if it has none."""
+    clean = read_readings(spark, workspace.clean_csv, settings.features, settings.label)
+    return materialize(ensure_key(clean, settings.key))
+
+
+def build_stress_set(
+    spark: SparkSession, workspace: Workspace, settings: Settings = DEFAULT_SETTINGS, clean: DataFrame | None = None
+) -> DataFrame:
     """Perturb the workspace's clean set and replace its drifted one with the result.
 
     Returns the written rows, along with where each came from and whether it was spoofed.
+    ``clean`` is the result of :func:`read_clean_set`, if the caller already has it.
     """
     features, label, key = settings.features, settings.label, settings.key
-    clean = materialize(ensure_key(read_readings(spark, workspace.clean_csv, features, label), key))
+    if clean is None:
+        clean = read_clean_set(spark, workspace, settings)
     perturbed = perturb_table(clean, key, settings.seed, settings.stress, features, label)
     # Left as a plan, every later scan would draw the changes again, and a filter would do so once per mention.
     drifted = materialize(project_readings(perturbed, features, label, [key, "is_copy", "source_id", "is_outlier"]))
