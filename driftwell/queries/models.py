@@ -1,5 +1,7 @@
 """Training, scoring and retraining the frame classifier on the stored reading sets."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from driftwell.plans import detection, experiments
 from driftwell.plans.settings import Settings
 from driftwell.queries.inputs import PRODUCTION_SETS, raw_images, reading_sets, readings
 from driftwell.schema import LABEL, RAW_KEY, READING_KEY
-from driftwell.session import local_table, output_folder
+from driftwell.session import local_table, output_folder, run_concurrently
 from driftwell.tracking.runs import BASELINE_RUN, RETRAINING_RUN
 from driftwell.tracking.store import RunStore
 
@@ -55,9 +57,9 @@ def drift_detection_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrain_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vote on healthy and on current production, and retrain and register only where the vote says so."""
     store, baseline = _store(spark), readings(spark, data_dir, "baseline")
-    rows = []
-    for name, production in reading_sets(spark, data_dir, *PRODUCTION_SETS).items():
-        found = detection.detect_drift(store, baseline, production)
+    sets, rows = reading_sets(spark, data_dir, *PRODUCTION_SETS), []
+    votes = [partial(detection.detect_drift, store, baseline, production) for production in sets.values()]
+    for (name, production), found in zip(sets.items(), run_concurrently(spark, votes)):
         run = detection.retrain(store, baseline, production, found)
         figures = (run.adaptation_samples, run.training_samples, *run.scores) if run else (None,) * 5
         rows.append((name, found.retrain, found.reason, *figures))
