@@ -85,13 +85,15 @@ def augmentation_benefit(df: DataFrame, settings: Settings = DEFAULT_SETTINGS) -
 def stress_test_model(model: Classifier, clean: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """A model's scores on clean readings under each standard perturbation, and the accuracy that it loses."""
     key, seed = settings.key, settings.seed
-    scenarios = {
-        "none": clean,
-        "covariates": perturb.shift_covariates(clean, [key], seed=seed),
-        "class_mix": perturb.shift_class_mix(clean, key, seed=seed),
-        "outliers": perturb.inject_outliers(clean, [key], seed=seed),
-        "all": perturb.perturb_table(clean, key, seed),
+    perturbations = {
+        "covariates": partial(perturb.shift_covariates, clean, [key], seed=seed),
+        "class_mix": partial(perturb.shift_class_mix, clean, key, seed=seed),
+        "outliers": partial(perturb.inject_outliers, clean, [key], seed=seed),
+        "all": partial(perturb.perturb_table, clean, key, seed),
     }
+    # Drawing an exact sample is a chain of short jobs, which on its own leaves most executors waiting.
+    perturbed = run_concurrently(clean.sparkSession, list(perturbations.values()))
+    scenarios = {"none": clean, **dict(zip(perturbations, perturbed))}
     counts = model.confusion(union_named(scenarios, "scenario"), settings.label, ["scenario"])
     results = dict.fromkeys(scenarios, (0, Scores(0, None, None)))
     for row in overall_scores(counts, ["scenario"]).collect():
