@@ -68,8 +68,10 @@ def compare_on_holdout(baseline: DataFrame, current: DataFrame, settings: Settin
 def augmentation_benefit(df: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """A model of real rows against one of the same rows augmented, scored on real rows that were set aside first."""
     features, label, key = settings.features, settings.label, settings.key
-    kept = plan_balance(df.select(key, label, *features), features, label)
-    split = materialize(stratified_split(kept.rows, [key], label=label, seed=settings.seed, n_rows=kept.n_rows))
+    # Counting and splitting the classes takes four scans, each of which would clean the input's labels again.
+    kept = plan_balance(materialize(df.select(key, label, *features)), features, label)
+    split = stratified_split(kept.rows, [key], label=label, seed=settings.seed, n_rows=kept.n_rows)
+    split = materialize(split.select(*kept.rows.columns, "split"))
     original = split.where("split = 'baseline'")
     augmented = augment(plan_balance(original, features, label), key, seed=settings.seed)
     # Training scans its rows several times, and drawing their jitter costs far more than reading it.
