@@ -137,7 +137,7 @@ def _count_condensed(pool: Pool, wanted: Wanted, shared_baseline: bool = False)
         values = materialize(_uncondensed(pool.weighted_values, pool.by))
         distinct = _distinct(values, pool.by, shared_baseline)
         # Missing values get their weights back, so that their cell counts them.
-        values = values.withColumns({"b": F.col("b_rows"), "c": F.col("c_rows")})
+        values = pool.gather(values).withColumns({"b": F.col("b_rows"), "c": F.col("c_rows")})
     counts, divided = _condense(_on_grid(values, pool), pool.by, wanted, shared_baseline)
     return _sliced(materialize(counts), distinct, divided)
 

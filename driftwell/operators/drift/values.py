@@ -110,10 +110,18 @@ class Pool:
         """Like :attr:`values`, except that equal ones may have been merged into a row with their summed weights."""
         return self.values
 
+    def gather(self, counts: DataFrame) -> DataFrame:
+        """The stored counts of :attr:`weighted_values`, in the tasks that are to total them by ranges of values."""
+        return counts
+
 
 class _PeriodPool(Pool):
     """A pool in which each period's sample is also the next period's baseline."""
 
+    @cached_property
+    def _scan_tasks(self) -> int:
+        return max(self.rows.rdd.getNumPartitions(), 1)
+
     @property
     def weighted_values(self) -> DataFrame:
         """Each value is counted once, and only the counts are given both roles.
@@ -126,10 +134,14 @@ class _PeriodPool(Pool):
         ties = rows.mapInArrow(partial(_count_ties, n_features, rows_per_slice(rows.sparkSession)), _TIES_SCHEMA)
         period = F.col("period").cast(self.rows.schema["group_0"].dataType)
         sortable = F.expr(f"coalesce({_number_value('number')}, {text_value('category')})")
-        tasks = min(2 * len(cells) * max(rows.rdd.getNumPartitions(), 1), MAX_SLICES)
+        tasks = min(2 * len(cells) * self._scan_tasks, MAX_SLICES)
         counts = ties.withColumns({"period": period, "value": sortable}).repartition(tasks, "column_no", "value")
         return counts.selectExpr("stack(2, period + 1, count, 0L, period, 0L, count) AS (group_0, b, c)", *value)
 
+    def gather(self, counts: DataFrame) -> DataFrame:
+        """Each task meets nearly every range and shuffles its totals, so the counts go back to the scan's few tasks."""
+        return counts.coalesce(self._scan_tasks)
+
 
 def _count_ties(n_features: int, slice_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each value of each column after ``period`` occurs, within every run of about ``slice_rows`` rows."""
