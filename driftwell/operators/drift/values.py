@@ -148,6 +148,8 @@ def _count_ties(n_features: int, slice_rows: int, batches: Iterator[pa.RecordBat
     for run in in_runs(batches, slice_rows):
         for column_no, name in enumerate(run.column_names[1:]):
             found = run.group_by(["period", name], use_threads=False).aggregate([([], "count_all")])
+            # In this order, neighbouring rows differ in few bytes, so the shuffle compresses them better.
+            found = found.sort_by([("period", "ascending"), (name, "ascending")])
             n, is_number = found.num_rows, column_no < n_features
             ties = {
                 "period": found["period"],

@@ -1,11 +1,12 @@
 """Comparing each period with the one before moves little data. All rows are made up for the tests."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from driftwell.operators.drift.counting import count_together
 from driftwell.operators.drift.exact import measure
-from driftwell.operators.drift.values import ConsecutivePeriods
+from driftwell.operators.drift.values import ConsecutivePeriods, _count_ties
 from driftwell.session import ROWS_PER_SLICE, local_table, materialize
 from tests.helpers import INF, NAN, assert_rows, records, settings
 
@@ -35,3 +36,10 @@ def test_condensing_changes_no_measure_of_periods_with_odd_rows(spark, years):
     uncondensed = records(measure(years, FEATURES, FLAGS))
     with settings(spark, SMALL_SLICES):
         assert_rows(measure(years, FEATURES, FLAGS), [row.values() for row in uncondensed])
+
+
+def test_counted_ties_enter_the_shuffle_in_order():
+    batch = pa.record_batch({"period": [2, 1, 2, 1, 1, 2], "x": [5.0, None, 4.0, 9.0, 3.0, 5.0]})
+    ties = pa.Table.from_batches(_count_ties(1, 100, iter([batch]))).to_pylist()
+    found = [(row["period"], row["number"], row["count"]) for row in ties]
+    assert found == [(1, 3.0, 1), (1, 9.0, 1), (1, None, 1), (2, 4.0, 1), (2, 5.0, 2)]
